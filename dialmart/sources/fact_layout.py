@@ -1,0 +1,51 @@
+"""How the fact lies on disk, so that a read by any dimension key skips most of it.
+
+Parquet has no indexes, so each key gets the kind of skipping that suits it:
+
+==========================  =================================================================
+date                        Folders: one per month, and one per day once days are large
+time                        File statistics: the fact is written in spans of time
+call type, network, tower   Row-group and page statistics: each file is sorted by them
+customer, phone             Bloom filters: any one of them is absent from most row groups
+==========================  =================================================================
+
+Numbering the fact has already cut it into spans of time, so the layout costs no shuffle.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from dialmart.sources.store import Release
+
+MONTH_KEY = "month_sk"
+
+# Below this many calls a day, daily folders would hold files too small to read efficiently.
+CALLS_FOR_DAILY_FOLDERS = 1_000_000
+
+_SORT_KEYS = ("date_sk", "call_type_sk", "network_type_sk", "tower_sk")
+_PARQUET_OPTIONS = {
+    "parquet.block.size": str(32 * 2**20),
+    "parquet.bloom.filter.enabled#customer_sk": "true",
+    "parquet.bloom.filter.enabled#phone_sk": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
+
+
+def month_of(date_sk: Column) -> Column:
+    """The month folder, yyyymm, that holds a date key."""
+    return (date_sk / 100).cast("int")
+
+
+def write_fact(release: Release, name: str, facts: DataFrame, days: int) -> DataFrame:
+    """Write numbered facts that cover ``days`` days. The stored table also has ``month_sk``."""
+    large_days = facts.count() >= days * CALLS_FOR_DAILY_FOLDERS
+    folders = [MONTH_KEY, "date_sk"] if large_days else [MONTH_KEY]
+    laid_out = facts.withColumn(MONTH_KEY, month_of(F.col("date_sk")))
+    laid_out = laid_out.sortWithinPartitions(MONTH_KEY, *_SORT_KEYS)
+    return release.write(name, laid_out, folders, _PARQUET_OPTIONS)
+
+
+def has_key(key: str, value: int | None) -> Column:
+    """The condition that selects one dimension key and lets the scan skip all it can."""
+    matches = F.col(key) == F.lit(value)
+    return matches & (F.col(MONTH_KEY) == month_of(F.lit(value))) if key == "date_sk" else matches

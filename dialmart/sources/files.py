@@ -1,0 +1,65 @@
+"""Listings and small marker files, on any file system that Spark can read."""
+
+from dataclasses import dataclass
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder on local disk, HDFS or an object store."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def hadoop(self):
+        """The Hadoop ``FileSystem`` and ``Path`` of this location."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def qualified(self) -> "Location":
+        """The same location as an absolute path with its scheme."""
+        system, path = self.hadoop()
+        return Location(self.spark, system.makeQualified(path).toString())
+
+    def require(self) -> "Location":
+        """Return this location if anything matches it, as a path or a pattern."""
+        system, path = self.hadoop()
+        if not system.globStatus(path):
+            raise FileNotFoundError(f"there is no input at {self.path}")
+        return self
+
+    def is_file(self) -> bool:
+        system, path = self.hadoop()
+        return system.isFile(path)
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if it doesn't exist."""
+        system, path = self.hadoop()
+        if not system.exists(path):
+            return []
+        return sorted(entry.getPath().getName() for entry in system.listStatus(path))
+
+    def read_text(self) -> str:
+        system, path = self.hadoop()
+        stream = system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create(self, text: str = "") -> None:
+        """Make a new file appear whole or not at all."""
+        system, path = self.hadoop()
+        draft = path.getParent().suffix(f"/.draft-{uuid4().hex}")
+        stream = system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if system.exists(path) or not system.rename(draft, path):
+            raise FileExistsError(f"could not create {self.path}")

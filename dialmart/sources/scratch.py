@@ -1,0 +1,68 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
+
+import re
+import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from dialmart.sources.files import Location
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+# Computes a table once, and returns a table that reads the result.
+Materialize = Callable[[DataFrame], DataFrame]
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def shared_folder(spark: SparkSession) -> Location:
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a single-process session may go without: it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not is_single_process(spark):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="dialmart-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return Location(spark, folder)
+
+
+def new_folder(spark: SparkSession, label: str) -> Location:
+    """A place inside the shared folder that nothing has used before."""
+    return shared_folder(spark) / f"dialmart-{label}-{uuid4().hex}"
+
+
+def checkpoint(table: DataFrame) -> DataFrame:
+    """Compute ``table`` now and cut its lineage, for results that are read again later."""
+    shared_folder(table.sparkSession)
+    return table.checkpoint()
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Materialize]:
+    """Yield a function that parks tables as Parquet until the block ends.
+
+    Unlike a checkpoint, a parked table is read by column, which suits wide rows that are
+    scanned for one statistic after another.
+    """
+    folder = new_folder(spark, "scratch")
+
+    def park(table: DataFrame) -> DataFrame:
+        path = (folder / uuid4().hex).path
+        table.write.parquet(path)
+        return spark.read.schema(table.schema).parquet(path)
+
+    try:
+        yield park
+    finally:
+        system, own_folder = folder.hadoop()
+        system.delete(own_folder, True)
