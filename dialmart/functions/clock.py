@@ -20,6 +20,8 @@ DAY_NAMES = "Sunday Monday Tuesday Wednesday Thursday Friday Saturday".split()
 DAY_PERIODS = {"Morning": (6, 11), "Afternoon": (12, 17), "Evening": (18, 21)}
 BUSINESS_HOURS = (8, 17)
 
+MINUTES_PER_DAY = 24 * 60
+
 _STANDARD_TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _EPOCH = datetime(1970, 1, 1)
 
@@ -53,6 +55,12 @@ def epoch_seconds(moment: Column) -> Column:
     return seconds_between(clock_time(_EPOCH), moment)
 
 
+def epoch_minute(moment: Column | str) -> Column:
+    """The number of a clock time's minute, counted from 1970."""
+    day = F.unix_date(F.to_date(moment)).cast("bigint")
+    return day * MINUTES_PER_DAY + F.hour(moment) * 60 + F.minute(moment)
+
+
 def hour_start(moment: Column | str) -> Column:
     """A clock time cut to the hour."""
     return F.to_date(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -36,14 +36,15 @@ def fit_probability(
         typical_effect: How far one feature is expected to move the log odds. It sets a penalty
             that fades as examples accumulate.
     """
-    features = checkpoint(_with_features(examples, numeric, categorical))
+    hasher = _hasher(numeric, categorical)
+    features = checkpoint(hasher.transform(examples).select("features", "label", "weight"))
     total, positive = _weight_and_label_sums(features)
     if not 0 < positive < total:
         return _constant((positive + 0.5) / (total + 1))
     model = _fit(LogisticRegression(regParam=1 / (typical_effect**2 * total)), features)
 
     def predict(rows: DataFrame, name: str) -> DataFrame:
-        scored = model.transform(_with_features(rows, numeric, categorical))
+        scored = model.transform(hasher.transform(rows))
         return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
     return predict
@@ -51,19 +52,29 @@ def fit_probability(
 
 def fit_mean(examples: DataFrame, categorical: Sequence[str], prior_weight: float) -> Predictor:
     """Fit ``label`` as a sum of category effects, each held back by ``prior_weight`` examples."""
-    features = checkpoint(_with_features(examples, [], categorical))
+    hasher = _hasher([], categorical)
+    features = checkpoint(hasher.transform(examples).select("features", "label", "weight"))
     total, label_sum = _weight_and_label_sums(features)
     if features.select("label").distinct().limit(2).count() < 2:
         return _constant(label_sum / total if total else 0.0)
     model = _fit(LinearRegression(regParam=prior_weight / total), features)
 
     def predict(rows: DataFrame, name: str) -> DataFrame:
-        scored = model.transform(_with_features(rows, [], categorical))
+        scored = model.transform(hasher.transform(rows))
         return scored.select(*rows.columns, F.col("prediction").alias(name))
 
     return predict
 
 
+def _hasher(numeric: Sequence[str], categorical: Sequence[str]) -> FeatureHasher:
+    return FeatureHasher(
+        inputCols=[*numeric, *categorical],
+        categoricalCols=list(categorical),
+        outputCol="features",
+        numFeatures=HASHED_FEATURES,
+    )
+
+
 def _fit(regression: LinearRegression | LogisticRegression, features: DataFrame) -> Model:
     """Fit a model and return it as saved.
 
@@ -76,19 +87,6 @@ def _fit(regression: LinearRegression | LogisticRegression, features: DataFrame)
     return type(model).load(path)
 
 
-def _with_features(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
-    inputs = list(numeric)
-    if categorical:
-        hasher = FeatureHasher(
-            inputCols=list(categorical),
-            categoricalCols=list(categorical),
-            outputCol="hashed",
-            numFeatures=HASHED_FEATURES,
-        )
-        rows, inputs = hasher.transform(rows), [*inputs, "hashed"]
-    return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
-
-
 def _weight_and_label_sums(examples: DataFrame) -> tuple[float, float]:
     weight, labels = examples.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first()
     return weight or 0, labels or 0

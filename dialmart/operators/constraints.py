@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialmart.operators.summary import summary_rows
+from dialmart.operators.summary import figures_table, summary_rows
 
 
 class KeyViolationError(RuntimeError):
@@ -99,14 +99,40 @@ def foreign_key_report(
     return summary_rows(per_value, [report(name) for name in foreign_keys])
 
 
-def require_foreign_keys(
-    table: DataFrame, foreign_keys: Mapping[str, Column], members: Iterable[DataFrame]
-) -> None:
-    """Raise if any row of ``table`` points at a member that doesn't exist."""
-    report = foreign_key_report(table, foreign_keys, members)
-    broken = [check.asDict() for check in report.collect() if check.orphan_rows]
-    if broken:
-        raise KeyViolationError(f"broken foreign keys: {broken}")
+def surrogate_key_spans(keys: Mapping[str, DataFrame]) -> DataFrame:
+    """For each named column of whole numbers: rows, distinct non-null keys, least and greatest.
+
+    Keys are counted as bits, 64 to a word. Surrogate keys lie in runs, so this shuffles a small
+    fraction of what grouping by key would.
+    """
+    key = F.col("key")
+    columns = (
+        column.toDF("key").select(F.lit(name).alias("table_name"), key.cast("bigint"))
+        for name, column in keys.items()
+    )
+    words = (
+        reduce(DataFrame.union, columns)
+        .groupBy("table_name", F.shiftright(key, 6))
+        .agg(
+            F.count("*").alias("rows"),
+            F.bit_count(F.bit_or(F.expr("1L << int(key & 63)"))).alias("keys"),
+            F.min(key).alias("least"),
+            F.max(key).alias("greatest"),
+        )
+    )
+    # An empty table has no words, and would go unreported without a blank one.
+    blanks = [(name, 0, 0) for name in keys]
+    blank_words = figures_table(words.sparkSession, blanks, "table_name string, rows int, keys int")
+    return (
+        words.unionByName(blank_words, allowMissingColumns=True)
+        .groupBy("table_name")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum("keys").alias("distinct_keys"),
+            F.min("least").alias("min_key"),
+            F.max("greatest").alias("max_key"),
+        )
+    )
 
 
 def _check_key(key: Key) -> DataFrame:

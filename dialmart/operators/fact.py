@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dialmart.functions.clock import date_key
 from dialmart.functions.towers import folded_tower, or_unknown
 from dialmart.operators.lookup import lookup
-from dialmart.operators.ordered import number_rows
+from dialmart.operators.ordered import number_by_time
 from dialmart.rules import DEFAULT_CALENDAR, Calendar
 from dialmart.schema import RECORD_COLUMNS, with_double_measures
 from dialmart.sources.scratch import Materialize, checkpoint
@@ -94,6 +94,11 @@ def call_facts(
         natural_key = dimension.natural_key
         members = dimensions[dimension.table].select(natural_key, dimension.key)
         keyed = lookup(keyed, members, natural_key, keys_like=calls).drop(natural_key)
-    order = [F.asc_nulls_last(name) for name in dict.fromkeys(("call_timestamp", *FACT_COLUMNS))]
-    facts = keyed.withColumns(clock_keys()).select(*FACT_COLUMNS)
-    return number_rows(facts, order, "call_sk", materialize=materialize)
+    return number_by_time(
+        keyed.withColumns(clock_keys()).select(*FACT_COLUMNS),
+        "call_timestamp",
+        [F.asc_nulls_last(name) for name in FACT_COLUMNS],
+        "call_sk",
+        times_like=calls,
+        materialize=materialize,
+    )

@@ -7,16 +7,26 @@ what it must know of the others from a summary that has one row per slice.
 Range bounds are sampled anew each time a plan runs, so the slices are materialized.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dialmart.functions.clock import MINUTES_PER_DAY, epoch_minute
+from dialmart.operators.lookup import lookup
+from dialmart.session import shuffle_partitions
 from dialmart.sources.scratch import Materialize, checkpoint
 
 Order = Sequence[Column | str]
 
+# Fewer rows than this aren't worth a task, or a file, of their own.
+SMALLEST_SLICE = 20_000
+
+_BYTES_PER_MINUTE = 48
+_MINUTE, _BEFORE = "_minute", "_before"
 _SLICE, _SERIAL, _ORIGIN = "_slice", "_serial", "_origin"
 _GROUP, _EVERYTHING, _CARRIED = "_group", "_everything", "_carried"
 
@@ -48,8 +58,61 @@ def number_rows(
     for index, first_serial, size in sorted(extents):
         shifts[index] = start - first_serial
         start += size
-    shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})")[F.col(_SLICE)]
-    return sliced.select((F.col(_SERIAL) + shift).alias(name), *rows.columns)
+    number = F.col(_SERIAL) + _whole_numbers(shifts)[F.col(_SLICE)]
+    return sliced.select(number.alias(name), *rows.columns)
+
+
+def number_by_time(
+    rows: DataFrame,
+    time: str,
+    tie_break: Order,
+    name: str,
+    *,
+    times_like: DataFrame | None = None,
+    materialize: Materialize = checkpoint,
+) -> DataFrame:
+    """``number_rows`` for rows in order of a non-null clock time, usually without materializing.
+
+    Counting the rows of each minute, half a million counts for a year, tells every minute its
+    first number. Minutes are then dealt to tasks in even, unbroken spans. Only if one minute is
+    too large for a task are the rows cut by range, which can part a minute.
+
+    Args:
+        times_like: A table with the same times as ``rows`` that is cheaper to count.
+    """
+    day, size = F.col("_day"), F.col("count")
+    times = (times_like or rows).select(epoch_minute(time).alias(_MINUTE))
+    minutes = checkpoint(times.groupBy(_MINUTE).count())
+    minutes = minutes.withColumn("_day", F.floor(F.col(_MINUTE) / MINUTES_PER_DAY))
+    days = sorted(minutes.groupBy(day).agg(F.sum(size), F.max(size)).collect())
+    total = sum(day_size for _, day_size, _ in days)
+    slice_size = max(math.ceil(total / shuffle_partitions(rows.sparkSession)), SMALLEST_SLICE)
+    if not days or any(largest > slice_size for _, _, largest in days):
+        return number_rows(rows, [time, *tie_break], name, materialize=materialize)
+
+    day_sizes = {index: day_size for index, day_size, _ in days}
+    span = range(min(day_sizes), max(day_sizes))
+    before_day = _whole_numbers(accumulate((day_sizes.get(index, 0) for index in span), initial=0))
+    same_day = F.sum(size).over(Window.partitionBy(day).orderBy(_MINUTE))
+    before = before_day[(day - span.start).cast("int")] + same_day - size
+    placed = lookup(
+        rows.withColumn(_MINUTE, epoch_minute(time)),
+        minutes.select(_MINUTE, before.alias(_BEFORE)),
+        _MINUTE,
+        table_bytes=len(days) * MINUTES_PER_DAY * _BYTES_PER_MINUTE,
+        keys_like=times,
+    )
+    in_minute = Window.partitionBy(_MINUTE, _SLICE).orderBy(time, *tie_break)
+    return (
+        placed.withColumn(_SLICE, F.floor(F.col(_BEFORE) / slice_size).cast("int"))
+        .repartitionById(math.ceil(total / slice_size), _SLICE)
+        .select((F.col(_BEFORE) + F.row_number().over(in_minute)).alias(name), *rows.columns)
+    )
+
+
+def _whole_numbers(values: Iterable[int]) -> Column:
+    """A literal array, made in one call to the JVM where ``lit`` makes one per element."""
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
 
 
 @dataclass(frozen=True)

@@ -5,12 +5,12 @@ from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dialmart.functions.money import or_zero, sum_or_zero
 from dialmart.operators import constraints, dimensions
-from dialmart.operators.constraints import Key
+from dialmart.operators.constraints import Key, KeyViolationError, constraint_values
 from dialmart.operators.fact import (
     DIMENSIONS,
     FACT_COLUMNS,
@@ -55,7 +55,8 @@ def run_build(
             facts = call_facts(
                 records, tables, calendar, fold_invalid_towers=fold_invalid_towers, materialize=park
             )
-            tables[FACT_TABLE] = write_fact(release, FACT_TABLE, facts, calendar.day_count)
+            daily_calls = records.count() / calendar.day_count
+            tables[FACT_TABLE] = write_fact(release, FACT_TABLE, facts, daily_calls)
         verify_keys(tables)
     log.info("published the warehouse of run %s", release.run_id)
     return tables
@@ -87,35 +88,39 @@ def write_dimensions(
     return run_together(spark, {name: partial(write, name, build) for name, build in builders.items()})
 
 
+def key_spans(warehouse: Warehouse) -> DataFrame:
+    """The rows of each table, and the number and range of its primary keys."""
+    keys = {name: warehouse[name].select(key) for name, key in PRIMARY_KEYS.items()}
+    return constraints.surrogate_key_spans(keys)
+
+
 def verify_keys(warehouse: Warehouse) -> None:
     """Raise unless the eight primary keys, the tower id and the seven foreign keys all hold."""
-    keys = [Key(name, warehouse[name], [key], primary=True) for name, key in PRIMARY_KEYS.items()]
-    keys.append(Key("dim.tower.tower_id", warehouse["dim.tower"], ["tower_id"]))
-    foreign_keys = {f"fk_{dimension.name}": F.col(dimension.key) for dimension in DIMENSIONS}
-    members = [
-        constraints.constraint_values(warehouse[dimension.table], {name: key})
-        for dimension, (name, key) in zip(DIMENSIONS, foreign_keys.items(), strict=True)
-    ]
-    fact = warehouse[FACT_TABLE]
-    checks = {
-        "unique": partial(constraints.require_keys, keys),
-        "foreign": partial(constraints.require_foreign_keys, fact, foreign_keys, members),
-    }
-    run_together(fact.sparkSession, checks)
-
-
-def table_sizes(warehouse: Warehouse) -> DataFrame:
-    """The rows and the range of the primary key of each table."""
-    sizes = (
-        warehouse[name].agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.min(key).cast("bigint").alias("min_key"),
-            F.max(key).cast("bigint").alias("max_key"),
-        )
-        for name, key in PRIMARY_KEYS.items()
-    )
-    return reduce(DataFrame.union, sizes)
+    spans = {span.table_name: span for span in key_spans(warehouse).collect()}
+    if broken := [name for name, span in spans.items() if span.distinct_keys != span.row_count]:
+        raise KeyViolationError(f"null or repeated primary keys in {', '.join(broken)}")
+    constraints.require_keys([Key("tower_id", warehouse["dim.tower"], ["tower_id"])])
+    if orphan := _orphans(warehouse, spans).first():
+        raise KeyViolationError(f"the fact's {orphan[0]} {orphan[1]} is not in its dimension")
+
+
+def _orphans(warehouse: Warehouse, spans: Mapping[str, Row]) -> DataFrame:
+    """The fact's foreign keys that point nowhere, as column name and value, from one scan.
+
+    A dimension whose keys have no gaps holds every key in its range. Only the keys that this
+    doesn't vouch for, in a sound warehouse just the dates, are shuffled and looked up.
+    """
+    doubtful, members = [], []
+    for dimension in DIMENSIONS:
+        key, span = F.col(dimension.key), spans[dimension.table]
+        if span.row_count and span.row_count == span.max_key - span.min_key + 1:
+            key = F.when(~key.between(span.min_key, span.max_key), key)
+        else:
+            members.append(constraint_values(warehouse[dimension.table], {dimension.key: key}))
+        doubtful.append(key.alias(dimension.key))
+    used = warehouse[FACT_TABLE].select(*doubtful).distinct()
+    values = constraint_values(used, {name: F.col(name) for name in used.columns}).dropna()
+    return reduce(DataFrame.subtract, members, values)
 
 
 def with_usage(
@@ -139,7 +144,7 @@ def build_in_fresh_store(spark: SparkSession, data_dir: str, in_catalog: bool =
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, check and publish the warehouse, and return the size of each stored table."""
-    return table_sizes(build_in_fresh_store(spark, data_dir, in_catalog=True))
+    return key_spans(build_in_fresh_store(spark, data_dir, in_catalog=True)).drop("distinct_keys")
 
 
 def fact_call_details(spark: SparkSession, data_dir: str) -> DataFrame:

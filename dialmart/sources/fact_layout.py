@@ -36,10 +36,9 @@ def month_of(date_sk: Column) -> Column:
     return (date_sk / 100).cast("int")
 
 
-def write_fact(release: Release, name: str, facts: DataFrame, days: int) -> DataFrame:
-    """Write numbered facts that cover ``days`` days. The stored table also has ``month_sk``."""
-    large_days = facts.count() >= days * CALLS_FOR_DAILY_FOLDERS
-    folders = [MONTH_KEY, "date_sk"] if large_days else [MONTH_KEY]
+def write_fact(release: Release, name: str, facts: DataFrame, daily_calls: float) -> DataFrame:
+    """Write numbered facts, about ``daily_calls`` a day. The stored table also has ``month_sk``."""
+    folders = [MONTH_KEY, "date_sk"] if daily_calls >= CALLS_FOR_DAILY_FOLDERS else [MONTH_KEY]
     laid_out = facts.withColumn(MONTH_KEY, month_of(F.col("date_sk")))
     laid_out = laid_out.sortWithinPartitions(MONTH_KEY, *_SORT_KEYS)
     return release.write(name, laid_out, folders, _PARQUET_OPTIONS)

@@ -18,7 +18,7 @@ class Location:
 
     def hadoop(self):
         """The Hadoop ``FileSystem`` and ``Path`` of this location."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def qualified(self) -> "Location":
