@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialmart.functions.clock import clock_time
-from dialmart.functions.money import REVENUE, exact
+from dialmart.functions.money import REVENUE, exact, or_zero
 from dialmart.functions.text import is_true
 from dialmart.models.linear import fit_mean
 from dialmart.operators.lookup import lookup
@@ -28,7 +28,8 @@ def revenue_estimates(records: DataFrame, cutoff: date = TRAINING_CUTOFF) -> Dat
     The estimate follows how a call is billed. Calls of an outcome and length that mostly go
     uncharged are free. Any other costs a list price, from its type, length, volume, network and
     roaming, times a factor for the customer's plan. Both are fitted on logarithms, so that a
-    few huge charges don't drag them.
+    few huge charges don't drag them. Factors multiply, so the result is held to the highest
+    charge among the examples.
     """
     is_example = is_true((F.col("call_timestamp") < clock_time(cutoff)) & exact().isNotNull())
     is_charged, log_revenue = exact() > 0, F.log(REVENUE)
@@ -46,18 +47,20 @@ def revenue_estimates(records: DataFrame, cutoff: date = TRAINING_CUTOFF) -> Dat
         .groupBy("customer_id")
         .agg((above_list / (F.count("*") + CUSTOMER_PRIOR_CALLS)).alias("log_plan_factor"))
     )
-    outcomes = (
+    mostly_free = F.count_if(~is_charged) > F.count_if(is_charged)
+    outcomes = checkpoint(
         calls.where(is_example)
         .groupBy("outcome")
-        .agg((F.count_if(~is_charged) > F.count_if(is_charged)).alias("is_free"))
+        .agg(mostly_free.alias("is_free"), F.max(REVENUE).alias("highest"))
     )
+    highest_charge = outcomes.agg(or_zero(F.max("highest"))).first()[0]
 
     unseen = calls.where(~is_example)
     priced = with_list_price(unseen, "log_list_price")
-    priced = lookup(priced, checkpoint(outcomes), "outcome", keys_like=unseen)
+    priced = lookup(priced, outcomes.drop("highest"), "outcome", keys_like=unseen)
     priced = lookup(priced, checkpoint(plans), "customer_id", keys_like=unseen)
     price = F.exp(F.col("log_list_price") + F.coalesce("log_plan_factor", F.lit(0.0)))
-    estimate = F.when(F.col("is_free"), 0.0).otherwise(F.round(price, 2))
+    estimate = F.when(F.col("is_free"), 0.0).otherwise(F.round(F.least(price, F.lit(highest_charge)), 2))
     return priced.select("call_id", "call_timestamp", REVENUE, estimate.alias("estimated_revenue"))
 
 

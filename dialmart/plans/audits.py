@@ -7,9 +7,11 @@ from dialmart.functions.money import exact_sum, sum_or_zero
 from dialmart.functions.towers import folded_tower, is_invalid_tower, or_unknown
 from dialmart.operators import constraints, dimensions
 from dialmart.operators.constraints import Key
+from dialmart.operators.lookup import lookup
 from dialmart.operators.summary import summary_rows
 from dialmart.rules import DEFAULT_CALENDAR, FIXED_RUN_TIME, Calendar
 from dialmart.sources import csv_reader
+from dialmart.sources.scratch import checkpoint
 from dialmart.sources.tables import feed_deliveries, read_table, staged_records
 
 
@@ -29,6 +31,26 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def find_resent_files(lines: DataFrame) -> DataFrame:
+    """The files that repeat another line for line, each with the first such name as ``original``.
+
+    Cleaning drops their records as copies, but only after they have counted in the signal
+    median. A file's fingerprint is a sum of line hashes, so no file has to meet in one task.
+    """
+    line_hash = F.xxhash64("line_no", "line_text").cast("decimal(19,0)")
+    files = checkpoint(
+        lines.groupBy("file_name").agg(
+            F.struct(F.count("*").alias("lines"), F.sum(line_hash).alias("hash")).alias("content")
+        )
+    )
+    originals = files.groupBy("content").agg(F.min("file_name").alias("original"))
+    return (
+        lookup(files, originals, "content")
+        .where(F.col("file_name") != F.col("original"))
+        .select("file_name", "original", "content.lines")
+    )
+
+
 def audit_dimension_keys(customers: DataFrame, towers: DataFrame) -> DataFrame:
     """Check the keys that must be unique if lookups are not to multiply fact rows."""
     return constraints.key_report(
@@ -102,6 +124,11 @@ def input_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_files(read_table(spark, data_dir, "cdr_lines"))
 
 
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed CSV files that were sent again under a new name."""
+    return find_resent_files(read_table(spark, data_dir, "cdr_lines"))
+
+
 def check_call_id_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged call ids that are missing or repeated."""
     return constraints.key_violations(staged_records(spark, data_dir), "call_id")

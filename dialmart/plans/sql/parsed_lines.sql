@@ -38,15 +38,19 @@ WITH split AS (
         cells[list_position(names, 'roaming')] AS roaming
     FROM present
 )
-SELECT * EXCLUDE (line_text, well_quoted, fields, names, cells),
+SELECT * EXCLUDE (well_quoted, fields, names, cells),
     names IS NOT NULL AS header_ok,
     CASE
-        WHEN line_no = 1 THEN 'header'
+        WHEN line_no = 1 THEN if(header_ok, 'header', 'unusable_header')
         WHEN line_text = '' THEN 'empty'
-        WHEN well_quoted AND len(fields) <= len(names) AND list_bool_and([
-            measure IS NULL OR regexp_full_match(measure, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
-            FOR measure IN [call_duration_seconds, data_usage_mb, signal_strength_dbm, revenue_naira]
-        ]) THEN 'accepted'
-        ELSE 'rejected'
+        WHEN NOT header_ok THEN 'file_refused'
+        WHEN NOT well_quoted THEN 'bad_quoting'
+        WHEN len(fields) > len(names) THEN 'too_many_fields'
+        WHEN list_bool_or([
+            NOT regexp_full_match(measure, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+            FOR measure IN [
+                call_duration_seconds, data_usage_mb, signal_strength_dbm, revenue_naira]
+        ]) THEN 'bad_number'
+        ELSE 'accepted'
     END AS status
 FROM named

@@ -50,16 +50,16 @@ def top_customers(warehouse: Warehouse, month: int = APRIL, count: int = TOP_CUS
     return leading_customers(totals.join(warehouse["dim.customer"], "customer_sk"), count)
 
 
-def surrogate_keys(warehouse: Warehouse, members: Mapping[str, object]) -> dict[str, int | None]:
-    """The key of one member of each named dimension; ``None`` where there is no such member."""
+def surrogate_keys(warehouse: Warehouse, members: Mapping[str, object]) -> dict[str, list[int]]:
+    """The keys of one member of each named dimension: one per version, none if it is unknown."""
 
     def find(name: str) -> DataFrame:
         dimension = _DIMENSIONS_BY_NAME[name]
         wanted = F.col(dimension.natural_key) == F.lit(members[name])
         return warehouse[dimension.table].where(wanted).select(F.lit(name), dimension.key)
 
-    found = dict(reduce(DataFrame.union, map(find, members)).collect())
-    return {name: found.get(name) for name in members}
+    found = reduce(DataFrame.union, map(find, members)).collect()
+    return {name: [key for owner, key in found if owner == name] for name in members}
 
 
 def member_totals(warehouse: Warehouse, members: Mapping[str, object]) -> DataFrame:
@@ -69,13 +69,13 @@ def member_totals(warehouse: Warehouse, members: Mapping[str, object]) -> DataFr
     """
     totals = (
         warehouse[FACT_TABLE]
-        .where(has_key(_DIMENSIONS_BY_NAME[name].key, key))
+        .where(has_key(_DIMENSIONS_BY_NAME[name].key, keys))
         .agg(
             F.lit(name).alias("lookup"),
             F.count("*").alias("calls"),
             exact_sum().cast("double").alias("revenue"),
         )
-        for name, key in surrogate_keys(warehouse, members).items()
+        for name, keys in surrogate_keys(warehouse, members).items()
     )
     return reduce(DataFrame.union, totals)
 

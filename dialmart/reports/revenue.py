@@ -239,6 +239,36 @@ def revenue_by_held_segment(
     )
 
 
+def overstated_revenue(records: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """By how much each month's revenue is overstated because call ids repeat in the fact.
+
+    Only one charge of a call can be right, and nothing says which, so the answer is a range. A
+    call belongs to the month of its earliest record.
+    """
+    revenue, lowest, highest = F.col("revenue"), F.col("lowest"), F.col("highest")
+    return (
+        calendar_calls(records, calendar)
+        .where(F.col("call_id").isNotNull())
+        .groupBy("call_id")
+        .agg(
+            F.count("*").alias("rows"),
+            month_key(F.min("call_timestamp")).alias("month"),
+            exact_sum().alias("revenue"),
+            F.min(exact()).alias("lowest"),
+            F.max(exact()).alias("highest"),
+        )
+        .where(F.col("rows") > 1)
+        .groupBy(month_label(F.col("month")).alias("year_month"))
+        .agg(
+            F.count("*").alias("repeated_calls"),
+            F.sum(F.col("rows") - 1).alias("surplus_rows"),
+            F.count_if(lowest != highest).alias("disputed_calls"),
+            sum_or_zero(revenue - highest).alias("overstated_at_least"),
+            sum_or_zero(revenue - lowest).alias("overstated_at_most"),
+        )
+    )
+
+
 def _held_days(history: DataFrame, calendar: Calendar) -> DataFrame:
     """For each customer and month, the ``days`` on which each version is the one that counts.
 
@@ -303,3 +333,8 @@ def revenue_by_segment_at_call_time(spark: SparkSession, data_dir: str) -> DataF
     """Monthly revenue by segment, as the customer history had it at the time of each call."""
     history = read_table(spark, data_dir, "customer_history")
     return revenue_by_held_segment(staged_records(spark, data_dir), history)
+
+
+def repeated_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue that the warehouse counts more than once, by month."""
+    return overstated_revenue(staged_records(spark, data_dir))

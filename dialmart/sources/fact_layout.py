@@ -12,6 +12,8 @@ customer, phone             Bloom filters: any one of them is absent from most r
 Numbering the fact has already cut it into spans of time, so the layout costs no shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +46,9 @@ def write_fact(release: Release, name: str, facts: DataFrame, daily_calls: float
     return release.write(name, laid_out, folders, _PARQUET_OPTIONS)
 
 
-def has_key(key: str, value: int | None) -> Column:
-    """The condition that selects one dimension key and lets the scan skip all it can."""
-    matches = F.col(key) == F.lit(value)
-    return matches & (F.col(MONTH_KEY) == month_of(F.lit(value))) if key == "date_sk" else matches
+def has_key(key: str, values: Sequence[int]) -> Column:
+    """The condition that selects some values of a dimension key and lets the scan skip the rest."""
+    matches = F.col(key).isin(*values)
+    if key == "date_sk":
+        matches &= F.col(MONTH_KEY).isin(*(month_of(F.lit(day)) for day in values))
+    return matches

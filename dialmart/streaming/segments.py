@@ -46,6 +46,12 @@ def customer_segments(feed: DataFrame, path: str) -> StreamJob:
     return StreamJob(deliveries, customers, write_batch)
 
 
+def reported_figures(customers: DataFrame) -> DataFrame:
+    """The stored table as its readers want it, without what only the bookkeeping needs."""
+    revenue = F.col("total_revenue").cast("double")
+    return customers.select("customer_id", "total_calls", revenue, "customer_type")
+
+
 def _replacements(arrived: DataFrame, counted: DataFrame) -> DataFrame:
     """For each call that a batch changes, its ``new`` delivery and the ``old`` one, if any."""
     delivery = F.struct(*DELIVERY_ORDER, "customer_id", REVENUE)
@@ -85,7 +91,4 @@ def _totals(bookings: DataFrame) -> DataFrame:
 def stream_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into customer totals and segments, and return the stored figures."""
     feed = arriving_files(spark, table_path(data_dir, "call_feed"), FEED_SCHEMA)
-    customers = customer_segments(feed, new_folder(spark, "stream").path).catch_up()
-    return customers.select(
-        "customer_id", "total_calls", F.col("total_revenue").cast("double"), "customer_type"
-    )
+    return reported_figures(customer_segments(feed, new_folder(spark, "stream").path).catch_up())

@@ -142,5 +142,6 @@ def _lines(random: Random) -> list[tuple]:
         columns = header.replace('"', "").split(",")
         texts = [header, *(line(record, columns) for record in random.sample(records, 150))]
         lines += [(name, number, text) for number, text in enumerate(texts, 1)]
+    lines += [("resent.csv", number, text) for name, number, text in lines if name == "plain.csv"]
     random.shuffle(lines)
     return lines

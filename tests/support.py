@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -51,6 +51,11 @@ _ARROW_TYPES = {
 }
 
 
+def at(minutes: float) -> datetime:
+    """A time on a Monday morning."""
+    return datetime(2024, 4, 1, 9) + timedelta(minutes=minutes)
+
+
 def raw_row(**changes) -> dict:
     """A sound raw record, but for ``changes``."""
     spelled = {"call_timestamp": "2024-04-01 09:00:00", "call_success": "yes", "roaming": "no"}
@@ -153,14 +158,15 @@ def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyConnection:
     return database.execute(sql)
 
 
-def assert_matches_sql(table: DataFrame, sql: str, data_dir: str) -> None:
-    """The same columns and rows. Doubles may differ by the rounding of a division or two."""
+def assert_matches_sql(table: DataFrame, sql: str, data_dir: str) -> list[tuple]:
+    """Require the same columns and rows, and return them. Doubles may differ in their last bits."""
     answer = run_sql(sql, data_dir)
     assert table.columns == [column[0] for column in answer.description]
     actual, expected = rows_of(table), sorted(answer.fetchall(), key=_sort_key)
     assert len(actual) == len(expected)
     for row, expected_row in zip(actual, expected, strict=True):
         assert all(map(_same, row, expected_row)), f"{row} should be {expected_row}"
+    return actual
 
 
 def _same(left, right) -> bool:
