@@ -50,7 +50,7 @@ _OPTIONS = {
     "--fold-invalid-towers": {"action": "store_true", "help": "book invalid towers to UNKNOWN"},
     "--year": {"type": int, "default": DEFAULT_YEAR},
     "--month": {"type": int, "choices": range(1, 13), "default": APRIL},
-    "--cutoff": {"type": date.fromisoformat, "default": TRAINING_CUTOFF, "help": "train before this"},
+    "--cutoff": {"type": date.fromisoformat, "default": TRAINING_CUTOFF, "help": "end of training"},
     "--every": {"help": "keep running at an interval such as '5 minutes'"},
     "customer": {},
     "start": {"type": datetime.fromisoformat},

@@ -1 +1 @@
-"""Models learned from the staged records. Each is trained on the past and scored on what follows."""
+"""Models learned from the staged records: risks, estimates, segments and forecasts."""

@@ -34,7 +34,7 @@ def usage_anomalies(records: DataFrame) -> DataFrame:
                 "peers": F.floor(F.log2(F.count("*").over(phone))),
                 "other_days": F.count("*").over(phone) - 1,
                 **{f"{name}_sum": F.sum(x).over(phone) - x for name, x in level.items()},
-                **{f"{name}_squares": F.sum(x * x).over(phone) - x * x for name, x in level.items()},
+                **{f"{name}_square": F.sum(x * x).over(phone) - x * x for name, x in level.items()},
             }
         )
     )
@@ -50,7 +50,8 @@ def usage_anomalies(records: DataFrame) -> DataFrame:
     over_own, over_peers = [], []
     for name, x in level.items():
         mean, square = f"{name}_mean", f"{name}_mean_square"
-        over_own.append(_excess(x, blended(f"{name}_sum", mean), blended(f"{name}_squares", square)))
+        own_habit = blended(f"{name}_sum", mean), blended(f"{name}_square", square)
+        over_own.append(_excess(x, *own_habit))
         over_peers.append(_excess(x, F.col(mean), F.col(square)))
 
     worst = F.array_position("over_own", F.array_max("over_own")).cast("int")

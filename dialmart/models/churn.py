@@ -45,7 +45,9 @@ def _quarterly_activity(records: DataFrame, quarters: Calendar) -> DataFrame:
     return (
         calendar_calls(records, quarters)
         .groupBy("customer_id", F.add_months(F.trunc(day, "quarter"), 3).alias("next_quarter"))
-        .agg(F.count("*").alias("calls"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+        .agg(
+            F.count("*").alias("calls"), F.min(day).alias("first_day"), F.max(day).alias("last_day")
+        )
         .withColumn("churned", ~returns_in.eqNullSafe(F.add_months(next_quarter, 3)))
     )
 

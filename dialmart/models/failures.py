@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialmart.functions.clock import clock_time
+from dialmart.functions.outcomes import failed_calls
 from dialmart.functions.signals import SIGNAL, is_valid_signal
 from dialmart.functions.towers import folded_tower
 from dialmart.models.linear import fit_probability
@@ -28,10 +29,16 @@ def failure_risk(records: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFram
     """
     is_past = F.col("call_timestamp") < clock_time(cutoff)
     calls = records.withColumns(_conditions())
+    # Calls made in the same conditions are far from independent: they share outages, and may be
+    # copies. Each set of conditions so weighs only the square root of its calls.
+    outcomes = F.stack(F.lit(2), F.lit(1), "failures", F.lit(0), "successes").alias("label", "n")
     examples = (
         calls.where(is_past & F.col("call_success").isNotNull())
-        .groupBy(*_WEAKNESS, *_CATEGORIES, (~F.col("call_success")).cast("int").alias("label"))
-        .agg(F.count("*").alias("weight"))
+        .groupBy(*_WEAKNESS, *_CATEGORIES)
+        .agg(failed_calls().alias("failures"), F.count_if("call_success").alias("successes"))
+        .select("*", outcomes)
+        .where(F.col("n") > 0)
+        .withColumn("weight", F.col("n") / F.sqrt(F.col("failures") + F.col("successes")))
     )
     predict = fit_probability(examples, _WEAKNESS, _CATEGORIES, TYPICAL_EFFECT)
     return predict(calls.where(~is_past), "failure_probability").select(

@@ -41,6 +41,8 @@ def traffic_forecast(
     day, calls, weekday = F.col("call_date"), F.col("calls"), F.weekday("call_date")
     age = F.datediff(F.lit(history.last_day), day)
     past_calls = F.when(age >= 0, calls).otherwise(0)
+    by_weekday = [F.sum(past_calls * (weekday == n).cast("int")) for n in _WEEKDAYS]
+    horizon_day = F.when(age < 0, F.struct(day, calls))
     towers = checkpoint(
         records.where(is_real_tower() & Calendar(history.first_day, horizon.last_day).covers())
         .groupBy("tower_id", F.to_date("call_timestamp").alias("call_date"))
@@ -49,8 +51,8 @@ def traffic_forecast(
         .agg(
             F.sum(past_calls).alias("past_calls"),
             (F.sum(past_calls * F.pow(0.5, age / HALF_LIFE_DAYS)) / total_weight).alias("level"),
-            F.array(*(F.sum(past_calls * (weekday == n).cast("int")) for n in _WEEKDAYS)).alias("week"),
-            F.map_from_entries(F.collect_list(F.when(age < 0, F.struct(day, calls)))).alias("actual"),
+            F.array(*by_weekday).alias("week"),
+            F.map_from_entries(F.collect_list(horizon_day)).alias("actual"),
         )
         .where(F.col("past_calls") > 0)
     )

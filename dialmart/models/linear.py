@@ -38,8 +38,8 @@ def fit_probability(
     """
     hasher = _hasher(numeric, categorical)
     features = checkpoint(hasher.transform(examples).select("features", "label", "weight"))
-    total, positive = _weight_and_label_sums(features)
-    if not 0 < positive < total:
+    total, positive, labels_differ = _describe(features)
+    if not labels_differ:
         return _constant((positive + 0.5) / (total + 1))
     model = _fit(LogisticRegression(regParam=1 / (typical_effect**2 * total)), features)
 
@@ -54,8 +54,8 @@ def fit_mean(examples: DataFrame, categorical: Sequence[str], prior_weight: floa
     """Fit ``label`` as a sum of category effects, each held back by ``prior_weight`` examples."""
     hasher = _hasher([], categorical)
     features = checkpoint(hasher.transform(examples).select("features", "label", "weight"))
-    total, label_sum = _weight_and_label_sums(features)
-    if features.select("label").distinct().limit(2).count() < 2:
+    total, label_sum, labels_differ = _describe(features)
+    if not labels_differ:
         return _constant(label_sum / total if total else 0.0)
     model = _fit(LinearRegression(regParam=prior_weight / total), features)
 
@@ -81,15 +81,21 @@ def _fit(regression: LinearRegression | LogisticRegression, features: DataFrame)
     Saving sheds the training summary. That holds the session, which can't be sent to executors
     once any job in it has used an ``Observation``.
     """
-    model = regression.setParams(weightCol="weight", standardization=False, tol=TOLERANCE).fit(features)
+    regression.setParams(weightCol="weight", standardization=False, tol=TOLERANCE)
+    model = regression.fit(features)
     path = new_folder(features.sparkSession, "model").path
     model.save(path)
     return type(model).load(path)
 
 
-def _weight_and_label_sums(examples: DataFrame) -> tuple[float, float]:
-    weight, labels = examples.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first()
-    return weight or 0, labels or 0
+def _describe(examples: DataFrame) -> tuple[float, float, bool]:
+    """The total weight, the weighted sum of the labels, and whether the labels differ at all."""
+    weight, label = F.col("weight"), F.col("label")
+    spread = F.max(label) - F.min(label)
+    total, label_sum, differ = examples.agg(
+        F.sum(weight), F.sum(weight * label), spread > TOLERANCE
+    ).first()
+    return total or 0, label_sum or 0, bool(differ)
 
 
 def _constant(value: float) -> Predictor:

@@ -36,11 +36,10 @@ def revenue_estimates(records: DataFrame, cutoff: date = TRAINING_CUTOFF) -> Dat
     calls = records.withColumns(_usage())
     charged = calls.where(is_example & is_charged)
 
-    with_list_price = fit_mean(
-        charged.groupBy(*_TARIFF).agg(F.avg(log_revenue).alias("label"), F.count("*").alias("weight")),
-        _TARIFF,
-        TARIFF_PRIOR_CALLS,
+    tariffs = charged.groupBy(*_TARIFF).agg(
+        F.avg(log_revenue).alias("label"), F.count("*").alias("weight")
     )
+    with_list_price = fit_mean(tariffs, _TARIFF, TARIFF_PRIOR_CALLS)
     above_list = F.sum(log_revenue - F.col("log_list_price"))
     plans = (
         with_list_price(charged, "log_list_price")
@@ -60,7 +59,8 @@ def revenue_estimates(records: DataFrame, cutoff: date = TRAINING_CUTOFF) -> Dat
     priced = lookup(priced, outcomes.drop("highest"), "outcome", keys_like=unseen)
     priced = lookup(priced, checkpoint(plans), "customer_id", keys_like=unseen)
     price = F.exp(F.col("log_list_price") + F.coalesce("log_plan_factor", F.lit(0.0)))
-    estimate = F.when(F.col("is_free"), 0.0).otherwise(F.round(F.least(price, F.lit(highest_charge)), 2))
+    charge = F.round(F.least(price, F.lit(highest_charge)), 2)
+    estimate = F.when(F.col("is_free"), 0.0).otherwise(charge)
     return priced.select("call_id", "call_timestamp", REVENUE, estimate.alias("estimated_revenue"))
 
 

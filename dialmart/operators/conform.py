@@ -65,7 +65,7 @@ def conform(processed: DataFrame, materialize: Materialize = checkpoint) -> Conf
     declared = _declared_values()
     checked = processed.withColumn("rule", _first_broken_rule(declared))
     row = F.struct(*(value.alias(name) for name, value in declared.items()))
-    # The rows of a call agree if the least equals the greatest, and both combine before the shuffle.
+    # A call's rows agree if the least equals the greatest, and both combine before the shuffle.
     calls = materialize(
         checked.where(F.col("rule").isNull())
         .select(declared["call_id"].alias("key"), row.alias("row"))
@@ -94,7 +94,8 @@ def _declared_values() -> dict[str, Column]:
 
 def _first_broken_rule(declared: dict[str, Column]) -> Column:
     call_id = F.col("call_id")
-    rule = F.when(call_id.isNull(), "call_id_missing").when(~call_id.rlike(_UUID), "call_id_not_uuid")
+    rule = F.when(call_id.isNull(), "call_id_missing")
+    rule = rule.when(~call_id.rlike(_UUID), "call_id_not_uuid")
     for name, limit in TEXT_LIMITS.items():
         rule = rule.when(F.length(name) > limit, f"{name}_too_long")
     for name in (SIGNAL, REVENUE):

@@ -111,7 +111,7 @@ def time_dimension(spark: SparkSession) -> DataFrame:
 
 
 def date_dimension(spark: SparkSession, calendar: Calendar, run_time: datetime) -> DataFrame:
-    """The days of the calendar. Sunday is day 0, weeks are ISO weeks and no day is a holiday yet."""
+    """The days of the calendar. Sunday is day 0, weeks are ISO weeks and none is a holiday yet."""
     day = F.date_add(F.lit(calendar.first_day), F.col("id").cast("int"))
     return spark.range(calendar.day_count, numPartitions=1).select(
         clock.date_key(day).alias("date_sk"),

@@ -1,12 +1,26 @@
-"""Connected components and PageRank, as joins and aggregations over an edge table."""
+"""Connected components and PageRank, as joins and aggregations over an edge table.
+
+Each iteration is written to a scratch table. A checkpoint would inherit the size estimate of the
+join before it, and squaring that estimate again and again soon takes longer than the joins.
+"""
 
 from itertools import cycle
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dialmart.operators.lookup import lookup, measured_bytes
-from dialmart.sources.scratch import checkpoint
+from dialmart.sources.scratch import Materialize, checkpoint, scratch_tables
+
+
+class _Iteration(NamedTuple):
+    """A written table, and what was learned of it as it was written."""
+
+    table: DataFrame
+    rows: int
+    size: int
+    total: float
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,14 +31,41 @@ def connected_components(edges: DataFrame) -> DataFrame:
     in MapReduce and Beyond" (2014). They never grow in number, and the steps needed grow only
     with the logarithm of a chain's length.
     """
-    ends = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
-    edges, size, _ = _settle(ends.where("node != root").withColumn("moved", F.lit(False)))
-    quiet_steps = 0
-    for step in cycle((_large_star, _small_star)):
-        edges, size, moved = _settle(step(edges, size))
-        quiet_steps = 0 if moved else quiet_steps + 1
-        if quiet_steps == 2:
-            return edges
+    ends = edges.select(F.greatest(*edges.columns), F.least(*edges.columns)).toDF("node", "root")
+    with scratch_tables(edges.sparkSession) as park:
+        state = _write(ends.where("node != root"), F.lit(0), park)
+        steps, quiet_steps = cycle((_large_star, _small_star)), 0
+        while quiet_steps < 2:
+            rewired = next(steps)(state.table.select("node", "root"), state.size)
+            distinct = rewired.groupBy("node", "root").agg(F.count_if("moved").alias("moves"))
+            state = _write(distinct, F.col("moves"), park)
+            quiet_steps = 0 if state.total else quiet_steps + 1
+        return checkpoint(state.table.drop("moves"))
+
+
+def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """Weighted PageRank of the edges ``source``, ``target``, ``weight``, one row for each pair.
+
+    Returns ``node``, ``weight_in``, ``weight_out`` and ``score``. A node without outgoing edges
+    hands its score to all nodes evenly, so the scores add up to 1.
+    """
+    weight, score, none = F.col("weight"), F.col("score"), F.lit(0)
+    weights = [F.sum(name).alias(name) for name in ("weight_in", "weight_out")]
+    stranded = F.when(F.col("weight_out") == 0, score)
+    handed = [F.col("target").alias("node"), (score * weight / F.col("weight_out")).alias("score")]
+    # Scores start at 1 each, and are scaled to a sum of 1 at the end.
+    next_score = (1 - damping + damping * F.sum(score)).alias("score")
+    with scratch_tables(edges.sparkSession) as park:
+        edges = park(edges.withColumnRenamed("source", "node"))
+        ends = edges.select("target", weight, none).union(edges.select("node", none, weight))
+        nodes = ends.toDF("node", "weight_in", "weight_out").groupBy("node").agg(*weights)
+        state = _write(nodes.withColumn("score", F.lit(1.0)), stranded, park)
+        for _ in range(iterations if state.rows else 0):
+            along_edges = lookup(edges, state.table, "node", table_bytes=state.size).select(handed)
+            evenly = state.table.withColumn("score", F.lit(state.total / state.rows))
+            received = evenly.unionByName(along_edges, allowMissingColumns=True)
+            state = _write(received.groupBy("node").agg(*weights, next_score), stranded, park)
+        return checkpoint(state.table.withColumn("score", F.try_divide(score, F.lit(state.rows))))
 
 
 def _large_star(edges: DataFrame, size: int) -> DataFrame:
@@ -51,53 +92,8 @@ def _smallest_neighbours(edges: DataFrame, key: str) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root")).toDF(key, "smallest")
 
 
-def _settle(rewired: DataFrame) -> tuple[DataFrame, int, bool]:
-    """Checkpoint the distinct edges. Also returns their size and whether any of them moved."""
-    seen = Observation()
-    edges = rewired.groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
-    edges = edges.observe(
-        seen, measured_bytes(edges).alias("size"), F.bool_or("moved").alias("moved")
-    )
-    return checkpoint(edges.drop("moved")), seen.get["size"], bool(seen.get["moved"])
-
-
-def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Weighted PageRank of the edges ``source``, ``target``, ``weight``, one row for each pair.
-
-    Returns ``node``, ``weight_in``, ``weight_out`` and ``score``. A node without outgoing edges
-    hands its score to all nodes evenly, so the scores add up to 1.
-    """
-    edges = checkpoint(edges)
-    weight, none = F.col("weight"), F.lit(0)
-    nodes = (
-        edges.select(F.col("target").alias("node"), weight.alias("into"), none.alias("out_of"))
-        .union(edges.select("source", none, weight))
-        .groupBy("node")
-        .agg(F.sum("into").alias("weight_in"), F.sum("out_of").alias("weight_out"))
-    )
-    # Scores start at 1 each and are scaled to a sum of 1 at the end.
-    scores, count, stranded = _settle_scores(nodes.withColumn("score", F.lit(1.0)))
-    for _ in range(iterations if count else 0):
-        handed = edges.join(scores, F.col("source") == F.col("node")).select(
-            F.col("target").alias("node"),
-            (F.col("score") * weight / F.col("weight_out")).alias("score"),
-        )
-        scores, count, stranded = _settle_scores(
-            scores.withColumn("score", F.lit(stranded / count))
-            .unionByName(handed, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                F.sum("weight_in").alias("weight_in"),
-                F.sum("weight_out").alias("weight_out"),
-                (1 - damping + damping * F.sum("score")).alias("score"),
-            )
-        )
-    return scores.withColumn("score", F.try_divide("score", F.lit(count)))
-
-
-def _settle_scores(scores: DataFrame) -> tuple[DataFrame, int, float]:
-    """Checkpoint the scores. Also returns their number and the score held by dead ends."""
+def _write(table: DataFrame, summed: Column, park: Materialize) -> _Iteration:
     seen = Observation()
-    stranded = F.sum(F.when(F.col("weight_out") == 0, F.col("score")))
-    scores = scores.observe(seen, F.count("*").alias("count"), stranded.alias("stranded"))
-    return checkpoint(scores), seen.get["count"], seen.get["stranded"] or 0.0
+    figures = {"rows": F.count("*"), "size": measured_bytes(table), "total": F.sum(summed)}
+    written = park(table.observe(seen, *(figure.alias(name) for name, figure in figures.items())))
+    return _Iteration(written, **{name: seen.get[name] or 0 for name in figures})

@@ -33,7 +33,7 @@ def lookup(
         table_bytes: An upper bound of ``measured_bytes(table)``, if the caller has one.
         keys_like: A table with the same keys as ``rows`` that is cheaper to sample.
     """
-    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1":
+    if not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         if table_bytes is None:
             table_bytes = table.agg(measured_bytes(table)).first()[0]
         if table_bytes <= BROADCAST_BYTES:

@@ -122,7 +122,8 @@ class SortedGroups:
     Rows that tie in ``order`` stay in one slice, so aggregate large ties beforehand.
     """
 
-    sliced: DataFrame
+    stored: DataFrame
+    extended: DataFrame
     keys: Sequence[str]
     order: Order
 
@@ -132,92 +133,84 @@ class SortedGroups:
         sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
         if not keys:
             sliced, keys = sliced.withColumn(_EVERYTHING, F.lit(True)), [_EVERYTHING]
-        return cls(checkpoint(sliced), keys, order)
+        stored = checkpoint(sliced)
+        return cls(stored, stored, keys, order)
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE, _EVERYTHING)
-
-    def with_running_sum(self, name: str, value: Column | str) -> "SortedGroups":
-        """The sum of ``value`` up to and including the row and its ties."""
-        return self._with(
-            name,
-            own=F.sum(value).over(self._in_slice()),
-            summary=F.sum(value),
-            carried=F.sum(_CARRIED).over(self._earlier_slices()),
-            combine=lambda own, carried: F.coalesce(own + carried, own, carried),
-        )
+        return self.extended.drop(_SLICE, _EVERYTHING)
+
+    def with_column(self, name: str, value: Column) -> "SortedGroups":
+        """A value from the row alone, for a later method to run over."""
+        return replace(self, extended=self.extended.withColumn(name, value))
 
-    def with_running_max(self, name: str, value: Column | str) -> "SortedGroups":
-        """The greatest ``value`` up to and including the row and its ties."""
-        return self._with_max(name, value, self._in_slice())
+    def with_running_sum(self, name: str, column: str) -> "SortedGroups":
+        """The sum of ``column`` up to and including the row and its ties."""
+        carries = self._carries([column], F.sum(column), F.sum, self._earlier_slices())
+        own = F.sum(column).over(self._in_slice())
+        return self._with(name, own, carries, lambda a, b: F.coalesce(a + b, a, b))
 
-    def with_max_before(self, name: str, value: Column | str) -> "SortedGroups":
-        """The greatest ``value`` before the row. Tied rows are taken smallest value first."""
-        before = self._in_slice(value).rowsBetween(Window.unboundedPreceding, -1)
-        return self._with_max(name, value, before)
+    def with_running_max(self, name: str, column: str) -> "SortedGroups":
+        """The greatest value of ``column`` up to and including the row and its ties."""
+        carries = self._carries([column], F.max(column), F.max, self._earlier_slices())
+        return self._with(name, F.max(column).over(self._in_slice()), carries, F.greatest)
+
+    def with_max_before(self, name: str, column: str) -> "SortedGroups":
+        """The greatest value of ``column`` before the row. Of tied rows the smallest is first."""
+        carries = self._carries([column], F.max(column), F.max, self._earlier_slices())
+        before = self._in_slice(column).rowsBetween(Window.unboundedPreceding, -1)
+        return self._with(name, F.max(column).over(before), carries, F.greatest)
 
     def with_previous(self, name: str, columns: Sequence[str]) -> "SortedGroups":
         """A struct of the previous row's ``columns``. The order must ascend and have no ties."""
         value = F.struct(*columns)
-        return self._with(
-            name,
-            own=F.lag(value).over(self._in_slice()),
-            summary=F.max_by(value, F.struct(*self.order)),
-            carried=F.last(_CARRIED).over(self._earlier_slices()),
-            combine=F.coalesce,
-        )
+        last_in_slice = F.max_by(value, F.struct(*self.order))
+        carries = self._carries(columns, last_in_slice, F.last, self._earlier_slices())
+        return self._with(name, F.lag(value).over(self._in_slice()), carries, F.coalesce)
 
-    def with_group_sum(self, name: str, value: Column | str) -> "SortedGroups":
-        """The sum of ``value`` over the row's whole group."""
-        return self._with(
-            name,
-            own=F.sum(value).over(Window.partitionBy(*self.keys, _SLICE)),
-            summary=F.sum(value),
-            carried=F.sum(_CARRIED).over(Window.partitionBy(*self.keys)),
-            combine=lambda own, carried: F.coalesce(carried, own),
-        )
+    def with_group_sum(self, name: str, column: str) -> "SortedGroups":
+        """The sum of ``column`` over the row's whole group."""
+        carries = self._carries([column], F.sum(column), F.sum, Window.partitionBy(*self.keys))
+        own = F.sum(column).over(Window.partitionBy(*self.keys, _SLICE))
+        return self._with(name, own, carries, lambda own, whole: F.coalesce(whole, own))
 
-    def _in_slice(self, *tie_break: Column | str) -> WindowSpec:
+    def _in_slice(self, *tie_break: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order, *tie_break)
 
     def _earlier_slices(self) -> WindowSpec:
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         return slices.rowsBetween(Window.unboundedPreceding, -1)
 
-    def _with_max(self, name: str, value: Column | str, frame: WindowSpec) -> "SortedGroups":
-        return self._with(
-            name,
-            own=F.max(value).over(frame),
-            summary=F.max(value),
-            carried=F.max(_CARRIED).over(self._earlier_slices()),
-            combine=F.greatest,
-        )
-
-    def _with(
+    def _carries(
         self,
-        name: str,
-        own: Column,
+        columns: Sequence[str],
         summary: Column,
-        carried: Column,
-        combine: Callable[[Column, Column], Column],
-    ) -> "SortedGroups":
-        """Combine a value from the row's ``own`` slice with one ``carried`` from the others."""
+        fold: Callable[[str], Column],
+        slices: WindowSpec,
+    ) -> DataFrame:
+        """What a group takes into each slice: the ``summary`` of other ``slices``, folded.
+
+        A group can only span a cut if it opens a slice, so there are at most two rows per slice.
+        """
         group = F.struct(*self.keys)
-        # Only the groups that span a cut carry anything: at most two rows for each slice.
-        carries = (
-            self.sliced.groupBy(*self.keys, _SLICE)
+        openers = self.stored.groupBy(_SLICE).agg(F.min(group).alias(_GROUP)).select(_GROUP)
+        rows = self.stored if set(columns) <= set(self.stored.columns) else self.extended
+        return (
+            rows.withColumn(_GROUP, group)
+            .join(F.broadcast(openers), _GROUP, "left_semi")
+            .groupBy(*self.keys, _SLICE)
             .agg(summary.alias(_CARRIED))
-            .withColumns(
-                {_CARRIED: carried, "slices": F.count("*").over(Window.partitionBy(*self.keys))}
-            )
-            .where(F.col("slices") > 1)
-            .select(group.alias(_GROUP), _SLICE, _CARRIED)
+            .select(group.alias(_GROUP), _SLICE, fold(_CARRIED).over(slices).alias(_CARRIED))
         )
-        sliced = (
-            self.sliced.withColumns({name: own, _GROUP: group})
+
+    def _with(
+        self, name: str, own: Column, carries: DataFrame, merge: Callable[[Column, Column], Column]
+    ) -> "SortedGroups":
+        """Merge a value from the row's ``own`` slice with the one carried into that slice."""
+        extended = (
+            self.extended.withColumns({name: own, _GROUP: F.struct(*self.keys)})
             .join(F.broadcast(carries), [_GROUP, _SLICE], "left")
-            .withColumn(name, combine(F.col(name), F.col(_CARRIED)))
+            .withColumn(name, merge(F.col(name), F.col(_CARRIED)))
             .drop(_GROUP, _CARRIED)
         )
-        return replace(self, sliced=sliced)
+        return replace(self, extended=extended)

@@ -49,9 +49,8 @@ def update_towers(known: DataFrame, records: DataFrame, store: Store) -> DataFra
     merged = merges.merge_towers(known, records)
     with store.release() as release:
         towers = release.write("dim.tower", merged.drop("is_new"))
-        constraints.require_keys(
-            [Key("tower_sk", towers, ["tower_sk"], primary=True), Key("tower_id", towers, ["tower_id"])]
-        )
+        primary_key = Key("tower_sk", towers, ["tower_sk"], primary=True)
+        constraints.require_keys([primary_key, Key("tower_id", towers, ["tower_id"])])
     return merged
 
 

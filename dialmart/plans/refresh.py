@@ -12,12 +12,11 @@ from dialmart.plans.etl import (
     InputFormat,
     Ledger,
     ReconciliationError,
+    load,
     open_input,
-    run_etl,
 )
 from dialmart.schema import MissingColumnsError
 from dialmart.sources import csv_reader, csv_writer
-from dialmart.sources.database import Database
 from dialmart.sources.store import Store
 from dialmart.sources.tables import table_path
 
@@ -35,51 +34,47 @@ def run_refresh(
     input_path: str,
     output_path: str,
     table: str = STAGING_TABLE,
+    input_format: InputFormat = InputFormat.CSV,
     *,
     store: Store | None = None,
-    input_format: InputFormat = InputFormat.CSV,
-    database: Database | None = None,
+    **options,
 ) -> Ledger:
     """Rebuild the processed records in full and prove it. This is what a scheduler calls daily.
 
     A bad input fails at once, before anything is written. Any other failure is retried once and
     then raised. Each attempt starts from the input alone, so none can lose or double a row.
+    ``options`` are passed on to the load.
     """
     store = store or Store.default(spark)
-    check_input(spark, input_path, input_format)
 
     def attempt() -> Ledger:
-        run = run_etl(
-            spark,
-            input_path,
-            output_path,
-            table,
-            store=store,
-            input_format=input_format,
-            database=database,
-        )
+        source = checked_input(spark, input_path, input_format)
+        run = load(source, output_path, table, store=store, **options)
         verify_output(run, store, table, output_path)
         return run.ledger
 
     try:
         return attempt()
+    except (FileNotFoundError, MissingColumnsError):
+        raise
     except Exception:
         log.exception("the refresh failed; trying once more")
     return attempt()
 
 
-def check_input(spark: SparkSession, path: str, input_format: InputFormat) -> None:
-    """Raise unless the input exists and offers all record columns."""
+def checked_input(spark: SparkSession, path: str, input_format: InputFormat) -> DataFrame:
+    """The input, if it exists and offers all record columns."""
     source = open_input(spark, path, input_format)
-    if input_format != InputFormat.RECORDS and csv_reader.usable_headers(source).isEmpty():
+    if csv_reader.holds_lines(source) and csv_reader.usable_headers(source).isEmpty():
         raise MissingColumnsError(f"no file at {path} has a header with all record columns")
+    return source
 
 
 def verify_output(run: EtlRun, store: Store, table: str, output_path: str) -> None:
     """Raise unless readers now find this run's table and export, with every row accounted for."""
     version = store.versions([table])[table]
-    writers = {table: version.run_id, output_path: csv_writer.export_run_id(store.spark, output_path)}
-    for output, run_id in writers.items():
+    exported_by = csv_writer.export_run_id(store.spark, output_path)
+    for output, run_id in ((table, version.run_id), (output_path, exported_by)):
         if run_id != run.run_id:
             raise ReconciliationError(f"{output} is from run {run_id}, not from run {run.run_id}")
     run.ledger.require_balance(store.read(table, version).count())

@@ -30,7 +30,9 @@ EXAMPLE_MEMBERS = {
 _DIMENSIONS_BY_NAME = {dimension.name: dimension for dimension in DIMENSIONS}
 
 
-def top_customers(warehouse: Warehouse, month: int = APRIL, count: int = TOP_CUSTOMERS) -> DataFrame:
+def top_customers(
+    warehouse: Warehouse, month: int = APRIL, count: int = TOP_CUSTOMERS
+) -> DataFrame:
     """The customers with the highest revenue in one month of the calendar.
 
     The month's days, 31 a year at most, are broadcast and prune the fact's folders. Calls are

@@ -1,7 +1,7 @@
 """Building the star schema from the staged records: seven dimensions and one fact."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial, reduce
 
@@ -29,7 +29,10 @@ from dialmart.sources.tables import staged_records
 log = logging.getLogger(__name__)
 
 NAMESPACES = ("dim", "fact", "reports")
-PRIMARY_KEYS = {dimension.table: dimension.key for dimension in DIMENSIONS} | {FACT_TABLE: "call_sk"}
+PRIMARY_KEYS = {
+    **{dimension.table: dimension.key for dimension in DIMENSIONS},
+    FACT_TABLE: "call_sk",
+}
 
 # The eight tables of one build, by name.
 Warehouse = Mapping[str, DataFrame]
@@ -82,10 +85,10 @@ def write_dimensions(
         "dim.date": partial(dimensions.date_dimension, spark, calendar, run_time),
     }
 
-    def write(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return release.write(name, build())
+    def write(name: str) -> DataFrame:
+        return release.write(name, builders[name]())
 
-    return run_together(spark, {name: partial(write, name, build) for name, build in builders.items()})
+    return run_together(spark, {name: partial(write, name) for name in builders})
 
 
 def key_spans(warehouse: Warehouse) -> DataFrame:

@@ -72,7 +72,8 @@ def monthly_migration(records: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame
         .groupBy("customer_id")
         .agg(F.map_from_entries(F.collect_list(F.struct(month, "segment"))).alias("segments"))
         .withColumn("month_num", F.explode(F.sequence(F.lit(2), F.lit(12))))
-        .groupBy(month, segment_in(month - 1).alias("from_type"), segment_in(month).alias("to_type"))
+        .withColumns({"from_type": segment_in(month - 1), "to_type": segment_in(month)})
+        .groupBy(month, "from_type", "to_type")
         .agg(F.count("*").alias("customers"))
         .where((F.col("from_type") != INACTIVE) | (F.col("to_type") != INACTIVE))
     )

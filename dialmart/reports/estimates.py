@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialmart.functions.clock import month_key, month_label
@@ -60,12 +60,8 @@ def active_customers(records: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
 
     The totals are unions of the finest sketches, so each record is sketched once.
     """
-    counted = {"customers": F.col("customer_id"), "phones": F.col("phone_number")}
-    # The sketch skips empty text, which is a value here, so it is given hashes.
-    sketches = [
-        F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_SKETCH_BITS).alias(name)
-        for name, value in counted.items()
-    ]
+    counted = {"customers": "customer_id", "phones": "phone_number"}
+    sketches = [_distinct_sketch(column).alias(name) for name, column in counted.items()]
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
     return (
         calendar_calls(records, Calendar.of_year(year))
@@ -76,6 +72,12 @@ def active_customers(records: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     )
 
 
+def _distinct_sketch(column: str) -> Column:
+    """The sketch skips empty text, which is a value here, so it is given hashes."""
+    hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    return F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS)
+
+
 def heavy_hitters(
     table: DataFrame, columns: Sequence[str] = HEAVY_COLUMNS, share: float = HEAVY_SHARE
 ) -> DataFrame:
@@ -94,7 +96,8 @@ def heavy_hitters(
         values.groupBy("column_name", F.when(is_candidate, F.col("value")).alias("value"))
         .agg(F.count("*").alias("estimated_rows"))
         .withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy("column_name")))
-        .where(F.col("value").isNotNull() & (F.col("estimated_rows") / F.col("total_rows") >= share))
+        .dropna(subset="value")
+        .where(F.col("estimated_rows") / F.col("total_rows") >= share)
     )
 
 

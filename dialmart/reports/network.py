@@ -79,6 +79,7 @@ def tower_quality(records: DataFrame) -> DataFrame:
     readings = F.when(signal.isNotNull(), calls).otherwise(0)
     pair = Window.partitionBy(*keys)
     poor_readings = F.when(is_poor_signal(), calls).otherwise(0)
+    median = median_of_counts(signal, readings, F.col("so_far"), F.col("total"))
     return (
         per_reading.withColumn("so_far", F.sum(readings).over(pair.orderBy(signal)))
         .withColumn("total", F.sum(readings).over(pair))
@@ -87,7 +88,7 @@ def tower_quality(records: DataFrame) -> DataFrame:
             F.sum(calls).alias("calls"),
             F.try_divide(F.sum("failures"), F.sum("outcomes")).alias("failure_rate"),
             F.sum("invalid_signals").alias("invalid_signals"),
-            median_of_counts(signal, readings, F.col("so_far"), F.col("total")).alias("median_signal"),
+            median.alias("median_signal"),
             F.try_divide(F.sum(poor_readings), F.sum(readings)).alias("poor_signal_share"),
         )
     )
@@ -154,10 +155,11 @@ def tower_moves(records: DataFrame) -> DataFrame:
         .distinct()
     )
     pause = clock.seconds_between(F.col("previous.call_timestamp"), time)
+    moved = (F.col("previous.tower_id") != F.col("tower_id")) & (pause <= LONGEST_MOVE_SECONDS)
     return (
         SortedGroups.of(sightings, ["phone_number"], place)
         .with_previous("previous", place)
-        .rows.where((F.col("previous.tower_id") != F.col("tower_id")) & (pause <= LONGEST_MOVE_SECONDS))
+        .rows.where(moved)
         .groupBy(F.col("previous.tower_id").alias("source"), F.col("tower_id").alias("target"))
         .agg(F.count("*").alias("weight"))
     )

@@ -32,7 +32,7 @@ def failure_runs(records: DataFrame, shortest: int = SHORTEST_RUN) -> DataFrame:
     failure_time = F.when(failures > 0, time)
     return (
         SortedGroups.of(instants, ["phone_number"], [time])
-        .with_running_sum("successes", success)
+        .with_running_sum("successes", "success")
         .rows.groupBy("phone_number", (F.col("successes") - success).alias("run"))
         .agg(
             F.min(failure_time).alias("first_failure"),
@@ -52,17 +52,19 @@ def phones_in_two_places(records: DataFrame) -> DataFrame:
     the earlier call that ends last. If their towers differ, the phone is in two places until the
     first of them ends, and every call that starts before then overlaps.
     """
-    start, reach = F.col("start"), F.struct("end", "tower_id")
+    start = F.col("start")
     starts = (
         call_spans(records.where(is_valid_phone()))
         .groupBy("phone_number", start, "tower_id")
         .agg(F.count("*").alias("calls"), F.max("end").alias("end"))
+        .select("phone_number", start, "calls", F.struct("end", "tower_id").alias("call"))
     )
-    elsewhere = F.col("longest.tower_id") != F.col("tower_id")
+    elsewhere = F.col("longest.tower_id") != F.col("call.tower_id")
     timeline = (
         SortedGroups.of(starts, ["phone_number"], [start])
-        .with_max_before("longest", reach)
-        .with_running_max("split_until", F.when(elsewhere, F.least("end", "longest.end")))
+        .with_max_before("longest", "call")
+        .with_column("both_until", F.when(elsewhere, F.least("call.end", "longest.end")))
+        .with_running_max("split_until", "both_until")
     )
     overlaps = start < F.col("split_until")
     return (

@@ -87,10 +87,9 @@ def top_spenders(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
             F.count_if(high_value).alias("high_value_calls"),
         )
     )
-    threshold = F.lit(quantile(customers, "total_revenue", rules.high_value_quantile)).cast("double")
-    return customers.where(F.col("total_revenue") > threshold).withColumn(
-        "customer_threshold", threshold
-    )
+    threshold = F.lit(quantile(customers, "total_revenue", rules.high_value_quantile))
+    above = customers.where(F.col("total_revenue") > threshold)
+    return above.withColumn("customer_threshold", threshold.cast("double"))
 
 
 def concentration(records: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
@@ -99,11 +98,11 @@ def concentration(records: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) ->
         calendar_calls(records, calendar)
         .where(F.col(REVENUE).isNotNull())
         .groupBy("customer_id")
-        .agg(exact_sum().alias("revenue"))
+        .agg(exact_sum().alias("revenue"), F.lit(1).alias("one"))
     )
     ranked = (
         SortedGroups.of(customers, [], [F.desc("revenue"), "customer_id"])
-        .with_running_sum("place", F.lit(1))
+        .with_running_sum("place", "one")
         .with_running_sum("running_revenue", "revenue")
         .with_group_sum("total", "revenue")
     )
@@ -124,24 +123,21 @@ def finance_summary(records: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -
     """
     month = F.col("month")
     months = Window.partitionBy("customer_id")
+    customer_type = segment(F.sum("revenue").over(months), F.sum("rated_calls").over(months))
     customer_months = (
         records.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", F.when(calendar.covers(), month_key("call_timestamp")).alias("month"))
+        .withColumn("month", F.when(calendar.covers(), month_key("call_timestamp")))
+        .groupBy("customer_id", month)
         .agg(
             F.count("*").alias("calls"),
             F.count(exact()).alias("rated_calls"),
             exact_sum().alias("revenue"),
             exact_sum(F.when(F.col("roaming"), F.col(REVENUE))).alias("roaming_revenue"),
         )
-        .withColumns(
-            {
-                "segment": segment(F.sum("revenue").over(months), F.sum("rated_calls").over(months)),
-                "is_first_month": month == F.min(month).over(months),
-            }
-        )
+        .withColumns({"segment": customer_type, "is_first": month == F.min(month).over(months)})
         .where(month.isNotNull())
     )
-    customers = F.when(F.grouping("month") == 1, F.count_if("is_first_month")).otherwise(F.count("*"))
+    customers = F.when(F.grouping("month") == 1, F.count_if("is_first")).otherwise(F.count("*"))
     return (
         customer_months.cube("month", "segment")
         .agg(
@@ -177,21 +173,15 @@ def daily_trend(records: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> Da
         .agg(exact_sum().alias("revenue"))
         .withColumn("leaves", F.least(next_day, F.date_add(day, TREND_DAYS)))
     )
-
-    def change(on: Column, customers: int, revenue: Column) -> Column:
-        return F.struct(
-            on.alias("call_date"), F.lit(customers).alias("customers"), revenue.alias("revenue")
-        )
-
-    nothing = exact(F.lit(None))
-    changes = F.array(change(day, 1, F.col("revenue")), change(F.col("leaves"), -1, nothing))
+    changes = F.stack(F.lit(2), day, F.lit(1), "revenue", "leaves", F.lit(-1), F.lit(None))
     # One small map per network type, a calendar long, fills in the days without calls.
+    by_day = F.map_from_entries(F.collect_list(F.struct(day, F.struct("customers", "revenue"))))
     every_day = (
-        customer_days.select(network, F.inline(changes))
+        customer_days.select(network, changes.alias("call_date", "customers", "revenue"))
         .groupBy(network, day)
-        .agg(F.struct(F.sum("customers").alias("customers"), F.sum("revenue").alias("revenue")).alias("net"))
+        .agg(F.sum("customers").alias("customers"), F.sum("revenue").alias("revenue"))
         .groupBy(network)
-        .agg(F.map_from_entries(F.collect_list(F.struct(day, "net"))).alias("by_day"))
+        .agg(by_day.alias("by_day"))
         .withColumn("call_date", F.explode(calendar.days()))
         .select(network, day, F.try_element_at("by_day", day).alias("net"))
     )

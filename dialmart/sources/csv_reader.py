@@ -6,6 +6,9 @@ every loss must be traceable, so they are read as text and split with native exp
 record never spans lines, which keeps a file of any size splittable.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,41 +37,54 @@ _NUMBER = r"\A[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the files at ``path``: ``file_name``, ``line_no`` and ``line_text``.
 
-    A first pass counts the lines of each file split, which tells every split its first line
-    number. The lines themselves are not shuffled.
+    A first pass counts the lines of each file split, which tells every split its line numbers.
+    It also keeps each file's first line, so asking for the headers reads no file again. The
+    lines themselves are not shuffled.
     """
+    _pin_file_splits(spark)
+    serial = F.col("serial")
     text = spark.read.text(Location(spark, path).require().path).select(
-        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line_text"),
     )
-    so_far = Window.partitionBy("split.file_path").orderBy("split.file_block_start")
-    shifts = (
-        text.groupBy("split")
-        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .select("split", (F.sum("lines").over(so_far) - F.col("last_serial")).alias("shift"))
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("offset"))
+    splits = checkpoint(
+        text.groupBy("split", "file_name", "offset")
+        .agg(
+            F.count("*").alias("lines"),
+            F.max(serial).alias("last_serial"),
+            F.min_by(F.when(F.col("offset") == 0, F.col("line_text")), serial).alias("line_text"),
+        )
+        .withColumn("last_line", lines_so_far)
     )
-    return lookup(text, checkpoint(shifts), "split").select(
-        F.col("split.file_path").alias("file_name"),
-        (F.col("serial") + F.col("shift")).alias("line_no"),
-        "line_text",
+    from_end = F.col("last_serial") - serial
+    as_counted = from_end.between(0, F.col("lines") - 1)
+    changed = F.raise_error(f"{path} changed while it was being read")
+    data_lines = (
+        lookup(text, splits.select("split", "lines", "last_serial", "last_line"), "split")
+        .withColumn("line_no", F.when(as_counted, F.col("last_line") - from_end).otherwise(changed))
+        .where(F.col("line_no") != 1)
     )
+    first_lines = splits.where("offset = 0").withColumn("line_no", F.lit(1))
+    return first_lines.select(*LINE_COLUMNS).union(data_lines.select(*LINE_COLUMNS))
+
+
+def holds_lines(table: DataFrame) -> bool:
+    return set(LINE_COLUMNS) <= set(table.columns)
 
 
 def usable_headers(lines: DataFrame) -> DataFrame:
     """The files whose first line names each record column exactly once, and their layout."""
     names, wanted = F.col("names"), F.lit(list(RECORD_COLUMNS))
+    positions = F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
     return (
         lines.where((F.col("line_no") == 1) & _is_well_quoted(F.col("line_text")))
         .withColumn("names", F.transform(_split(F.col("line_text")), _unquote))
         .where(F.forall(wanted, lambda name: F.size(F.filter(names, lambda n: n == name)) == 1))
-        .select(
-            "file_name",
-            F.size(names).alias("width"),
-            F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1).alias(
-                "positions"
-            ),
-        )
+        .select("file_name", F.size(names).alias("width"), positions.alias("positions"))
     )
 
 
@@ -79,32 +95,26 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``bad_quoting``, ``too_many_fields`` or ``bad_number``. Only rejected lines keep their text.
     Short lines are padded with nulls, and nothing is trimmed.
     """
-    text, fields, width = F.col("line_text"), F.col("fields"), F.col("width")
-    cells = (
-        lookup(lines.select(*LINE_COLUMNS), checkpoint(usable_headers(lines)), "file_name")
-        .withColumn("fields", _split(text))
-        .withColumns(
-            {
-                name: _unquote(F.get(fields, F.col("positions")[place]))
-                for place, name in enumerate(RECORD_COLUMNS)
-            }
-        )
-    )
+    text, fields, positions, width = map(F.col, ("line_text", "fields", "positions", "width"))
     tokens = [F.lit(token) for token in MISSING_TOKENS]
-    cells = cells.withColumns(
-        {name: F.when(~F.col(name).isin(tokens), F.col(name)) for name in RECORD_COLUMNS}
-    )
+    cells = {name: _unquote(F.get(fields, positions[n])) for n, name in enumerate(RECORD_COLUMNS)}
     status = (
         F.when(F.col("line_no") == 1, F.when(width.isNull(), "unusable_header").otherwise(HEADER))
         .when(text == "", EMPTY)
         .when(width.isNull(), "file_refused")
         .when(~_is_well_quoted(text), "bad_quoting")
         .when(F.size(fields) > width, "too_many_fields")
-        .when(~F.least(*(F.col(name).rlike(_NUMBER) for name in MEASURES)), "bad_number")
+        .when(reduce(or_, (~F.col(name).rlike(_NUMBER) for name in MEASURES)), "bad_number")
         .otherwise(ACCEPTED)
     )
     return (
-        cells.withColumn("status", status)
+        lookup(lines.select(*LINE_COLUMNS), checkpoint(usable_headers(lines)), "file_name")
+        .withColumn("fields", _split(text))
+        .withColumns(cells)
+        .withColumns({name: F.when(~F.col(name).isin(tokens), F.col(name)) for name in cells})
+        # A filter on the status can't be pushed below a generator, where it would split the line
+        # again for every cell that the status looks at.
+        .withColumn("status", F.explode(F.array(status)))
         .withColumn("line_text", F.when(is_rejected(), text))
         .withColumns({name: F.col(name).try_cast("double") for name in MEASURES})
         .select(*LINE_COLUMNS, "status", *RECORD_COLUMNS)
@@ -136,5 +146,12 @@ def _split(line: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
+
+
+def _pin_file_splits(spark: SparkSession) -> None:
+    """Make all passes cut the files alike. By default the cuts move as executors come and go."""
+    setting = "spark.sql.files.minPartitionNum"
+    if not spark.conf.get(setting, None):
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)

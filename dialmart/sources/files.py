@@ -1,5 +1,6 @@
 """Listings and small marker files, on any file system that Spark can read."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -44,6 +45,11 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
+    def numbered_names(self) -> Iterator[str]:
+        """The names here that start with a digit, greatest first, fetched only as they are used."""
+        system, pattern = (self / "[0-9]*").hadoop()
+        return (entry.getPath().getName() for entry in reversed(system.globStatus(pattern)))
+
     def read_text(self) -> str:
         system, path = self.hadoop()
         stream = system.open(path)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dialmart.sources import catalog
 from dialmart.sources.files import Location
-from dialmart.sources.scratch import new_folder
+from dialmart.sources.scratch import is_single_process, new_folder
 
 
 class MissingTableError(LookupError):
@@ -41,18 +41,23 @@ class Store:
     """The tables under one root folder.
 
     With ``in_catalog``, publishing also points the session catalog at the new tables, so that
-    SQL users find ``dim.customer`` and the others by name.
+    SQL users find ``dim.customer`` and the others by name. The catalog moves one table at a
+    time; only ``load_all`` is sure to see a release whole.
     """
 
     def __init__(self, spark: SparkSession, root: str, *, in_catalog: bool = True) -> None:
         self.spark = spark
         self.root = Location(spark, root).qualified()
         self.in_catalog = in_catalog
+        self._releases = self.root / "releases"
 
     @classmethod
     def default(cls, spark: SparkSession) -> "Store":
         """The store in the session's warehouse folder."""
-        return cls(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/dialmart")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith("file:") and not is_single_process(spark):
+            raise RuntimeError(f"{warehouse} may be local to one machine; name the store's folder")
+        return cls(spark, f"{warehouse}/dialmart")
 
     @classmethod
     def fresh(cls, spark: SparkSession, *, in_catalog: bool = False) -> "Store":
@@ -108,19 +113,16 @@ class Store:
     def read(self, name: str, version: Version) -> DataFrame:
         return self.spark.read.schema(version.schema).parquet(self.path(name, version))
 
-    def _manifest_names(self) -> list[str]:
-        return [name for name in (self.root / "releases").names() if name.endswith(".json")]
-
     def _manifests(self) -> Iterator[dict[str, Version]]:
         """The tables of each release, newest release first."""
-        for name in reversed(self._manifest_names()):
-            tables = json.loads((self.root / "releases" / name).read_text())
+        for name in self._releases.numbered_names():
+            tables = json.loads((self._releases / name).read_text())
             yield {table: Version(**version) for table, version in tables.items()}
 
     def _publish(self, release: "Release") -> None:
-        number = 1 + max((int(name.split("-")[0]) for name in self._manifest_names()), default=0)
+        number = 1 + int(next(self._releases.numbered_names(), "0").split("-")[0])
         tables = {name: asdict(version) for name, version in release.versions.items()}
-        manifest = self.root / "releases" / f"{number:08d}-{release.run_id}.json"
+        manifest = self._releases / f"{number:08d}-{release.run_id}.json"
         manifest.create(json.dumps(tables, indent=2))
         if self.in_catalog:
             self.create_namespaces(sorted({name.split(".")[0] for name in tables if "." in name}))

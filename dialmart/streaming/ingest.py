@@ -10,7 +10,7 @@ from dialmart.operators.lookup import lookup
 from dialmart.operators.merges import live_versions
 from dialmart.rules import DEFAULT_CALENDAR, DEFAULT_RULES, Calendar, Rules
 from dialmart.schema import FEED_SCHEMA, RAW_SCHEMA, RECORD_COLUMNS
-from dialmart.sources.scratch import checkpoint, new_folder
+from dialmart.sources.scratch import Materialize, checkpoint, new_folder
 from dialmart.sources.tables import read_table, table_path
 from dialmart.streaming.runner import StreamJob, arriving_files
 from dialmart.streaming.table import StreamTable
@@ -61,7 +61,6 @@ def fact_append(
     A resend adds nothing, and a correction adds a row of its own. A customer or tower that its
     dimension lacks gets a null key.
     """
-    facts = StreamTable(feed.sparkSession, path, FACT_SCHEMA)
     customer_keys = checkpoint(live_versions(customers).select("customer_id", "customer_sk"))
     tower_keys = towers.select("tower_id", "tower_sk")
     calls = first_sightings(calendar_calls(feed, calendar).select(*RECORD_COLUMNS)).select(
@@ -72,13 +71,12 @@ def fact_append(
         "revenue_naira",
     )
 
-    def write_batch(batch: int, rows: DataFrame) -> None:
-        rows = checkpoint(rows)
+    def to_facts(rows: DataFrame, batch: int, park: Materialize) -> DataFrame:
+        rows = park(rows)
         keyed = lookup(rows, customer_keys, "customer_id")
-        keyed = lookup(keyed, tower_keys, "tower_id", keys_like=rows)
-        facts.commit(batch, keyed.withColumns(clock_keys()))
+        return lookup(keyed, tower_keys, "tower_id", keys_like=rows).withColumns(clock_keys())
 
-    return StreamJob(calls, facts, write_batch)
+    return StreamJob(calls, StreamTable(feed.sparkSession, path, FACT_SCHEMA), to_facts)
 
 
 def stream_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

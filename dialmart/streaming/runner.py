@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dialmart.sources.files import Location
+from dialmart.sources.scratch import Materialize, scratch_tables
 from dialmart.streaming.table import StreamTable
 
 # A backlog is worked off in batches of at most this size.
@@ -29,11 +30,14 @@ def arriving_files(
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, the table it keeps, and what turns a micro-batch into that table's changes."""
+    """A stream, the table it keeps, and what turns a micro-batch into that table's changes.
+
+    ``to_changes`` gets the batch's rows, its number, and scratch space that lasts for the batch.
+    """
 
     stream: DataFrame
     table: StreamTable
-    write_batch: Callable[[int, DataFrame], None] | None = None
+    to_changes: Callable[[DataFrame, int, Materialize], DataFrame] | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume: at an interval such as ``"5 minutes"``, or else until caught up."""
@@ -63,5 +67,8 @@ class StreamJob:
         if self.table.has_batch(batch):
             # A replay of a stored batch must still run, or the stream's state would not advance.
             rows.write.format("noop").mode("append").save()
+        elif self.to_changes is None:
+            self.table.commit(batch, rows)
         else:
-            (self.write_batch or self.table.commit)(batch, rows)
+            with scratch_tables(self.table.spark) as park:
+                self.table.commit(batch, self.to_changes(rows, batch, park))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dialmart.functions.money import AMOUNT, REVENUE, exact, segment
 from dialmart.operators.merges import DELIVERY_ORDER, latest_deliveries
 from dialmart.schema import FEED_SCHEMA
-from dialmart.sources.scratch import checkpoint, new_folder
+from dialmart.sources.scratch import Materialize, new_folder
 from dialmart.sources.tables import table_path
 from dialmart.streaming.runner import StreamJob, arriving_files
 from dialmart.streaming.table import DELETED, StreamTable
@@ -33,17 +33,17 @@ def customer_segments(feed: DataFrame, path: str) -> StreamJob:
     calls = StreamTable(spark, f"{path}/calls", CALLS_SCHEMA, ["call_id"])
     deliveries = feed.select("call_id", *DELIVERY_ORDER, "customer_id", exact().alias(REVENUE))
 
-    def write_batch(batch: int, rows: DataFrame) -> None:
-        arrived = checkpoint(latest_deliveries(rows))
+    def to_changes(rows: DataFrame, batch: int, park: Materialize) -> DataFrame:
+        arrived = park(latest_deliveries(rows))
         counted = calls.read(matching=arrived.select("call_id"), before=batch)
-        replacements = checkpoint(_replacements(arrived, counted))
+        replacements = park(_replacements(arrived, counted))
         if not calls.has_batch(batch):
             calls.commit(batch, replacements.select("call_id", "new.*"))
         bookings = _bookings(replacements)
         stored = customers.read(matching=bookings.select("customer_id").distinct())
-        customers.commit(batch, _totals(bookings.unionByName(stored.drop("customer_type"))))
+        return _totals(bookings.unionByName(stored.drop("customer_type")))
 
-    return StreamJob(deliveries, customers, write_batch)
+    return StreamJob(deliveries, customers, to_changes)
 
 
 def reported_figures(customers: DataFrame) -> DataFrame:
@@ -65,8 +65,9 @@ def _replacements(arrived: DataFrame, counted: DataFrame) -> DataFrame:
 def _bookings(replacements: DataFrame) -> DataFrame:
     """What each replacement adds to one customer and takes from another, or from the same."""
     sign, revenue = F.col("sign"), F.col("call")[REVENUE]
+    signed = F.stack(F.lit(2), "new", F.lit(1), "old", F.lit(-1)).alias("call", "sign")
     return (
-        replacements.select(F.stack(F.lit(2), "new", F.lit(1), "old", F.lit(-1)).alias("call", "sign"))
+        replacements.select(signed)
         .select(
             "call.customer_id",
             sign.alias("total_calls"),

@@ -7,7 +7,7 @@ from dialmart.functions.clock import epoch_seconds, seconds_between
 from dialmart.functions.outcomes import failed_calls
 from dialmart.functions.phones import is_valid_phone
 from dialmart.schema import FEED_SCHEMA
-from dialmart.sources.scratch import checkpoint, new_folder
+from dialmart.sources.scratch import Materialize, new_folder
 from dialmart.sources.tables import table_path
 from dialmart.streaming.runner import StreamJob, arriving_files
 from dialmart.streaming.table import DELETED, StreamTable
@@ -33,12 +33,12 @@ def phone_sessions(feed: DataFrame, path: str, pause: int = LONGEST_PAUSE_SECOND
         "phone_number", "call_timestamp", "call_success"
     )
 
-    def write_batch(batch: int, rows: DataFrame) -> None:
-        fresh = checkpoint(_bursts(rows, pause))
+    def to_changes(rows: DataFrame, batch: int, park: Materialize) -> DataFrame:
+        fresh = park(_bursts(rows, pause))
         stored = sessions.read(matching=fresh.select("phone_number").distinct())
-        sessions.commit(batch, _changes(fresh, stored, pause))
+        return _changes(fresh, stored, pause)
 
-    return StreamJob(calls, sessions, write_batch)
+    return StreamJob(calls, sessions, to_changes)
 
 
 def _bursts(calls: DataFrame, pause: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """A Parquet table that a stream writes exactly once, a micro-batch at a time."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 from uuid import uuid4
@@ -53,9 +53,12 @@ class StreamTable:
             before: Read the table as this batch found it.
         """
         parts = self._live_parts(before)
-        rows = self.spark.read.schema(f"{self.schema}, {DELETED} boolean, {_BATCH} bigint").parquet(
-            *((self._root / "data" / part.name).path for part in parts)
-        )
+        if not parts:
+            no_rows = F.lit(None).cast(f"array<struct<{self.schema}>>")
+            return self.spark.range(1).select(F.inline(no_rows)).where(F.lit(False))
+        folders = [(self._root / "data" / part.name).path for part in parts]
+        stored_schema = f"{self.schema}, {DELETED} boolean, {_BATCH} bigint"
+        rows = self.spark.read.schema(stored_schema).parquet(*folders)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         if self.keys and len(parts) > 1:
@@ -64,7 +67,8 @@ class StreamTable:
         return rows.where(~F.col(DELETED)).drop("_age", DELETED, _BATCH)
 
     def has_batch(self, batch: int) -> bool:
-        return any(part.batch >= batch for part in self._live_parts())
+        newest = next(self._commits(), None)
+        return newest is not None and newest.batch >= batch
 
     def commit(self, batch: int, changes: DataFrame) -> None:
         """Store the changes of one batch: for a keyed table, at most one row per key."""
@@ -86,16 +90,18 @@ class StreamTable:
         ).write.parquet((self._root / "data" / name).path)
         (self._root / "commits" / name).create()
 
-    def _live_parts(self, before: int | None = None) -> list[_Part]:
-        """The committed folders from the last snapshot on, oldest first."""
-        parts: list[_Part] = []
-        for name in (self._root / "commits").names():
-            if name.startswith("."):
-                continue
+    def _commits(self) -> Iterator[_Part]:
+        """The committed folders, newest first. A batch's snapshot is newer than its changes."""
+        for name in (self._root / "commits").numbered_names():
             batch, kind, _ = name.split("-")
-            if before is not None and int(batch) >= before:
-                break
-            if kind == "snapshot":
-                parts.clear()
-            parts.append(_Part(int(batch), kind, name))
+            yield _Part(int(batch), kind, name)
+
+    def _live_parts(self, before: int | None = None) -> list[_Part]:
+        """The committed folders back to the last snapshot."""
+        parts = []
+        for part in self._commits():
+            if before is None or part.batch < before:
+                parts.append(part)
+                if part.kind == "snapshot":
+                    break
         return parts

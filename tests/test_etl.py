@@ -17,7 +17,18 @@ from dialmart.sources import csv_writer
 from dialmart.sources.database import Database
 from dialmart.sources.store import MissingTableError
 from dialmart.sources.tables import raw_records
-from tests.support import CSV_HEADER, column_of, frame, raw_row, rows_of, write_parquet, write_tables
+from dialmart.statements import statement
+from tests.support import (
+    CSV_HEADER,
+    assert_matches_sql,
+    column_of,
+    frame,
+    raw_row,
+    rows_of,
+    run_sql,
+    write_parquet,
+    write_tables,
+)
 from tests.worked_example import LINES, write_export
 
 EXAMPLE_LEDGER = Ledger(
@@ -102,6 +113,15 @@ def test_a_second_run_replaces_the_first_and_quarantines_bad_lines(spark, landed
     assert line == [2, 'c11,"cut off', "bad_quoting"]
 
 
+def test_real_files_give_the_same_table_as_their_landed_lines(spark, sample_dir, store, tmp_path):
+    (tmp_path / "landed").mkdir()
+    files = "SELECT file_name, string_agg(line_text, chr(10) ORDER BY line_no) FROM cdr_lines"
+    for name, text in run_sql(f"{files} GROUP BY ALL", sample_dir).fetchall():
+        (tmp_path / "landed" / name).write_text(text, "utf-8")
+    run = run_etl(spark, str(tmp_path / "landed" / "*.csv"), None, store=store)
+    assert_matches_sql(run.records, statement("cdr_etl"), sample_dir)
+
+
 @pytest.mark.parametrize("input_format", list(InputFormat))
 def test_a_missing_input_fails_before_any_write(spark, output, store, tmp_path, input_format):
     with pytest.raises(FileNotFoundError):
@@ -155,7 +175,7 @@ class TestRefresh:
         assert store.load(STAGING_TABLE).count() == len(exported_ids(tmp_path)) == 8
 
     def test_a_second_failure_is_raised(self, spark, landed, output, store, monkeypatch):
-        monkeypatch.setattr(refresh, "run_etl", failing(run_etl, times=2))
+        monkeypatch.setattr(refresh, "load", failing(etl.load, times=2))
         with pytest.raises(OSError, match="disk is away"):
             run_refresh(spark, landed, output, store=store)
 

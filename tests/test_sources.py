@@ -9,6 +9,7 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
 from dialmart.schema import RECORD_COLUMNS, with_double_measures
@@ -40,6 +41,14 @@ class TestReadingCsv:
             read = rows_of(csv_reader.read_lines(spark, str(tmp_path)))
         assert [row[1:] for row in read] == list(enumerate(lines, 1)) * 3
 
+    def test_headers_cost_no_second_pass_and_a_changing_file_is_noticed(self, spark, tmp_path):
+        (tmp_path / "calls.csv").write_text(f"{CSV_HEADER}\nc1,CU1\n")
+        lines = csv_reader.read_lines(spark, str(tmp_path))
+        (tmp_path / "calls.csv").write_text("a\nb\nc\n")
+        assert column_of(csv_reader.usable_headers(lines), "width") == [13]
+        with pytest.raises(PySparkException, match="changed while it was being read"):
+            lines.collect()
+
     def test_fields_are_bound_by_name_and_unquoted_as_the_standard_says(self, spark):
         texts = [text for text in HARD_TEXT if text.isprintable() and text != "NULL"] + ['"' * 30_000]
         written = io.StringIO()
