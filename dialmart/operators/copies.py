@@ -1,11 +1,13 @@
-"""Sets of equal rows, held as one row and a count so that no set has to meet in one task."""
+"""Sets of equal rows: counted, repeated and parted, so that no set has to meet in one task."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialmart.session import shuffle_partitions
 
 COPIES = "copies"
+SALT = "_salt"
 COPIES_PER_CHUNK = 10_000
 
 
@@ -26,3 +28,20 @@ def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), chunk)))
         .drop("_left", "_copy")
     )
+
+
+def with_salt(rows: DataFrame) -> DataFrame:
+    """Add ``SALT``, unless it is there: a number that parts even copies, and is safe to shuffle by.
+
+    A task that is run again may get its rows in another order, and a random salt would then lose
+    some rows and double others. Rows from Parquet are known by their place in their file. Others
+    are counted off in sorted order, as Spark itself does before a round-robin shuffle.
+    """
+    if SALT in rows.columns:
+        return rows
+    try:
+        origin = rows.metadataColumn("_metadata")
+        return rows.withColumn(SALT, F.xxhash64(origin["file_path"], origin["row_index"]))
+    except AnalysisException:
+        in_stable_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
+        return in_stable_order.withColumn(SALT, F.xxhash64(F.monotonically_increasing_id()))

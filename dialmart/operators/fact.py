@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from dialmart.functions.clock import date_key
 from dialmart.functions.towers import folded_tower, or_unknown
-from dialmart.operators.lookup import lookup
+from dialmart.operators.copies import SALT, with_salt
+from dialmart.operators.lookup import lookup, size_of
 from dialmart.operators.ordered import number_by_time
 from dialmart.rules import DEFAULT_CALENDAR, Calendar
 from dialmart.schema import RECORD_COLUMNS, with_double_measures
+from dialmart.session import run_for_each
 from dialmart.sources.scratch import Materialize, checkpoint
 
 FACT_TABLE = "fact.call_details"
@@ -89,16 +91,20 @@ def call_facts(
     """
     tower = folded_tower() if fold_invalid_towers else or_unknown("tower_id")
     calls = calendar_calls(records.select(*RECORD_COLUMNS), calendar).withColumn("tower_id", tower)
-    keyed = with_double_measures(calls)
-    for dimension in RECORD_DIMENSIONS:
-        natural_key = dimension.natural_key
-        members = dimensions[dimension.table].select(natural_key, dimension.key)
-        keyed = lookup(keyed, members, natural_key, keys_like=calls).drop(natural_key)
+    members = {
+        point.natural_key: dimensions[point.table].select(point.natural_key, point.key)
+        for point in RECORD_DIMENSIONS
+    }
+    sizes = run_for_each(calls.sparkSession, members, lambda key: size_of(members[key]))
+    # Salted once, at the scan, where it is free. If no step needs the salt, it is never computed.
+    keyed = with_salt(with_double_measures(calls))
+    for key, table in members.items():
+        keyed = lookup(keyed, table, key, table_bytes=sizes[key], keys_like=calls)
     return number_by_time(
-        keyed.withColumns(clock_keys()).select(*FACT_COLUMNS),
+        keyed.withColumns(clock_keys()).select(*FACT_COLUMNS, SALT),
         "call_timestamp",
         [F.asc_nulls_last(name) for name in FACT_COLUMNS],
         "call_sk",
         times_like=calls,
         materialize=materialize,
-    )
+    ).drop(SALT)

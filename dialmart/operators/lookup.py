@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dialmart.operators.copies import SALT, with_salt
 from dialmart.sources.scratch import checkpoint
 
 BROADCAST_BYTES = 64 * 2**20
@@ -30,17 +31,19 @@ def lookup(
     with the rows of each hot key, and those without a key, spread over many tasks.
 
     Args:
-        table_bytes: An upper bound of ``measured_bytes(table)``, if the caller has one.
+        table_bytes: An upper bound of ``size_of(table)``, if the caller has one.
         keys_like: A table with the same keys as ``rows`` that is cheaper to sample.
     """
     if not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        if table_bytes is None:
-            table_bytes = table.agg(measured_bytes(table)).first()[0]
-        if table_bytes <= BROADCAST_BYTES:
+        if (size_of(table) if table_bytes is None else table_bytes) <= BROADCAST_BYTES:
             return rows.join(F.broadcast(table), key, "left")
     return _salted_join(rows, table, key, _hot_keys(keys_like or rows, key))
 
 
+def size_of(table: DataFrame) -> int:
+    return table.agg(measured_bytes(table)).first()[0]
+
+
 def measured_bytes(table: DataFrame) -> Column:
     """An aggregate that gives about the size of ``table`` in memory, uncompressed."""
     text = F.concat_ws("", *(F.col(name).cast("string") for name in table.columns))
@@ -67,11 +70,10 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, key: str, hot_keys: DataFrame) -> DataFrame:
-    # The partition id parts exact copies. Unlike a random salt, it is the same on a task's retry.
-    salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    lanes = F.coalesce(_LANES, F.lit(1))
+    salt, lanes = F.col(SALT), F.coalesce(_LANES, F.lit(1))
     spread = (
-        rows.join(F.broadcast(hot_keys), key, "left")
+        with_salt(rows)
+        .join(F.broadcast(hot_keys), key, "left")
         .withColumn(_LANE, F.when(F.col(key).isNull(), salt).otherwise(F.pmod(salt, lanes)))
         .drop(_LANES)
     )
@@ -80,4 +82,5 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, hot_keys: DataFram
         .withColumn(_LANE, F.explode(F.sequence(F.lit(0).cast("bigint"), lanes - 1)))
         .drop(_LANES)
     )
-    return spread.join(repeated.hint("merge"), [key, _LANE], "left").drop(_LANE)
+    joined = spread.join(repeated.hint("merge"), [key, _LANE], "left").drop(_LANE)
+    return joined if SALT in rows.columns else joined.drop(SALT)

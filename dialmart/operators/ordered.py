@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dialmart.functions.clock import MINUTES_PER_DAY, epoch_minute
+from dialmart.operators.copies import SALT, with_salt
 from dialmart.operators.lookup import lookup
 from dialmart.session import shuffle_partitions
 from dialmart.sources.scratch import Materialize, checkpoint
@@ -27,7 +28,7 @@ SMALLEST_SLICE = 20_000
 
 _BYTES_PER_MINUTE = 48
 _MINUTE, _BEFORE = "_minute", "_before"
-_SLICE, _SERIAL, _ORIGIN = "_slice", "_serial", "_origin"
+_SLICE, _SERIAL = "_slice", "_serial"
 _GROUP, _EVERYTHING, _CARRIED = "_group", "_everything", "_carried"
 
 
@@ -44,8 +45,8 @@ def number_rows(
     Tied rows get their numbers in any order, which lets a large tie span many slices.
     """
     sliced = materialize(
-        rows.withColumn(_ORIGIN, F.spark_partition_id())
-        .repartitionByRange(*order, _ORIGIN)
+        with_salt(rows)
+        .repartitionByRange(*order, SALT)
         .sortWithinPartitions(*order)
         .select(
             *rows.columns,
@@ -134,7 +135,9 @@ class SortedGroups:
         if not keys:
             sliced, keys = sliced.withColumn(_EVERYTHING, F.lit(True)), [_EVERYTHING]
         stored = checkpoint(sliced)
-        return cls(stored, stored, keys, order)
+        # Left to itself a window would hash the slices, and put several in one task.
+        slice_per_task = stored.repartitionById(max(stored.rdd.getNumPartitions(), 1), _SLICE)
+        return cls(stored, slice_per_task, keys, order)
 
     @property
     def rows(self) -> DataFrame:

@@ -20,7 +20,7 @@ from dialmart.operators.fact import (
     clock_keys,
 )
 from dialmart.rules import DEFAULT_CALENDAR, FIXED_RUN_TIME, Calendar
-from dialmart.session import run_together
+from dialmart.session import run_for_each
 from dialmart.sources.fact_layout import write_fact
 from dialmart.sources.scratch import scratch_tables
 from dialmart.sources.store import Release, Store
@@ -84,11 +84,7 @@ def write_dimensions(
         "dim.time": partial(dimensions.time_dimension, spark),
         "dim.date": partial(dimensions.date_dimension, spark, calendar, run_time),
     }
-
-    def write(name: str) -> DataFrame:
-        return release.write(name, builders[name]())
-
-    return run_together(spark, {name: partial(write, name) for name in builders})
+    return run_for_each(spark, builders, lambda name: release.write(name, builders[name]()))
 
 
 def key_spans(warehouse: Warehouse) -> DataFrame:

@@ -1,6 +1,6 @@
 """Starting a Spark session, and keeping it busy."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -33,9 +33,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
-    """Run independent steps at once, so that small Spark jobs don't leave the cluster idle."""
+def run_for_each(
+    spark: SparkSession, names: Collection[str], step: Callable[[str], T]
+) -> dict[str, T]:
+    """Run a step for all names at once, so that small Spark jobs don't leave the cluster idle."""
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = {name: pool.submit(inherit(step)) for name, step in steps.items()}
-    return {name: step.result() for name, step in running.items()}
+    with ThreadPoolExecutor(len(names)) as pool:
+        running = {name: pool.submit(inherit(step), name) for name in names}
+    return {name: outcome.result() for name, outcome in running.items()}

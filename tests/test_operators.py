@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dialmart.operators import constraints, graph, ordered, profiling
 from dialmart.operators import lookup as lookups
 from dialmart.operators.constraints import Key
-from dialmart.operators.copies import COPIES_PER_CHUNK, repeat_rows
+from dialmart.operators.copies import COPIES_PER_CHUNK, SALT, repeat_rows, with_salt
 from dialmart.operators.lookup import lookup
 from dialmart.operators.ordered import SortedGroups, number_by_time, number_rows
 from dialmart.operators.quantiles import quantile, quantiles
@@ -69,7 +69,7 @@ class TestNumbering:
         assert rows_of(numbered) == list(enumerate(sorted(words, reverse=True), 11))
 
     def test_a_large_set_of_copies_is_shared_among_tasks(self, spark):
-        table = spark.range(0, 30_000, 1, 16).select(F.expr("if(id % 2 = 0, 500, id)").alias("x"))
+        table = spark.range(0, 30_000, 1, 1).select(F.expr("if(id % 2 = 0, 500, id)").alias("x"))
         numbered = number_rows(table, ["x"], "n")
         assert rows_of(numbered) == list(enumerate(column_of(table, "x"), 1))
         assert largest_share(numbered) < 0.25
@@ -124,11 +124,12 @@ class TestSortedGroups:
 
 
 class TestLookup:
-    @pytest.fixture
-    def rows(self, spark):
+    @pytest.fixture(params=["computed", "stored"])
+    def rows(self, spark, store, request):
         """A third are copies of one row, and a third are copies of a row without a key."""
         key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END"
-        return spark.range(0, 600_000, 1, 64).select(F.expr(key).alias("key"))
+        rows = spark.range(600_000, numPartitions=1).select(F.expr(key).alias("key"))
+        return store.save("rows", rows) if request.param == "stored" else rows
 
     @pytest.fixture
     def table(self, spark):
@@ -148,6 +149,13 @@ class TestLookup:
         assert "Exchange hashpartitioning" not in capsys.readouterr().out
 
 
+def test_salts_do_not_depend_on_the_order_in_which_rows_reach_a_task(spark):
+    values = [1, 2, 2, None, 3, 2]
+    salted = [with_salt(frame(spark, zip(order), "x int").coalesce(1)) for order in (values, values[::-1])]
+    assert rows_of(salted[0]) == rows_of(salted[1])
+    assert len(set(column_of(salted[0], SALT))) == len(values)
+
+
 def test_a_large_set_is_repeated_by_many_tasks(spark):
     counts = {"none": 0, "one": 1, "chunk": COPIES_PER_CHUNK, "many": 30 * COPIES_PER_CHUNK + 1}
     repeated = repeat_rows(frame(spark, counts.items(), "name string, n bigint"), F.col("n"))
