@@ -34,14 +34,19 @@ def with_salt(rows: DataFrame) -> DataFrame:
     """Add ``SALT``, unless it is there: a number that parts even copies, and is safe to shuffle by.
 
     A task that is run again may get its rows in another order, and a random salt would then lose
-    some rows and double others. Rows from Parquet are known by their place in their file. Others
-    are counted off in sorted order, as Spark itself does before a round-robin shuffle.
+    some rows and double others. So rows are counted off in sorted order, as Spark itself does
+    before a round-robin shuffle.
     """
     if SALT in rows.columns:
         return rows
+    in_stable_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
+    return in_stable_order.withColumn(SALT, F.xxhash64(F.monotonically_increasing_id()))
+
+
+def with_file_salt(stored: DataFrame) -> DataFrame:
+    """``with_salt`` for a stored table. In Parquet a row's place in its file saves the sort."""
     try:
-        origin = rows.metadataColumn("_metadata")
-        return rows.withColumn(SALT, F.xxhash64(origin["file_path"], origin["row_index"]))
+        origin = stored.metadataColumn("_metadata")
+        return stored.withColumn(SALT, F.xxhash64(origin["file_path"], origin["row_index"]))
     except AnalysisException:
-        in_stable_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
-        return in_stable_order.withColumn(SALT, F.xxhash64(F.monotonically_increasing_id()))
+        return with_salt(stored)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dialmart.functions.clock import date_key
 from dialmart.functions.towers import folded_tower, or_unknown
-from dialmart.operators.copies import SALT, with_salt
+from dialmart.operators.copies import SALT, with_file_salt
 from dialmart.operators.lookup import lookup, size_of
 from dialmart.operators.ordered import number_by_time
 from dialmart.rules import DEFAULT_CALENDAR, Calendar
@@ -96,8 +96,8 @@ def call_facts(
         for point in RECORD_DIMENSIONS
     }
     sizes = run_for_each(calls.sparkSession, members, lambda key: size_of(members[key]))
-    # Salted once, at the scan, where it is free. If no step needs the salt, it is never computed.
-    keyed = with_salt(with_double_measures(calls))
+    # One salt serves all the steps below. If none of them needs it, it is never computed.
+    keyed = with_file_salt(with_double_measures(calls))
     for key, table in members.items():
         keyed = lookup(keyed, table, key, table_bytes=sizes[key], keys_like=calls)
     return number_by_time(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dialmart.functions.money import exact, exact_sum
 from dialmart.functions.text import is_true
 from dialmart.operators import dimensions
+from dialmart.operators.copies import SALT, with_file_salt
 from dialmart.operators.lookup import lookup
 from dialmart.operators.ordered import number_rows
 from dialmart.schema import RECORD_COLUMNS
@@ -147,7 +148,8 @@ def mark_holidays(dates: DataFrame, holidays: DataFrame) -> DataFrame:
 
 def _mark_replaced(staged: DataFrame, delivered: DataFrame) -> DataFrame:
     ids = delivered.select("call_id", F.lit(True).alias("replaced"))
-    return lookup(staged, ids, "call_id").withColumn("replaced", is_true("replaced"))
+    marked = lookup(with_file_salt(staged), ids, "call_id")
+    return marked.withColumn("replaced", is_true("replaced")).drop(SALT)
 
 
 def _revenue_where(condition: Column) -> Column:

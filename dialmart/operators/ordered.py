@@ -106,11 +106,16 @@ def number_by_time(
     in_minute = Window.partitionBy(_MINUTE, _SLICE).orderBy(time, *tie_break)
     return (
         placed.withColumn(_SLICE, F.floor(F.col(_BEFORE) / slice_size).cast("int"))
-        .repartitionById(math.ceil(total / slice_size), _SLICE)
+        .transform(_slice_per_task, math.ceil(total / slice_size))
         .select((F.col(_BEFORE) + F.row_number().over(in_minute)).alias(name), *rows.columns)
     )
 
 
+def _slice_per_task(rows: DataFrame, slices: int) -> DataFrame:
+    """Shuffle for a window by slice. Left to itself it would hash several slices to one task."""
+    return rows.repartitionById(max(slices, 2), _SLICE)
+
+
 def _whole_numbers(values: Iterable[int]) -> Column:
     """A literal array, made in one call to the JVM where ``lit`` makes one per element."""
     return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
@@ -135,9 +140,7 @@ class SortedGroups:
         if not keys:
             sliced, keys = sliced.withColumn(_EVERYTHING, F.lit(True)), [_EVERYTHING]
         stored = checkpoint(sliced)
-        # Left to itself a window would hash the slices, and put several in one task.
-        slice_per_task = stored.repartitionById(max(stored.rdd.getNumPartitions(), 1), _SLICE)
-        return cls(stored, slice_per_task, keys, order)
+        return cls(stored, _slice_per_task(stored, stored.rdd.getNumPartitions()), keys, order)
 
     @property
     def rows(self) -> DataFrame:

@@ -3,7 +3,7 @@
 Spark's ``percentile`` holds every distinct value in one task. Here a first pass counts the
 values in a histogram of bounded size, which shows the bin that holds each wanted rank. Each
 further pass splits only those bins, until the rank is the least or greatest value of its bin.
-Whole-number readings take one pass and amounts of money two; no doubles take more than six.
+Signal readings take one pass and amounts of money two; no doubles take more than six.
 """
 
 import math
@@ -17,8 +17,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The first histogram is logarithmic: under 270,000 bins for all doubles, about 2,000 for money.
-BINS_PER_DOUBLING = 64
+# The first histogram is logarithmic: fine for sizes from 2**-32 to 2**32, and one bin for each
+# doubling beyond. That makes under 140,000 bins for all doubles, and about 10,000 for money.
+BINS_PER_DOUBLING = 1024
+FINE_DOUBLINGS = 32
 BINS_PER_SPLIT = 4096
 
 # The exponent given to zero and infinity, which have no finite logarithm.
@@ -123,8 +125,10 @@ def _first_histograms(table: DataFrame, columns: Sequence[str]) -> dict[str, lis
     for name in columns:
         value = F.nanvl(F.col(name).cast("double"), F.lit(None))
         doublings = F.least(F.log2(F.abs(value)), F.lit(_BEYOND_ALL_DOUBLES))
+        fine = F.greatest(F.least(doublings, F.lit(FINE_DOUBLINGS)), F.lit(-FINE_DOUBLINGS))
+        size = F.rint(doublings) + F.rint(fine * BINS_PER_DOUBLING)
         # The sign moves negative, zero and positive values into different bins.
-        placed[name] = value, F.rint(doublings * BINS_PER_DOUBLING) + F.signum(value) / 4
+        placed[name] = value, size + F.signum(value) / 4
     return {name: _ranked(name, 0, bins) for name, bins in _count_bins(table, placed).items()}
 
 

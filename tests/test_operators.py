@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dialmart.operators import constraints, graph, ordered, profiling
 from dialmart.operators import lookup as lookups
 from dialmart.operators.constraints import Key
-from dialmart.operators.copies import COPIES_PER_CHUNK, SALT, repeat_rows, with_salt
+from dialmart.operators.copies import COPIES_PER_CHUNK, SALT, repeat_rows, with_file_salt, with_salt
 from dialmart.operators.lookup import lookup
 from dialmart.operators.ordered import SortedGroups, number_by_time, number_rows
 from dialmart.operators.quantiles import quantile, quantiles
@@ -129,7 +129,7 @@ class TestLookup:
         """A third are copies of one row, and a third are copies of a row without a key."""
         key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END"
         rows = spark.range(600_000, numPartitions=1).select(F.expr(key).alias("key"))
-        return store.save("rows", rows) if request.param == "stored" else rows
+        return with_file_salt(store.save("rows", rows)) if request.param == "stored" else rows
 
     @pytest.fixture
     def table(self, spark):
