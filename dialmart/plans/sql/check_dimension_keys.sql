@@ -11,6 +11,7 @@ SELECT check_name,
     count(DISTINCT key) FILTER (uses > 1) AS repeated_keys,
     count(key) - count(DISTINCT key) AS surplus_rows,
     repeated_keys = 0 AND (null_keys = 0 OR NOT ends_with(check_name, '_sk')) AS passed
-FROM unnest(['tower_sk', 'tower_id', 'customer_sk', 'current_customer', 'customer_version']) AS checks(check_name)
+FROM unnest(['tower_sk', 'tower_id', 'customer_sk', 'current_customer', 'customer_version'])
+    AS checks(check_name)
 LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY name, key) AS uses FROM keys) ON name = check_name
 GROUP BY check_name

@@ -5,7 +5,8 @@ WITH live AS (${live_customer_versions}), opened AS (
     FROM (${customer_figures}) ANTI JOIN live USING (customer_id, customer_type, phone_count)
 ), judged AS (
     SELECT *, is_current AND (
-        customer_sk NOT IN (SELECT customer_sk FROM live) OR customer_id IN (SELECT customer_id FROM opened)
+        customer_sk NOT IN (SELECT customer_sk FROM live)
+            OR customer_id IN (SELECT customer_id FROM opened)
     ) AS closes
     FROM customer_history
 )

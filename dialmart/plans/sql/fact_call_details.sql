@@ -2,8 +2,10 @@
 WITH keyed AS (
     SELECT call_id,
         dense_rank() OVER (ORDER BY customer_id) AS customer_sk,
-        if(starts_with(tower_id, 'INVALID'), NULL, dense_rank() OVER (ORDER BY ${folded_tower})) AS tower_sk,
-        if(network_type IS NULL, NULL, dense_rank() OVER (ORDER BY network_type)) AS network_type_sk,
+        if(starts_with(tower_id, 'INVALID'), NULL, dense_rank() OVER (ORDER BY ${folded_tower}))
+            AS tower_sk,
+        if(network_type IS NULL, NULL, dense_rank() OVER (ORDER BY network_type))
+            AS network_type_sk,
         if(phone_number IS NULL, NULL, dense_rank() OVER (ORDER BY phone_number)) AS phone_sk,
         if(call_type IS NULL, NULL, dense_rank() OVER (ORDER BY call_type)) AS call_type_sk,
         strftime(call_timestamp, '%Y%m%d')::INTEGER AS date_sk,

@@ -1,5 +1,6 @@
 SELECT lookup, count(selected) AS calls, sum(revenue_naira)::DOUBLE AS revenue
-FROM unnest(['customer', 'date', 'time', 'call_type', 'network_type', 'tower', 'phone']) AS lookups(lookup)
+FROM unnest(['customer', 'date', 'time', 'call_type', 'network_type', 'tower', 'phone'])
+    AS lookups(lookup)
 LEFT JOIN (
     SELECT revenue_naira, unnest([
         if(customer_id = 'CU000544', 'customer', NULL),

@@ -1,7 +1,9 @@
 WITH latest AS (${latest_deliveries}), fates AS (
-    SELECT call_timestamp, revenue_naira, 'kept' AS fate FROM call_records ANTI JOIN latest USING (call_id)
+    SELECT call_timestamp, revenue_naira, 'kept' AS fate
+    FROM call_records ANTI JOIN latest USING (call_id)
     UNION ALL
-    SELECT call_timestamp, revenue_naira, 'removed' FROM call_records SEMI JOIN latest USING (call_id)
+    SELECT call_timestamp, revenue_naira, 'removed'
+    FROM call_records SEMI JOIN latest USING (call_id)
     UNION ALL
     SELECT call_timestamp, revenue_naira, 'added' FROM latest
 )

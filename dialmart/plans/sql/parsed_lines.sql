@@ -1,7 +1,8 @@
 -- Every CSV line with its status and its cells by column name.
 WITH split AS (
     SELECT *,
-        regexp_full_match(line_text, '("([^"]|"")*"|[^",]*)(,("([^"]|"")*"|[^",]*))*') AS well_quoted,
+        regexp_full_match(line_text, '("([^"]|"")*"|[^",]*)(,("([^"]|"")*"|[^",]*))*')
+            AS well_quoted,
         [CASE WHEN starts_with(field, '"') THEN replace(field[2:-2], '""', '"') ELSE field END
          FOR field IN regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^",]*)', 1)] AS fields
     FROM cdr_lines

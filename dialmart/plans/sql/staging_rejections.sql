@@ -11,7 +11,9 @@ WITH judged AS (
         WHEN round(signal_strength_dbm) NOT BETWEEN -2147483648 AND 2147483647
             THEN 'signal_strength_dbm_out_of_range'
         WHEN abs(revenue_naira) >= 99999999.995 THEN 'revenue_naira_out_of_range'
-        WHEN lower(call_id) NOT IN (SELECT call_id FROM (${staging_conform})) THEN 'call_id_repeated'
+        WHEN lower(call_id) NOT IN (
+            SELECT call_id FROM (${staging_conform})
+        ) THEN 'call_id_repeated'
     END AS rule
     FROM (${cdr_etl_strict})
 )

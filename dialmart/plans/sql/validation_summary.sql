@@ -1,5 +1,6 @@
 WITH validated AS (${validate_records}), flags AS (
-    SELECT 'phone_valid' AS name, phone_valid AS flag, phone_number IS NOT NULL AS present FROM validated
+    SELECT 'phone_valid' AS name, phone_valid AS flag, phone_number IS NOT NULL AS present
+    FROM validated
     UNION ALL
     SELECT 'signal_valid', signal_valid, signal_strength_dbm IS NOT NULL FROM validated
 )

@@ -4,6 +4,10 @@ SELECT list_min(months)::INTEGER AS cohort_month, month::INTEGER AS month_num,
     active_customers / cohort_size AS retention
 FROM (
     SELECT months, unnest(range(list_min(months), 13)) AS month
-    FROM (SELECT list(DISTINCT month(call_timestamp)) AS months FROM (${calendar_calls}) GROUP BY customer_id)
+    FROM (
+        SELECT list(DISTINCT month(call_timestamp)) AS months
+        FROM (${calendar_calls})
+        GROUP BY customer_id
+    )
 )
 GROUP BY cohort_month, month_num

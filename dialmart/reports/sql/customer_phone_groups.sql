@@ -1,5 +1,7 @@
 WITH RECURSIVE uses AS (
-    SELECT DISTINCT customer_id, phone_number FROM call_records WHERE customer_id IS NOT NULL AND ${valid_phone}
+    SELECT DISTINCT customer_id, phone_number
+    FROM call_records
+    WHERE customer_id IS NOT NULL AND ${valid_phone}
 ), reach(customer_id, reached) AS (
     SELECT customer_id, customer_id FROM call_records WHERE customer_id IS NOT NULL
     UNION

@@ -1,10 +1,13 @@
 WITH calls AS (
-    SELECT *, call_timestamp::DATE AS call_day FROM (${calendar_calls}) WHERE network_type IS NOT NULL
+    SELECT *, call_timestamp::DATE AS call_day
+    FROM (${calendar_calls})
+    WHERE network_type IS NOT NULL
 ), grid AS (
     SELECT network_type, unnest((SELECT list(day) FROM (${calendar_days}))) AS call_date
     FROM (SELECT DISTINCT network_type FROM calls)
 ), reach AS (
-    SELECT *, call_day + age::INTEGER AS call_date FROM (SELECT *, unnest(range(31)) AS age FROM calls)
+    SELECT *, call_day + age::INTEGER AS call_date
+    FROM (SELECT *, unnest(range(31)) AS age FROM calls)
 )
 SELECT network_type, call_date,
     coalesce(sum(revenue_naira) FILTER (age = 0), 0)::DOUBLE AS revenue,

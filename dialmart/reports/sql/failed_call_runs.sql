@@ -10,6 +10,7 @@ SELECT failure.phone_number,
     success.call_timestamp AS recovered_at
 FROM (FROM calls WHERE NOT call_success) AS failure
 ASOF LEFT JOIN (FROM calls WHERE call_success) AS success
-    ON failure.phone_number = success.phone_number AND failure.call_timestamp <= success.call_timestamp
+    ON failure.phone_number = success.phone_number
+        AND failure.call_timestamp <= success.call_timestamp
 GROUP BY ALL
 HAVING failures >= 3

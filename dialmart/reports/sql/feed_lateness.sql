@@ -1,7 +1,8 @@
 WITH deliveries AS (
     SELECT *, (epoch_us(received_at) - epoch_us(call_timestamp)) / 1e6 AS delay,
         (customer_id, phone_number, tower_id, call_type, call_duration_seconds, data_usage_mb,
-         signal_strength_dbm, call_timestamp, call_success, revenue_naira, network_type, roaming) AS record
+         signal_strength_dbm, call_timestamp, call_success, revenue_naira, network_type, roaming
+        ) AS record
     FROM call_feed
 )
 SELECT received_at::DATE AS received_date, count(*) AS deliveries,

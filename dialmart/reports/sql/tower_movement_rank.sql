@@ -6,7 +6,8 @@ WITH RECURSIVE moves AS (
         WHERE ${valid_phone} AND call_timestamp IS NOT NULL AND ${real_tower}
     )
     WINDOW route AS (PARTITION BY phone_number ORDER BY call_timestamp, tower_id)
-    QUALIFY source <> target AND call_timestamp <= lag(call_timestamp) OVER route + INTERVAL 60 MINUTE
+    QUALIFY source <> target
+        AND call_timestamp <= lag(call_timestamp) OVER route + INTERVAL 60 MINUTE
 ), towers AS (
     SELECT tower_id, count(*) FILTER (side = 'target') AS moves_in,
         count(*) FILTER (side = 'source') AS moves_out, count(*) OVER () AS n
@@ -17,7 +18,8 @@ WITH RECURSIVE moves AS (
     UNION ALL
     SELECT (SELECT max(step) + 1 FROM ranks), tower_id, moves_out,
         0.15 / n + 0.85 * (
-            coalesce(received, 0) + (SELECT coalesce(sum(score), 0) FROM ranks WHERE moves_out = 0) / n)
+            coalesce(received, 0)
+            + (SELECT coalesce(sum(score), 0) FROM ranks WHERE moves_out = 0) / n)
     FROM towers
     LEFT JOIN (
         SELECT target, sum(score / moves_out) AS received
@@ -26,4 +28,6 @@ WITH RECURSIVE moves AS (
     ) ON target = tower_id
     WHERE (SELECT max(step) FROM ranks) < 20
 )
-SELECT tower_id, moves_in, moves_out, score FROM towers JOIN ranks USING (tower_id, moves_out) WHERE step = 20
+SELECT tower_id, moves_in, moves_out, score
+FROM towers JOIN ranks USING (tower_id, moves_out)
+WHERE step = 20

@@ -5,7 +5,9 @@ WITH marked AS (
     FROM (${raw_without_nan})
 ), call_records AS (
     WITH cdr_raw AS (FROM marked)
-    SELECT * EXCLUDE (no_signal) REPLACE (if(no_signal, NULL, signal_strength_dbm) AS signal_strength_dbm)
+    SELECT * EXCLUDE (no_signal) REPLACE (
+        if(no_signal, NULL, signal_strength_dbm) AS signal_strength_dbm
+    )
     FROM (${clean_records})
 )
 FROM (${validate_records})

@@ -14,9 +14,30 @@ CALL_IDS = [f"0000{n:04x}-aaaa-4000-8000-000000000000" for n in range(400)]
 
 # U+FF21 sorts before U+1F4DE by code point, and after it in UTF-16.
 CUSTOMERS = ["CU000544", "cu000544", "CU000544 ", "", "Ａ", "\U0001f4de", None]
-PHONES = ["05500000103", "05500000103", "00000000000", "05500000104", "05500000103\n", "", "0" * 21, None]
-TOWERS = ["TW0001", "TW0001", "TW0002", "tw0001", " TW3", "invalid", "INVALID", "INVALID" + "x" * 300]
-TOWERS += ["UNKNOWN", 'TW,"4"', "", None]
+PHONES = [
+    "05500000103",
+    "05500000103",
+    "00000000000",
+    "05500000104",
+    "05500000103\n",
+    "",
+    "0" * 21,
+    None,
+]
+TOWERS = [
+    "TW0001",
+    "TW0001",
+    "TW0002",
+    "tw0001",
+    " TW3",
+    "invalid",
+    "INVALID",
+    "INVALID" + "x" * 300,
+    "UNKNOWN",
+    'TW,"4"',
+    "",
+    None,
+]
 
 # Calendar and month ends, and the hours that New York skips and repeats.
 MOMENTS = [
@@ -31,17 +52,29 @@ MOMENTS = [
     datetime(2025, 1, 1),
 ]
 OFFSETS = [-3600, -0.000001, 0, 0, 7.5, 60, 1800, 3600, 3600.000001, 5400.000002]
+TIMES = [moment + timedelta(seconds=offset) for moment in MOMENTS for offset in OFFSETS]
 
 STAGED_VALUES = {
     "call_id": [*CALL_IDS, *map(str.upper, CALL_IDS[:40]), *[CALL_IDS[0], "cut", None] * 20],
     "customer_id": [*CUSTOMERS * 6, *(f"CU{n}" for n in range(40))],
     "phone_number": [*PHONES * 12, *(f"055000002{n:02d}" for n in range(40))],
     "tower_id": TOWERS,
-    "call_type": ["Voice", "Sms", "Data", "Video-Call", "Vidéo", "UNKNOWN", "NULL", "a\r\nb", "", None],
+    "call_type": [
+        "Voice",
+        "Sms",
+        "Data",
+        "Video-Call",
+        "Vidéo",
+        "UNKNOWN",
+        "NULL",
+        "a\r\nb",
+        "",
+        None,
+    ],
     "call_duration_seconds": [0, -0.1, -30, 7.5, 60, 60.9, 1800, 3600, 259200, None],
     "data_usage_mb": [0, 0, 1.25, 9999999999.99, None],
     "signal_strength_dbm": [-999, -121, -120, -111, -110, -100, -90, -70, -40, -30, -29, 99, None],
-    "call_timestamp": [None] * 5 + [at + timedelta(seconds=gap) for at in MOMENTS for gap in OFFSETS],
+    "call_timestamp": [*[None] * 5, *TIMES],
     "call_success": [True, False, False, False, None],
     "revenue_naira": [0, -300, 0.1, 300, 300.01, 800, 800.01, 2500, None, None],
     "network_type": ["4G", "5G", "5g", " 5G", "UNKNOWN", "", None],
@@ -51,18 +84,50 @@ STAGED_VALUES = {
 FLAGS = ["Yes", "TRUE", "1", "y", "No", "false", "0", "N", "t", "1.0", " yes", "", None]
 RAW_VALUES = STAGED_VALUES | {
     "phone_number": [*PHONES, "+2345500000103", "234234", "0550 000-0103", "٠٥٥", "none", "📞" * 14],
-    "call_type": ["voice", "VOICE", "vIDEO-cALL", "m2m", "sms_BULK", " données ", "conference call", "", None],
+    "call_type": [
+        "voice",
+        "VOICE",
+        "vIDEO-cALL",
+        "m2m",
+        "sms_BULK",
+        " données ",
+        "conference call",
+        "",
+        None,
+    ],
     "call_duration_seconds": [0.0, -0.0, -0.1, 7.5, 60.9, math.nan, None],
     "data_usage_mb": [0.0, 1.5, math.nan, None],
     "signal_strength_dbm": [-120.5, -110.0, -80.5, -80.5, -80.5, -70.0, -30.0, 3e9, math.nan, None],
     "call_timestamp": [
         *(str(at) for at in MOMENTS * 3),
-        *("2024-04-30 23:59:59", "2024-02-29 00:00:00", "1500-01-01 00:00:00", "2023-02-29 00:00:00"),
-        *("2024-04-01 24:00:00", "2024-04-01 00:00:60", "2024-4-1 0:00:00", "2024-04-01T00:00:00"),
-        *(" 2024-04-01 00:00:00", "2024-04-01 00:00:00\n", "2024-04-01 00:00:00.5", "2024", "", None),
+        "2024-04-30 23:59:59",
+        "2024-02-29 00:00:00",
+        "1500-01-01 00:00:00",
+        "2023-02-29 00:00:00",
+        "2024-04-01 24:00:00",
+        "2024-04-01 00:00:60",
+        "2024-4-1 0:00:00",
+        "2024-04-01T00:00:00",
+        " 2024-04-01 00:00:00",
+        "2024-04-01 00:00:00\n",
+        "2024-04-01 00:00:00.5",
+        "2024",
+        "",
+        None,
     ],
     "call_success": FLAGS,
-    "revenue_naira": [0.0, 1.005, -1.005, 2.675, 300.0, 800.0, 99999999.994, 99999999.995, math.nan, None],
+    "revenue_naira": [
+        0.0,
+        1.005,
+        -1.005,
+        2.675,
+        300.0,
+        800.0,
+        99999999.994,
+        99999999.995,
+        math.nan,
+        None,
+    ],
     "roaming": FLAGS,
 }
 
@@ -94,7 +159,11 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
             )
             for key in random.sample(range(1000), 150)
         ],
-        "known_towers": [(7, "TW0001", "Active"), (2, "UNKNOWN", "needs_repair"), (40, "TW8", "Active")],
+        "known_towers": [
+            (7, "TW0001", "Active"),
+            (2, "UNKNOWN", "needs_repair"),
+            (40, "TW8", "Active"),
+        ],
         "holidays": [(day, name) for day in (None, *days[:5]) for name in ("Kite Day", None)],
     }
 
@@ -115,7 +184,9 @@ def _lines(random: Random) -> list[tuple]:
         if value is None:
             value = random.choice(["", "NULL", "N/A", "#N/A N/A", "None", "none", " "])
         elif name in MEASURES and random.random() < 0.1:
-            value = random.choice(["+9e1", "90", "90.0", "9.", ".5", " 1", "1d", "Infinity", "free"])
+            value = random.choice(
+                ["+9e1", "90", "90.0", "9.", ".5", " 1", "1d", "Infinity", "free"]
+            )
         text = str(value).replace("\n", " ")
         needs_quotes = '"' in text or "," in text or random.random() < 0.1
         return '"' + text.replace('"', '""') + '"' if needs_quotes else text
@@ -137,7 +208,10 @@ def _lines(random: Random) -> list[tuple]:
         "blank_header.csv": "",
     }
     records = _records(random, RAW_VALUES, 100)
-    lines = [("only_header.csv", 1, CSV_HEADER), ("no_header.csv", 2, line(records[0], RECORD_COLUMNS))]
+    lines = [
+        ("only_header.csv", 1, CSV_HEADER),
+        ("no_header.csv", 2, line(records[0], RECORD_COLUMNS)),
+    ]
     for name, header in headers.items():
         columns = header.replace('"', "").split(",")
         texts = [header, *(line(record, columns) for record in random.sample(records, 150))]

@@ -109,7 +109,10 @@ def arrow_table(rows: Iterable[Mapping | Sequence], schema: str) -> pa.Table:
         return Decimal(str(value)) if value is not None and pa.types.is_decimal(kind) else value
 
     return pa.table(
-        {name: pa.array([cell(row[name], kind) for row in rows], kind) for name, kind in types.items()}
+        {
+            name: pa.array([cell(row[name], kind) for row in rows], kind)
+            for name, kind in types.items()
+        }
     )
 
 
@@ -176,4 +179,6 @@ def _same(left, right) -> bool:
 
 
 def _sort_key(row: tuple) -> list:
-    return [(value is not None, round(value, 9) if isinstance(value, float) else value) for value in row]
+    return [
+        (value is not None, round(value, 9) if isinstance(value, float) else value) for value in row
+    ]

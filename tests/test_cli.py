@@ -54,10 +54,14 @@ def test_a_command_shows_its_answer(run, capsys, command, shown):
 
 def test_the_load_takes_other_rules_and_tables(run, store, home):
     write_export(home / "other", [LINES[0].replace("2024-04-01 00:00:00", "01.05.2024")])
-    run("etl --input ~/other --output ~/strict --table strict --strict --timestamp-format dd.MM.yyyy")
-    assert rows_of(store.load("strict"), "call_timestamp", "call_month") == [(datetime(2024, 5, 1), 5)]
+    rules = "--strict --timestamp-format dd.MM.yyyy"
+    run(f"etl --input ~/other --output ~/strict --table strict {rules}")
+    dated = rows_of(store.load("strict"), "call_timestamp", "call_month")
+    assert dated == [(datetime(2024, 5, 1), 5)]
+
     run("conform --input ~/landed --table declared")
-    assert set(column_of(store.load("quarantine.nonconforming_records"), "rule")) == {"call_id_not_uuid"}
+    refused = store.load("quarantine.nonconforming_records")
+    assert set(column_of(refused, "rule")) == {"call_id_not_uuid"}
 
 
 @pytest.mark.parametrize("name", REPORTS)

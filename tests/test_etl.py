@@ -56,7 +56,9 @@ def output(tmp_path) -> str:
 
 def exported_ids(tmp_path) -> list[str]:
     parts = (tmp_path / "out" / "processed").glob("*.csv")
-    return sorted(row["call_id"] for part in parts for row in csv.DictReader(part.read_text().splitlines()))
+    return sorted(
+        row["call_id"] for part in parts for row in csv.DictReader(part.read_text().splitlines())
+    )
 
 
 def failing(function, times: int):
@@ -76,7 +78,14 @@ def test_the_worked_example(spark, landed, output, store, tmp_path):
     run = run_etl(spark, landed, output, "example", store=store, database=database)
 
     assert run.ledger == EXAMPLE_LEDGER
-    cleaned = ("phone_number", "tower_id", "call_type", "signal_strength_dbm", "call_success", "roaming")
+    cleaned = (
+        "phone_number",
+        "tower_id",
+        "call_type",
+        "signal_strength_dbm",
+        "call_success",
+        "roaming",
+    )
     assert rows_of(run.records, "call_id", *cleaned) == [
         ("c01", "05501234567", "TW1", "Voice", -120, True, False),
         ("c02", "05501234567", "UNKNOWN", "Sms", -110, False, True),
@@ -102,7 +111,9 @@ def test_the_worked_example(spark, landed, output, store, tmp_path):
     assert exported_ids(tmp_path) == column_of(run.records, "call_id")
 
 
-def test_a_second_run_replaces_the_first_and_quarantines_bad_lines(spark, landed, output, store, tmp_path):
+def test_a_second_run_replaces_the_first_and_quarantines_bad_lines(
+    spark, landed, output, store, tmp_path
+):
     run_etl(spark, landed, output, store=store)
     write_export(tmp_path / "landed", [LINES[0], 'c11,"cut off'])
     run_etl(spark, landed, output, store=store)
@@ -129,7 +140,9 @@ def test_a_missing_input_fails_before_any_write(spark, output, store, tmp_path,
     assert not list(tmp_path.iterdir())
 
 
-def test_a_failed_export_fails_the_run_and_publishes_no_table(spark, landed, output, store, monkeypatch):
+def test_a_failed_export_fails_the_run_and_publishes_no_table(
+    spark, landed, output, store, monkeypatch
+):
     monkeypatch.setattr(csv_writer, "write_export", failing(csv_writer.write_export, times=1))
     with pytest.raises(OSError, match="disk is away"):
         run_etl(spark, landed, output, store=store)
@@ -204,7 +217,8 @@ class TestRefresh:
 
 @pytest.mark.parametrize("formats", [(), ("yyyy-MM-dd'T'HH:mm:ss",)])
 def test_every_raw_row_is_either_kept_or_dropped(spark, awkward_dir, formats):
-    raw, rules = raw_records(spark, awkward_dir), replace(DEFAULT_RULES, extra_timestamp_formats=formats)
+    raw = raw_records(spark, awkward_dir)
+    rules = replace(DEFAULT_RULES, extra_timestamp_formats=formats)
     median = cleaning.signal_median(raw)
     kept, dropped = cleaning.clean(raw, median, rules), cleaning.dropped_rows(raw, median, rules)
     assert kept.count() + dropped.count() == raw.count()
@@ -216,7 +230,9 @@ def test_the_stages_report_their_counts(spark, tmp_path, awkward_dir, caplog):
     with caplog.at_level(logging.INFO, "dialmart"):
         stages.clean_records(spark, data_dir)
         validated = stages.validate_records(spark, awkward_dir)
-    phones, signals = (validated.where(f"NOT {flag}").count() for flag in ("phone_valid", "signal_valid"))
+    phones, signals = (
+        validated.where(f"NOT {flag}").count() for flag in ("phone_valid", "signal_valid")
+    )
     assert caplog.messages == [
         "dropped 2 duplicate rows",
         f"found {phones} invalid phones and {signals} invalid signals",

@@ -26,7 +26,15 @@ def check(spark):
 
 
 def test_flags_ignore_case_and_nothing_else(check):
-    known = {"YES": True, "True": True, "1": True, "y": True, "N": False, "0": False, "fALSE": False}
+    known = {
+        "YES": True,
+        "True": True,
+        "1": True,
+        "y": True,
+        "N": False,
+        "0": False,
+        "fALSE": False,
+    }
     unknown = dict.fromkeys(["t", "f", "1.0", " yes", "", None])
     check(text.parse_flag("x"), "string", known | unknown)
 
@@ -62,7 +70,9 @@ def test_phones_lose_all_but_digits_and_one_country_code(check):
 
 def test_a_valid_phone_is_eleven_ascii_digits(check):
     invalid = ["1234567890", "123456789012", "12345678901\n", " 2345678901", "٠" * 11, "", None]
-    check(phones.is_valid_phone("x"), "string", {"12345678901": True} | dict.fromkeys(invalid, False))
+    check(
+        phones.is_valid_phone("x"), "string", {"12345678901": True} | dict.fromkeys(invalid, False)
+    )
 
 
 def test_signal_limits_and_bands_include_their_bounds(check):
@@ -102,7 +112,9 @@ def test_timestamps_must_be_real_and_written_exactly(check):
     }
     impossible = ["2023-02-29 00:00:00", "2024-01-01 24:00:00", "0000-01-01 00:00:00"]
     misspelled = ["2024", "2024-1-1 0:00:00", "2024-01-01T00:00:00", "2024-01-01 00:00:00 ", None]
-    check(clock.parse_timestamp(F.col("x")), "string", real | dict.fromkeys(impossible + misspelled))
+    check(
+        clock.parse_timestamp(F.col("x")), "string", real | dict.fromkeys(impossible + misspelled)
+    )
 
 
 def test_extra_timestamp_formats_keep_the_clock_time(check):

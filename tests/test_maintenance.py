@@ -28,7 +28,9 @@ APRIL_1, APRIL_2, APRIL_3 = (datetime(2024, 4, day, 9) for day in (1, 2, 3))
 
 @pytest.fixture
 def staged(spark):
-    untouched = [call(call_id=call_id, call_timestamp=APRIL_3) for call_id in ("same", "same", None)]
+    untouched = [
+        call(call_id=call_id, call_timestamp=APRIL_3) for call_id in ("same", "same", None)
+    ]
     return frame(spark, [call(call_id="moved"), call(call_id="moved", revenue_naira=5), *untouched])
 
 
@@ -88,7 +90,8 @@ def test_a_changed_customer_gets_a_new_version_once(spark, store):
 
     merged = maintenance.update_customers(history, records, store, FIXED_RUN_TIME)
     today, never = FIXED_RUN_TIME.date(), dimensions.OPEN_ENDED
-    assert rows_of(merged, "customer_sk", "customer_id", "customer_type", "expiry_date", "is_current") == [
+    columns = ("customer_sk", "customer_id", "customer_type", "expiry_date", "is_current")
+    assert rows_of(merged, *columns) == [
         (1, "steady", "Basic", never, True),
         (2, "grown", "Basic", today, False),
         (3, "silent", "Basic", never, True),
@@ -127,9 +130,16 @@ def test_a_tower_dimension_with_a_repeated_id_is_not_published(spark, store):
 
 
 def test_the_holiday_list_sets_the_flag_and_nothing_else(spark, store):
-    plain = store.save("dim.date", dimensions.date_dimension(spark, DEFAULT_CALENDAR, FIXED_RUN_TIME))
+    plain = store.save(
+        "dim.date", dimensions.date_dimension(spark, DEFAULT_CALENDAR, FIXED_RUN_TIME)
+    )
     for holiday in (date(2024, 3, 3), date(2024, 6, 16)):
-        listed = [(holiday, "Kite Day"), (holiday, None), (date(2025, 1, 3), "Later"), (None, "Undated")]
+        listed = [
+            (holiday, "Kite Day"),
+            (holiday, None),
+            (date(2025, 1, 3), "Later"),
+            (None, "Undated"),
+        ]
         maintenance.update_holidays(frame(spark, listed, HOLIDAYS_SCHEMA), store)
         dates = store.load("dim.date")
         assert column_of(dates.where("is_holiday"), "full_date") == [holiday]

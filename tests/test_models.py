@@ -28,8 +28,8 @@ def calls(sample_dir) -> pd.DataFrame:
 
 
 def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
-    positives = labels.sum()
-    return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / positives / (~labels).sum()
+    positives, negatives = labels.sum(), (~labels).sum()
+    return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / positives / negatives
 
 
 def assert_same_scores(table: DataFrame, scored: pd.DataFrame, column: str) -> None:
@@ -58,19 +58,24 @@ def test_revenue_estimates_halve_the_error_of_the_median(records, calls):
     error = (scored.estimated_revenue - revenue).abs().mean()
     assert error < 0.5 * (training.median() - revenue).abs().mean()
 
-    dearer_later = records.withColumn("revenue_naira", F.expr(f"if({IS_LATER}, 9999, revenue_naira)"))
+    dearer_later = records.withColumn(
+        "revenue_naira", F.expr(f"if({IS_LATER}, 9999, revenue_naira)")
+    )
     assert_same_scores(tariffs.revenue_estimates(dearer_later), scored, "estimated_revenue")
 
 
 def test_churn_risk_beats_counting_recent_calls(records, calls):
     scored = churn.churn_risk(records).toPandas().set_index("customer_id").sort_index()
     quarter = calls.call_timestamp.dt.to_period("Q")
-    assert scored.recent_calls.to_dict() == calls[quarter == "2024Q3"].customer_id.value_counts().to_dict()
+    recent_calls = calls[quarter == "2024Q3"].customer_id.value_counts()
+    assert scored.recent_calls.to_dict() == recent_calls.to_dict()
     assert (scored.churned != scored.index.isin(calls[quarter == "2024Q4"].customer_id)).all()
     by_fewest_calls = area_under_roc(scored.churned, -scored.recent_calls)
     assert area_under_roc(scored.churned, scored.churn_probability) > by_fewest_calls
 
-    assert_same_scores(churn.churn_risk(records.where(f"NOT {IS_LATER}")), scored, "churn_probability")
+    assert_same_scores(
+        churn.churn_risk(records.where(f"NOT {IS_LATER}")), scored, "churn_probability"
+    )
     with pytest.raises(ValueError, match="first day of a quarter"):
         churn.churn_risk(records, date(2024, 9, 1))
 
@@ -79,23 +84,29 @@ def test_the_forecast_beats_repeating_last_week(records, calls):
     scored = forecast.traffic_forecast(records).toPandas()
     real = calls[~calls.tower_id.fillna("UNKNOWN").str.match("UNKNOWN$|INVALID")]
     daily = pd.crosstab(real.tower_id, real.call_timestamp.dt.normalize())
-    daily = daily.reindex(columns=pd.date_range("2024-01-01", "2024-12-31"), fill_value=0).to_numpy()
+    year = pd.date_range("2024-01-01", "2024-12-31")
+    daily = daily.reindex(columns=year, fill_value=0).to_numpy()
     history, actual = np.hsplit(daily[daily[:, :-28].any(axis=1)], [-28])
 
     by_tower = scored.pivot(index="tower_id", columns="call_date")
     predicted = by_tower.forecast_calls.to_numpy()
     assert (by_tower.actual_calls.to_numpy() == actual).all()
     assert predicted.sum() == pytest.approx(28 * history.sum(axis=0).mean(), rel=0.1)
-    assert ((predicted - actual) ** 2).mean() < 0.75 * ((np.tile(history[:, -7:], 4) - actual) ** 2).mean()
+    last_week_again = np.tile(history[:, -7:], 4)
+    assert ((predicted - actual) ** 2).mean() < 0.75 * ((last_week_again - actual) ** 2).mean()
 
     past_only = records.where("call_timestamp < timestamp_ntz'2024-12-04'")
     assert_same_scores(forecast.traffic_forecast(past_only), scored, "forecast_calls")
 
 
 def test_usage_clusters_are_settled_and_tighter_than_the_largest_share(records, calls):
-    customers = usage_clusters.usage_clusters(records).toPandas().set_index("customer_id").sort_index()
+    customers = usage_clusters.usage_clusters(records).toPandas()
+    customers = customers.set_index("customer_id").sort_index()
     shares = customers[list(usage_clusters.SHARES)]
-    kinds = [*(calls.call_type.eq(kind) for kind in ("Voice", "Sms", "Data")), calls.roaming.eq(True)]
+    kinds = [
+        *(calls.call_type.eq(kind) for kind in ("Voice", "Sms", "Data")),
+        calls.roaming.eq(True),
+    ]
     assert np.allclose(shares, pd.concat(kinds, axis=1).groupby(calls.customer_id).mean())
 
     def scatter(groups: pd.Series) -> float:
@@ -128,7 +139,8 @@ def test_a_sudden_burst_needs_review_and_a_steady_heavy_user_does_not(spark):
         for day in (datetime(2024, 1, 1) + timedelta(n) for n in range(40)):
             busy = phone == 0 or (phone == 1 and day.date() == burst)
             count = random.randint(40, 50) if busy else random.randint(1, 3)
-            rows += [call(phone_number=f"055000000{phone:02d}", call_timestamp=day, revenue_naira=0)] * count
+            number = f"055000000{phone:02d}"
+            rows += [call(phone_number=number, call_timestamp=day, revenue_naira=0)] * count
     scored = anomalies.usage_anomalies(frame(spark, rows))
     assert scored.count() == 30 * 40
     flagged = rows_of(scored.where("needs_review"), "phone_number", "call_date", "main_reason")
@@ -146,7 +158,9 @@ SCORES = [
 
 
 @pytest.mark.parametrize(("model", "column", "greatest"), SCORES)
-def test_scores_stay_in_range_on_awkward_scarce_and_no_records(spark, awkward_dir, model, column, greatest):
+def test_scores_stay_in_range_on_awkward_scarce_and_no_records(
+    spark, awkward_dir, model, column, greatest
+):
     blank = dict.fromkeys(call()) | {"call_timestamp": datetime(2024, 11, 1)}
     scarce = frame(spark, [call(call_timestamp=datetime(2024, 8, 1)), blank])
     for records in (staged_records(spark, awkward_dir), scarce):

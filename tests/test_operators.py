@@ -78,7 +78,10 @@ class TestNumbering:
     def test_numbers_by_time_are_even_across_tasks(self, spark, monkeypatch, at_one_instant):
         monkeypatch.setattr(ordered, "SMALLEST_SLICE", 1)
         random, start = Random(1), datetime(1969, 12, 30)
-        times = [start + timedelta(random.choice([0, 1, 2, 9]), random.randrange(86400)) for _ in range(1500)]
+        times = [
+            start + timedelta(random.choice([0, 1, 2, 9]), random.randrange(86400))
+            for _ in range(1500)
+        ]
         rows = [(time, random.randrange(1000)) for time in times + [start] * at_one_instant]
         numbered = number_by_time(frame(spark, rows, "at timestamp_ntz, x int"), "at", ["x"], "n")
         assert rows_of(numbered) == [(n, *row) for n, row in enumerate(sorted(rows), 1)]
@@ -133,9 +136,13 @@ class TestLookup:
 
     @pytest.fixture
     def table(self, spark):
-        return spark.range(1, 600_000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("x"))
+        return spark.range(1, 600_000, 2).select(
+            F.col("id").alias("key"), (-F.col("id")).alias("x")
+        )
 
-    def test_a_table_over_the_limit_is_joined_evenly_and_wholly(self, spark, rows, table, monkeypatch):
+    def test_a_table_over_the_limit_is_joined_evenly_and_wholly(
+        self, spark, rows, table, monkeypatch
+    ):
         monkeypatch.setattr(lookups, "BROADCAST_BYTES", 1000)
         with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
             joined = lookup(rows, table, "key").withColumn("part", F.spark_partition_id())
@@ -151,7 +158,9 @@ class TestLookup:
 
 def test_salts_do_not_depend_on_the_order_in_which_rows_reach_a_task(spark):
     values = [1, 2, 2, None, 3, 2]
-    salted = [with_salt(frame(spark, zip(order), "x int").coalesce(1)) for order in (values, values[::-1])]
+    salted = [
+        with_salt(frame(spark, zip(order), "x int").coalesce(1)) for order in (values, values[::-1])
+    ]
     assert rows_of(salted[0]) == rows_of(salted[1])
     assert len(set(column_of(salted[0], SALT))) == len(values)
 
@@ -190,7 +199,9 @@ class TestGraph:
                 received[target] += scores[source] * weight / handed_out[source]
             scores = {node: 0.15 / 4 + 0.85 * (received[node] + scores["c"] / 4) for node in scores}
 
-        ranked = graph.page_rank(frame(spark, edges, "source string, target string, weight bigint"), 4)
+        ranked = graph.page_rank(
+            frame(spark, edges, "source string, target string, weight bigint"), 4
+        )
         assert dict(rows_of(ranked, "node", "score")) == pytest.approx(scores, rel=1e-12)
 
 
@@ -218,10 +229,15 @@ class TestProfiling:
     def test_value_counts_skip_absent_columns_and_put_the_most_frequent_first(self, spark):
         table = frame(spark, [("a", 1), ("b", 1), ("b", None)], "word string, n int")
         counts = profiling.value_counts(table, ["word", "absent", "n"])
-        assert list(map(tuple, counts.collect())) == [("n", "1", 2), ("word", "b", 2), ("word", "a", 1)]
+        assert list(map(tuple, counts.collect())) == [
+            ("n", "1", 2),
+            ("word", "b", 2),
+            ("word", "a", 1),
+        ]
         assert profiling.value_counts(table, ["absent"]).isEmpty()
 
     @pytest.mark.parametrize(("missing_cells", "percent"), [(13, 0.12), (39, 0.38)])
     def test_the_missing_share_rounds_halves_to_even(self, spark, missing_cells, percent):
         rows = [raw_row(roaming=None)] * missing_cells + [raw_row()] * (800 - missing_cells)
-        assert profiling.quality_report(frame(spark, rows, RAW_SCHEMA)).first().missing_pct == percent
+        report = profiling.quality_report(frame(spark, rows, RAW_SCHEMA))
+        assert report.first().missing_pct == percent

@@ -15,12 +15,18 @@ from tests.support import HISTORY_SCHEMA, at, call, delivery, frame, rows_of, ru
 ALL_TABLES = pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 
 
-def span(start: float, minutes: float, tower: str, **changes) -> dict:
-    return call(call_timestamp=at(start), call_duration_seconds=minutes * 60, tower_id=tower) | changes
+def span(start: float, minutes: float, tower: str) -> dict:
+    return call(call_timestamp=at(start), call_duration_seconds=minutes * 60, tower_id=tower)
 
 
 def test_a_call_that_ends_as_another_starts_adds_no_load(spark):
-    calls = [span(0, 10, "A"), span(0, 10, "A"), span(10, 10, "A"), span(15, 1, "A"), span(17, 1, "A")]
+    calls = [
+        span(0, 10, "A"),
+        span(0, 10, "A"),
+        span(10, 10, "A"),
+        span(15, 1, "A"),
+        span(17, 1, "A"),
+    ]
     assert rows_of(network.peak_concurrency(frame(spark, calls))) == [("A", 4, 2, at(15))]
 
 
@@ -33,14 +39,29 @@ def test_an_overlap_is_seen_behind_a_longer_call_at_the_same_tower(spark):
 
 
 def test_failures_come_before_a_success_at_the_same_time(spark):
-    outcomes = [(0, False), (1, False), (2, False), (2, True), (3, False), (4, None), (5, False), (6, False)]
+    outcomes = [
+        (0, False),
+        (1, False),
+        (2, False),
+        (2, True),
+        (3, False),
+        (4, None),
+        (5, False),
+        (6, False),
+    ]
     calls = [call(call_timestamp=at(minute), call_success=success) for minute, success in outcomes]
     runs = phones.failure_runs(frame(spark, calls * 2)).drop("phone_number")
     assert rows_of(runs) == [(at(0), at(2), 3, at(2)), (at(3), at(6), 3, None)]
 
 
 def test_a_move_takes_an_hour_at_most(spark):
-    route = [span(0, 1, "A"), span(60, 1, "B"), span(61, 1, "UNKNOWN"), span(62, 1, "A"), span(122.01, 1, "C")]
+    route = [
+        span(0, 1, "A"),
+        span(60, 1, "B"),
+        span(61, 1, "UNKNOWN"),
+        span(62, 1, "A"),
+        span(122.01, 1, "C"),
+    ]
     assert rows_of(network.tower_moves(frame(spark, route))) == [("A", "B", 1), ("B", "A", 1)]
 
 
@@ -51,8 +72,12 @@ def test_an_older_version_counts_again_when_a_later_one_expires(spark):
         version(1, customer_type="Standard", **short_spell),
         version(2, customer_type="Premium", **short_spell),
     ]
-    calls = [call(call_timestamp=datetime(2024, 3, day), revenue_naira=day) for day in (1, 9, 10, 30, 31)]
-    report = revenue.revenue_by_held_segment(frame(spark, calls), frame(spark, versions, HISTORY_SCHEMA))
+    calls = [
+        call(call_timestamp=datetime(2024, 3, day), revenue_naira=day) for day in (1, 9, 10, 30, 31)
+    ]
+    report = revenue.revenue_by_held_segment(
+        frame(spark, calls), frame(spark, versions, HISTORY_SCHEMA)
+    )
     assert rows_of(report) == [(3, "Basic", 2, 40), (3, "Premium", 2, 40), (3, "Unknown", 1, 1)]
 
 
@@ -69,7 +94,7 @@ def test_a_return_to_an_earlier_record_is_a_correction(spark):
 class TestEstimates:
     @staticmethod
     def assert_quantiles_are_close(records):
-        calls = records.where("year(call_timestamp) = 2024").select("call_timestamp", *MEASURES).toPandas()
+        calls = records.where("year(call_timestamp) = 2024").toPandas()
         months = calls.call_timestamp.map(lambda time: f"{time:%Y-%m}")
         exact = {
             (measure, month): group[measure].dropna().to_numpy(float)
@@ -93,7 +118,9 @@ class TestEstimates:
     def test_quantiles_hold_when_the_sketches_overflow(self, spark):
         time = F.expr("timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, 0, id * 20)")
         measures = [F.exp(F.randn(seed)).alias(name) for seed, name in enumerate(MEASURES)]
-        self.assert_quantiles_are_close(spark.range(200_000).select(time.alias("call_timestamp"), *measures))
+        self.assert_quantiles_are_close(
+            spark.range(200_000).select(time.alias("call_timestamp"), *measures)
+        )
 
     @ALL_TABLES
     def test_distinct_counts_are_within_three_percent(self, spark, request, tables):

@@ -20,7 +20,7 @@ from tests.support import CSV_HEADER, LINES_SCHEMA, call, column_of, frame, rows
 
 # Made-up text, chosen to be hard to write and read back.
 HARD_TEXT = [" padded ", "a,b", 'say "hi"', '"', "a\nb", "a\r\nb", "\r", "\\", '\\"', "#1", "NULL"]
-HARD_TEXT += ["007", "﻿mark", "né 📞", "x" * 40_000]
+HARD_TEXT += ["007", "\ufeffmark", "né 📞", "x" * 40_000]
 HARD_TIMES = [datetime(2024, 3, 10, 2, 30), datetime(2024, 11, 3, 5, 30, 0, 120000), None]
 
 
@@ -50,14 +50,19 @@ class TestReadingCsv:
             lines.collect()
 
     def test_fields_are_bound_by_name_and_unquoted_as_the_standard_says(self, spark):
-        texts = [text for text in HARD_TEXT if text.isprintable() and text != "NULL"] + ['"' * 30_000]
+        texts = [text for text in HARD_TEXT if text.isprintable() and text != "NULL"]
+        texts.append('"' * 30_000)
         written = io.StringIO()
         writer = csv.DictWriter(written, ["note", *reversed(RECORD_COLUMNS)])
         writer.writeheader()
-        writer.writerows({"note": text, "tower_id": text, "revenue_naira": "+1.5E2"} for text in texts)
+        writer.writerows(
+            {"note": text, "tower_id": text, "revenue_naira": "+1.5E2"} for text in texts
+        )
         lines = [("f", *line) for line in enumerate(written.getvalue().splitlines(), 1)]
 
-        records = csv_reader.accepted_records(csv_reader.parse_lines(frame(spark, lines, LINES_SCHEMA)))
+        records = csv_reader.accepted_records(
+            csv_reader.parse_lines(frame(spark, lines, LINES_SCHEMA))
+        )
         assert rows_of(records, "line_no", "tower_id", "revenue_naira", "call_id") == [
             (number, text, 150, None) for number, text in enumerate(texts, 2)
         ]
@@ -83,7 +88,9 @@ class TestReadingCsv:
 
 
 class TestCsvExport:
-    def test_every_value_survives_and_a_second_export_replaces_the_first(self, spark, hard_records, tmp_path):
+    def test_every_value_survives_and_a_second_export_replaces_the_first(
+        self, spark, hard_records, tmp_path
+    ):
         folder = tmp_path / "new" / "export"
         for run_id in ("first", "second"):
             csv_writer.write_export(hard_records, str(folder), run_id)
@@ -92,7 +99,9 @@ class TestCsvExport:
         read_back = csv_writer.read_export(spark, str(folder), hard_records.schema)
         assert rows_of(read_back) == rows_of(hard_records)
 
-        texts = [io.StringIO(part.read_bytes().decode(), newline="") for part in folder.glob("*.csv")]
+        texts = [
+            io.StringIO(part.read_bytes().decode(), newline="") for part in folder.glob("*.csv")
+        ]
         seen_by_others = [row for text in texts for row in csv.DictReader(text)]
         assert {tuple(row) for row in seen_by_others} == {RECORD_COLUMNS}
         assert {row["tower_id"] for row in seen_by_others} == {*HARD_TEXT, "TW1", ""}
@@ -121,7 +130,9 @@ class TestDatabase:
         zones.setDefault(usual)
 
     @pytest.mark.usefixtures("jvm_zone")
-    def test_every_value_survives_and_any_older_table_is_replaced(self, spark, database, hard_records):
+    def test_every_value_survives_and_any_older_table_is_replaced(
+        self, spark, database, hard_records
+    ):
         records = hard_records.union(with_double_measures(frame(spark, [call(phone_number="")])))
         database.replace_table(spark.range(3), "round_trip")
         database.replace_table(records, "round_trip")
@@ -130,7 +141,9 @@ class TestDatabase:
         assert rows_of(read_back) == rows_of(records)
 
     @pytest.mark.parametrize("doubled_loads", [1, 2])
-    def test_rows_doubled_by_a_retried_task_are_noticed(self, spark, database, monkeypatch, doubled_loads):
+    def test_rows_doubled_by_a_retried_task_are_noticed(
+        self, spark, database, monkeypatch, doubled_loads
+    ):
         load, mishaps = DataFrameWriter.jdbc, iter(range(doubled_loads))
 
         def load_with_retried_task(writer, url, table, mode, properties):
@@ -152,7 +165,12 @@ class TestDatabase:
 
     def test_settings_come_from_the_environment_and_stay_out_of_logs(self):
         # A made-up host and login.
-        names = {"DB_HOST": "db.invalid", "DB_NAME": "calls", "DB_USER": "ann", "DB_PASSWORD": "not-real"}
+        names = {
+            "DB_HOST": "db.invalid",
+            "DB_NAME": "calls",
+            "DB_USER": "ann",
+            "DB_PASSWORD": "not-real",
+        }
         database = Database.from_environment(names)
         assert database == Database("jdbc:postgresql://db.invalid:5432/calls", "ann", "not-real")
         assert "not-real" not in repr(database)

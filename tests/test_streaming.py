@@ -12,7 +12,15 @@ from dialmart.streaming import ingest, segments, sessions, towers
 from dialmart.streaming.runner import arriving_files
 from dialmart.streaming.table import DELETED, StreamTable
 from tests.awkward import awkward_tables
-from tests.support import TABLE_SCHEMAS, assert_matches_sql, at, delivery, frame, rows_of, write_parquet
+from tests.support import (
+    TABLE_SCHEMAS,
+    assert_matches_sql,
+    at,
+    delivery,
+    frame,
+    rows_of,
+    write_parquet,
+)
 
 # The table that each stream reads, its job, and the tables that stand still beside it.
 STREAMS = {
@@ -25,7 +33,9 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_many_batches_and_two_stops_give_the_same_table(spark, awkward_dir, tmp_path, monkeypatch, name):
+def test_many_batches_and_two_stops_give_the_same_table(
+    spark, awkward_dir, tmp_path, monkeypatch, name
+):
     source, make_job, standing = STREAMS[name]
     rows, schema = awkward_tables()[source], TABLE_SCHEMAS[source]
     Random(4).shuffle(rows)
@@ -65,7 +75,9 @@ def deliver(spark, tmp_path):
     """Land one file of deliveries, run a job until it has caught up, and return its table."""
 
     def run(make_job, *deliveries):
-        write_parquet(tmp_path / "in" / f"{deliveries[0]['delivery_id']}.parquet", deliveries, FEED_SCHEMA)
+        write_parquet(
+            tmp_path / "in" / f"{deliveries[0]['delivery_id']}.parquet", deliveries, FEED_SCHEMA
+        )
         feed = arriving_files(spark, str(tmp_path / "in"), FEED_SCHEMA)
         return make_job(feed, str(tmp_path / "out")).catch_up()
 
@@ -77,7 +89,9 @@ def test_a_late_call_joins_two_sessions(deliver):
     early = [delivery(n, call_timestamp=at(minutes)) for n, minutes in enumerate((0, 60, 90.01))]
     assert deliver(sessions.phone_sessions, *early).count() == 3
 
-    joined = deliver(sessions.phone_sessions, delivery(9, call_timestamp=at(30), call_success=False))
+    joined = deliver(
+        sessions.phone_sessions, delivery(9, call_timestamp=at(30), call_success=False)
+    )
     assert rows_of(joined, *columns) == [(at(0), at(60), 3, 1), (at(90.01), at(90.01), 1, 0)]
 
 
@@ -90,7 +104,9 @@ def test_a_correction_moves_a_call_and_an_outdated_one_does_not(deliver):
     assert figures(*first) == [("CU1", 2, 900, "Premium")]
     moved = [("CU1", 1, None, "Basic"), ("CU2", 1, 400, "Standard")]
     assert figures(delivery(5, customer_id="CU2", revenue_naira=400)) == moved
-    assert figures(delivery(1, customer_id="CU3"), delivery(6, call_id="c2", customer_id=None)) == moved[1:]
+    assert figures(
+        delivery(1, customer_id="CU3"), delivery(6, call_id="c2", customer_id=None)
+    ) == moved[1:]
 
 
 def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, awkward_dir, tmp_path):

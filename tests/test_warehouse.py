@@ -52,7 +52,15 @@ def test_the_dimensions_of_the_worked_example(built):
 
 
 def test_the_fact_of_the_worked_example(built):
-    columns = ("call_sk", "call_id", "customer_sk", "tower_sk", "call_type_sk", "date_sk", "time_sk")
+    columns = (
+        "call_sk",
+        "call_id",
+        "customer_sk",
+        "tower_sk",
+        "call_type_sk",
+        "date_sk",
+        "time_sk",
+    )
     assert rows_of(built[FACT_TABLE], *columns) == [
         (1, "c05", 2, 2, 4, 20240229, 22),
         (2, "c05", 2, 2, 4, 20240229, 22),
@@ -135,7 +143,9 @@ def test_a_failed_build_changes_nothing_and_a_rebuild_repeats_the_keys(
 
     first_build, sound_towers = content(built), dimensions.tower_dimension
     with monkeypatch.context() as patch, pytest.raises(KeyViolationError):
-        patch.setattr(dimensions, "tower_dimension", lambda on: sound_towers(on).union(sound_towers(on)))
+        patch.setattr(
+            dimensions, "tower_dimension", lambda on: sound_towers(on).union(sound_towers(on))
+        )
         warehouse.run_build(frame(spark, [call()]), example_store)
     assert content(warehouse.open_warehouse(example_store)) == first_build
 
