@@ -18,10 +18,10 @@ from dialmart.reports.feed import daily_lateness
 from dialmart.reports.revenue import APRIL
 from dialmart.rules import DEFAULT_RULES, DEFAULT_YEAR, STRICT_RULES, TRAINING_CUTOFF, Calendar
 from dialmart.schema import FEED_SCHEMA, RAW_SCHEMA, STAGED_SCHEMA
+from dialmart.scratch import Materialize, scratch_tables
 from dialmart.session import build_session
 from dialmart.sources import csv_reader
 from dialmart.sources.database import Database
-from dialmart.sources.scratch import Materialize, scratch_tables
 from dialmart.sources.store import Store
 from dialmart.sources.tables import select_record
 from dialmart.streaming import ingest, segments, sessions, towers

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dialmart.functions.money import exact_sum, sum_or_zero
 from dialmart.functions.phones import is_valid_phone
 from dialmart.functions.towers import is_real_tower
-from dialmart.sources.scratch import checkpoint
+from dialmart.scratch import checkpoint
 from dialmart.sources.tables import staged_records
 
 HABITS = ("calls", "towers", "roaming_calls", "revenue")

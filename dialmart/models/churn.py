@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dialmart.models.linear import fit_probability
 from dialmart.operators.fact import calendar_calls
 from dialmart.rules import TRAINING_CUTOFF, Calendar
-from dialmart.sources.scratch import checkpoint
+from dialmart.scratch import checkpoint
 from dialmart.sources.tables import staged_records
 
 TYPICAL_EFFECT = 0.5

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dialmart.functions.towers import is_real_tower
 from dialmart.rules import Calendar
-from dialmart.sources.scratch import checkpoint
+from dialmart.scratch import checkpoint
 from dialmart.sources.tables import staged_records
 
 DEFAULT_HISTORY = Calendar(date(2024, 1, 1), date(2024, 12, 3))

@@ -15,7 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialmart.sources.scratch import checkpoint, new_folder
+from dialmart.scratch import checkpoint, scratch_folder
 
 HASHED_FEATURES = 2**14
 TOLERANCE = 1e-5
@@ -83,9 +83,9 @@ def _fit(regression: LinearRegression | LogisticRegression, features: DataFrame)
     """
     regression.setParams(weightCol="weight", standardization=False, tol=TOLERANCE)
     model = regression.fit(features)
-    path = new_folder(features.sparkSession, "model").path
-    model.save(path)
-    return type(model).load(path)
+    with scratch_folder(features.sparkSession) as folder:
+        model.save(folder.path)
+        return type(model).load(folder.path)
 
 
 def _describe(examples: DataFrame) -> tuple[float, float, bool]:

@@ -12,7 +12,7 @@ from dialmart.models.linear import fit_mean
 from dialmart.operators.lookup import lookup
 from dialmart.rules import TRAINING_CUTOFF
 from dialmart.schema import with_double_measures
-from dialmart.sources.scratch import checkpoint
+from dialmart.scratch import checkpoint
 from dialmart.sources.tables import staged_records
 
 # An effect counts half once this many calls have shown it.

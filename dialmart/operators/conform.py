@@ -9,7 +9,7 @@ from dialmart.functions.money import REVENUE
 from dialmart.functions.signals import SIGNAL
 from dialmart.operators.lookup import lookup
 from dialmart.schema import require_columns
-from dialmart.sources.scratch import Materialize, checkpoint
+from dialmart.scratch import Materialize, checkpoint
 
 # The declared staging table. ``call_id`` is a UUID and its primary key.
 DECLARED_TYPES = {

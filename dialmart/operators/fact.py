@@ -13,8 +13,8 @@ from dialmart.operators.lookup import lookup, size_of
 from dialmart.operators.ordered import number_by_time
 from dialmart.rules import DEFAULT_CALENDAR, Calendar
 from dialmart.schema import RECORD_COLUMNS, with_double_measures
+from dialmart.scratch import Materialize, checkpoint
 from dialmart.session import run_for_each
-from dialmart.sources.scratch import Materialize, checkpoint
 
 FACT_TABLE = "fact.call_details"
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dialmart.operators.lookup import lookup, measured_bytes
-from dialmart.sources.scratch import Materialize, checkpoint, scratch_tables
+from dialmart.scratch import Materialize, checkpoint, scratch_tables
 
 
 class _Iteration(NamedTuple):

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialmart.operators.copies import SALT, with_salt
-from dialmart.sources.scratch import checkpoint
+from dialmart.scratch import checkpoint
 
 BROADCAST_BYTES = 64 * 2**20
 

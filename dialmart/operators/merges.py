@@ -12,7 +12,7 @@ from dialmart.operators.copies import SALT, with_file_salt
 from dialmart.operators.lookup import lookup
 from dialmart.operators.ordered import number_rows
 from dialmart.schema import RECORD_COLUMNS
-from dialmart.sources.scratch import Materialize, checkpoint
+from dialmart.scratch import Materialize, checkpoint
 
 DELIVERY_ORDER = ("received_at", "delivery_id")
 

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from dialmart.functions.clock import MINUTES_PER_DAY, epoch_minute
 from dialmart.operators.copies import SALT, with_salt
 from dialmart.operators.lookup import lookup
+from dialmart.scratch import Materialize, checkpoint
 from dialmart.session import shuffle_partitions
-from dialmart.sources.scratch import Materialize, checkpoint
 
 Order = Sequence[Column | str]
 

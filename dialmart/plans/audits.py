@@ -10,8 +10,8 @@ from dialmart.operators.constraints import Key
 from dialmart.operators.lookup import lookup
 from dialmart.operators.summary import summary_rows
 from dialmart.rules import DEFAULT_CALENDAR, FIXED_RUN_TIME, Calendar
+from dialmart.scratch import checkpoint
 from dialmart.sources import csv_reader
-from dialmart.sources.scratch import checkpoint
 from dialmart.sources.tables import feed_deliveries, read_table, staged_records
 
 

@@ -15,7 +15,7 @@ from dialmart.plans.etl import STAGING_TABLE
 from dialmart.plans.warehouse import with_usage
 from dialmart.rules import DEFAULT_CALENDAR, FIXED_RUN_TIME, Calendar
 from dialmart.schema import with_double_measures
-from dialmart.sources.scratch import checkpoint, scratch_tables
+from dialmart.scratch import checkpoint, scratch_tables
 from dialmart.sources.store import MissingTableError, Store
 from dialmart.sources.tables import feed_deliveries, read_table, staged_records
 

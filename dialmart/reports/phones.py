@@ -9,7 +9,7 @@ from dialmart.operators.graph import connected_components
 from dialmart.operators.lookup import lookup
 from dialmart.operators.ordered import SortedGroups
 from dialmart.reports.network import call_spans
-from dialmart.sources.scratch import checkpoint
+from dialmart.scratch import checkpoint
 from dialmart.sources.tables import staged_records
 
 SHORTEST_RUN = 3

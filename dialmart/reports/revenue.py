@@ -10,7 +10,7 @@ from dialmart.operators.fact import calendar_calls
 from dialmart.operators.ordered import SortedGroups
 from dialmart.operators.quantiles import quantile
 from dialmart.rules import DEFAULT_CALENDAR, DEFAULT_RULES, DEFAULT_YEAR, Calendar, Rules
-from dialmart.sources.scratch import checkpoint
+from dialmart.scratch import checkpoint
 from dialmart.sources.store import Store
 from dialmart.sources.tables import read_table, staged_records
 

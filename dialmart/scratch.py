@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dialmart.sources.files import Location
+from dialmart.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -47,6 +47,17 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[Location]:
+    """A new folder of the block's own, which is removed when the block ends."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield folder
+    finally:
+        system, own_folder = folder.hadoop()
+        system.delete(own_folder, True)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Materialize]:
     """Yield a function that parks tables as Parquet until the block ends.
@@ -54,15 +65,11 @@ def scratch_tables(spark: SparkSession) -> Iterator[Materialize]:
     Unlike a checkpoint, a parked table is read by column, which suits wide rows that are
     scanned for one statistic after another.
     """
-    folder = new_folder(spark, "scratch")
+    with scratch_folder(spark) as folder:
 
-    def park(table: DataFrame) -> DataFrame:
-        path = (folder / uuid4().hex).path
-        table.write.parquet(path)
-        return spark.read.schema(table.schema).parquet(path)
+        def park(table: DataFrame) -> DataFrame:
+            path = (folder / uuid4().hex).path
+            table.write.parquet(path)
+            return spark.read.schema(table.schema).parquet(path)
 
-    try:
         yield park
-    finally:
-        system, own_folder = folder.hadoop()
-        system.delete(own_folder, True)

@@ -1 +1 @@
-"""Everything that touches storage: CSV, Parquet, the catalog and relational databases."""
+"""Reading and writing tables: CSV, Parquet, the catalog and relational databases."""

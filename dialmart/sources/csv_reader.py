@@ -12,10 +12,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dialmart.files import Location
 from dialmart.operators.lookup import lookup
 from dialmart.schema import MEASURES, RECORD_COLUMNS
-from dialmart.sources.files import Location
-from dialmart.sources.scratch import checkpoint
+from dialmart.scratch import checkpoint
 
 LINE_COLUMNS = ("file_name", "line_no", "line_text")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dialmart.sources.files import Location
+from dialmart.files import Location
 
 # Quoted values may hold line breaks, so readers can't split a file. Many small ones stay parallel.
 ROWS_PER_FILE = 1_000_000

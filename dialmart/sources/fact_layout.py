@@ -2,12 +2,11 @@
 
 Parquet has no indexes, so each key gets the kind of skipping that suits it:
 
-==========================  =================================================================
-date                        Folders: one per month, and one per day once days are large
-time                        File statistics: the fact is written in spans of time
-call type, network, tower   Row-group and page statistics: each file is sorted by them
-customer, phone             Bloom filters: any one of them is absent from most row groups
-==========================  =================================================================
+- date: folders, one per month and one per day once days are large, and files that each hold a
+  span of time;
+- call type, network type, hour and tower: row-group and page statistics, as files are sorted by
+  them;
+- customer and phone: Bloom filters, as any one of them is absent from most row groups.
 
 Numbering the fact has already cut it into spans of time, so the layout costs no shuffle.
 """
@@ -24,9 +23,11 @@ MONTH_KEY = "month_sk"
 # Below this many calls a day, daily folders would hold files too small to read efficiently.
 CALLS_FOR_DAILY_FOLDERS = 1_000_000
 
-_SORT_KEYS = ("date_sk", "call_type_sk", "network_type_sk", "tower_sk")
+HOURS_PER_BLOCK = 4
+
 _PARQUET_OPTIONS = {
     "parquet.block.size": str(32 * 2**20),
+    "parquet.page.row.count.limit": "4000",
     "parquet.bloom.filter.enabled#customer_sk": "true",
     "parquet.bloom.filter.enabled#phone_sk": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
@@ -42,8 +43,10 @@ def write_fact(release: Release, name: str, facts: DataFrame, daily_calls: float
     """Write numbered facts, about ``daily_calls`` a day. The stored table also has ``month_sk``."""
     folders = [MONTH_KEY, "date_sk"] if daily_calls >= CALLS_FOR_DAILY_FOLDERS else [MONTH_KEY]
     laid_out = facts.withColumn(MONTH_KEY, month_of(F.col("date_sk")))
-    laid_out = laid_out.sortWithinPartitions(MONTH_KEY, *_SORT_KEYS)
-    return release.write(name, laid_out, folders, _PARQUET_OPTIONS)
+    # Sorting by blocks of hours, not by hours, leaves long runs in which towers are in order.
+    hours = F.floor(F.col("time_sk") / HOURS_PER_BLOCK)
+    order = [*folders, "call_type_sk", "network_type_sk", hours, "tower_sk"]
+    return release.write(name, laid_out.sortWithinPartitions(*order), folders, _PARQUET_OPTIONS)
 
 
 def has_key(key: str, values: Sequence[int]) -> Column:

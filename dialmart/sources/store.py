@@ -19,9 +19,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dialmart.files import Location
+from dialmart.scratch import is_single_process, new_folder
 from dialmart.sources import catalog
-from dialmart.sources.files import Location
-from dialmart.sources.scratch import is_single_process, new_folder
 
 
 class MissingTableError(LookupError):

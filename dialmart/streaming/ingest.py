@@ -10,7 +10,7 @@ from dialmart.operators.lookup import lookup
 from dialmart.operators.merges import live_versions
 from dialmart.rules import DEFAULT_CALENDAR, DEFAULT_RULES, Calendar, Rules
 from dialmart.schema import FEED_SCHEMA, RAW_SCHEMA, RECORD_COLUMNS
-from dialmart.sources.scratch import Materialize, checkpoint, new_folder
+from dialmart.scratch import Materialize, checkpoint, new_folder
 from dialmart.sources.tables import read_table, table_path
 from dialmart.streaming.runner import StreamJob, arriving_files
 from dialmart.streaming.table import StreamTable

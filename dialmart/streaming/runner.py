@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from dialmart.sources.files import Location
-from dialmart.sources.scratch import Materialize, scratch_tables
+from dialmart.files import Location
+from dialmart.scratch import Materialize, scratch_tables
 from dialmart.streaming.table import StreamTable
 
 # A backlog is worked off in batches of at most this size.

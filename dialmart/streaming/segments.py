@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dialmart.functions.money import AMOUNT, REVENUE, exact, segment
 from dialmart.operators.merges import DELIVERY_ORDER, latest_deliveries
 from dialmart.schema import FEED_SCHEMA
-from dialmart.sources.scratch import Materialize, new_folder
+from dialmart.scratch import Materialize, new_folder
 from dialmart.sources.tables import table_path
 from dialmart.streaming.runner import StreamJob, arriving_files
 from dialmart.streaming.table import DELETED, StreamTable
@@ -35,12 +35,13 @@ def customer_segments(feed: DataFrame, path: str) -> StreamJob:
 
     def to_changes(rows: DataFrame, batch: int, park: Materialize) -> DataFrame:
         arrived = park(latest_deliveries(rows))
-        counted = calls.read(matching=arrived.select("call_id"), before=batch)
+        counted = calls.read(lambda known: known.join(arrived, "call_id", "semi"), before=batch)
         replacements = park(_replacements(arrived, counted))
         if not calls.has_batch(batch):
             calls.commit(batch, replacements.select("call_id", "new.*"))
         bookings = _bookings(replacements)
-        stored = customers.read(matching=bookings.select("customer_id").distinct())
+        touched = bookings.select("customer_id").distinct()
+        stored = customers.read(lambda known: known.join(touched, "customer_id", "semi"))
         return _totals(bookings.unionByName(stored.drop("customer_type")))
 
     return StreamJob(deliveries, customers, to_changes)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dialmart.functions.clock import epoch_seconds, seconds_between
+from dialmart.functions.clock import add_seconds, epoch_seconds, seconds_between
 from dialmart.functions.outcomes import failed_calls
 from dialmart.functions.phones import is_valid_phone
 from dialmart.schema import FEED_SCHEMA
-from dialmart.sources.scratch import Materialize, new_folder
+from dialmart.scratch import Materialize, new_folder
 from dialmart.sources.tables import table_path
 from dialmart.streaming.runner import StreamJob, arriving_files
 from dialmart.streaming.table import DELETED, StreamTable
@@ -24,8 +24,8 @@ def phone_sessions(feed: DataFrame, path: str, pause: int = LONGEST_PAUSE_SECOND
     """Keep each phone's sessions in the table at ``path``. A longer ``pause`` ends a session.
 
     Spark's session windows close behind a watermark, but here a late call may join two old
-    sessions. The stored sessions are the state: a batch merges its calls with those of the
-    phones it touches, and writes only the sessions that change.
+    sessions. The stored sessions are the state: a batch merges its calls with the sessions
+    within their reach, and writes only those that change.
     """
     keys = ["phone_number", "session_start"]
     sessions = StreamTable(feed.sparkSession, path, SESSIONS_SCHEMA, keys)
@@ -35,7 +35,7 @@ def phone_sessions(feed: DataFrame, path: str, pause: int = LONGEST_PAUSE_SECOND
 
     def to_changes(rows: DataFrame, batch: int, park: Materialize) -> DataFrame:
         fresh = park(_bursts(rows, pause))
-        stored = sessions.read(matching=fresh.select("phone_number").distinct())
+        stored = sessions.read(lambda known: _within_reach(known, fresh, pause))
         return _changes(fresh, stored, pause)
 
     return StreamJob(calls, sessions, to_changes)
@@ -59,6 +59,15 @@ def _bursts(calls: DataFrame, pause: int) -> DataFrame:
     )
 
 
+def _within_reach(sessions: DataFrame, fresh: DataFrame, pause: int) -> DataFrame:
+    """The sessions that ended no more than ``pause`` before their phone's first fresh call."""
+    reach = fresh.groupBy(F.col("phone_number").alias("phone")).agg(
+        add_seconds(F.min("session_start"), F.lit(-pause)).alias("since")
+    )
+    reached = (F.col("phone_number") == F.col("phone")) & (F.col("session_end") >= F.col("since"))
+    return sessions.join(reach, reached, "semi")
+
+
 def _changes(fresh: DataFrame, stored: DataFrame, pause: int) -> DataFrame:
     """The sessions that fresh bursts start or extend, and deletions of the ones they swallow."""
     start, is_fresh, opens = F.col("session_start"), F.col("is_fresh"), F.col("opens")

@@ -1,6 +1,6 @@
 """A Parquet table that a stream writes exactly once, a micro-batch at a time."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 from uuid import uuid4
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dialmart.sources.files import Location
+from dialmart.files import Location
 
 # A change with this column true deletes its key.
 DELETED = "_deleted"
@@ -45,22 +45,25 @@ class StreamTable:
         """Where the stream keeps its offsets and state. They belong to this table's commits."""
         return (self._root / "progress").path
 
-    def read(self, *, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
+    def read(
+        self, narrow: Callable[[DataFrame], DataFrame] | None = None, before: int | None = None
+    ) -> DataFrame:
         """The table as of its last commit.
 
         Args:
-            matching: Read only the rows that agree with one of these on some of the keys.
+            narrow: Selects rows before they are shuffled to find the latest of each key. If it
+                keeps a row, it must keep the later rows of that key.
             before: Read the table as this batch found it.
         """
         parts = self._live_parts(before)
         if not parts:
             no_rows = F.lit(None).cast(f"array<struct<{self.schema}>>")
             return self.spark.range(1).select(F.inline(no_rows)).where(F.lit(False))
-        folders = [(self._root / "data" / part.name).path for part in parts]
+        folders = [self._folder(part.name) for part in parts]
         stored_schema = f"{self.schema}, {DELETED} boolean, {_BATCH} bigint"
         rows = self.spark.read.schema(stored_schema).parquet(*folders)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+        if narrow:
+            rows = narrow(rows)
         if self.keys and len(parts) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
@@ -76,6 +79,17 @@ class StreamTable:
         if self.keys and len(self._live_parts()) > self.snapshot_every:
             self._write(batch, "snapshot", self.read())
 
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a replay of the last batch will read again."""
+        parts = list(self._commits())
+        if not parts:
+            return []
+        needed = {*self._live_parts(), *self._live_parts(before=parts[0].batch)}
+        return [self._folder(part.name) for part in parts if part not in needed]
+
+    def _folder(self, name: str) -> str:
+        return (self._root / "data" / name).path
+
     @property
     def _root(self) -> Location:
         return Location(self.spark, self.path)
@@ -87,7 +101,7 @@ class StreamTable:
             *(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)),
             deleted.alias(DELETED),
             F.lit(batch).cast("bigint").alias(_BATCH),
-        ).write.parquet((self._root / "data" / name).path)
+        ).write.parquet(self._folder(name))
         (self._root / "commits" / name).create()
 
     def _commits(self) -> Iterator[_Part]:

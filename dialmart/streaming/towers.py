@@ -8,7 +8,7 @@ from dialmart.functions.outcomes import failed_calls
 from dialmart.functions.signals import SIGNAL, is_valid_signal
 from dialmart.functions.towers import folded_tower
 from dialmart.schema import STAGED_SCHEMA
-from dialmart.sources.scratch import new_folder
+from dialmart.scratch import new_folder
 from dialmart.sources.tables import table_path
 from dialmart.streaming.runner import StreamJob, arriving_files
 from dialmart.streaming.table import StreamTable

@@ -12,8 +12,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
+from dialmart import scratch
 from dialmart.schema import RECORD_COLUMNS, with_double_measures
-from dialmart.sources import csv_reader, csv_writer, scratch
+from dialmart.sources import csv_reader, csv_writer
 from dialmart.sources.database import Database, LoadError
 from dialmart.sources.store import MissingTableError, Store
 from tests.support import CSV_HEADER, LINES_SCHEMA, call, column_of, frame, rows_of, settings

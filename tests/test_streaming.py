@@ -134,3 +134,6 @@ def test_snapshots_bound_a_read_without_changing_it(spark, tmp_path):
         assert rows_of(table.read()) == sorted(expected.items())
         assert rows_of(table.read(before=batch)) == found
         assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 2
+        in_use = " ".join(table.read().inputFiles() + table.read(before=batch).inputFiles())
+        assert not any(folder in in_use for folder in table.superseded())
+    assert len(table.superseded()) == 6

@@ -171,6 +171,30 @@ def test_a_day_is_read_from_one_folder_in_either_layout(built, store, daily_call
     assert pq.read_table(path.removeprefix("file:"))["call_id"].to_pylist()[-2:] == ["c02", "c03"]
 
 
+def test_a_read_by_any_key_skips_part_of_a_busy_fact(spark, store):
+    def drawn(name: str, choices: int) -> str:
+        return f"pmod(xxhash64(id, '{name}'), {choices}) AS {name}"
+
+    calls = 1_200_000
+    facts = spark.range(calls, numPartitions=12).selectExpr(
+        f"if(id < {calls // 2}, 20240430, 20240501) AS date_sk",
+        f"int(id div {calls // 48} % 24) AS time_sk",
+        drawn("call_type_sk", 3),
+        drawn("network_type_sk", 2),
+        drawn("tower_sk", 800),
+        drawn("customer_sk", 10**7),
+        drawn("phone_sk", 10**7),
+    )
+    with store.release() as release:
+        stored = fact_layout.write_fact(release, FACT_TABLE, facts, calls / 2)
+
+    for key, value in facts.first().asDict().items():
+        execution = stored.where(fact_layout.has_key(key, [value]))._jdf.queryExecution()
+        assert execution.toRdd().count() == facts.where(F.col(key) == value).count()
+        scan = execution.executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() < 0.65 * calls, key
+
+
 def test_the_star_join_prunes_the_fact_by_month(built, capsys):
     star_queries.top_customers(built).explain("formatted")
     plan = capsys.readouterr().out
