@@ -17,9 +17,13 @@ def count_copies(rows: DataFrame) -> DataFrame:
 
 
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
-    """Each row ``times`` times over. A large set is dealt out to many tasks in chunks."""
-    left = F.sequence(times, F.lit(1), F.lit(-COPIES_PER_CHUNK))
-    chunk = F.least("_left", F.lit(COPIES_PER_CHUNK)).cast("int")
+    """Each row ``times`` times over. A large set is dealt out to many tasks in chunks.
+
+    Neither the number of a set's chunks nor their size grows faster than the root of the set.
+    """
+    chunk_size = F.greatest(F.ceil(F.sqrt(times)), F.lit(COPIES_PER_CHUNK))
+    left = F.sequence(times, F.lit(1), -chunk_size)
+    chunk = F.least("_left", chunk_size).cast("int")
     return (
         rows.where(times > 0)
         .withColumn("_left", F.explode(left))

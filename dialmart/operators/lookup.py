@@ -1,15 +1,21 @@
 """Left joins to a keyed table that hold up at any table size and under any skew."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialmart.operators.copies import SALT, with_salt
 from dialmart.scratch import checkpoint
+from dialmart.session import shuffle_partitions
 
-BROADCAST_BYTES = 64 * 2**20
+# The largest table to broadcast, as measured here. Raise it on a cluster with memory to spare.
+BROADCAST_SETTING = "spark.dialmart.broadcastMegabytes"
+DEFAULT_BROADCAST_MEGABYTES = 64
 
-SAMPLED_SHARE = 0.01
+# A hot key's rows are dealt into lanes, until there are enough lanes to load all tasks evenly.
 ROWS_PER_LANE = 10_000
+LANES_PER_TASK = 16
+SAMPLED_SHARE = 0.01
+# Any key that isn't among these holds under a ten-thousandth of the rows, and is joined unsalted.
 MOST_HOT_KEYS = 10_000
 
 _FIELD_OVERHEAD_BYTES = 16
@@ -34,9 +40,9 @@ def lookup(
         table_bytes: An upper bound of ``size_of(table)``, if the caller has one.
         keys_like: A table with the same keys as ``rows`` that is cheaper to sample.
     """
-    if not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        if (size_of(table) if table_bytes is None else table_bytes) <= BROADCAST_BYTES:
-            return rows.join(F.broadcast(table), key, "left")
+    limit = _broadcast_limit(rows.sparkSession)
+    if limit and (size_of(table) if table_bytes is None else table_bytes) <= limit:
+        return rows.join(F.broadcast(table), key, "left")
     return _salted_join(rows, table, key, _hot_keys(keys_like or rows, key))
 
 
@@ -51,13 +57,20 @@ def measured_bytes(table: DataFrame) -> Column:
     return F.coalesce(F.sum(row_bytes), F.lit(0))
 
 
+def _broadcast_limit(spark: SparkSession) -> float:
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return 0
+    return float(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_MEGABYTES))) * 2**20
+
+
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """The most frequent keys, and how many lanes each needs.
 
     A sample is enough: lanes only decide where a row is joined, never whether. The checkpoint
     makes both sides of the join see the same sample.
     """
-    lanes = F.ceil(F.count("*") / (SAMPLED_SHARE * ROWS_PER_LANE))
+    most_lanes = F.lit(LANES_PER_TASK * shuffle_partitions(rows.sparkSession))
+    lanes = F.least(F.ceil(F.count("*") / (SAMPLED_SHARE * ROWS_PER_LANE)), most_lanes)
     return checkpoint(
         rows.select(key)
         .sample(SAMPLED_SHARE, seed=0)

@@ -135,14 +135,17 @@ def write_tables(folder: Path, **tables: Iterable) -> str:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    earlier = {name: spark.conf.get(name) for name in values}
+    earlier = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in earlier.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:

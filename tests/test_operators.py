@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialmart.operators import constraints, graph, ordered, profiling
-from dialmart.operators import lookup as lookups
 from dialmart.operators.constraints import Key
 from dialmart.operators.copies import COPIES_PER_CHUNK, SALT, repeat_rows, with_file_salt, with_salt
-from dialmart.operators.lookup import lookup
+from dialmart.operators.lookup import BROADCAST_SETTING, lookup
 from dialmart.operators.ordered import SortedGroups, number_by_time, number_rows
 from dialmart.operators.quantiles import quantile, quantiles
 from dialmart.schema import RAW_SCHEMA
@@ -140,11 +139,9 @@ class TestLookup:
             F.col("id").alias("key"), (-F.col("id")).alias("x")
         )
 
-    def test_a_table_over_the_limit_is_joined_evenly_and_wholly(
-        self, spark, rows, table, monkeypatch
-    ):
-        monkeypatch.setattr(lookups, "BROADCAST_BYTES", 1000)
-        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    def test_a_table_over_the_limit_is_joined_evenly_and_wholly(self, spark, rows, table):
+        uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        with settings(spark, {BROADCAST_SETTING: "1", **uncoalesced}):
             joined = lookup(rows, table, "key").withColumn("part", F.spark_partition_id())
             sizes = column_of(joined.groupBy("part").count(), "count")
         assert sum(sizes) == 600_000

@@ -154,10 +154,15 @@ def test_a_failed_build_changes_nothing_and_a_rebuild_repeats_the_keys(
 
 
 @pytest.mark.parametrize(
-    ("daily_calls", "folder"),
-    [(1, "month_sk=202404"), (10**7, "month_sk=202404/date_sk=20240430")],
+    ("daily_calls", "folder", "by_call_type"),
+    [
+        (1, "month_sk=202404", ["c06", "c04", "c02", "c03", "c01"]),
+        (10**7, "month_sk=202404/date_sk=20240430", ["c02", "c03"]),
+    ],
 )
-def test_a_day_is_read_from_one_folder_in_either_layout(built, store, daily_calls, folder, capsys):
+def test_a_day_is_read_from_one_folder_in_either_layout(
+    built, store, daily_calls, folder, by_call_type, capsys
+):
     facts = built[FACT_TABLE].drop(fact_layout.MONTH_KEY).coalesce(1)
     with store.release() as release:
         stored = fact_layout.write_fact(release, FACT_TABLE, facts, daily_calls)
@@ -168,7 +173,7 @@ def test_a_day_is_read_from_one_folder_in_either_layout(built, store, daily_call
     assert path.rpartition("/")[0].endswith(folder)
     day.explain("formatted")
     assert re.search(r"PartitionFilters: .*month_sk#\d+ = 202404", capsys.readouterr().out)
-    assert pq.read_table(path.removeprefix("file:"))["call_id"].to_pylist()[-2:] == ["c02", "c03"]
+    assert pq.read_table(path.removeprefix("file:"))["call_id"].to_pylist() == by_call_type
 
 
 def test_a_read_by_any_key_skips_part_of_a_busy_fact(spark, store):
