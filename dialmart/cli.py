@@ -25,7 +25,7 @@ from dialmart.sources.database import Database
 from dialmart.sources.store import Store
 from dialmart.sources.tables import select_record
 from dialmart.streaming import ingest, segments, sessions, towers
-from dialmart.streaming.runner import arriving_files
+from dialmart.streaming.runner import arriving_files, run_chain
 
 ROWS_SHOWN = 50
 
@@ -190,7 +190,13 @@ def _stream(args: Namespace, store: Store) -> None:
     schema, make_job = STREAMS[args.stream]
     needed = ["dim.customer", "dim.tower"] if make_job is ingest.fact_append else []
     arriving = arriving_files(store.spark, args.input, schema)
-    make_job(arriving, *map(store.load, needed), args.output).start(args.every).awaitTermination()
+    run_chain([make_job(arriving, *map(store.load, needed), args.output)], args.every)
+
+
+def _stream_csv(args: Namespace, store: Store) -> None:
+    """Clean and validate CSV exports as they arrive. Stops when caught up, unless --every."""
+    text = arriving_files(store.spark, args.input, ingest.TEXT_SCHEMA, "text")
+    run_chain(ingest.csv_ingest(text, args.output), args.every)
 
 
 # Each command's handler and the options that it takes.
@@ -215,6 +221,7 @@ _COMMANDS: dict[str, tuple[Callable[[Namespace, Store], None], str]] = {
     "holidays": (_holidays, "--input"),
     "report": (_report, "reports --table --year --cutoff"),
     "stream": (_stream, "stream --input --output --every"),
+    "stream-csv": (_stream_csv, "--input --output --every"),
 }
 
 

@@ -35,21 +35,30 @@ _NUMBER = r"\A[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the files at ``path``: ``file_name``, ``line_no`` and ``line_text``.
-
-    A first pass counts the lines of each file split, which tells every split its line numbers.
-    It also keeps each file's first line, so asking for the headers reads no file again. The
-    lines themselves are not shuffled.
-    """
+    """One row per line of the files at ``path``: ``file_name``, ``line_no`` and ``line_text``."""
     _pin_file_splits(spark)
-    serial = F.col("serial")
-    text = spark.read.text(Location(spark, path).require().path).select(
+    return number_lines(located_text(spark.read.text(Location(spark, path).require().path)))
+
+
+def located_text(text_files: DataFrame) -> DataFrame:
+    """The lines of Spark's text source, each with its file and the ``offset`` of its split."""
+    return text_files.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("offset"),
-        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line_text"),
     )
+
+
+def number_lines(located: DataFrame) -> DataFrame:
+    """Give ``located_text`` its line numbers, without shuffling the lines.
+
+    A first pass counts the lines of each file split, which tells every split its numbers. It
+    also keeps each file's first line, so asking for the headers reads no file again.
+    """
+    serial = F.col("serial")
+    text = located.withColumns(
+        {"split": F.xxhash64("file_name", "offset"), "serial": F.monotonically_increasing_id()}
+    )
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("offset"))
     splits = checkpoint(
         text.groupBy("split", "file_name", "offset")
@@ -62,7 +71,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     from_end = F.col("last_serial") - serial
     as_counted = from_end.between(0, F.col("lines") - 1)
-    changed = F.raise_error(f"{path} changed while it was being read")
+    changed = F.raise_error("an input file changed while it was being read")
     data_lines = (
         lookup(text, splits.select("split", "lines", "last_serial", "last_line"), "split")
         .withColumn("line_no", F.when(as_counted, F.col("last_line") - from_end).otherwise(changed))

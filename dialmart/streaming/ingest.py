@@ -11,10 +11,13 @@ from dialmart.operators.merges import live_versions
 from dialmart.rules import DEFAULT_CALENDAR, DEFAULT_RULES, Calendar, Rules
 from dialmart.schema import FEED_SCHEMA, RAW_SCHEMA, RECORD_COLUMNS
 from dialmart.scratch import Materialize, checkpoint, new_folder
+from dialmart.sources import csv_reader
 from dialmart.sources.tables import read_table, table_path
 from dialmart.streaming.runner import StreamJob, arriving_files
 from dialmart.streaming.table import StreamTable
 
+TEXT_SCHEMA = "value string"
+PARSED_SCHEMA = f"file_name string, line_no bigint, line_text string, status string, {RAW_SCHEMA}"
 FACT_SCHEMA = (
     "call_id string, customer_sk bigint, tower_sk bigint, date_sk int, time_sk int, "
     "call_timestamp timestamp_ntz, revenue_naira double"
@@ -49,6 +52,21 @@ def clean_ingest(raw: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> Str
     return StreamJob(records, StreamTable(raw.sparkSession, path, schema))
 
 
+def csv_ingest(text: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> list[StreamJob]:
+    """``clean_ingest`` for a text stream of CSV exports, as two jobs for ``run_chain``.
+
+    The first parses each batch of files by the rules of the load, into a table inside the second's
+    that also keeps the rejected lines. The second follows that table and drops all repeats.
+    """
+    parsed = StreamTable(text.sparkSession, f"{path}/lines", PARSED_SCHEMA)
+
+    def parse(rows: DataFrame, batch: int, park: Materialize) -> DataFrame:
+        return csv_reader.parse_lines(csv_reader.number_lines(rows))
+
+    raw = csv_reader.accepted_records(parsed.follow()).select(*RECORD_COLUMNS)
+    return [StreamJob(csv_reader.located_text(text), parsed, parse), clean_ingest(raw, path, rules)]
+
+
 def fact_append(
     feed: DataFrame,
     customers: DataFrame,

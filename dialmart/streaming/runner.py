@@ -1,6 +1,7 @@
 """Reading arriving files as a stream, and running a stream into a table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +19,18 @@ _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 def arriving_files(
-    spark: SparkSession, path: str, schema: str, bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    file_format: str = "parquet",
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, or a single file, with a declared schema."""
+    """The files that arrive in a folder, or a single file, with a declared schema."""
     if Location(spark, path).require().is_file():
         # The file source takes folders and patterns only. This pattern matches just the file.
         path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(path)
+    return reader.load(path, file_format)
 
 
 @dataclass(frozen=True)
@@ -72,3 +77,17 @@ class StreamJob:
         else:
             with scratch_tables(self.table.spark) as park:
                 self.table.commit(batch, self.to_changes(rows, batch, park))
+
+
+def run_chain(jobs: Sequence[StreamJob], every: str | None = None) -> None:
+    """Run jobs of which each feeds the next: until caught up, or at an interval until one fails."""
+    if every is None:
+        for job in jobs:
+            job.start().awaitTermination()
+        return
+    streams = jobs[0].table.spark.streams
+    streams.resetTerminated()
+    with ExitStack() as running:
+        for job in jobs:
+            running.callback(job.start(every).stop)
+        streams.awaitAnyTermination()

@@ -69,6 +69,10 @@ class StreamTable:
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return rows.where(~F.col(DELETED)).drop("_age", DELETED, _BATCH)
 
+    def follow(self) -> DataFrame:
+        """The appended rows as a stream. Rows of a batch that was stopped may come twice."""
+        return self.spark.readStream.schema(self.schema).parquet(self._folder("*"))
+
     def has_batch(self, batch: int) -> bool:
         newest = next(self._commits(), None)
         return newest is not None and newest.batch >= batch

@@ -89,6 +89,12 @@ def test_a_feed_reaches_staging_the_dimensions_and_the_streamed_fact(spark, run,
     assert column_of(live.join(spark.table("dim.date"), "date_sk"), "is_holiday") == [True]
 
 
+@pytest.mark.usefixtures("store")
+def test_the_landed_files_can_be_streamed_too(spark, run, home):
+    run("stream-csv --input ~/landed --output ~/cleaned")
+    assert StreamTable(spark, str(home / "cleaned"), "call_id string").read().count() == 8
+
+
 def test_a_database_run_without_settings_is_refused(run):
     with pytest.raises(SystemExit, match="DB_HOST"):
         run("warehouse --database")

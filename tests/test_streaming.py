@@ -1,26 +1,31 @@
 """A stream's table must not depend on arrival order, batch boundaries or stops."""
 
+from dataclasses import replace
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from dialmart.schema import FEED_SCHEMA
+from dialmart.sources import csv_reader
 from dialmart.sources.tables import read_table
 from dialmart.statements import statement
 from dialmart.streaming import ingest, segments, sessions, towers
-from dialmart.streaming.runner import arriving_files
+from dialmart.streaming.runner import arriving_files, run_chain
 from dialmart.streaming.table import DELETED, StreamTable
 from tests.awkward import awkward_tables
 from tests.support import (
+    CSV_HEADER,
     TABLE_SCHEMAS,
     assert_matches_sql,
     at,
+    column_of,
     delivery,
     frame,
     rows_of,
     write_parquet,
 )
+from tests.worked_example import LINES, write_export
 
 # The table that each stream reads, its job, and the tables that stand still beside it.
 STREAMS = {
@@ -70,6 +75,40 @@ def test_many_batches_and_two_stops_give_the_same_table(
     assert len(list((tmp_path / "out" / "commits").glob("0*"))) == 4
 
 
+def test_csv_exports_are_cleaned_as_they_arrive(spark, tmp_path):
+    def catch_up():
+        text = arriving_files(spark, str(tmp_path / "in"), ingest.TEXT_SCHEMA, "text")
+        jobs = ingest.csv_ingest(text, str(tmp_path / "out"))
+        run_chain(jobs)
+        return [job.table.read() for job in jobs]
+
+    (tmp_path / "in").mkdir()
+    assert all(table.isEmpty() for table in catch_up())
+
+    write_export(tmp_path / "in")
+    first_calls = ["c01", "c02", "c03", "c04", "c05", "c05", "c06", "c07"]
+    assert column_of(catch_up()[1], "call_id") == first_calls
+
+    # A later file, with its columns reversed: a resend, a new call and a line broken on purpose.
+    lines = [CSV_HEADER, LINES[0], LINES[0].replace("c01", "c11"), '"']
+    reversed_lines = [",".join(reversed(line.split(","))) for line in lines]
+    (tmp_path / "in" / "c.csv").write_text("\n".join(reversed_lines))
+    parsed, records = catch_up()
+    assert column_of(records, "call_id") == [*first_calls, "c11"]
+    assert rows_of(csv_reader.rejected_lines(parsed), "line_no", "reason") == [(4, "bad_quoting")]
+
+
+def test_a_running_chain_stops_whole_when_one_job_fails(spark, awkward_dir, tmp_path):
+    def fail(rows, batch, park):
+        raise OSError("the disk is away")
+
+    feed = arriving_files(spark, f"{awkward_dir}/call_feed.parquet", FEED_SCHEMA)
+    sound, other = (sessions.phone_sessions(feed, str(tmp_path / name)) for name in "ab")
+    with pytest.raises(StreamingQueryException, match="disk is away"):
+        run_chain([sound, replace(other, to_changes=fail)], every="1 second")
+    assert not spark.streams.active
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Land one file of deliveries, run a job until it has caught up, and return its table."""
