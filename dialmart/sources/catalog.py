@@ -1,11 +1,16 @@
 """Catalog names for stored tables. The tables are external, so the catalog owns no files."""
 
 import re
+from collections.abc import Sequence
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
 _PLAIN_NAME = re.compile(r"[A-Za-z]\w*(\.[A-Za-z]\w*)?", re.ASCII)
 
+# Replacing a table takes several statements, between which no other thread may look or act.
+_CATALOG_LOCK = Lock()
+
 
 def require_plain_name(name: str) -> None:
     """Names end up in folder names and DDL, so only ``table`` and ``namespace.table`` pass."""
@@ -15,7 +20,9 @@ def require_plain_name(name: str) -> None:
 
 def require_replaceable(spark: SparkSession, name: str) -> None:
     """Refuse a name held by a view or a managed table: dropping those would lose their content."""
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+    with _CATALOG_LOCK:
+        holder = spark.catalog.getTable(name) if spark.catalog.tableExists(name) else None
+    if holder and holder.tableType != "EXTERNAL":
         raise ValueError(f"{name} is not an external table; drop it or choose another name")
 
 
@@ -25,16 +32,17 @@ def create_namespace(spark: SparkSession, name: str, path: str) -> None:
 
 
 def point_table_at(
-    spark: SparkSession, name: str, path: str, schema: str, partition_by: list[str]
+    spark: SparkSession, name: str, path: str, schema: str, partition_by: Sequence[str]
 ) -> None:
     """Make ``name`` the Parquet files at ``path``, whatever it pointed at before."""
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(
-        f"CREATE TABLE {name} ({schema}) USING parquet {partitioning} LOCATION {_quoted(path)}"
-    )
-    if partition_by:
-        spark.catalog.recoverPartitions(name)
+    with _CATALOG_LOCK:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(
+            f"CREATE TABLE {name} ({schema}) USING parquet {partitioning} LOCATION {_quoted(path)}"
+        )
+        if partition_by:
+            spark.catalog.recoverPartitions(name)
 
 
 def _quoted(text: str) -> str:

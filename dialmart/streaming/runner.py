@@ -1,8 +1,9 @@
 """Reading arriving files as a stream, and running a stream into a table."""
 
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +17,7 @@ BYTES_PER_BATCH = 256 * 2**30
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = Lock()
 
 
 def arriving_files(
@@ -53,15 +55,8 @@ class StreamJob:
             .option("checkpointLocation", self.table.progress_path)
             .trigger(**trigger)
         )
-        settings = self.stream.sparkSession.conf
-        if settings.get(_STATE_STORE, None):
+        with _state_on_disk(self.stream.sparkSession):
             return writer.start()
-        # State without a watermark outgrows the heap. A stream copies its settings as it starts.
-        settings.set(_STATE_STORE, _ON_DISK)
-        try:
-            return writer.start()
-        finally:
-            settings.unset(_STATE_STORE)
 
     def catch_up(self) -> DataFrame:
         """Work off everything that has arrived, and return the table."""
@@ -91,3 +86,20 @@ def run_chain(jobs: Sequence[StreamJob], every: str | None = None) -> None:
         for job in jobs:
             running.callback(job.start(every).stop)
         streams.awaitAnyTermination()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have a stream that starts in this block use RocksDB, unless the session chose a store.
+
+    State without a watermark outgrows the heap. A stream copies the settings as it starts.
+    """
+    with _STARTING:
+        if spark.conf.get(_STATE_STORE, None):
+            yield
+            return
+        spark.conf.set(_STATE_STORE, _ON_DISK)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_STATE_STORE)

@@ -1,5 +1,8 @@
 """Every query that SQL can state is held to that SQL, run by DuckDB over the same tables."""
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from dialmart.plans import (
@@ -15,7 +18,7 @@ from dialmart.plans import (
 from dialmart.reports import customers, feed, network, phones, revenue
 from dialmart.statements import statement
 from dialmart.streaming import ingest, segments, sessions, towers
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 
 QUERIES = [
     etl.cdr_etl,
@@ -93,18 +96,50 @@ QUERIES = [
     towers.stream_tower_hourly,
 ]
 
-pytestmark = pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+each_query = pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+
+
+def compare_all(request, spark, data_dir: str) -> dict[Callable, Future]:
+    """Compare the selected queries with their SQL, several at a time in the one session.
+
+    On small tables a query mostly waits for Spark, so this is much faster than taking turns.
+    """
+
+    def compare(query: Callable) -> list[tuple]:
+        return assert_matches_sql(query(spark, data_dir), statement(query.__name__), data_dir)
+
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    selected = [test.callspec.params["query"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(compare, query) for query in selected}
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_dir):
+    return compare_all(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_dir):
+    with settings(spark, AS_IF_LARGE):
+        return compare_all(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    return compare_all(request, spark, empty_dir)
 
 
-def test_on_the_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), statement(query.__name__), sample_dir)
+@each_query
+def test_on_the_sample_tables(on_sample, query):
+    on_sample[query].result()
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_on_awkward_tables_without_broadcasts(spark, awkward_dir, query):
-    rows = assert_matches_sql(query(spark, awkward_dir), statement(query.__name__), awkward_dir)
-    assert rows, "the awkward tables should give every query something to find"
+@each_query
+def test_on_awkward_tables_without_broadcasts(on_awkward, query):
+    assert on_awkward[query].result(), "these tables should give every query something to find"
 
 
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), statement(query.__name__), empty_dir)
+@each_query
+def test_on_empty_tables(on_empty, query):
+    on_empty[query].result()

@@ -203,6 +203,8 @@ class TestStore:
 
     def test_the_catalog_follows_and_managed_tables_are_safe(self, spark, tmp_path):
         store = Store(spark, str(tmp_path))
+        store.create_namespaces(["trial"])
+        spark.sql(f"CREATE TABLE trial.numbers (id int) USING parquet LOCATION '{tmp_path}/gone'")
         store.save("trial.numbers", spark.range(1))
         store.save("trial.numbers", spark.range(2).toDF("n"))
         assert column_of(spark.table("trial.numbers"), "n") == [0, 1]
