@@ -16,6 +16,7 @@ from dialmart.plans.warehouse import with_usage
 from dialmart.rules import DEFAULT_CALENDAR, FIXED_RUN_TIME, Calendar
 from dialmart.schema import with_double_measures
 from dialmart.scratch import checkpoint, scratch_tables
+from dialmart.sources.layout import by_customer
 from dialmart.sources.store import MissingTableError, Store
 from dialmart.sources.tables import feed_deliveries, read_table, staged_records
 
@@ -33,7 +34,8 @@ def merge_feed(
     """
     with scratch_tables(store.spark) as park, store.release() as release:
         release.write(UNMATCHED_TABLE, feed.where(F.col("call_id").isNull()))
-        return release.write(table, with_double_measures(merges.upsert_calls(staged, feed, park)))
+        merged = with_double_measures(merges.upsert_calls(staged, feed, park))
+        return release.write(table, by_customer(merged))
 
 
 def update_customers(

@@ -13,7 +13,7 @@ from dialmart.plans import etl
 from dialmart.plans.warehouse import Warehouse, build_in_fresh_store, run_build
 from dialmart.reports.revenue import APRIL, TOP_CUSTOMERS, leading_customers
 from dialmart.rules import DEFAULT_CALENDAR, FIXED_RUN_TIME, Calendar
-from dialmart.sources.fact_layout import MONTH_KEY, has_key, month_of
+from dialmart.sources.layout import MONTH_KEY, has_key, month_of
 from dialmart.sources.store import Store
 from dialmart.sources.tables import table_path
 

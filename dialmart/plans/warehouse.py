@@ -22,7 +22,7 @@ from dialmart.operators.fact import (
 from dialmart.rules import DEFAULT_CALENDAR, FIXED_RUN_TIME, Calendar
 from dialmart.scratch import scratch_tables
 from dialmart.session import run_for_each
-from dialmart.sources.fact_layout import write_fact
+from dialmart.sources.layout import write_fact
 from dialmart.sources.store import Release, Store
 from dialmart.sources.tables import staged_records
 

@@ -1,6 +1,6 @@
-"""How the fact lies on disk, so that a read by any dimension key skips most of it.
+"""How the two large tables lie on disk, so that a selective read skips most of them.
 
-Parquet has no indexes, so each key gets the kind of skipping that suits it:
+Parquet has no indexes, so each key of the fact gets the kind of skipping that suits it:
 
 - date: folders, one per month and one per day once days are large, and files that each hold a
   span of time;
@@ -34,6 +34,11 @@ _PARQUET_OPTIONS = {
 }
 
 
+def by_customer(records: DataFrame) -> DataFrame:
+    """Order each file of a staging table so that one customer's calls lie on a page or two."""
+    return records.sortWithinPartitions("customer_id")
+
+
 def month_of(date_sk: Column) -> Column:
     """The month folder, yyyymm, that holds a date key."""
     return (date_sk / 100).cast("int")

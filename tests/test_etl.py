@@ -4,6 +4,7 @@ import csv
 import logging
 from dataclasses import replace
 
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 
@@ -131,6 +132,8 @@ def test_real_files_give_the_same_table_as_their_landed_lines(spark, sample_dir,
         (tmp_path / "landed" / name).write_text(text, "utf-8")
     run = run_etl(spark, str(tmp_path / "landed" / "*.csv"), None, store=store)
     assert_matches_sql(run.records, statement("cdr_etl"), sample_dir)
+    for file in run.records.inputFiles():
+        assert pd.read_parquet(file).customer_id.is_monotonic_increasing
 
 
 @pytest.mark.parametrize("input_format", list(InputFormat))

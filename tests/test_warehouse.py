@@ -14,7 +14,7 @@ from dialmart.plans import star_queries, warehouse
 from dialmart.plans.etl import run_etl
 from dialmart.reports.customers import calls_of_customer
 from dialmart.rules import DEFAULT_CALENDAR, FIXED_RUN_TIME, Calendar
-from dialmart.sources import fact_layout
+from dialmart.sources import layout
 from dialmart.sources.store import Store
 from tests.support import call, column_of, frame, rows_of
 from tests.worked_example import write_export
@@ -163,12 +163,12 @@ def test_a_failed_build_changes_nothing_and_a_rebuild_repeats_the_keys(
 def test_a_day_is_read_from_one_folder_in_either_layout(
     built, store, daily_calls, folder, by_call_type, capsys
 ):
-    facts = built[FACT_TABLE].drop(fact_layout.MONTH_KEY).coalesce(1)
+    facts = built[FACT_TABLE].drop(layout.MONTH_KEY).coalesce(1)
     with store.release() as release:
-        stored = fact_layout.write_fact(release, FACT_TABLE, facts, daily_calls)
+        stored = layout.write_fact(release, FACT_TABLE, facts, daily_calls)
     assert rows_of(stored, *facts.columns) == rows_of(facts)
 
-    day = stored.where(fact_layout.has_key("date_sk", [20240430]))
+    day = stored.where(layout.has_key("date_sk", [20240430]))
     [path] = set(column_of(day, "_metadata.file_path"))
     assert path.rpartition("/")[0].endswith(folder)
     day.explain("formatted")
@@ -191,10 +191,10 @@ def test_a_read_by_any_key_skips_part_of_a_busy_fact(spark, store):
         drawn("phone_sk", 10**7),
     )
     with store.release() as release:
-        stored = fact_layout.write_fact(release, FACT_TABLE, facts, calls / 2)
+        stored = layout.write_fact(release, FACT_TABLE, facts, calls / 2)
 
     for key, value in facts.first().asDict().items():
-        execution = stored.where(fact_layout.has_key(key, [value]))._jdf.queryExecution()
+        execution = stored.where(layout.has_key(key, [value]))._jdf.queryExecution()
         assert execution.toRdd().count() == facts.where(F.col(key) == value).count()
         scan = execution.executedPlan().collectLeaves().head()
         assert scan.metrics().apply("numOutputRows").value() < 0.65 * calls, key
