@@ -5,7 +5,7 @@ go and before copies go. Copies are judged after defaults are filled and before
 standardized, so ``call_id`` is not unique afterwards.
 """
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dialmart.functions.clock import parse_timestamp
@@ -20,6 +20,7 @@ from dialmart.schema import MEASURES
 
 # What a missing value is filled with. A missing signal gets the median; revenue is never filled.
 DEFAULTS = {"call_duration_seconds": 0.0, "data_usage_mb": 0.0, "tower_id": UNKNOWN}
+_FILLED = (*DEFAULTS, SIGNAL)
 
 
 def clean(
@@ -61,7 +62,8 @@ def signal_median(raw: DataFrame) -> float | None:
 
 
 def fill_defaults(rows: DataFrame, signal_default: float | None) -> DataFrame:
-    return rows.withColumns(_filled(signal_default))
+    defaults = {**DEFAULTS, SIGNAL: signal_default}
+    return rows.withColumns({name: F.coalesce(name, F.lit(defaults[name])) for name in _FILLED})
 
 
 def call_time(rules: Rules = DEFAULT_RULES) -> Column:
@@ -95,13 +97,21 @@ def standardize(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def dropped_rows(
     raw: DataFrame, signal_default: float | None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The raw rows that ``clean`` drops, as they came, each with the first ``reason`` to apply."""
-    filled = _filled(signal_default)
-    # Rows that are equal once filled differ only in which of four columns were null, so a window
-    # holds at most 16 counted rows. The most complete of them is the one that cleaning keeps.
-    equal_once_filled = Window.partitionBy(*(filled.get(name, name) for name in raw.columns))
-    place = F.row_number().over(equal_once_filled.orderBy(*map(F.asc_nulls_last, filled)))
-    kept = F.col("kept").cast("bigint")
+    """The raw rows that ``clean`` drops, as they came, each with the first ``reason`` to apply.
+
+    Rows that are equal once filled differ only in their gaps: which of four columns were null.
+    Counting each of the 16 patterns of gaps per filled row so keeps all there is to know, in one
+    shuffle. The most complete row of a set is taken to be the one that cleaning keeps.
+    """
+    gaps, counts = F.col("gaps"), F.col("counts")
+    own_gaps = sum(F.isnull(name).cast("int") * 2**bit for bit, name in enumerate(_FILLED))
+    per_pattern = [F.count_if(gaps == pattern) for pattern in range(2 ** len(_FILLED))]
+    unfilled = {
+        name: F.when(F.getbit(gaps, F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(_FILLED)
+    }
+    most_complete = F.coalesce(F.array_max(F.slice(counts, 1, gaps)), F.lit(0)) == 0
+    kept = (has_keys() & most_complete).cast("bigint")
     surplus_reason = (
         F.when(F.col("customer_id").isNull(), "missing_customer")
         .when(F.col("phone_number").isNull(), "missing_phone")
@@ -113,18 +123,17 @@ def dropped_rows(
         F.struct(F.lit("bad_timestamp").alias("reason"), F.when(bad_time, kept).alias("lost")),
     )
     counted = (
-        count_copies(nan_to_null(raw))
-        .withColumn("kept", has_keys() & (place == 1))
+        fill_defaults(nan_to_null(raw).withColumn("gaps", own_gaps), signal_default)
+        .groupBy(*raw.columns)
+        .agg(F.array(*per_pattern).alias("counts"))
+        .select("*", F.posexplode(counts).alias("gaps", COPIES))
+        .where(F.col(COPIES) > 0)
+        .withColumns(unfilled)
         .select(*raw.columns, F.inline(losses))
     )
     return repeat_rows(counted, F.col("lost")).drop("lost")
 
 
-def _filled(signal_default: float | None) -> dict[str, Column]:
-    defaults = {**DEFAULTS, SIGNAL: signal_default}
-    return {name: F.coalesce(name, F.lit(default)) for name, default in defaults.items()}
-
-
 def _without_copies(rows: DataFrame, tally: Observation | None) -> DataFrame:
     counted = count_copies(rows)
     if tally is not None:

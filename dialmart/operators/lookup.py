@@ -57,6 +57,11 @@ def measured_bytes(table: DataFrame) -> Column:
     return F.coalesce(F.sum(row_bytes), F.lit(0))
 
 
+def sampled_key_counts(rows: DataFrame, *keys: str) -> DataFrame:
+    """The ``count`` of each key in a sample, for choosing a plan. No result may depend on it."""
+    return rows.select(*keys).sample(SAMPLED_SHARE, seed=0).groupBy(*keys).count()
+
+
 def _broadcast_limit(spark: SparkSession) -> float:
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return 0
@@ -70,12 +75,10 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     makes both sides of the join see the same sample.
     """
     most_lanes = F.lit(LANES_PER_TASK * shuffle_partitions(rows.sparkSession))
-    lanes = F.least(F.ceil(F.count("*") / (SAMPLED_SHARE * ROWS_PER_LANE)), most_lanes)
+    lanes = F.least(F.ceil(F.col("count") / (SAMPLED_SHARE * ROWS_PER_LANE)), most_lanes)
     return checkpoint(
-        rows.select(key)
-        .sample(SAMPLED_SHARE, seed=0)
-        .groupBy(key)
-        .agg(lanes.alias(_LANES))
+        sampled_key_counts(rows, key)
+        .select(key, lanes.alias(_LANES))
         .where(F.col(_LANES) > 1)
         .orderBy(F.desc(_LANES))
         .limit(MOST_HOT_KEYS)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dialmart.functions.clock import MINUTES_PER_DAY, epoch_minute
 from dialmart.operators.copies import SALT, with_salt
-from dialmart.operators.lookup import lookup
+from dialmart.operators.lookup import lookup, sampled_key_counts
 from dialmart.scratch import Materialize, checkpoint
 from dialmart.session import shuffle_partitions
 
@@ -111,6 +111,11 @@ def number_by_time(
     )
 
 
+def _groups_fit_tasks(rows: DataFrame, keys: Sequence[str]) -> bool:
+    fits = F.max("count") * shuffle_partitions(rows.sparkSession) < F.sum("count")
+    return bool(sampled_key_counts(rows, *keys).agg(fits).first()[0])
+
+
 def _slice_per_task(rows: DataFrame, slices: int) -> DataFrame:
     """Shuffle for a window by slice. Left to itself it would hash several slices to one task."""
     return rows.repartitionById(max(slices, 2), _SLICE)
@@ -128,19 +133,28 @@ class SortedGroups:
     Rows that tie in ``order`` stay in one slice, so aggregate large ties beforehand.
     """
 
-    stored: DataFrame
+    slices: DataFrame | None
     extended: DataFrame
     keys: Sequence[str]
     order: Order
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Order) -> "SortedGroups":
-        """Slice ``rows``. Without ``keys`` they are all one group."""
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Order, keys_like: DataFrame | None = None
+    ) -> "SortedGroups":
+        """Slice ``rows``. Without ``keys`` they are all one group.
+
+        Args:
+            keys_like: A stored table with about the same keys as ``rows``. If a sample of it has
+                no group larger than a task's fair share, plain windows do, and nothing is sliced.
+        """
+        if keys_like is not None and _groups_fit_tasks(keys_like, keys):
+            return cls(None, rows.withColumn(_SLICE, F.lit(0)), keys, order)
         sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
         if not keys:
             sliced, keys = sliced.withColumn(_EVERYTHING, F.lit(True)), [_EVERYTHING]
-        stored = checkpoint(sliced)
-        return cls(stored, _slice_per_task(stored, stored.rdd.getNumPartitions()), keys, order)
+        slices = checkpoint(sliced)
+        return cls(slices, _slice_per_task(slices, slices.rdd.getNumPartitions()), keys, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -192,27 +206,35 @@ class SortedGroups:
         columns: Sequence[str],
         summary: Column,
         fold: Callable[[str], Column],
-        slices: WindowSpec,
-    ) -> DataFrame:
-        """What a group takes into each slice: the ``summary`` of other ``slices``, folded.
+        others: WindowSpec,
+    ) -> DataFrame | None:
+        """What a group takes into each slice: the ``summary`` of the ``others``, folded.
 
         A group can only span a cut if it opens a slice, so there are at most two rows per slice.
         """
+        if self.slices is None:
+            return None
         group = F.struct(*self.keys)
-        openers = self.stored.groupBy(_SLICE).agg(F.min(group).alias(_GROUP)).select(_GROUP)
-        rows = self.stored if set(columns) <= set(self.stored.columns) else self.extended
+        openers = self.slices.groupBy(_SLICE).agg(F.min(group).alias(_GROUP)).select(_GROUP)
+        rows = self.slices if set(columns) <= set(self.slices.columns) else self.extended
         return (
             rows.withColumn(_GROUP, group)
             .join(F.broadcast(openers), _GROUP, "left_semi")
             .groupBy(*self.keys, _SLICE)
             .agg(summary.alias(_CARRIED))
-            .select(group.alias(_GROUP), _SLICE, fold(_CARRIED).over(slices).alias(_CARRIED))
+            .select(group.alias(_GROUP), _SLICE, fold(_CARRIED).over(others).alias(_CARRIED))
         )
 
     def _with(
-        self, name: str, own: Column, carries: DataFrame, merge: Callable[[Column, Column], Column]
+        self,
+        name: str,
+        own: Column,
+        carries: DataFrame | None,
+        merge: Callable[[Column, Column], Column],
     ) -> "SortedGroups":
         """Merge a value from the row's ``own`` slice with the one carried into that slice."""
+        if carries is None:
+            return self.with_column(name, own)
         extended = (
             self.extended.withColumns({name: own, _GROUP: F.struct(*self.keys)})
             .join(F.broadcast(carries), [_GROUP, _SLICE], "left")

@@ -52,8 +52,9 @@ def _repeats(feed: DataFrame) -> DataFrame:
     """A delivery that equals the one before it for its call is a resend, any other a correction."""
     content = [name for name in RECORD_COLUMNS if name != "call_id"]
     unchanged = F.col("previous") == F.struct(*content)
+    matched = feed.where(F.col("call_id").isNotNull())
     return (
-        SortedGroups.of(feed.where(F.col("call_id").isNotNull()), ["call_id"], DELIVERY_ORDER)
+        SortedGroups.of(matched, ["call_id"], DELIVERY_ORDER, keys_like=matched)
         .with_previous("previous", content)
         .rows.groupBy("received_date")
         .agg(F.count_if(unchanged).alias("resends"), F.count_if(~unchanged).alias("corrections"))

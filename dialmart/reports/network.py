@@ -110,12 +110,17 @@ def busy_hours(records: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     )
 
 
-def call_spans(records: DataFrame) -> DataFrame:
-    """Each distinct call that took time at a real tower, from ``start`` until before ``end``."""
+def timed_calls(records: DataFrame) -> DataFrame:
+    """The dated records that took time at a real tower."""
+    took_time = F.col("call_duration_seconds") > 0
+    return records.where(F.col("call_timestamp").isNotNull() & took_time & is_real_tower())
+
+
+def call_spans(calls: DataFrame) -> DataFrame:
+    """Each distinct one of some ``timed_calls``, running from ``start`` until before ``end``."""
     start, seconds = F.col("call_timestamp"), F.col("call_duration_seconds")
     return (
-        records.where(start.isNotNull() & (seconds > 0) & is_real_tower())
-        .select(*RECORD_COLUMNS)
+        calls.select(*RECORD_COLUMNS)
         .distinct()
         .select(
             "phone_number",
@@ -132,14 +137,16 @@ def peak_concurrency(records: DataFrame) -> DataFrame:
     Every call adds one at its start and takes one away at its end; the running sum is the load.
     """
     steps = F.stack(F.lit(2), "start", F.lit(1), "end", F.lit(-1)).alias("instant", "step")
+    calls = timed_calls(records)
     instants = (
-        call_spans(records)
+        call_spans(calls)
         .select("tower_id", steps)
         .groupBy("tower_id", "instant")
         .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("started"))
     )
-    load = SortedGroups.of(instants, ["tower_id"], ["instant"]).with_running_sum("load", "step")
-    return load.rows.groupBy("tower_id").agg(
+    timeline = SortedGroups.of(instants, ["tower_id"], ["instant"], keys_like=calls)
+    load = timeline.with_running_sum("load", "step").rows
+    return load.groupBy("tower_id").agg(
         F.sum("started").alias("calls"),
         F.max("load").alias("peak_calls"),
         F.min_by("instant", F.struct(-F.col("load"), "instant")).alias("peak_at"),
@@ -149,15 +156,12 @@ def peak_concurrency(records: DataFrame) -> DataFrame:
 def tower_moves(records: DataFrame) -> DataFrame:
     """How often a phone was next seen at ``target`` within an hour of being seen at ``source``."""
     time, place = F.col("call_timestamp"), ["call_timestamp", "tower_id"]
-    sightings = (
-        records.where(is_valid_phone() & time.isNotNull() & is_real_tower())
-        .select("phone_number", *place)
-        .distinct()
-    )
+    calls = records.where(is_valid_phone() & time.isNotNull() & is_real_tower())
+    sightings = calls.select("phone_number", *place).distinct()
     pause = clock.seconds_between(F.col("previous.call_timestamp"), time)
     moved = (F.col("previous.tower_id") != F.col("tower_id")) & (pause <= LONGEST_MOVE_SECONDS)
     return (
-        SortedGroups.of(sightings, ["phone_number"], place)
+        SortedGroups.of(sightings, ["phone_number"], place, keys_like=calls)
         .with_previous("previous", place)
         .rows.where(moved)
         .groupBy(F.col("previous.tower_id").alias("source"), F.col("tower_id").alias("target"))

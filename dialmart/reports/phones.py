@@ -8,7 +8,7 @@ from dialmart.functions.phones import is_valid_phone
 from dialmart.operators.graph import connected_components
 from dialmart.operators.lookup import lookup
 from dialmart.operators.ordered import SortedGroups
-from dialmart.reports.network import call_spans
+from dialmart.reports.network import call_spans, timed_calls
 from dialmart.scratch import checkpoint
 from dialmart.sources.tables import staged_records
 
@@ -22,16 +22,16 @@ def failure_runs(records: DataFrame, shortest: int = SHORTEST_RUN) -> DataFrame:
     the success that ends a run has that number too.
     """
     time, failures, success = F.col("call_timestamp"), F.col("failures"), F.col("success")
+    calls = records.where(is_valid_phone() & time.isNotNull() & F.col("call_success").isNotNull())
     instants = (
-        records.where(is_valid_phone() & time.isNotNull() & F.col("call_success").isNotNull())
-        .select("phone_number", time, "call_success", "call_id")
+        calls.select("phone_number", time, "call_success", "call_id")
         .distinct()
         .groupBy("phone_number", time)
         .agg(failed_calls().alias("failures"), F.max("call_success").cast("int").alias("success"))
     )
     failure_time = F.when(failures > 0, time)
     return (
-        SortedGroups.of(instants, ["phone_number"], [time])
+        SortedGroups.of(instants, ["phone_number"], [time], keys_like=calls)
         .with_running_sum("successes", "success")
         .rows.groupBy("phone_number", (F.col("successes") - success).alias("run"))
         .agg(
@@ -53,15 +53,16 @@ def phones_in_two_places(records: DataFrame) -> DataFrame:
     first of them ends, and every call that starts before then overlaps.
     """
     start = F.col("start")
+    calls = timed_calls(records.where(is_valid_phone()))
     starts = (
-        call_spans(records.where(is_valid_phone()))
+        call_spans(calls)
         .groupBy("phone_number", start, "tower_id")
         .agg(F.count("*").alias("calls"), F.max("end").alias("end"))
         .select("phone_number", start, "calls", F.struct("end", "tower_id").alias("call"))
     )
     elsewhere = F.col("longest.tower_id") != F.col("call.tower_id")
     timeline = (
-        SortedGroups.of(starts, ["phone_number"], [start])
+        SortedGroups.of(starts, ["phone_number"], [start], keys_like=calls)
         .with_max_before("longest", "call")
         .with_column("both_until", F.when(elsewhere, F.least("call.end", "longest.end")))
         .with_running_max("split_until", "both_until")

@@ -37,7 +37,10 @@ _NUMBER = r"\A[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the files at ``path``: ``file_name``, ``line_no`` and ``line_text``."""
     _pin_file_splits(spark)
-    return number_lines(located_text(spark.read.text(Location(spark, path).require().path)))
+    text = spark.read.text(Location(spark, path).require().path)
+    if text.isEmpty():
+        raise FileNotFoundError(f"nothing has landed at {path}, not even a header")
+    return number_lines(located_text(text))
 
 
 def located_text(text_files: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Headed CSV exports that other tools can read without loss."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,6 +21,11 @@ _DIALECT = {
 }
 _RUN_STAMP = "_RUN_ID"
 
+# What a finished or a stopped export leaves in its folder, checksum files included.
+_EXPORT_ENTRY = re.compile(
+    rf"\.?(part-.*\.csv|_SUCCESS|{_RUN_STAMP}|_temporary|__magic.*|\.draft-\w+)(\.crc)?"
+)
+
 
 def write_export(table: DataFrame, path: str, run_id: str | None = None) -> None:
     """Replace the export in the folder ``path``, which is created if it is absent.
@@ -54,8 +61,5 @@ def export_run_id(spark: SparkSession, path: str) -> str | None:
 def require_export_folder(folder: Location) -> None:
     """Refuse a folder that holds anything but an earlier export: a typo must not cost data."""
     for name in folder.names():
-        base = name.removeprefix(".").removesuffix(".crc")
-        is_part = base.startswith("part-") and base.endswith(".csv")
-        is_marker = base in ("_SUCCESS", "_temporary", _RUN_STAMP) or ".draft-" in name
-        if not (is_part or is_marker):
+        if not _EXPORT_ENTRY.fullmatch(name):
             raise FileExistsError(f"{folder.path} holds {name}, which is not part of an export")

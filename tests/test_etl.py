@@ -143,6 +143,11 @@ def test_a_missing_input_fails_before_any_write(spark, output, store, tmp_path,
     assert not list(tmp_path.iterdir())
 
 
+def test_an_empty_landing_folder_does_not_empty_the_staging_table(spark, store, tmp_path):
+    with pytest.raises(FileNotFoundError, match="nothing has landed"):
+        run_etl(spark, str(tmp_path), None, store=store)
+
+
 def test_a_failed_export_fails_the_run_and_publishes_no_table(
     spark, landed, output, store, monkeypatch
 ):

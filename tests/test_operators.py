@@ -124,6 +124,15 @@ class TestSortedGroups:
         assert rows_of(sliced.rows) == rows_of(plain)
         assert largest_share(SortedGroups.of(table, keys, ["n"]).rows) < 0.2
 
+    def test_groups_are_sliced_only_if_one_is_too_large_for_a_task(self, spark):
+        even = spark.range(100_000).withColumn("key", F.col("id") % 1000)
+        skewed = even.withColumn("key", F.least("key", F.lit(667)))
+        for table, sliced, last_sum in ((even, False, 999 * 100), (skewed, True, 667 * 33_300)):
+            groups = SortedGroups.of(table, ["key"], ["id"], keys_like=table)
+            assert (groups.slices is not None) == sliced
+            sums = groups.with_running_sum("sum", "key").rows
+            assert column_of(sums.where("id = 99999"), "sum") == [last_sum]
+
 
 class TestLookup:
     @pytest.fixture(params=["computed", "stored"])
