@@ -50,7 +50,7 @@ _OPTIONS = {
     "--fold-invalid-towers": {"action": "store_true", "help": "book invalid towers to UNKNOWN"},
     "--year": {"type": int, "default": DEFAULT_YEAR},
     "--month": {"type": int, "choices": range(1, 13), "default": APRIL},
-    "--cutoff": {"type": date.fromisoformat, "default": TRAINING_CUTOFF, "help": "end of training"},
+    "--cutoff": {"type": date.fromisoformat, "help": "end of training; default: 1 October"},
     "--every": {"help": "keep running at an interval such as '5 minutes'"},
     "customer": {},
     "start": {"type": datetime.fromisoformat},
@@ -79,31 +79,12 @@ def _audit_files(args: Namespace, store: Store) -> None:
 
 def _etl(args: Namespace, store: Store) -> None:
     """Clean, validate and enrich raw exports into the staging table and a processed CSV."""
-    rules = STRICT_RULES if args.strict else DEFAULT_RULES
-    etl.run_etl(
-        store.spark,
-        args.input,
-        args.output,
-        args.table,
-        store=store,
-        input_format=args.format,
-        rules=replace(rules, extra_timestamp_formats=tuple(args.timestamp_format)),
-        quarantine_timestamps=args.quarantine_timestamps,
-        database=_database(args),
-    )
+    etl.run_etl(store.spark, args.input, args.output, store=store, **_load_options(args))
 
 
 def _refresh(args: Namespace, store: Store) -> None:
     """Run the load between checks of its input and output, with one retry. Schedule this daily."""
-    run_refresh(
-        store.spark,
-        args.input,
-        args.output,
-        args.table,
-        store=store,
-        input_format=args.format,
-        database=_database(args),
-    )
+    run_refresh(store.spark, args.input, args.output, store=store, **_load_options(args))
 
 
 def _conform(args: Namespace, store: Store) -> None:
@@ -181,8 +162,9 @@ def _holidays(args: Namespace, store: Store) -> None:
 
 def _report(args: Namespace, store: Store) -> None:
     """Publish reports and model scores as reports.NAME."""
+    cutoff = args.cutoff or TRAINING_CUTOFF.replace(year=args.year)
     for name in args.reports:
-        _show(publish_report(name, Scope(store, args.table, args.year, args.cutoff)))
+        _show(publish_report(name, Scope(store, args.table, args.year, cutoff)))
 
 
 def _stream(args: Namespace, store: Store) -> None:
@@ -199,16 +181,17 @@ def _stream_csv(args: Namespace, store: Store) -> None:
     run_chain(ingest.csv_ingest(text, args.output), args.every)
 
 
+_LOAD_OPTIONS = (
+    "--input --format --output --table --database "
+    "--strict --quarantine-timestamps --timestamp-format"
+)
+
 # Each command's handler and the options that it takes.
 _COMMANDS: dict[str, tuple[Callable[[Namespace, Store], None], str]] = {
     "profile": (_profile, "--input --format"),
     "audit-files": (_audit_files, "--input"),
-    "etl": (
-        _etl,
-        "--input --format --output --table --database "
-        "--strict --quarantine-timestamps --timestamp-format",
-    ),
-    "refresh": (_refresh, "--input --format --output --table --database"),
+    "etl": (_etl, _LOAD_OPTIONS),
+    "refresh": (_refresh, _LOAD_OPTIONS),
     "conform": (_conform, "--input --format --table"),
     "trace-drops": (_trace_drops, "--input --format"),
     "warehouse": (_warehouse, "--table --database --year --fold-invalid-towers"),
@@ -245,6 +228,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.handler(args, Store(spark, args.store) if args.store else Store.default(spark))
 
 
+def _load_options(args: Namespace) -> dict:
+    rules = STRICT_RULES if args.strict else DEFAULT_RULES
+    return {
+        "table": args.table,
+        "input_format": args.format,
+        "rules": replace(rules, extra_timestamp_formats=tuple(args.timestamp_format)),
+        "quarantine_timestamps": args.quarantine_timestamps,
+        "database": _database(args),
+    }
+
+
 def _raw_records(args: Namespace, spark: SparkSession, materialize: Materialize) -> DataFrame:
     source = etl.open_input(spark, args.input, args.format)
     if args.format == InputFormat.RECORDS:

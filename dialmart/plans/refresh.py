@@ -12,6 +12,7 @@ from dialmart.plans.etl import (
     InputFormat,
     Ledger,
     ReconciliationError,
+    UnreadableTimestampError,
     load,
     open_input,
 )
@@ -55,7 +56,7 @@ def run_refresh(
 
     try:
         return attempt()
-    except (FileNotFoundError, MissingColumnsError):
+    except (FileNotFoundError, MissingColumnsError, UnreadableTimestampError):
         raise
     except Exception:
         log.exception("the refresh failed; trying once more")

@@ -74,8 +74,11 @@ class StreamTable:
         return self.spark.readStream.schema(self.schema).parquet(self._folder("*"))
 
     def has_batch(self, batch: int) -> bool:
-        newest = next(self._commits(), None)
-        return newest is not None and newest.batch >= batch
+        """Whether a batch is a replay. Only the last can be, unless the stream lost its place."""
+        newest = next((part.batch for part in self._commits()), -1)
+        if newest > batch:
+            raise RuntimeError(f"{self.path} is at batch {newest}, but its stream at batch {batch}")
+        return newest == batch
 
     def commit(self, batch: int, changes: DataFrame) -> None:
         """Store the changes of one batch: for a keyed table, at most one row per key."""

@@ -176,3 +176,6 @@ def test_snapshots_bound_a_read_without_changing_it(spark, tmp_path):
         in_use = " ".join(table.read().inputFiles() + table.read(before=batch).inputFiles())
         assert not any(folder in in_use for folder in table.superseded())
     assert len(table.superseded()) == 6
+    assert (table.has_batch(5), table.has_batch(6)) == (True, False)
+    with pytest.raises(RuntimeError, match="its stream at batch 0"):
+        table.has_batch(0)
