@@ -58,13 +58,13 @@ class Location:
         finally:
             stream.close()
 
-    def create(self, text: str = "") -> None:
+    def create(self, content: str | bytes = "") -> None:
         """Make a new file appear whole or not at all."""
         system, path = self.hadoop()
         draft = path.getParent().suffix(f"/.draft-{uuid4().hex}")
         stream = system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if system.exists(path) or not system.rename(draft, path):

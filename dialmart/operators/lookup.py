@@ -29,6 +29,7 @@ def lookup(
     *,
     table_bytes: int | None = None,
     keys_like: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join ``rows`` to ``table``, which has at most one row per ``key``.
 
@@ -39,11 +40,21 @@ def lookup(
     Args:
         table_bytes: An upper bound of ``size_of(table)``, if the caller has one.
         keys_like: A table with the same keys as ``rows`` that is cheaper to sample.
+        key_counts: The ``count`` of rows with each frequent ``key``, if known. It saves sampling.
     """
-    limit = _broadcast_limit(rows.sparkSession)
-    if limit and (size_of(table) if table_bytes is None else table_bytes) <= limit:
+    spark = rows.sparkSession
+    size = size_of(table) if table_bytes is None else table_bytes
+    if _may_broadcast(spark, size):
         return rows.join(F.broadcast(table), key, "left")
-    return _salted_join(rows, table, key, _hot_keys(keys_like or rows, key))
+    hot_keys = _hot_keys(key_counts or estimated_key_counts(keys_like or rows, key), key)
+    # Hashing spares the rows a sort, but needs each task's share of the table in memory.
+    share_fits = size <= _memory_limit(spark) * shuffle_partitions(spark)
+    return _salted_join(rows, table, key, hot_keys, "shuffle_hash" if share_fits else "merge")
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table``, marked for broadcast if it measures small enough. It should be stored."""
+    return F.broadcast(table) if _may_broadcast(table.sparkSession, size_of(table)) else table
 
 
 def size_of(table: DataFrame) -> int:
@@ -57,35 +68,40 @@ def measured_bytes(table: DataFrame) -> Column:
     return F.coalesce(F.sum(row_bytes), F.lit(0))
 
 
-def sampled_key_counts(rows: DataFrame, *keys: str) -> DataFrame:
-    """The ``count`` of each key in a sample, for choosing a plan. No result may depend on it."""
-    return rows.select(*keys).sample(SAMPLED_SHARE, seed=0).groupBy(*keys).count()
+def estimated_key_counts(rows: DataFrame, *keys: str) -> DataFrame:
+    """Each key's ``count`` as a sample suggests, to choose a plan. No result may depend on it."""
+    sample = rows.select(*keys).sample(SAMPLED_SHARE, seed=0)
+    return sample.groupBy(*keys).agg((F.count("*") / SAMPLED_SHARE).alias("count"))
 
 
-def _broadcast_limit(spark: SparkSession) -> float:
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return 0
+def _memory_limit(spark: SparkSession) -> float:
     return float(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_MEGABYTES))) * 2**20
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+def _may_broadcast(spark: SparkSession, size: int) -> bool:
+    switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return not switched_off and size < _memory_limit(spark)
+
+
+def _hot_keys(key_counts: DataFrame, key: str) -> DataFrame:
     """The most frequent keys, and how many lanes each needs.
 
-    A sample is enough: lanes only decide where a row is joined, never whether. The checkpoint
-    makes both sides of the join see the same sample.
+    Estimates are enough: lanes only decide where a row is joined, never whether. The checkpoint
+    makes both sides of the join see the same estimates.
     """
-    most_lanes = F.lit(LANES_PER_TASK * shuffle_partitions(rows.sparkSession))
-    lanes = F.least(F.ceil(F.col("count") / (SAMPLED_SHARE * ROWS_PER_LANE)), most_lanes)
+    most_lanes = F.lit(LANES_PER_TASK * shuffle_partitions(key_counts.sparkSession))
+    lanes = F.least(F.ceil(F.col("count") / ROWS_PER_LANE), most_lanes)
     return checkpoint(
-        sampled_key_counts(rows, key)
-        .select(key, lanes.alias(_LANES))
+        key_counts.select(key, lanes.alias(_LANES))
         .where(F.col(_LANES) > 1)
         .orderBy(F.desc(_LANES))
         .limit(MOST_HOT_KEYS)
     )
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, hot_keys: DataFrame) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, table: DataFrame, key: str, hot_keys: DataFrame, strategy: str
+) -> DataFrame:
     salt, lanes = F.col(SALT), F.coalesce(_LANES, F.lit(1))
     spread = (
         with_salt(rows)
@@ -98,5 +114,5 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, hot_keys: DataFram
         .withColumn(_LANE, F.explode(F.sequence(F.lit(0).cast("bigint"), lanes - 1)))
         .drop(_LANES)
     )
-    joined = spread.join(repeated.hint("merge"), [key, _LANE], "left").drop(_LANE)
+    joined = spread.join(repeated.hint(strategy), [key, _LANE], "left").drop(_LANE)
     return joined if SALT in rows.columns else joined.drop(SALT)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dialmart.functions.clock import MINUTES_PER_DAY, epoch_minute
 from dialmart.operators.copies import SALT, with_salt
-from dialmart.operators.lookup import lookup, sampled_key_counts
+from dialmart.operators.lookup import lookup, estimated_key_counts
 from dialmart.scratch import Materialize, checkpoint
 from dialmart.session import shuffle_partitions
 
@@ -113,7 +113,7 @@ def number_by_time(
 
 def _groups_fit_tasks(rows: DataFrame, keys: Sequence[str]) -> bool:
     fits = F.max("count") * shuffle_partitions(rows.sparkSession) < F.sum("count")
-    return bool(sampled_key_counts(rows, *keys).agg(fits).first()[0])
+    return bool(estimated_key_counts(rows, *keys).agg(fits).first()[0])
 
 
 def _slice_per_task(rows: DataFrame, slices: int) -> DataFrame:
