@@ -21,6 +21,10 @@ def churn_risk(
 
     A logistic regression learns from the quarters before that one, whose leavers are known by
     ``cutoff``. ``churned`` tells what then happened, and plays no part in the probability.
+
+    Args:
+        training_quarters: How many past quarters supply labelled examples, the latest first.
+            Older ones are left out of training, as habits drift; every active customer is scored.
     """
     if cutoff.day != 1 or cutoff.month % 3 != 1:
         raise ValueError(f"{cutoff} is not the first day of a quarter")

@@ -1,15 +1,15 @@
 """The regularized linear models that the other modules share, fitted by MLlib.
 
 Examples carry a ``label`` and a ``weight``, so equal ones can be counted up before fitting.
-Categories are hashed: the model has a fixed size however many towers or types there are, and a
-null or unseen value simply adds nothing.
+Every value of a category that the examples have gets a coefficient of its own, and a null or unseen
+value adds nothing. Categories are such as towers and types, which don't grow with the traffic.
 """
 
 from collections.abc import Callable, Sequence
 
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 
 from dialmart.scratch import checkpoint, scratch_folder
 
-HASHED_FEATURES = 2**14
 TOLERANCE = 1e-5
 
+_EVERY_VALUE = 2**31 - 1
+
 # Adds a column, of the given name, with a model's answer for each row.
 Predictor = Callable[[DataFrame, str], DataFrame]
+# Adds the column ``features``.
+Encoder = Callable[[DataFrame], DataFrame]
 
 
 def fit_probability(
@@ -36,15 +39,15 @@ def fit_probability(
         typical_effect: How far one feature is expected to move the log odds. It sets a penalty
             that fades as examples accumulate.
     """
-    hasher = _hasher(numeric, categorical)
-    features = checkpoint(hasher.transform(examples).select("features", "label", "weight"))
-    total, positive, labels_differ = _describe(features)
+    examples = checkpoint(examples)
+    total, positive, labels_differ = _describe(examples)
     if not labels_differ:
         return _constant((positive + 0.5) / (total + 1))
-    model = _fit(LogisticRegression(regParam=1 / (typical_effect**2 * total)), features)
+    encode = _encoder(examples, numeric, categorical)
+    model = _fit(LogisticRegression(regParam=1 / (typical_effect**2 * total)), encode(examples))
 
     def predict(rows: DataFrame, name: str) -> DataFrame:
-        scored = model.transform(hasher.transform(rows))
+        scored = model.transform(encode(rows))
         return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
     return predict
@@ -52,27 +55,29 @@ def fit_probability(
 
 def fit_mean(examples: DataFrame, categorical: Sequence[str], prior_weight: float) -> Predictor:
     """Fit ``label`` as a sum of category effects, each held back by ``prior_weight`` examples."""
-    hasher = _hasher([], categorical)
-    features = checkpoint(hasher.transform(examples).select("features", "label", "weight"))
-    total, label_sum, labels_differ = _describe(features)
+    examples = checkpoint(examples)
+    total, label_sum, labels_differ = _describe(examples)
     if not labels_differ:
         return _constant(label_sum / total if total else 0.0)
-    model = _fit(LinearRegression(regParam=prior_weight / total), features)
+    encode = _encoder(examples, [], categorical)
+    regression = LinearRegression(regParam=prior_weight / total, solver="l-bfgs")
+    model = _fit(regression, encode(examples))
 
     def predict(rows: DataFrame, name: str) -> DataFrame:
-        scored = model.transform(hasher.transform(rows))
+        scored = model.transform(encode(rows))
         return scored.select(*rows.columns, F.col("prediction").alias(name))
 
     return predict
 
 
-def _hasher(numeric: Sequence[str], categorical: Sequence[str]) -> FeatureHasher:
-    return FeatureHasher(
-        inputCols=[*numeric, *categorical],
-        categoricalCols=list(categorical),
-        outputCol="features",
-        numFeatures=HASHED_FEATURES,
-    )
+def _encoder(examples: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> Encoder:
+    """Index the values that the examples have. A mark that all rows bear keeps the index filled."""
+    marks = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in categorical]
+    marked = F.array_compact(F.array(F.lit("any"), *marks))
+    indexer = CountVectorizer(inputCol="_marks", outputCol="_values", vocabSize=_EVERY_VALUE)
+    index = indexer.fit(examples.select(marked.alias("_marks")))
+    assembler = VectorAssembler(inputCols=[*numeric, "_values"], outputCol="features")
+    return lambda rows: assembler.transform(index.transform(rows.withColumn("_marks", marked)))
 
 
 def _fit(regression: LinearRegression | LogisticRegression, features: DataFrame) -> Model:

@@ -17,7 +17,6 @@ SHARES = ("voice_share", "sms_share", "data_share", "roaming_share")
 
 # The clusters are settled once another step would move at most this share of the customers.
 SETTLED_SHARE = 0.005
-MOST_STEPS = 100
 
 Centre = Sequence[float]
 
@@ -30,11 +29,15 @@ def usage_shares(records: DataFrame) -> DataFrame:
 
 
 def usage_clusters(records: DataFrame) -> DataFrame:
-    """Each customer's usage shares and ``cluster_id``, 0 to 3. A step is one small aggregation."""
+    """Each customer's usage shares and ``cluster_id``, 0 to 3.
+
+    It runs until the clusters are settled, which they must be in the end, as every step lowers
+    their scatter. A step is one small aggregation.
+    """
     customers = checkpoint(usage_shares(records))
     cluster = _position_of_least(F.array(*(-F.col(name) for name in SHARES)))
     centres, _ = _step(customers, cluster, cluster)
-    for _ in range(MOST_STEPS if centres else 0):
+    while centres:
         spare = _farthest(customers, centres) if len(centres) < len(SHARES) else []
         nearest = _position_of_least(_distances([*centres, *spare]))
         centres, moved = _step(customers, cluster, nearest)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialmart.models import anomalies, churn, failures, forecast, tariffs, usage_clusters
+from dialmart.models.linear import fit_probability
 from dialmart.sources.tables import staged_records
 from tests.support import call, column_of, frame, rows_of
 
@@ -133,18 +134,37 @@ def test_clusters_are_added_while_there_are_different_customers(spark, messages,
     assert set(column_of(found, "cluster_id")) == set(range(clusters))
 
 
-def test_a_sudden_burst_needs_review_and_a_steady_heavy_user_does_not(spark):
-    random, rows, burst = Random(6), [], date(2024, 1, 20)
+def test_each_kind_of_departure_needs_review_and_a_steady_heavy_user_does_not(spark):
+    random, rows, odd_day = Random(6), [], date(2024, 1, 20)
+    departures = {
+        1: [{}] * 150,
+        2: [{"tower_id": f"TW{n}"} for n in range(9)],
+        3: [{"roaming": True}] * 7,
+        4: [{"revenue_naira": 5000}] * 7,
+    }
     for phone in range(30):
         for day in (datetime(2024, 1, 1) + timedelta(n) for n in range(40)):
-            busy = phone == 0 or (phone == 1 and day.date() == burst)
-            count = random.randint(40, 50) if busy else random.randint(1, 3)
-            number = f"055000000{phone:02d}"
-            rows += [call(phone_number=number, call_timestamp=day, revenue_naira=0)] * count
+            usual = [{}] * (random.randint(140, 160) if phone == 0 else random.randint(5, 9))
+            own = call(phone_number=f"055000000{phone:02d}", call_timestamp=day, revenue_naira=0)
+            calls = departures.get(phone, usual) if day.date() == odd_day else usual
+            rows += [own | changes for changes in calls]
     scored = anomalies.usage_anomalies(frame(spark, rows))
     assert scored.count() == 30 * 40
-    flagged = rows_of(scored.where("needs_review"), "phone_number", "call_date", "main_reason")
-    assert flagged == [("05500000001", burst, "calls")]
+    assert rows_of(scored.where("needs_review"), "phone_number", "call_date", "main_reason") == [
+        ("05500000001", odd_day, "calls"),
+        ("05500000002", odd_day, "towers"),
+        ("05500000003", odd_day, "roaming_calls"),
+        ("05500000004", odd_day, "revenue"),
+    ]
+
+
+def test_every_tower_has_a_coefficient_of_its_own_and_an_unseen_one_none(spark):
+    towers = spark.range(6000).selectExpr("concat('TW', id) AS tower", "id % 2 AS label", "id")
+    examples = towers.where("id < 3000").withColumn("weight", F.lit(50))
+    predict = fit_probability(examples, [], ["tower"], typical_effect=1)
+    scored = predict(towers.withColumn("tower", F.nullif("tower", F.lit("TW5999"))), "risk")
+    assert scored.where("id < 3000 AND abs(risk - label) > 0.1").isEmpty()
+    assert scored.where("id >= 3000").select("risk").distinct().count() == 1
 
 
 SCORES = [
