@@ -25,13 +25,13 @@ from dialmart.llm.runtime import (
     SLICE_BYTES,
     columns_of,
     prompt_shuffle_cleanup,
-    ship_library,
     whole_rows,
     with_whole_row,
 )
 from dialmart.operators.copies import SALT
 from dialmart.operators.lookup import lookup
 from dialmart.scratch import checkpoint
+from dialmart.shipping import ship_library
 
 TRIE_BYTES = 64 * 2**20
 

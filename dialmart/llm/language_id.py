@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialmart.llm.ragged import Ragged
-from dialmart.llm.runtime import batch_udf, columns_of, ship_library, struct_array, uniform
+from dialmart.llm.runtime import batch_udf, columns_of, struct_array, uniform
 from dialmart.llm.words import GAP, code_point_blocks, letter_alphabet
 from dialmart.schema import require_columns
+from dialmart.shipping import ship_library
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4

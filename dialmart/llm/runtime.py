@@ -1,13 +1,8 @@
 """Running numpy code on the executors, and what else the corpus operators share."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from importlib.resources import files
-from importlib.resources.abc import Traversable
 from itertools import pairwise
-from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -16,30 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialmart.schema import require_columns
-from dialmart.scratch import new_folder
+from dialmart.shipping import ship_library
 
 ROW = "row"
 SLICE_BYTES = 2**20
 
-_ARCHIVE = "dialmart-source.zip"
-_SHIPPING = Lock()
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once, so that they needn't have it installed."""
-    with _SHIPPING:
-        if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
-            return
-        packed = io.BytesIO()
-        with zipfile.ZipFile(packed, "w") as archive:
-            for path, source in _sources(files("dialmart"), "dialmart"):
-                archive.writestr(path, source)
-        place = new_folder(spark, "source").qualified() / _ARCHIVE
-        place.create(packed.getvalue())
-        spark.sparkContext.addPyFile(place.path)
-
-
 def batch_udf(
     spark: SparkSession, function: Callable, returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
@@ -119,11 +98,3 @@ def _cuts(values: pa.Array, slice_bytes: int) -> Iterator[tuple[int, int]]:
     lengths = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
     slices = (lengths.cumsum() - lengths) // slice_bytes
     return pairwise([0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(values)])
-
-
-def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{path}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{path}/{entry.name}", entry.read_bytes()
