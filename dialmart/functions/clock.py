@@ -23,6 +23,7 @@ BUSINESS_HOURS = (8, 17)
 MINUTES_PER_DAY = 24 * 60
 
 _STANDARD_TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_SIGNED_YEAR = r"\+\d{5}"
 _EPOCH = datetime(1970, 1, 1)
 
 
@@ -34,12 +35,15 @@ def clock_time(moment: date | datetime) -> Column:
 def parse_timestamp(text: Column, extra_formats: Sequence[str] = ()) -> Column:
     """A real time written exactly ``yyyy-MM-dd HH:mm:ss`` or in an extra format, else null."""
     standard = F.when(text.rlike(_STANDARD_TIMESTAMP), text.try_cast("timestamp_ntz"))
-    return F.coalesce(standard, *(_parse_as(text, pattern) for pattern in extra_formats))
+    return F.coalesce(standard, *(parse_as(text, pattern) for pattern in extra_formats))
 
 
-def _parse_as(text: Column, pattern: str) -> Column:
+def parse_as(text: Column, pattern: str) -> Column:
+    """A real time of the years 1 to 9999, written exactly in a Spark pattern, else null."""
     in_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
-    return add_seconds(clock_time(_EPOCH), F.unix_micros(in_utc).cast("decimal(18,0)") / 10**6)
+    seconds = F.unix_micros(in_utc).try_cast("decimal(18,0)") / 10**6
+    moment = add_seconds(clock_time(_EPOCH), seconds)
+    return F.when(F.year(moment).between(1, 9999) & ~text.rlike(_SIGNED_YEAR), moment)
 
 
 def add_seconds(moment: Column, seconds: Column) -> Column:
@@ -55,9 +59,14 @@ def epoch_seconds(moment: Column) -> Column:
     return seconds_between(clock_time(_EPOCH), moment)
 
 
+def epoch_day(moment: Column | str) -> Column:
+    """The number of a clock time's day, counted from 1970."""
+    return F.unix_date(F.to_date(moment))
+
+
 def epoch_minute(moment: Column | str) -> Column:
     """The number of a clock time's minute, counted from 1970."""
-    day = F.unix_date(F.to_date(moment)).cast("bigint")
+    day = epoch_day(moment).cast("bigint")
     return day * MINUTES_PER_DAY + F.hour(moment) * 60 + F.minute(moment)
 
 

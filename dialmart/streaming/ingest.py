@@ -1,20 +1,27 @@
-"""Streams that append each distinct record once: cleaned records and fact rows."""
+"""Streams that append each distinct record once: cleaned records and fact rows.
 
-from pyspark.sql import DataFrame, SparkSession
+They keep no state but their tables. Each row is stored with a digest of its record, in the shard of
+its day. A copy has the same time, so a batch looks for copies only in the days that it brings.
+"""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialmart.functions.clock import epoch_day
 from dialmart.functions.towers import or_unknown
 from dialmart.operators import cleaning, validation
 from dialmart.operators.fact import calendar_calls, clock_keys
 from dialmart.operators.lookup import lookup
 from dialmart.operators.merges import live_versions
 from dialmart.rules import DEFAULT_CALENDAR, DEFAULT_RULES, Calendar, Rules
-from dialmart.schema import FEED_SCHEMA, RAW_SCHEMA, RECORD_COLUMNS
+from dialmart.schema import FEED_SCHEMA, MEASURES, RAW_SCHEMA, RECORD_COLUMNS
 from dialmart.scratch import Materialize, checkpoint, new_folder
 from dialmart.sources import csv_reader
 from dialmart.sources.tables import read_table, table_path
 from dialmart.streaming.runner import StreamJob, arriving_files
-from dialmart.streaming.table import StreamTable
+from dialmart.streaming.table import StreamTable, shards_of
 
 TEXT_SCHEMA = "value string"
 PARSED_SCHEMA = f"file_name string, line_no bigint, line_text string, status string, {RAW_SCHEMA}"
@@ -23,21 +30,7 @@ FACT_SCHEMA = (
     "call_timestamp timestamp_ntz, revenue_naira double"
 )
 
-
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. Needs update mode.
-
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregation combines the
-    copies before the shuffle, and remembers when the row's first and last batch began: a row is
-    new as long as the two are the same.
-    """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+_DIGEST = "_record_digest"
 
 
 def clean_ingest(raw: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> StreamJob:
@@ -46,10 +39,10 @@ def clean_ingest(raw: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> Str
     A missing signal stays missing, because a stream has no table-wide median to offer.
     """
     usable = cleaning.drop_undated(cleaning.nan_to_null(raw).where(cleaning.has_keys()), rules)
-    distinct = first_sightings(cleaning.fill_defaults(usable, signal_default=None))
-    records = validation.validate(cleaning.standardize(distinct, rules))
-    schema = records.schema.toNullable().toDDL()
-    return StreamJob(records, StreamTable(raw.sparkSession, path, schema))
+    marked = _with_digest(cleaning.fill_defaults(usable, signal_default=None))
+    records = validation.validate(cleaning.standardize(marked, rules))
+    table = StreamTable(raw.sparkSession, path, records.schema.toNullable().toDDL(), shard=_day())
+    return StreamJob(records, table, partial(_unseen, table))
 
 
 def csv_ingest(text: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> list[StreamJob]:
@@ -81,20 +74,40 @@ def fact_append(
     """
     customer_keys = checkpoint(live_versions(customers).select("customer_id", "customer_sk"))
     tower_keys = towers.select("tower_id", "tower_sk")
-    calls = first_sightings(calendar_calls(feed, calendar).select(*RECORD_COLUMNS)).select(
+    table = StreamTable(feed.sparkSession, path, f"{FACT_SCHEMA}, {_DIGEST} binary", shard=_day())
+    calls = _with_digest(calendar_calls(feed, calendar)).select(
         "call_id",
         "customer_id",
         or_unknown("tower_id").alias("tower_id"),
         "call_timestamp",
         "revenue_naira",
+        _DIGEST,
     )
 
     def to_facts(rows: DataFrame, batch: int, park: Materialize) -> DataFrame:
-        rows = park(rows)
+        rows = park(_unseen(table, rows, batch, park))
         keyed = lookup(rows, customer_keys, "customer_id")
         return lookup(keyed, tower_keys, "tower_id", keys_like=rows).withColumns(clock_keys())
 
-    return StreamJob(calls, StreamTable(feed.sparkSession, path, FACT_SCHEMA), to_facts)
+    return StreamJob(calls, table, to_facts)
+
+
+def _with_digest(records: DataFrame) -> DataFrame:
+    """Add the SHA-256 of the 13 record columns. Adding 0 makes a negative zero equal to zero."""
+    cells = [F.col(name) + 0 if name in MEASURES else F.col(name) for name in RECORD_COLUMNS]
+    written = F.to_json(F.array(*(cell.cast("string") for cell in cells)))
+    return records.withColumn(_DIGEST, F.unhex(F.sha2(written, 256)))
+
+
+def _unseen(table: StreamTable, rows: DataFrame, batch: int, park: Materialize) -> DataFrame:
+    """A batch's distinct rows that the table lacks. Copies are combined before the shuffle."""
+    distinct = park(rows.distinct())
+    stored = table.found_by(batch, shards_of(distinct, _day()))
+    return distinct.join(stored.select(_DIGEST), _DIGEST, "left_anti")
+
+
+def _day() -> Column:
+    return epoch_day("call_timestamp")
 
 
 def stream_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

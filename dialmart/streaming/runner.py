@@ -67,11 +67,10 @@ class StreamJob:
         if self.table.has_batch(batch):
             # A replay of a stored batch must still run, or the stream's state would not advance.
             rows.write.format("noop").mode("append").save()
-        elif self.to_changes is None:
-            self.table.commit(batch, rows)
-        else:
-            with scratch_tables(self.table.spark) as park:
-                self.table.commit(batch, self.to_changes(rows, batch, park))
+            return
+        with scratch_tables(self.table.spark) as park:
+            changes = self.to_changes(rows, batch, park) if self.to_changes else rows
+            self.table.commit(batch, changes if self.table.shard is None else park(changes))
 
 
 def run_chain(jobs: Sequence[StreamJob], every: str | None = None) -> None:

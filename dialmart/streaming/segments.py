@@ -1,50 +1,50 @@
 """Customer totals and segments from a feed in which corrections replace what they correct."""
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from dialmart.functions.clock import epoch_seconds
 from dialmart.functions.money import AMOUNT, REVENUE, exact, segment
-from dialmart.operators.merges import DELIVERY_ORDER, latest_deliveries
 from dialmart.schema import FEED_SCHEMA
 from dialmart.scratch import Materialize, new_folder
+from dialmart.shipping import ship_library
 from dialmart.sources.tables import table_path
 from dialmart.streaming.runner import StreamJob, arriving_files
-from dialmart.streaming.table import DELETED, StreamTable
+from dialmart.streaming.table import DELETED, StreamTable, shards_of
 
-CALLS_SCHEMA = (
-    "call_id string, received_at timestamp_ntz, delivery_id bigint, customer_id string, "
-    f"revenue_naira {AMOUNT}"
-)
+CUSTOMER_SHARDS = 32
 CUSTOMERS_SCHEMA = (
     f"customer_id string, total_calls bigint, rated_calls bigint, total_revenue {AMOUNT}, "
     "customer_type string"
 )
 
+# A delivery's place in the order of deliveries, and as JSON what it books to whom.
+_DELIVERY_SCHEMA = "received bigint, delivery_id bigint, booking string"
+_BOOKING_SCHEMA = f"customer_id string, {REVENUE} {AMOUNT}"
+
 
 def customer_segments(feed: DataFrame, path: str) -> StreamJob:
     """Keep each customer's totals and segment in the table at ``path``.
 
     A correction must be taken back from the customer it was booked to, which a streaming
-    aggregation can't do. So a second table, inside the first, holds the delivery that counts
-    for each call. A batch looks up its calls there, and books only the differences.
+    aggregation can't do. So Spark's keyed state holds the delivery that counts for each call, and
+    passes on only the differences. A batch reads just the shards of the customers that they touch.
     """
-    spark = feed.sparkSession
-    customers = StreamTable(spark, path, CUSTOMERS_SCHEMA, ["customer_id"])
-    calls = StreamTable(spark, f"{path}/calls", CALLS_SCHEMA, ["call_id"])
-    deliveries = feed.select("call_id", *DELIVERY_ORDER, "customer_id", exact().alias(REVENUE))
+    shard = F.pmod(F.xxhash64("customer_id"), CUSTOMER_SHARDS)
+    customers = StreamTable(feed.sparkSession, path, CUSTOMERS_SCHEMA, ["customer_id"], shard)
 
-    def to_changes(rows: DataFrame, batch: int, park: Materialize) -> DataFrame:
-        arrived = park(latest_deliveries(rows))
-        counted = calls.read(lambda known: known.join(arrived, "call_id", "semi"), before=batch)
-        replacements = park(_replacements(arrived, counted))
-        if not calls.has_batch(batch):
-            calls.commit(batch, replacements.select("call_id", "new.*"))
-        bookings = _bookings(replacements)
-        touched = bookings.select("customer_id").distinct()
-        stored = customers.read(lambda known: known.join(touched, "customer_id", "semi"))
-        return _totals(bookings.unionByName(stored.drop("customer_type")))
+    def to_changes(replacements: DataFrame, batch: int, park: Materialize) -> DataFrame:
+        changes = park(_summed(_bookings(replacements)))
+        stored = customers.found_by(
+            batch, shards_of(changes, shard), lambda rows: rows.join(changes, "customer_id", "semi")
+        )
+        return _with_segment(_summed(changes.unionByName(stored.drop("customer_type"))))
 
-    return StreamJob(deliveries, customers, to_changes)
+    return StreamJob(_replacements(feed), customers, to_changes)
 
 
 def reported_figures(customers: DataFrame) -> DataFrame:
@@ -53,22 +53,51 @@ def reported_figures(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id", "total_calls", revenue, "customer_type")
 
 
-def _replacements(arrived: DataFrame, counted: DataFrame) -> DataFrame:
-    """For each call that a batch changes, its ``new`` delivery and the ``old`` one, if any."""
-    delivery = F.struct(*DELIVERY_ORDER, "customer_id", REVENUE)
+def _replacements(feed: DataFrame) -> DataFrame:
+    """For each call that a batch changes, its ``new`` booking and the ``old`` one, if any."""
+    ship_library(feed.sparkSession)
     return (
-        arrived.select("call_id", delivery.alias("new"))
-        .join(counted.select("call_id", delivery.alias("old")), "call_id", "left")
-        .where(F.col("old").isNull() | (F.col("new") > F.col("old")))
+        feed.dropna(subset="call_id")
+        .select(
+            (epoch_seconds(F.col("received_at")) * 10**6).cast("bigint").alias("received"),
+            "delivery_id",
+            F.to_json(F.struct("customer_id", exact().alias(REVENUE))).alias("booking"),
+            "call_id",
+        )
+        .fillna(-(2**63), ["received", "delivery_id"])
+        .mapInPandas(_latest_in_each, f"{_DELIVERY_SCHEMA}, call_id string")
+        .groupBy("call_id")
+        .applyInPandasWithState(
+            _replace,
+            outputStructType="new string, old string",
+            stateStructType=_DELIVERY_SCHEMA,
+            outputMode="update",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
     )
 
 
+def _latest_in_each(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Thin the deliveries before the shuffle, so that a call resent without end fills no task."""
+    for chunk in chunks:
+        yield chunk.sort_values(["received", "delivery_id"]).drop_duplicates("call_id", keep="last")
+
+
+def _replace(_: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    latest = max(tuple(row[:3]) for chunk in chunks for row in chunk.to_numpy().tolist())
+    counted = state.getOption
+    if counted is None or latest > tuple(counted):
+        state.update(latest)
+        yield pd.DataFrame([[latest[-1], counted and counted[-1]]], columns=["new", "old"])
+
+
 def _bookings(replacements: DataFrame) -> DataFrame:
     """What each replacement adds to one customer and takes from another, or from the same."""
     sign, revenue = F.col("sign"), F.col("call")[REVENUE]
-    signed = F.stack(F.lit(2), "new", F.lit(1), "old", F.lit(-1)).alias("call", "sign")
+    signed = F.stack(F.lit(2), "new", F.lit(1), "old", F.lit(-1)).alias("booking", "sign")
     return (
         replacements.select(signed)
+        .withColumn("call", F.from_json("booking", _BOOKING_SCHEMA))
         .select(
             "call.customer_id",
             sign.alias("total_calls"),
@@ -79,14 +108,19 @@ def _bookings(replacements: DataFrame) -> DataFrame:
     )
 
 
-def _totals(bookings: DataFrame) -> DataFrame:
-    calls, rated, revenue = F.sum("total_calls"), F.sum("rated_calls"), F.sum("total_revenue")
-    return bookings.groupBy("customer_id").agg(
-        calls.alias("total_calls"),
-        rated.alias("rated_calls"),
-        F.when(rated > 0, revenue).alias("total_revenue"),
-        segment(revenue, rated).alias("customer_type"),
-        (calls == 0).alias(DELETED),
+def _summed(bookings: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("total_calls", "rated_calls", "total_revenue"))
+    return bookings.groupBy("customer_id").agg(*totals)
+
+
+def _with_segment(totals: DataFrame) -> DataFrame:
+    rated, revenue = F.col("rated_calls"), F.col("total_revenue")
+    return totals.withColumns(
+        {
+            "total_revenue": F.when(rated > 0, revenue),
+            "customer_type": segment(revenue, rated),
+            DELETED: F.col("total_calls") == 0,
+        }
     )
 
 

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dialmart.functions.clock import add_seconds, epoch_seconds, seconds_between
+from dialmart.functions.clock import add_seconds, epoch_day, epoch_seconds, seconds_between
 from dialmart.functions.outcomes import failed_calls
 from dialmart.functions.phones import is_valid_phone
 from dialmart.schema import FEED_SCHEMA
 from dialmart.scratch import Materialize, new_folder
 from dialmart.sources.tables import table_path
 from dialmart.streaming.runner import StreamJob, arriving_files
-from dialmart.streaming.table import DELETED, StreamTable
+from dialmart.streaming.table import DELETED, StreamTable, shards_of
 
 LONGEST_PAUSE_SECONDS = 30 * 60
 
@@ -19,23 +19,33 @@ SESSIONS_SCHEMA = (
     "deliveries bigint, failed_deliveries bigint"
 )
 
+# The shard of the sessions that run over two midnights. It is no day's number.
+_LONG_SESSIONS = -(2**31)
+
 
 def phone_sessions(feed: DataFrame, path: str, pause: int = LONGEST_PAUSE_SECONDS) -> StreamJob:
     """Keep each phone's sessions in the table at ``path``. A longer ``pause`` ends a session.
 
     Spark's session windows close behind a watermark, but here a late call may join two old
     sessions. The stored sessions are the state: a batch merges its calls with the sessions
-    within their reach, and writes only those that change.
+    within their reach, and writes only those that change. A session lies in the shard of the day
+    that it starts, so a batch reads only the days around its calls. The few that last for days
+    move to a shard of their own, which every batch reads.
     """
     keys = ["phone_number", "session_start"]
-    sessions = StreamTable(feed.sparkSession, path, SESSIONS_SCHEMA, keys)
+    first_day, last_day = epoch_day("session_start"), epoch_day("session_end")
+    shard = F.when(last_day <= first_day + 1, first_day).otherwise(_LONG_SESSIONS)
+    sessions = StreamTable(feed.sparkSession, path, SESSIONS_SCHEMA, keys, shard)
     calls = feed.where(is_valid_phone() & F.col("call_timestamp").isNotNull()).select(
         "phone_number", "call_timestamp", "call_success"
     )
 
     def to_changes(rows: DataFrame, batch: int, park: Materialize) -> DataFrame:
         fresh = park(_bursts(rows, pause))
-        stored = sessions.read(lambda known: _within_reach(known, fresh, pause))
+        since = epoch_day(add_seconds(F.col("session_start"), F.lit(-pause))) - 1
+        until = epoch_day(add_seconds(F.col("session_end"), F.lit(pause)))
+        shards = shards_of(fresh, F.explode(F.sequence(since, until))) | {_LONG_SESSIONS}
+        stored = sessions.found_by(batch, shards, lambda known: _within_reach(known, fresh, pause))
         return _changes(fresh, stored, pause)
 
     return StreamJob(calls, sessions, to_changes)

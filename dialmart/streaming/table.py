@@ -1,11 +1,13 @@
 """A Parquet table that a stream writes exactly once, a micro-batch at a time."""
 
-from collections.abc import Callable, Iterator, Sequence
+import json
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,116 +15,176 @@ from dialmart.files import Location
 
 # A change with this column true deletes its key.
 DELETED = "_deleted"
-_BATCH = "_batch"
+_BATCH, _SHARD = "_batch", "_shard"
+_MOST_BATCHES = 10**12
 
 
 class _Part(NamedTuple):
-    """One written folder: the ``changes`` of a batch, or a ``snapshot`` of the table after it."""
+    """One written folder: what the batches ``first`` to ``last`` changed, and in which shards."""
 
-    batch: int
-    kind: str
+    first: int
+    last: int
     name: str
+    shards: Sequence[int]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class StreamTable:
     """Rows that are appended or, given ``keys``, replaced by key.
 
     A batch writes only what it changes, to a new folder, and then commits it with a marker file.
     A batch that is replayed after a stop finds its marker, or else writes another folder, so
-    nothing is lost or doubled. Readers of a keyed table get the latest row of each key; a
-    snapshot after every ``snapshot_every`` batches bounds how many they must choose among.
+    nothing is lost or doubled. Readers of a keyed table get the latest row of each key.
+
+    Every ``merge_every`` batches are merged into one folder, every ``merge_every`` of those again,
+    and so on. The folders to read, and the times that a row is rewritten, so grow only with the
+    logarithm of the table's age. Markers are found by name, and never listed.
+
+    Attributes:
+        schema: Columns whose name starts with ``_`` are the stream's own, and readers get none.
+        shard: A whole number from a row, such as its day, by which a batch can read just a part.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str] = ()
-    snapshot_every: int = 20
+    shard: Column | None = None
+    merge_every: int = 8
 
     @property
     def progress_path(self) -> str:
         """Where the stream keeps its offsets and state. They belong to this table's commits."""
         return (self._root / "progress").path
 
-    def read(
-        self, narrow: Callable[[DataFrame], DataFrame] | None = None, before: int | None = None
+    def read(self) -> DataFrame:
+        """The table as of its last commit."""
+        rows = self.found_by(self._next_batch())
+        return rows.drop(*(name for name in rows.columns if name.startswith("_")))
+
+    def found_by(
+        self,
+        batch: int,
+        shards: Collection[int] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
-        """The table as of its last commit.
+        """The table as a batch finds it.
 
         Args:
-            narrow: Selects rows before they are shuffled to find the latest of each key. If it
-                keeps a row, it must keep the later rows of that key.
-            before: Read the table as this batch found it.
+            shards: Read only these. With any row, they must hold the later rows of its key.
+            narrow: Selects rows, under the same condition, before the latest of each key is found.
         """
-        parts = self._live_parts(before)
-        if not parts:
-            no_rows = F.lit(None).cast(f"array<struct<{self.schema}>>")
-            return self.spark.range(1).select(F.inline(no_rows)).where(F.lit(False))
-        folders = [self._folder(part.name) for part in parts]
-        stored_schema = f"{self.schema}, {DELETED} boolean, {_BATCH} bigint"
-        rows = self.spark.read.schema(stored_schema).parquet(*folders)
-        if narrow:
-            rows = narrow(rows)
-        if self.keys and len(parts) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.where(~F.col(DELETED)).drop("_age", DELETED, _BATCH)
+        rows = self._latest(self._parts(0, batch - 1), shards, narrow)
+        return rows.where(~F.col(DELETED)).drop(DELETED, _BATCH)
 
     def follow(self) -> DataFrame:
         """The appended rows as a stream. Rows of a batch that was stopped may come twice."""
-        return self.spark.readStream.schema(self.schema).parquet(self._folder("*"))
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(self._folder("changes-*"))
 
     def has_batch(self, batch: int) -> bool:
         """Whether a batch is a replay. Only the last can be, unless the stream lost its place."""
-        newest = next((part.batch for part in self._commits()), -1)
-        if newest > batch:
+        if self._marker(batch + 1, batch + 1).is_file():
+            newest = self._next_batch() - 1
             raise RuntimeError(f"{self.path} is at batch {newest}, but its stream at batch {batch}")
-        return newest == batch
+        return self._marker(batch, batch).is_file()
 
     def commit(self, batch: int, changes: DataFrame) -> None:
-        """Store the changes of one batch: for a keyed table, at most one row per key."""
-        self._write(batch, "changes", changes)
-        if self.keys and len(self._live_parts()) > self.snapshot_every:
-            self._write(batch, "snapshot", self.read())
+        """Store the changes of one batch: for a keyed table, at most one row per key.
+
+        With shards the changes are read twice, so they should be stored.
+        """
+        self._write(batch, batch, changes)
+        first = min(self._starts(batch))
+        if first < batch:
+            merged = self._latest(self._parts(first, batch))
+            # A deletion is needed only while an older folder may hold its key.
+            self._write(first, batch, merged if first else merged.where(~F.col(DELETED)))
 
     def superseded(self) -> list[str]:
-        """The folders that neither a reader nor a replay of the last batch will read again."""
-        parts = list(self._commits())
-        if not parts:
-            return []
-        needed = {*self._live_parts(), *self._live_parts(before=parts[0].batch)}
+        """The folders that no reader, replay of the last batch or caught-up follower will read."""
+        end = self._next_batch()
+        needed = [*self._parts(0, end - 1), *self._parts(0, end - 2)]
+        parts = (part for last in range(end) for part in self._ending_at(last))
         return [self._folder(part.name) for part in parts if part not in needed]
 
-    def _folder(self, name: str) -> str:
-        return (self._root / "data" / name).path
-
     @property
     def _root(self) -> Location:
         return Location(self.spark, self.path)
 
-    def _write(self, batch: int, kind: str, rows: DataFrame) -> None:
-        name = f"{batch:012d}-{kind}-{uuid4().hex}"
+    def _folder(self, name: str) -> str:
+        return (self._root / "data" / name).path
+
+    def _marker(self, first: int, last: int) -> Location:
+        return self._root / "commits" / f"{first:012d}-{last:012d}"
+
+    def _next_batch(self) -> int:
+        batches = range(_MOST_BATCHES)
+        return bisect_left(batches, True, key=lambda n: not self._marker(n, n).is_file())
+
+    def _starts(self, last: int) -> Iterator[int]:
+        """The batches at which a folder that ends with ``last`` may start."""
+        span = 1
+        while (last + 1) % span == 0:
+            yield last + 1 - span
+            span *= self.merge_every
+
+    def _ending_at(self, last: int) -> Iterator[_Part]:
+        """The committed folders that end with a batch, longest first."""
+        for first in sorted(self._starts(last)):
+            if (marker := self._marker(first, last)).is_file():
+                yield _Part(first, last, *json.loads(marker.read_text()))
+
+    def _parts(self, first: int, last: int) -> list[_Part]:
+        """The fewest folders that cover some batches."""
+        parts = []
+        while last >= first:
+            if not (part := next(self._ending_at(last), None)):
+                raise RuntimeError(f"{self.path} lacks batch {last}")
+            parts.append(part)
+            last = part.first - 1
+        return parts
+
+    def _latest(
+        self,
+        parts: Sequence[_Part],
+        shards: Collection[int] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        names = [part.name for part in parts]
+        if shards is not None:
+            names = [f"{p.name}/{_SHARD}={n}" for p in parts for n in p.shards if n in shards]
+        reader = self.spark.read.schema(f"{self.schema}, {DELETED} boolean, {_BATCH} bigint")
+        rows = reader.option("recursiveFileLookup", True).parquet(*map(self._folder, names))
+        if not names:
+            return rows.limit(0)
+        if narrow:
+            rows = narrow(rows)
+        if self.keys and len(parts) > 1:
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH))
+            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return rows.drop("_age")
+
+    def _write(self, first: int, last: int, rows: DataFrame) -> None:
+        name = f"{'changes' if first == last else 'merged'}-{last:012d}-{uuid4().hex}"
+        folder = Location(self.spark, self._folder(name))
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        rows.select(
+        stored = rows.select(
             *(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)),
             deleted.alias(DELETED),
-            F.lit(batch).cast("bigint").alias(_BATCH),
-        ).write.parquet(self._folder(name))
-        (self._root / "commits" / name).create()
-
-    def _commits(self) -> Iterator[_Part]:
-        """The committed folders, newest first. A batch's snapshot is newer than its changes."""
-        for name in (self._root / "commits").numbered_names():
-            batch, kind, _ = name.split("-")
-            yield _Part(int(batch), kind, name)
-
-    def _live_parts(self, before: int | None = None) -> list[_Part]:
-        """The committed folders back to the last snapshot."""
-        parts = []
-        for part in self._commits():
-            if before is None or part.batch < before:
-                parts.append(part)
-                if part.kind == "snapshot":
-                    break
-        return parts
+            F.lit(last).cast("bigint").alias(_BATCH),
+        )
+        if self.shard is None:
+            stored.write.parquet(folder.path)
+        else:
+            # Ranges give a small shard one file, and spread a large one over many tasks.
+            sharded = stored.withColumn(_SHARD, self.shard)
+            dealt = sharded.repartitionByRange(_SHARD, F.xxhash64(*stored.columns))
+            dealt.write.parquet(folder.path, partitionBy=_SHARD)
+        shards = [int(entry.partition("=")[2]) for entry in folder.names() if "=" in entry]
+        self._marker(first, last).create(json.dumps([name, shards]))
+
+
+def shards_of(rows: DataFrame, shard: Column) -> set[int]:
+    """The shards that some stored rows call for. They are days or hash buckets, and so are few."""
+    return {number for number, in rows.select(shard).distinct().collect()}

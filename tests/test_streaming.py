@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from dialmart.schema import FEED_SCHEMA
 from dialmart.sources import csv_reader
@@ -22,6 +23,7 @@ from tests.support import (
     column_of,
     delivery,
     frame,
+    raw_row,
     rows_of,
     write_parquet,
 )
@@ -148,6 +150,54 @@ def test_a_correction_moves_a_call_and_an_outdated_one_does_not(deliver):
     ) == moved[1:]
 
 
+@pytest.mark.parametrize("name", [name for name in STREAMS if name != "stream_tower_hourly"])
+def test_a_small_batch_reads_a_small_part_of_a_long_history(
+    spark, awkward_dir, tmp_path, monkeypatch, name
+):
+    source, make_job, standing = STREAMS[name]
+    found_by, looked_at = StreamTable.found_by, []
+
+    def noted(table, *arguments):
+        looked_at.extend(found_by(table, *arguments).inputFiles())
+        return found_by(table, *arguments)
+
+    def land(file: str, numbers: range):
+        rows = [
+            delivery(n, call_id=f"c{n}", customer_id=f"CU{n}", call_timestamp=at(150 * n))
+            for n in numbers
+        ]
+        if source == "cdr_raw":
+            rows = [raw_row(call_timestamp=str(row["call_timestamp"])) for row in rows]
+        write_parquet(tmp_path / "in" / file, rows, TABLE_SCHEMAS[source])
+        arriving = arriving_files(spark, str(tmp_path / "in"), TABLE_SCHEMAS[source])
+        tables = [read_table(spark, awkward_dir, table) for table in standing]
+        return make_job(arriving, *tables, str(tmp_path / "out"))
+
+    history = set(land("history.parquet", range(400)).catch_up().inputFiles())
+    monkeypatch.setattr(StreamTable, "found_by", noted)
+    run_chain([land("latest.parquet", range(399, 401))])
+    assert 0 < len(history.intersection(looked_at)) <= len(history) / 10
+
+
+def test_an_append_table_is_compacted(spark, tmp_path):
+    table = StreamTable(spark, str(tmp_path), "id bigint", shard=F.col("id") % 2, merge_every=3)
+    for batch in range(10):
+        table.commit(batch, spark.range(4 * batch, 4 * batch + 4))
+    assert column_of(table.read(), "id") == list(range(40))
+    assert column_of(table.found_by(10, shards=[1]), "id") == list(range(1, 40, 2))
+    assert len({path.split("/")[-3] for path in table.read().inputFiles()}) == 2
+
+
+def test_a_late_call_finds_a_session_that_began_days_before(deliver):
+    def calls(*minutes: int) -> list[dict]:
+        return [delivery(minute, call_timestamp=at(minute)) for minute in minutes]
+
+    deliver(sessions.phone_sessions, *calls(0, 30))
+    deliver(sessions.phone_sessions, *calls(*range(60, 9000, 30)))
+    joined = deliver(sessions.phone_sessions, *calls(7001))
+    assert rows_of(joined, "session_start", "session_end", "deliveries") == [(at(0), at(8970), 301)]
+
+
 def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, awkward_dir, tmp_path):
     records = arriving_files(spark, f"{awkward_dir}/call_feed.parquet", FEED_SCHEMA)
     query = towers.tower_hourly(records, str(tmp_path)).start(every="1 second")
@@ -159,8 +209,8 @@ def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, awkward_
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_snapshots_bound_a_read_without_changing_it(spark, tmp_path):
-    table = StreamTable(spark, str(tmp_path), "key int, value int", ["key"], snapshot_every=2)
+def test_merges_bound_a_read_without_changing_it(spark, tmp_path):
+    table = StreamTable(spark, str(tmp_path), "key int, value int", ["key"], merge_every=2)
     random, expected = Random(5), {}
     assert table.read().isEmpty()
     for batch in range(6):
@@ -171,9 +221,9 @@ def test_snapshots_bound_a_read_without_changing_it(spark, tmp_path):
         expected = {key: value for key, value in expected.items() if value is not None}
 
         assert rows_of(table.read()) == sorted(expected.items())
-        assert rows_of(table.read(before=batch)) == found
+        assert rows_of(table.found_by(batch)) == found
         assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 2
-        in_use = " ".join(table.read().inputFiles() + table.read(before=batch).inputFiles())
+        in_use = " ".join(table.read().inputFiles() + table.found_by(batch).inputFiles())
         assert not any(folder in in_use for folder in table.superseded())
     assert len(table.superseded()) == 6
     assert (table.has_batch(5), table.has_batch(6)) == (True, False)
