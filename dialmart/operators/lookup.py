@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialmart.operators.copies import SALT, with_salt
+from dialmart.operators.copies import SALT, with_file_salt, with_salt
 from dialmart.scratch import checkpoint
 from dialmart.session import shuffle_partitions
 
@@ -19,7 +19,7 @@ SAMPLED_SHARE = 0.01
 MOST_HOT_KEYS = 10_000
 
 _FIELD_OVERHEAD_BYTES = 16
-_LANE, _LANES = "_lane", "_lanes"
+_LANE, _LANES, _FOUND = "_lane", "_lanes", "_found"
 
 
 def lookup(
@@ -52,6 +52,16 @@ def lookup(
     return _salted_join(rows, table, key, hot_keys, "shuffle_hash" if share_fits else "merge")
 
 
+def matching(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A semi-join that holds up as ``lookup`` does. ``table`` may repeat a key."""
+    return _marked(rows, table, key).where(F.col(_FOUND)).select(*rows.columns)
+
+
+def not_matching(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows that ``matching`` leaves out, which include those without a key."""
+    return _marked(rows, table, key).where(F.col(_FOUND).isNull()).select(*rows.columns)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """``table``, marked for broadcast if it measures small enough. It should be stored."""
     return F.broadcast(table) if _may_broadcast(table.sparkSession, size_of(table)) else table
@@ -74,6 +84,11 @@ def estimated_key_counts(rows: DataFrame, *keys: str) -> DataFrame:
     return sample.groupBy(*keys).agg((F.count("*") / SAMPLED_SHARE).alias("count"))
 
 
+def _marked(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    keys = table.select(key, F.lit(True).alias(_FOUND))
+    return lookup(with_file_salt(rows), keys.distinct(), key, table_bytes=size_of(keys))
+
+
 def _memory_limit(spark: SparkSession) -> float:
     return float(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_MEGABYTES))) * 2**20
 

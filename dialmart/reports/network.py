@@ -25,6 +25,8 @@ from dialmart.schema import RECORD_COLUMNS
 from dialmart.sources.tables import staged_records
 
 LONGEST_MOVE_SECONDS = 3600
+# A call this long outlasts the year 9999. A longer one counts as this long, and so never ends.
+ENDLESS_SECONDS = 4 * 10**11
 
 
 def period_traffic(records: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -126,7 +128,7 @@ def call_spans(calls: DataFrame) -> DataFrame:
             "phone_number",
             "tower_id",
             start.alias("start"),
-            clock.add_seconds(start, seconds).alias("end"),
+            clock.add_seconds(start, F.least(seconds, F.lit(ENDLESS_SECONDS))).alias("end"),
         )
     )
 

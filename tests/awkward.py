@@ -112,6 +112,8 @@ RAW_VALUES = STAGED_VALUES | {
         "2024-04-01 00:00:00\n",
         "2024-04-01 00:00:00.5",
         "2024",
+        *("10/03/2024 02:30", "2024-03-10 02"),
+        *("1/3/2024 02:30", "30/02/2024 02:30", "2024-03-10 24"),
         "",
         None,
     ],
@@ -142,7 +144,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
     return {
         "cdr_lines": _lines(random),
         "cdr_raw": _records(random, RAW_VALUES, 500),
-        "call_records": staged,
+        "call_records": staged + _outage_records(random),
         "call_feed": [
             record | {"delivery_id": number, "received_at": random.choice(arrivals)}
             for number, record in zip(ids, feed, strict=True)
@@ -179,6 +181,22 @@ def _records(random: Random, values: dict[str, list], count: int) -> list[dict]:
     return records
 
 
+def _outage_records(random: Random) -> list[dict]:
+    """Towers that mostly connect, but for some hours around two midnights."""
+    records = []
+    for record in _records(random, STAGED_VALUES, 400):
+        is_stormy = random.random() < 0.15
+        hour = random.choice([-9, -2, -1, 0, 0, 6, 7, 14]) if is_stormy else random.randint(48, 700)
+        time = random.choice([datetime(2024, 3, 10), datetime(2024, 8, 1)]) + timedelta(hours=hour)
+        changes = {
+            "tower_id": random.choice(["TW50", "TW51"]),
+            "call_timestamp": time + timedelta(minutes=random.choice([0, 0, 30])),
+            "call_success": random.random() > (0.85 if is_stormy else 0.02),
+        }
+        records.append(record | changes)
+    return records
+
+
 def _lines(random: Random) -> list[tuple]:
     def field(name: str, value) -> str:
         if value is None:

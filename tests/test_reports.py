@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dialmart.reports import estimates, feed, network, phones, revenue
-from dialmart.schema import FEED_SCHEMA, MEASURES
+from dialmart.reports import estimates, feed, network, outages, phones, revenue
+from dialmart.schema import FEED_SCHEMA, MEASURES, with_double_measures
 from dialmart.sources.tables import staged_records
 from dialmart.statements import statement
 from tests.support import HISTORY_SCHEMA, at, call, delivery, frame, rows_of, run_sql, version
@@ -19,6 +19,27 @@ def span(start: float, minutes: float, tower: str) -> dict:
     return call(call_timestamp=at(start), call_duration_seconds=minutes * 60, tower_id=tower)
 
 
+def test_a_call_of_absurd_length_never_ends(spark):
+    calls = frame(spark, [span(0, 0, "A"), span(10**6, 1, "A"), span(10**7, 1, "B")])
+    loaded = with_double_measures(calls).replace(0.0, 1e13, "call_duration_seconds")
+    peaks = network.peak_concurrency(loaded)
+    assert rows_of(peaks, "tower_id", "peak_calls") == [("A", 2), ("B", 1)]
+    assert rows_of(phones.phones_in_two_places(loaded), "overlapping_calls") == [(1,)]
+
+
+def test_an_outage_bridges_quiet_hours_and_ends_at_a_good_one(spark):
+    def calls(hour: int, count: int, success: bool, **changes) -> list[dict]:
+        return [call(call_timestamp=at(60 * hour), call_success=success, **changes)] * count
+
+    usual = calls(-48, 199, True) + calls(-48, 1, False)
+    outage = calls(0, 3, False) + calls(6, 2, False, customer_id="CU2")
+    after = calls(6, 1, True, customer_id="CU2") + calls(7, 1, True) + calls(8, 4, False)
+    records = frame(spark, usual + outage + after)
+    assert rows_of(outages.outages(records)) == [("TW1", at(0), at(420), 2, 6, 5, 5 / 6, 1 / 200)]
+    hit = rows_of(outages.customers_hit(records), "customer_id", "charged", "next_success")
+    assert hit == [("CU1", 300, at(420)), ("CU2", 200, None)]
+
+
 def test_a_call_that_ends_as_another_starts_adds_no_load(spark):
     calls = [
         span(0, 10, "A"),
