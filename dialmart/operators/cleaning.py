@@ -22,6 +22,8 @@ from dialmart.schema import MEASURES
 DEFAULTS = {"call_duration_seconds": 0.0, "data_usage_mb": 0.0, "tower_id": UNKNOWN}
 _FILLED = (*DEFAULTS, SIGNAL)
 
+BAD_TIMESTAMP = "bad_timestamp"
+
 
 def clean(
     raw: DataFrame,
@@ -34,9 +36,13 @@ def clean(
     Args:
         signal_default: What a missing signal becomes; usually ``signal_median(raw)``.
         rules: Under strict timestamps undated rows stay, and an unreadable time is an error.
-        tally: Gets ``distinct_rows`` and ``dropped_duplicates`` when the result is written.
+        tally: Gets ``rows_read``, ``distinct_rows`` with keys, and ``dropped_duplicates`` among
+            those, when the result is written.
     """
-    rows = fill_defaults(nan_to_null(raw).where(has_keys()), signal_default)
+    filled = fill_defaults(nan_to_null(raw), signal_default)
+    # Rows without keys cross the shuffle as one blank row, to be counted behind it. A count taken
+    # before the shuffle would grow whenever a lost task is run again.
+    rows = filled.select(*(F.when(has_keys(), F.col(name)).alias(name) for name in raw.columns))
     if rules.strict_timestamps:
         complaint = F.raise_error(F.concat(F.lit("unreadable call_timestamp: "), "call_timestamp"))
         time = F.when(has_unreadable_time(rules), complaint).otherwise(call_time(rules))
@@ -120,7 +126,7 @@ def dropped_rows(
     bad_time = has_unreadable_time(rules) if rules.strict_timestamps else call_time(rules).isNull()
     losses = F.array(
         F.struct(surplus_reason.alias("reason"), (F.col(COPIES) - kept).alias("lost")),
-        F.struct(F.lit("bad_timestamp").alias("reason"), F.when(bad_time, kept).alias("lost")),
+        F.struct(F.lit(BAD_TIMESTAMP).alias("reason"), F.when(bad_time, kept).alias("lost")),
     )
     counted = (
         fill_defaults(nan_to_null(raw).withColumn("gaps", own_gaps), signal_default)
@@ -137,6 +143,10 @@ def dropped_rows(
 def _without_copies(rows: DataFrame, tally: Observation | None) -> DataFrame:
     counted = count_copies(rows)
     if tally is not None:
-        surplus = F.sum(F.col(COPIES) - 1).alias("dropped_duplicates")
-        counted = counted.observe(tally, F.count("*").alias("distinct_rows"), surplus)
-    return counted.drop(COPIES)
+        counted = counted.observe(
+            tally,
+            F.coalesce(F.sum(COPIES), F.lit(0)).alias("rows_read"),
+            F.count_if(has_keys()).alias("distinct_rows"),
+            F.sum(F.when(has_keys(), F.col(COPIES) - 1)).alias("dropped_duplicates"),
+        )
+    return counted.where(has_keys()).drop(COPIES)

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from dialmart.functions.clock import date_key
 from dialmart.functions.towers import folded_tower, or_unknown
 from dialmart.operators.copies import SALT, with_file_salt
-from dialmart.operators.lookup import lookup, size_of
+from dialmart.operators.lookup import lookup
 from dialmart.operators.ordered import number_by_time
 from dialmart.rules import DEFAULT_CALENDAR, Calendar
 from dialmart.schema import RECORD_COLUMNS, with_double_measures
 from dialmart.scratch import Materialize, checkpoint
-from dialmart.session import run_for_each
 
 FACT_TABLE = "fact.call_details"
+CALL_LIST_TABLE = "fact.calls_by_key"
 
 # The columns after ``call_sk``. Their order also settles the order of simultaneous calls.
 FACT_COLUMNS = (
@@ -52,6 +52,9 @@ class Dimension(NamedTuple):
     def key(self) -> str:
         return f"{self.name}_sk"
 
+    def keys_in(self, members: DataFrame) -> DataFrame:
+        return members.select(self.natural_key, self.key)
+
 
 RECORD_DIMENSIONS = (
     Dimension("call_type", "call_type"),
@@ -73,38 +76,47 @@ def clock_keys() -> dict[str, Column]:
     return {"date_sk": date_key("call_timestamp"), "time_sk": F.hour("call_timestamp")}
 
 
-def call_facts(
+def keyed_calls(
     records: DataFrame,
     dimensions: Mapping[str, DataFrame],
     calendar: Calendar = DEFAULT_CALENDAR,
     *,
     fold_invalid_towers: bool = False,
-    materialize: Materialize = checkpoint,
+    sizes: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """Swap natural keys for surrogate keys, and number the calls by time without gaps.
+    """The calendar's calls with surrogate keys for natural keys: ``FACT_COLUMNS``, and a salt.
 
     A call without a tower points at ``UNKNOWN``. A call with an invalid tower id has no tower
     key, which keeps the two apart, unless ``fold_invalid_towers`` sends it to ``UNKNOWN`` too.
 
     Args:
         dimensions: The stored dimensions by table name.
+        sizes: The measured bytes of each one's two key columns, if they are known.
     """
     tower = folded_tower() if fold_invalid_towers else or_unknown("tower_id")
     calls = calendar_calls(records.select(*RECORD_COLUMNS), calendar).withColumn("tower_id", tower)
-    members = {
-        point.natural_key: dimensions[point.table].select(point.natural_key, point.key)
-        for point in RECORD_DIMENSIONS
-    }
-    sizes = run_for_each(calls.sparkSession, members, lambda key: size_of(members[key]))
-    # One salt serves all the steps below. If none of them needs it, it is never computed.
+    # One salt serves all the steps that follow. If none of them needs it, it is never computed.
     keyed = with_file_salt(with_double_measures(calls))
-    for key, table in members.items():
-        keyed = lookup(keyed, table, key, table_bytes=sizes[key], keys_like=calls)
+    for point in RECORD_DIMENSIONS:
+        members, size = point.keys_in(dimensions[point.table]), (sizes or {}).get(point.table)
+        keyed = lookup(keyed, members, point.natural_key, table_bytes=size, keys_like=calls)
+    return keyed.withColumns(clock_keys()).select(*FACT_COLUMNS, SALT)
+
+
+def call_facts(
+    records: DataFrame,
+    dimensions: Mapping[str, DataFrame],
+    calendar: Calendar = DEFAULT_CALENDAR,
+    *,
+    materialize: Materialize = checkpoint,
+    **keying,
+) -> DataFrame:
+    """The ``keyed_calls``, numbered by time without gaps in ``call_sk``."""
     return number_by_time(
-        keyed.withColumns(clock_keys()).select(*FACT_COLUMNS, SALT),
+        keyed_calls(records, dimensions, calendar, **keying),
         "call_timestamp",
         [F.asc_nulls_last(name) for name in FACT_COLUMNS],
         "call_sk",
-        times_like=calls,
+        times_like=calendar_calls(records, calendar),
         materialize=materialize,
     ).drop(SALT)

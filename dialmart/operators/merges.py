@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from dialmart.functions.money import exact, exact_sum
 from dialmart.functions.text import is_true
 from dialmart.operators import dimensions
-from dialmart.operators.copies import SALT, with_file_salt
-from dialmart.operators.lookup import lookup
+from dialmart.operators.copies import with_file_salt
+from dialmart.operators.lookup import lookup, matching
 from dialmart.operators.ordered import number_rows
-from dialmart.schema import RECORD_COLUMNS
-from dialmart.scratch import Materialize, checkpoint
+from dialmart.scratch import checkpoint
 
 DELIVERY_ORDER = ("received_at", "delivery_id")
 
@@ -31,53 +30,50 @@ def latest_deliveries(feed: DataFrame) -> DataFrame:
     )
 
 
-def upsert_calls(
-    staged: DataFrame, feed: DataFrame, materialize: Materialize = checkpoint
-) -> DataFrame:
-    """The staged records after a feed, each ``kept``, ``updated`` or ``inserted``.
+def merge_actions(calls: DataFrame, is_new: Column) -> DataFrame:
+    """Each merged ``call_id`` with its ``merge_action``."""
+    action = F.when(is_new, "inserted").otherwise("updated")
+    return calls.select("call_id", action.alias("merge_action"))
 
-    A delivered call replaces all staged rows with its id. While the feed's ids are few enough
-    to broadcast, the staged table is not shuffled.
-    """
-    delivered = materialize(latest_deliveries(feed).select(*RECORD_COLUMNS))
-    replaced_ids = _mark_replaced(staged.select("call_id"), delivered).where("replaced").distinct()
-    action = F.when(F.col("replaced"), "updated").otherwise("inserted")
-    merged = delivered.join(replaced_ids, "call_id", "left").withColumn("merge_action", action)
-    kept = _mark_replaced(staged.select(*RECORD_COLUMNS), delivered).where(~F.col("replaced"))
-    return kept.withColumn("merge_action", F.lit("kept")).unionByName(merged).drop("replaced")
+
+def with_actions(merged: DataFrame, actions: DataFrame) -> DataFrame:
+    """A merged table with what became of each row: ``kept``, ``updated`` or ``inserted``."""
+    action = F.coalesce("merge_action", F.lit("kept")).alias("merge_action")
+    return lookup(with_file_salt(merged), actions, "call_id").select(*merged.columns, action)
 
 
 def daily_totals(records: DataFrame) -> DataFrame:
     """Calls and exact revenue per ``call_date``, over all dated records."""
+    revenue = F.coalesce(exact_sum(), exact(F.lit(0)))
     return (
         records.where(F.col("call_timestamp").isNotNull())
         .groupBy(F.to_date("call_timestamp").alias("call_date"))
-        .agg(F.count("*").alias("calls"), _revenue_where(F.lit(True)).alias("revenue"))
+        .agg(F.count("*").alias("calls"), revenue.alias("revenue"))
     )
 
 
-def restated_days(staged: DataFrame, feed: DataFrame) -> DataFrame:
-    """Calls and revenue before and after a feed, for each day that gains or loses a record."""
+def daily_changes(staged: DataFrame, feed: DataFrame) -> DataFrame:
+    """What a feed adds to the ``daily_totals`` of each day that gains or loses a record."""
     needed = ("call_id", "call_timestamp", "revenue_naira")
     delivered = checkpoint(latest_deliveries(feed.select(*DELIVERY_ORDER, *needed)).select(*needed))
-    before, after = F.col("before"), F.col("after")
-    old = _mark_replaced(staged.select(*needed), delivered).select(
-        *needed, F.lit(True).alias("before"), (~F.col("replaced")).alias("after")
-    )
-    new = delivered.withColumns({"before": F.lit(False), "after": F.lit(True)})
+    lost = daily_totals(matching(staged.select(*needed), delivered, "call_id"))
     return (
-        old.unionByName(new)
-        .where(F.col("call_timestamp").isNotNull())
-        .groupBy(F.to_date("call_timestamp").alias("call_date"))
-        .agg(
-            F.count_if(before).alias("calls_before"),
-            F.count_if(after).alias("calls_after"),
-            _revenue_where(before).alias("revenue_before"),
-            _revenue_where(after).alias("revenue_after"),
-            F.bool_or(before != after).alias("touched"),
-        )
-        .where("touched")
-        .drop("touched")
+        daily_totals(delivered)
+        .union(lost.select("call_date", -F.col("calls"), -F.col("revenue")))
+        .groupBy("call_date")
+        .agg(F.sum("calls").alias("more_calls"), F.sum("revenue").alias("more_revenue"))
+    )
+
+
+def restated_days(totals: DataFrame, changes: DataFrame) -> DataFrame:
+    """Calls and revenue of each changed day, before and after."""
+    calls, revenue = F.zeroifnull("calls"), F.zeroifnull("revenue")
+    return changes.join(totals, "call_date", "left").select(
+        "call_date",
+        calls.alias("calls_before"),
+        (calls + F.col("more_calls")).alias("calls_after"),
+        revenue.alias("revenue_before"),
+        (revenue + F.col("more_revenue")).alias("revenue_after"),
     )
 
 
@@ -111,7 +107,7 @@ def merge_customer_history(history: DataFrame, records: DataFrame, run_time: dat
         live, ["customer_id", "customer_type", "phone_count"], "left_anti"
     )
     opened = number_rows(
-        changed, ["customer_id"], "customer_sk", start=_next_key(history, "customer_sk")
+        changed, ["customer_id"], "customer_sk", start=next_key(history, "customer_sk")
     ).withColumns(dimensions.validity_from(run_time))
     staying = live.join(opened, "customer_id", "left_anti").select(
         "customer_sk", F.lit(True).alias("stays")
@@ -130,7 +126,7 @@ def merge_customer_history(history: DataFrame, records: DataFrame, run_time: dat
 def merge_towers(known: DataFrame, records: DataFrame) -> DataFrame:
     """The tower dimension with the towers it lacks added, flagged ``is_new``. Old keys stay."""
     unseen = dimensions.tower_ids(records).join(known, "tower_id", "left_anti")
-    added = dimensions.tower_members(unseen, _next_key(known, "tower_sk"))
+    added = dimensions.tower_members(unseen, next_key(known, "tower_sk"))
     return known.withColumn("is_new", F.lit(False)).unionByName(
         added.withColumn("is_new", F.lit(True))
     )
@@ -146,15 +142,5 @@ def mark_holidays(dates: DataFrame, holidays: DataFrame) -> DataFrame:
     )
 
 
-def _mark_replaced(staged: DataFrame, delivered: DataFrame) -> DataFrame:
-    ids = delivered.select("call_id", F.lit(True).alias("replaced"))
-    marked = lookup(with_file_salt(staged), ids, "call_id")
-    return marked.withColumn("replaced", is_true("replaced")).drop(SALT)
-
-
-def _revenue_where(condition: Column) -> Column:
-    return F.coalesce(exact_sum(F.when(condition, exact())), exact(F.lit(0)))
-
-
-def _next_key(dimension: DataFrame, key: str) -> int:
-    return (dimension.agg(F.max(key)).first()[0] or 0) + 1
+def next_key(table: DataFrame, key: str) -> int:
+    return (table.agg(F.max(key)).first()[0] or 0) + 1

@@ -9,33 +9,75 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dialmart.operators import constraints, dimensions, merges
+from dialmart.operators import constraints, dimensions, enrichment, merges, validation
 from dialmart.operators.constraints import Key
+from dialmart.operators.lookup import matching, not_matching
 from dialmart.plans.etl import STAGING_TABLE
 from dialmart.plans.warehouse import with_usage
-from dialmart.rules import DEFAULT_CALENDAR, FIXED_RUN_TIME, Calendar
-from dialmart.schema import with_double_measures
+from dialmart.rules import DEFAULT_CALENDAR, DEFAULT_RULES, FIXED_RUN_TIME, STRICT_RULES, Calendar
+from dialmart.schema import RECORD_COLUMNS, with_double_measures
 from dialmart.scratch import checkpoint, scratch_tables
-from dialmart.sources.layout import by_customer
-from dialmart.sources.store import MissingTableError, Store
-from dialmart.sources.tables import feed_deliveries, read_table, staged_records
+from dialmart.sources.layout import PERIOD_KEY, periods_in, staged_on, with_month, write_staging
+from dialmart.sources.store import MissingTableError, Release, Store, Version
+from dialmart.sources.tables import feed_deliveries, read_table, select_record, staged_records
 
 UNMATCHED_TABLE = "quarantine.deliveries_without_call_id"
+MERGED_CALLS_TABLE = "reports.merged_calls"
 DAILY_TOTALS_TABLE = "reports.daily_totals"
 
 
-def merge_feed(
-    staged: DataFrame, feed: DataFrame, store: Store, table: str = STAGING_TABLE
-) -> DataFrame:
-    """Publish the staged records with a feed merged in. Deliveries without an id are quarantined.
+def stage_records(records: DataFrame, store: Store, table: str = STAGING_TABLE) -> DataFrame:
+    """Publish records that need no cleaning as the staging table."""
+    with store.release() as release:
+        return write_staging(release, table, with_double_measures(select_record(records)))
+
+
+def merge_feed(feed: DataFrame, store: Store, table: str = STAGING_TABLE) -> DataFrame:
+    """Merge a feed into the staging table, and return that with each row's ``merge_action``.
 
-    The result has the 13 record columns, which are all that the warehouse build reads, and
-    ``merge_action``. Derived columns rest on table-wide statistics, so they are not carried over.
+    A call's latest delivery replaces all staged rows with its id, and deliveries without an id
+    are quarantined. The months that change are found from ``call_id`` alone, and only they are
+    rewritten. Their rows are shuffled only if the corrected ids are too many to broadcast.
     """
     with scratch_tables(store.spark) as park, store.release() as release:
-        release.write(UNMATCHED_TABLE, feed.where(F.col("call_id").isNull()))
-        merged = with_double_measures(merges.upsert_calls(staged, feed, park))
-        return release.write(table, by_customer(merged))
+        found = store.version(table)
+        staged = store.read(table, found)
+        quarantine_unmatched(feed, release)
+        latest = merges.latest_deliveries(feed).select(*RECORD_COLUMNS)
+        delivered = park(_as_staged(latest, staged, found).hint("rebalance", PERIOD_KEY))
+        ids = staged.select("call_id", PERIOD_KEY)
+        replaced = park(matching(ids, delivered, "call_id").distinct())
+
+        touched = periods_in(delivered, replaced)
+        kept = not_matching(staged.where(F.col(PERIOD_KEY).isin(touched)), replaced, "call_id")
+        write_staging(release, table, kept.union(delivered))
+        merged = release.keep_partitions(table, found, but=touched)
+
+        known = replaced.select("call_id", F.lit(True).alias("known")).distinct()
+        actions = merges.merge_actions(delivered.join(known, "call_id", "left"), F.isnull("known"))
+        actions = release.write(MERGED_CALLS_TABLE, actions)
+    return merges.with_actions(merged.drop(PERIOD_KEY), actions)
+
+
+def quarantine_unmatched(feed: DataFrame, release: Release) -> None:
+    """Add a feed's deliveries without a ``call_id`` to those of earlier feeds, each once."""
+    unmatched = select_record(feed, "delivery_id", "received_at").where(F.isnull("call_id"))
+    if release.store.holds(UNMATCHED_TABLE):
+        unmatched = release.store.load(UNMATCHED_TABLE).union(unmatched).distinct()
+    release.write(UNMATCHED_TABLE, unmatched)
+
+
+def _as_staged(records: DataFrame, staged: DataFrame, version: Version) -> DataFrame:
+    """Records with a staging table's columns and types.
+
+    If the load derived columns, they are derived by its rules and its revenue threshold, so that
+    the high-value flag means the same in every row until the next load.
+    """
+    if "revenue_threshold" in version.notes:
+        rules = STRICT_RULES if STRICT_RULES.high_value_column in staged.columns else DEFAULT_RULES
+        validated = validation.validate(records)
+        records = enrichment.enrich(validated, version.notes["revenue_threshold"], rules)
+    return with_month(records).select(*(F.col(name).cast(kind) for name, kind in staged.dtypes))
 
 
 def update_customers(
@@ -60,13 +102,15 @@ def restate_daily_totals(staged: DataFrame, feed: DataFrame, store: Store) -> Da
     """Replace the stored totals of the days that a feed touches; return them before and after.
 
     Run it before the feed is merged into ``staged``. The first run stores the totals of all
-    days. Touched days are counted afresh and not adjusted, so a rerun can't count twice.
+    days. Later ones total only the touched days, but afresh, so a rerun can't count twice.
     """
     try:
         totals = store.load(DAILY_TOTALS_TABLE)
     except MissingTableError:
         totals = store.save(DAILY_TOTALS_TABLE, merges.daily_totals(staged))
-    restated = checkpoint(merges.restated_days(staged, feed))
+    changes = checkpoint(merges.daily_changes(staged, feed))
+    before = merges.daily_totals(staged_on(staged, changes))
+    restated = checkpoint(merges.restated_days(before, changes))
     store.save(DAILY_TOTALS_TABLE, merges.replace_days(totals, restated))
     return restated.withColumns(
         {name: F.col(name).cast("double") for name in ("revenue_before", "revenue_after")}
@@ -92,9 +136,10 @@ def holiday_traffic(
 
 
 def staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into the staged records, and return the merged table."""
-    staged, feed = staged_records(spark, data_dir), feed_deliveries(spark, data_dir)
-    return merge_feed(staged, feed, Store.fresh(spark))
+    """Store the staged records, merge the feed into them, and return the merged table."""
+    store = Store.fresh(spark)
+    stage_records(staged_records(spark, data_dir), store)
+    return merge_feed(feed_deliveries(spark, data_dir), store)
 
 
 def customer_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,9 @@ from dialmart.plans.etl import (
     open_input,
 )
 from dialmart.schema import MissingColumnsError
+from dialmart.session import run_for_each
 from dialmart.sources import csv_reader, csv_writer
-from dialmart.sources.store import Store
+from dialmart.sources.store import ConflictError, Store
 from dialmart.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -42,9 +43,9 @@ def run_refresh(
 ) -> Ledger:
     """Rebuild the processed records in full and prove it. This is what a scheduler calls daily.
 
-    A bad input fails at once, before anything is written. Any other failure is retried once and
-    then raised. Each attempt starts from the input alone, so none can lose or double a row.
-    ``options`` are passed on to the load.
+    A bad input fails at once, before anything is written. So does a clash with another job's
+    release. Any other failure is retried once and then raised. Each attempt starts from the input
+    alone, so none can lose or double a row. ``options`` are passed on to the load.
     """
     store = store or Store.default(spark)
 
@@ -56,7 +57,7 @@ def run_refresh(
 
     try:
         return attempt()
-    except (FileNotFoundError, MissingColumnsError, UnreadableTimestampError):
+    except (FileNotFoundError, MissingColumnsError, UnreadableTimestampError, ConflictError):
         raise
     except Exception:
         log.exception("the refresh failed; trying once more")
@@ -73,12 +74,17 @@ def checked_input(spark: SparkSession, path: str, input_format: InputFormat) ->
 
 def verify_output(run: EtlRun, store: Store, table: str, output_path: str) -> None:
     """Raise unless readers now find this run's table and export, with every row accounted for."""
-    version = store.versions([table])[table]
+    version = store.version(table)
     exported_by = csv_writer.export_run_id(store.spark, output_path)
     for output, run_id in ((table, version.run_id), (output_path, exported_by)):
         if run_id != run.run_id:
             raise ReconciliationError(f"{output} is from run {run_id}, not from run {run.run_id}")
-    run.ledger.require_balance(store.read(table, version).count())
+    outputs = {
+        table: store.read(table, version),
+        output_path: csv_writer.read_export(store.spark, output_path, run.records.schema),
+    }
+    for rows in run_for_each(store.spark, outputs, lambda name: outputs[name].count()).values():
+        run.ledger.require_balance(rows)
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

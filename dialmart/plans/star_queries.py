@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialmart.functions.money import exact_sum
-from dialmart.operators.fact import DIMENSIONS, FACT_TABLE
+from dialmart.operators.fact import CALL_LIST_TABLE, DIMENSIONS, FACT_TABLE
 from dialmart.plans import etl
 from dialmart.plans.warehouse import Warehouse, build_in_fresh_store, run_build
 from dialmart.reports.revenue import APRIL, TOP_CUSTOMERS, leading_customers
-from dialmart.rules import DEFAULT_CALENDAR, FIXED_RUN_TIME, Calendar
-from dialmart.sources.layout import MONTH_KEY, has_key, month_of
+from dialmart.rules import DEFAULT_CALENDAR, DEFAULT_RULES, FIXED_RUN_TIME, Calendar, Rules
+from dialmart.sources.layout import PERIOD_KEY, Period, calls_with
 from dialmart.sources.store import Store
 from dialmart.sources.tables import table_path
 
@@ -38,14 +38,15 @@ def top_customers(
     The month's days, 31 a year at most, are broadcast and prune the fact's folders. Calls are
     added up before the customer join, which so sees one row per customer and no skew.
     """
+    folders = F.array(*(period.of(F.col("date_sk")) for period in Period))
     days = (
         warehouse["dim.date"]
         .where(F.col("month_num") == month)
-        .select(month_of(F.col("date_sk")).alias(MONTH_KEY), "date_sk", "month_name")
+        .select(F.explode(folders).alias(PERIOD_KEY), "date_sk", "month_name")
     )
     totals = (
         warehouse[FACT_TABLE]
-        .join(F.broadcast(days), [MONTH_KEY, "date_sk"])
+        .join(F.broadcast(days), [PERIOD_KEY, "date_sk"])
         .groupBy("customer_sk", "month_name")
         .agg(F.count("*").alias("calls"), exact_sum().alias("revenue"))
     )
@@ -69,10 +70,9 @@ def member_totals(warehouse: Warehouse, members: Mapping[str, object]) -> DataFr
 
     The keys are found first, because only a constant lets the scan skip row groups and pages.
     """
+    facts, call_list = warehouse[FACT_TABLE], warehouse[CALL_LIST_TABLE]
     totals = (
-        warehouse[FACT_TABLE]
-        .where(has_key(_DIMENSIONS_BY_NAME[name].key, keys))
-        .agg(
+        calls_with(facts, call_list, _DIMENSIONS_BY_NAME[name].key, keys).agg(
             F.lit(name).alias("lookup"),
             F.count("*").alias("calls"),
             exact_sum().cast("double").alias("revenue"),
@@ -89,10 +89,12 @@ def run_end_to_end(
     calendar: Calendar = DEFAULT_CALENDAR,
     month: int = APRIL,
     run_time: datetime | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Load the input, build the warehouse from it and return the month's top customers."""
-    staged = etl.run_etl(store.spark, input_path, None, store=store, input_format=input_format)
-    return top_customers(run_build(staged.records, store, calendar, run_time), month)
+    source = etl.open_input(store.spark, input_path, input_format)
+    staged = etl.load(source, None, store=store, rules=rules)
+    return top_customers(run_build(staged.records, store, calendar, run_time).tables, month)
 
 
 def raw_to_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,4 +109,4 @@ def raw_to_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_selective_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse, and read its stored fact by one member of each dimension."""
-    return member_totals(build_in_fresh_store(spark, data_dir), EXAMPLE_MEMBERS)
+    return member_totals(build_in_fresh_store(spark, data_dir).tables, EXAMPLE_MEMBERS)

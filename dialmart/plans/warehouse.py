@@ -1,28 +1,31 @@
 """Building the star schema from the staged records: seven dimensions and one fact."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dialmart.functions.money import or_zero, sum_or_zero
 from dialmart.operators import constraints, dimensions
 from dialmart.operators.constraints import Key, KeyViolationError, constraint_values
 from dialmart.operators.fact import (
+    CALL_LIST_TABLE,
     DIMENSIONS,
-    FACT_COLUMNS,
     FACT_TABLE,
     calendar_calls,
     call_facts,
     clock_keys,
 )
+from dialmart.operators.lookup import measured_bytes
+from dialmart.operators.summary import figures_table
 from dialmart.rules import DEFAULT_CALENDAR, FIXED_RUN_TIME, Calendar
 from dialmart.scratch import scratch_tables
 from dialmart.session import run_for_each
-from dialmart.sources.layout import write_fact
+from dialmart.sources.layout import PERIOD_KEY, Period, write_call_list, write_fact
 from dialmart.sources.store import Release, Store
 from dialmart.sources.tables import staged_records
 
@@ -33,11 +36,20 @@ PRIMARY_KEYS = {
     **{dimension.table: dimension.key for dimension in DIMENSIONS},
     FACT_TABLE: "call_sk",
 }
+WAREHOUSE_TABLES = (*PRIMARY_KEYS, CALL_LIST_TABLE)
+SIZES_SCHEMA = "table_name string, row_count bigint, min_key bigint, max_key bigint"
 
-# The eight tables of one build, by name.
+# The tables of one build, by name.
 Warehouse = Mapping[str, DataFrame]
 
 
+class Build(NamedTuple):
+    """A published warehouse, and the rows and range of keys that its check found in each table."""
+
+    tables: Warehouse
+    sizes: DataFrame
+
+
 def run_build(
     records: DataFrame,
     store: Store,
@@ -45,62 +57,89 @@ def run_build(
     run_time: datetime | None = None,
     *,
     fold_invalid_towers: bool = False,
-) -> Warehouse:
+    period: Period = Period.MONTH,
+) -> Build:
     """Replace the warehouse with one built from ``records``, a stored table.
 
-    Keys are dealt anew at each build, so the eight tables belong together. They are published
-    as one release, after their keys are checked: a build that fails or stops changes nothing.
+    Keys are dealt anew at each build, so the tables belong together. They are published as one
+    release, after their keys are checked: a build that fails or stops changes nothing.
+
+    Args:
+        period: What one folder of the fact holds, and so the least that a merge rewrites.
     """
     store.create_namespaces(NAMESPACES)
+    keying = {"fold_invalid_towers": fold_invalid_towers}
+    settings = {"period": period, **keying}
     with store.release() as release:
-        tables = write_dimensions(records, release, calendar, run_time or datetime.now())
+        tables, sizes = write_dimensions(records, release, calendar, run_time or datetime.now())
         with scratch_tables(store.spark) as park:
-            facts = call_facts(
-                records, tables, calendar, fold_invalid_towers=fold_invalid_towers, materialize=park
-            )
-            daily_calls = records.count() / calendar.day_count
-            tables[FACT_TABLE] = write_fact(release, FACT_TABLE, facts, daily_calls)
-        verify_keys(tables)
+            facts = call_facts(records, tables, calendar, materialize=park, sizes=sizes, **keying)
+            facts = facts.withColumn(PERIOD_KEY, period.of(F.col("date_sk")))
+            tables[FACT_TABLE] = write_fact(release, FACT_TABLE, facts, settings)
+        steps = {
+            "list": partial(write_call_list, release, CALL_LIST_TABLE, tables[FACT_TABLE]),
+            "check": partial(verify_keys, tables),
+        }
+        done = run_for_each(store.spark, steps, lambda step: steps[step]())
     log.info("published the warehouse of run %s", release.run_id)
-    return tables
+    return Build(tables | {CALL_LIST_TABLE: done["list"]}, done["check"])
 
 
 def open_warehouse(store: Store) -> Warehouse:
     """The current warehouse."""
-    return store.load_all(list(PRIMARY_KEYS))
+    return store.load_all(WAREHOUSE_TABLES)
+
+
+def calendar_of(warehouse: Warehouse) -> Calendar:
+    return Calendar(*warehouse["dim.date"].agg(F.min("full_date"), F.max("full_date")).first())
+
+
+def member_builders(run_time: datetime) -> dict[str, Callable[[DataFrame], DataFrame]]:
+    """What draws each of the five dimensions that aren't generated from some records."""
+    return {
+        "dim.call_type": dimensions.call_type_dimension,
+        "dim.network_type": dimensions.network_type_dimension,
+        "dim.tower": dimensions.tower_dimension,
+        "dim.customer": partial(dimensions.customer_dimension, run_time=run_time),
+        "dim.phone": dimensions.phone_dimension,
+    }
 
 
 def write_dimensions(
     records: DataFrame, release: Release, calendar: Calendar, run_time: datetime
-) -> dict[str, DataFrame]:
-    """Write the seven dimensions side by side. Each scans only the columns it needs."""
-    spark = records.sparkSession
+) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Write the seven dimensions side by side, and measure their keys' bytes in passing."""
+    spark, points = records.sparkSession, {point.table: point for point in DIMENSIONS}
     builders = {
-        "dim.call_type": partial(dimensions.call_type_dimension, records),
-        "dim.network_type": partial(dimensions.network_type_dimension, records),
-        "dim.tower": partial(dimensions.tower_dimension, records),
-        "dim.customer": partial(dimensions.customer_dimension, records, run_time),
-        "dim.phone": partial(dimensions.phone_dimension, records),
+        **{name: partial(build, records) for name, build in member_builders(run_time).items()},
         "dim.time": partial(dimensions.time_dimension, spark),
         "dim.date": partial(dimensions.date_dimension, spark, calendar, run_time),
     }
-    return run_for_each(spark, builders, lambda name: release.write(name, builders[name]()))
+    measured = {name: Observation() for name in builders}
 
+    def write(name: str) -> DataFrame:
+        members = builders[name]()
+        size = measured_bytes(points[name].keys_in(members)).alias("size")
+        return release.write(name, members.observe(measured[name], size))
 
-def key_spans(warehouse: Warehouse) -> DataFrame:
-    """The rows of each table, and the number and range of its primary keys."""
-    keys = {name: warehouse[name].select(key) for name, key in PRIMARY_KEYS.items()}
-    return constraints.surrogate_key_spans(keys)
+    tables = run_for_each(spark, builders, write)
+    return tables, {name: seen.get["size"] for name, seen in measured.items()}
 
 
-def verify_keys(warehouse: Warehouse) -> None:
-    """Raise unless the eight primary keys, the tower id and the seven foreign keys all hold."""
-    spans = {span.table_name: span for span in key_spans(warehouse).collect()}
+def verify_keys(warehouse: Warehouse) -> DataFrame:
+    """Raise unless the eight primary keys, the tower id and the seven foreign keys all hold.
+
+    Returns the rows of each table and the range of its primary key.
+    """
+    keys = {name: warehouse[name].select(key) for name, key in PRIMARY_KEYS.items()}
+    spans = {span.table_name: span for span in constraints.surrogate_key_spans(keys).collect()}
     if broken := [name for name, span in spans.items() if span.distinct_keys != span.row_count]:
         raise KeyViolationError(f"null or repeated primary keys in {', '.join(broken)}")
     constraints.require_keys([Key("tower_id", warehouse["dim.tower"], ["tower_id"])])
     if orphan := _orphans(warehouse, spans).first():
         raise KeyViolationError(f"the fact's {orphan[0]} {orphan[1]} is not in its dimension")
+    sizes = [(name, span.row_count, span.min_key, span.max_key) for name, span in spans.items()]
+    return figures_table(warehouse[FACT_TABLE].sparkSession, sorted(sizes), SIZES_SCHEMA)
 
 
 def _orphans(warehouse: Warehouse, spans: Mapping[str, Row]) -> DataFrame:
@@ -136,19 +175,19 @@ def with_usage(
     )
 
 
-def build_in_fresh_store(spark: SparkSession, data_dir: str, in_catalog: bool = False) -> Warehouse:
+def build_in_fresh_store(spark: SparkSession, data_dir: str, in_catalog: bool = False) -> Build:
     store = Store.fresh(spark, in_catalog=in_catalog)
     return run_build(staged_records(spark, data_dir), store, run_time=FIXED_RUN_TIME)
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, check and publish the warehouse, and return the size of each stored table."""
-    return key_spans(build_in_fresh_store(spark, data_dir, in_catalog=True)).drop("distinct_keys")
+    return build_in_fresh_store(spark, data_dir, in_catalog=True).sizes
 
 
 def fact_call_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse, and return its stored fact."""
-    return build_in_fresh_store(spark, data_dir)[FACT_TABLE].select("call_sk", *FACT_COLUMNS)
+    return build_in_fresh_store(spark, data_dir).tables[FACT_TABLE].drop(PERIOD_KEY)
 
 
 def dim_call_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from dialmart.functions.towers import is_real_tower
 from dialmart.operators.fact import calendar_calls
 from dialmart.rules import DEFAULT_CALENDAR, DEFAULT_YEAR, Calendar
 from dialmart.schema import with_double_measures
+from dialmart.sources.layout import staged_between
 from dialmart.sources.store import Store
 from dialmart.sources.tables import staged_records
 
@@ -24,7 +25,8 @@ def calls_of_customer(
 ) -> DataFrame:
     """All records of one customer from ``start`` to ``end``, both included."""
     in_range = F.col("call_timestamp").between(clock_time(start), clock_time(end))
-    return records.where((F.col("customer_id") == customer_id) & in_range)
+    months = staged_between(records, start, end)
+    return months.where((F.col("customer_id") == customer_id) & in_range)
 
 
 def service_summary(records: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:

@@ -1,7 +1,7 @@
 """Catalog names for stored tables. The tables are external, so the catalog owns no files."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping
 from threading import Lock
 
 from pyspark.sql import SparkSession
@@ -32,17 +32,26 @@ def create_namespace(spark: SparkSession, name: str, path: str) -> None:
 
 
 def point_table_at(
-    spark: SparkSession, name: str, path: str, schema: str, partition_by: Sequence[str]
+    spark: SparkSession,
+    name: str,
+    path: str,
+    schema: str,
+    partition_by: str | None,
+    partitions: Mapping[str, str],
 ) -> None:
-    """Make ``name`` the Parquet files at ``path``, whatever it pointed at before."""
-    partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    """Make ``name`` the Parquet files at ``path``, or in the folder of each of its partitions."""
+    partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+    locations = " ".join(
+        f"PARTITION ({partition_by} = {_quoted(value)}) LOCATION {_quoted(folder)}"
+        for value, folder in partitions.items()
+    )
     with _CATALOG_LOCK:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.sql(
             f"CREATE TABLE {name} ({schema}) USING parquet {partitioning} LOCATION {_quoted(path)}"
         )
-        if partition_by:
-            spark.catalog.recoverPartitions(name)
+        if partitions:
+            spark.sql(f"ALTER TABLE {name} ADD {locations}")
 
 
 def _quoted(text: str) -> str:

@@ -27,14 +27,12 @@ _EXPORT_ENTRY = re.compile(
 )
 
 
-def write_export(table: DataFrame, path: str, run_id: str | None = None) -> None:
+def write_export(table: DataFrame, path: str) -> None:
     """Replace the export in the folder ``path``, which is created if it is absent.
 
-    Null and empty text are both written as an empty field; every other value survives. With a
-    ``run_id`` the finished export is stamped, so that a stale one can be told from it.
+    Null and empty text are both written as an empty field; every other value survives.
     """
-    folder = Location(table.sparkSession, path)
-    require_export_folder(folder)
+    require_export_folder(Location(table.sparkSession, path))
     clock_times = [name for name, kind in table.dtypes if kind == "timestamp_ntz"]
     (
         table.withColumns({name: F.col(name).cast("string") for name in clock_times})
@@ -42,8 +40,11 @@ def write_export(table: DataFrame, path: str, run_id: str | None = None) -> None
         .options(emptyValue="", maxRecordsPerFile=ROWS_PER_FILE, **_DIALECT)
         .csv(path)
     )
-    if run_id:
-        (folder / _RUN_STAMP).create(run_id)
+
+
+def stamp_export(spark: SparkSession, path: str, run_id: str) -> None:
+    """Mark an export as a finished run's, so that a stale or abandoned one can be told from it."""
+    (Location(spark, path) / _RUN_STAMP).create(run_id)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

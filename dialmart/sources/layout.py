@@ -1,62 +1,115 @@
 """How the two large tables lie on disk, so that a selective read skips most of them.
 
-Parquet has no indexes, so each key of the fact gets the kind of skipping that suits it:
+Both have a folder for each period, which is also what a merge rewrites. Staging files are sorted by
+customer. Parquet has no indexes, so each key of the fact gets the kind of skipping that suits it:
 
-- date: folders, one per month and one per day once days are large, and files that each hold a
-  span of time;
-- call type, network type, hour and tower: row-group and page statistics, as files are sorted by
-  them;
-- customer and phone: Bloom filters, as any one of them is absent from most row groups.
+- date: the folders, and files that each hold a span of time;
+- call type, network type and hour: row-group and page statistics, as files are sorted by them;
+- customer, phone and tower: a narrow second table that lists the calls in the order of each.
 
-Numbering the fact has already cut it into spans of time, so the layout costs no shuffle.
+No layout costs a shuffle, and none depends on the size of the table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
+from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dialmart.functions.clock import epoch_day, month_key
+from dialmart.functions.money import REVENUE
 from dialmart.sources.store import Release
 
-MONTH_KEY = "month_sk"
+# The last column of both tables, which names a row's folder: yyyymm or yyyymmdd, and 0 if undated.
+PERIOD_KEY = "period_sk"
+LISTED_KEYS = ("customer_sk", "phone_sk", "tower_sk")
 
-# Below this many calls a day, daily folders would hold files too small to read efficiently.
-CALLS_FOR_DAILY_FOLDERS = 1_000_000
+_PARQUET_OPTIONS = {"parquet.block.size": str(32 * 2**20), "parquet.page.row.count.limit": "1000"}
 
-HOURS_PER_BLOCK = 4
 
-_PARQUET_OPTIONS = {
-    "parquet.block.size": str(32 * 2**20),
-    "parquet.page.row.count.limit": "4000",
-    "parquet.bloom.filter.enabled#customer_sk": "true",
-    "parquet.bloom.filter.enabled#phone_sk": "true",
-    "parquet.bloom.filter.adaptive.enabled": "true",
-}
+class Period(StrEnum):
+    """What one folder of the fact holds. Days make merges cheaper, and small facts slower."""
 
+    MONTH = "month"
+    DAY = "day"
 
-def by_customer(records: DataFrame) -> DataFrame:
-    """Order each file of a staging table so that one customer's calls lie on a page or two."""
-    return records.sortWithinPartitions("customer_id")
+    def of(self, date_sk: Column) -> Column:
+        return date_sk if self == Period.DAY else (date_sk / 100).cast("int")
 
 
-def month_of(date_sk: Column) -> Column:
-    """The month folder, yyyymm, that holds a date key."""
-    return (date_sk / 100).cast("int")
+def with_month(records: DataFrame) -> DataFrame:
+    """Records with the ``PERIOD_KEY`` of their staging folder."""
+    return records.withColumn(PERIOD_KEY, F.zeroifnull(month_key("call_timestamp")))
 
 
-def write_fact(release: Release, name: str, facts: DataFrame, daily_calls: float) -> DataFrame:
-    """Write numbered facts, about ``daily_calls`` a day. The stored table also has ``month_sk``."""
-    folders = [MONTH_KEY, "date_sk"] if daily_calls >= CALLS_FOR_DAILY_FOLDERS else [MONTH_KEY]
-    laid_out = facts.withColumn(MONTH_KEY, month_of(F.col("date_sk")))
-    # Sorting by blocks of hours, not by hours, leaves long runs in which towers are in order.
-    hours = F.floor(F.col("time_sk") / HOURS_PER_BLOCK)
-    order = [*folders, "call_type_sk", "network_type_sk", hours, "tower_sk"]
-    return release.write(name, laid_out.sortWithinPartitions(*order), folders, _PARQUET_OPTIONS)
+def write_staging(
+    release: Release, name: str, records: DataFrame, notes: Mapping[str, object] | None = None
+) -> DataFrame:
+    """Write records by month, in files where one customer's calls lie on a page or two."""
+    laid_out = with_month(records).sortWithinPartitions(PERIOD_KEY, "customer_id")
+    return release.write(name, laid_out, PERIOD_KEY, notes=notes)
 
 
-def has_key(key: str, values: Sequence[int]) -> Column:
-    """The condition that selects some values of a dimension key and lets the scan skip the rest."""
-    matches = F.col(key).isin(*values)
+def staged_between(records: DataFrame, first: date, last: date) -> DataFrame:
+    """A staging table's records less the folders outside a span. Other tables pass unchanged."""
+    if PERIOD_KEY not in records.columns:
+        return records
+    return records.where(F.col(PERIOD_KEY).between(_month(first), _month(last))).drop(PERIOD_KEY)
+
+
+def staged_on(records: DataFrame, days: DataFrame) -> DataFrame:
+    """The records of each ``call_date`` in a small table, by conditions that the scan can use."""
+    time, day = F.col("call_timestamp"), F.col("call_date")
+    numbers, months = days.agg(F.collect_set(epoch_day(day)), F.collect_set(month_key(day))).first()
+    if not numbers:
+        return records.limit(0)
+    if PERIOD_KEY in records.columns:
+        records = records.where(F.col(PERIOD_KEY).isin(months))
+    bounds = min(numbers), max(numbers) + 1
+    start, end = (F.date_from_unix_date(F.lit(bound)).cast("timestamp_ntz") for bound in bounds)
+    return records.where((time >= start) & (time < end) & epoch_day(time).isin(numbers))
+
+
+def write_fact(
+    release: Release, name: str, facts: DataFrame, notes: Mapping[str, object] | None = None
+) -> DataFrame:
+    """Write numbered facts that end in their ``PERIOD_KEY``."""
+    order = [PERIOD_KEY, "call_type_sk", "network_type_sk", "time_sk", "call_sk"]
+    laid_out = facts.sortWithinPartitions(*order)
+    return release.write(name, laid_out, PERIOD_KEY, _PARQUET_OPTIONS, notes)
+
+
+def write_call_list(release: Release, name: str, facts: DataFrame) -> DataFrame:
+    """Write each stored fact's ``call_sk`` and revenue under each of its ``LISTED_KEYS``."""
+    listed = facts.unpivot(["call_sk", REVENUE, PERIOD_KEY], list(LISTED_KEYS), "key_name", "key")
+    laid_out = (
+        listed.dropna(subset="key")
+        .select("key_name", "key", "call_sk", REVENUE, PERIOD_KEY)
+        .sortWithinPartitions(PERIOD_KEY, "key_name", "key")
+    )
+    return release.write(name, laid_out, PERIOD_KEY, _PARQUET_OPTIONS)
+
+
+def calls_with(
+    facts: DataFrame, call_list: DataFrame, key: str, values: Sequence[int]
+) -> DataFrame:
+    """``call_sk`` and revenue of the calls with some values of a key, read where that is least."""
+    if key in LISTED_KEYS:
+        calls = call_list.where((F.col("key_name") == key) & F.col("key").isin(*values))
+    else:
+        calls = facts.where(F.col(key).isin(*values))
     if key == "date_sk":
-        matches &= F.col(MONTH_KEY).isin(*(month_of(F.lit(day)) for day in values))
-    return matches
+        periods = [period.of(F.lit(day)) for day in values for period in Period]
+        calls = calls.where(F.col(PERIOD_KEY).isin(periods))
+    return calls.select("call_sk", REVENUE)
+
+
+def periods_in(one: DataFrame, other: DataFrame) -> list[int]:
+    """The folders that two tables' rows belong in. There are no more of them than days."""
+    periods = one.select(PERIOD_KEY).union(other.select(PERIOD_KEY)).distinct()
+    return sorted(period for period, in periods.collect())
+
+
+def _month(day: date) -> int:
+    return day.year * 100 + day.month

@@ -4,17 +4,18 @@ A job writes its tables to new folders, checks them, and only then publishes the
 by creating one small manifest. A job that stops at any point before that has changed nothing,
 and a job may read the very table it is replacing::
 
-    <root>/tables/<table>/<run id>/part-*.parquet
-    <root>/releases/<number>-<run id>.json
+    <root>/tables/<table>/_run=<run id>/[<column>=<value>/]part-*.parquet
+    <root>/releases/<number>.json
 
+A job may write just some partitions of a table; the others stay where earlier runs put them.
 Published folders are never changed or deleted here; ``Store.superseded`` lists the ones that a
 retention job can let go.
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,18 +24,32 @@ from dialmart.files import Location
 from dialmart.scratch import is_single_process, new_folder
 from dialmart.sources import catalog
 
+_RUN = "_run"
+
 
 class MissingTableError(LookupError):
     """No release of the store holds a table."""
 
 
+class ConflictError(RuntimeError):
+    """Another job has replaced a table that this one was about to replace."""
+
+
 @dataclass(frozen=True)
 class Version:
-    """One written copy of a table."""
+    """One state of a table.
+
+    Attributes:
+        run_id: The run that wrote it, or the last that wrote any of it.
+        partitions: For each value of the column ``partition_by``, the run that wrote its folder.
+        notes: The settings and statistics that it was made with, and that a merge must keep to.
+    """
 
     run_id: str
     schema: str
-    partition_by: Sequence[str]
+    partition_by: str | None = None
+    partitions: Mapping[str, str] = field(default_factory=dict)
+    notes: Mapping[str, object] = field(default_factory=dict)
 
 
 class Store:
@@ -50,13 +65,20 @@ class Store:
         self.root = Location(spark, root).qualified()
         self.in_catalog = in_catalog
         self._releases = self.root / "releases"
+        # The newest release at the time that each table was last looked up.
+        self._read_at: dict[str, int] = {}
 
     @classmethod
     def default(cls, spark: SparkSession) -> "Store":
-        """The store in the session's warehouse folder."""
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        if warehouse.startswith("file:") and not is_single_process(spark):
-            raise RuntimeError(f"{warehouse} may be local to one machine; name the store's folder")
+        """The store in the session's warehouse folder.
+
+        As with the scratch folder, a cluster must name one. Spark's fallback is a local folder.
+        """
+        setting = "spark.sql.warehouse.dir"
+        warehouse = spark.conf.get(setting)
+        is_fallback = warehouse.startswith("file:") and warehouse.endswith("/spark-warehouse")
+        if is_fallback and not is_single_process(spark):
+            raise RuntimeError(f"set {setting} to a folder that all executors share")
         return cls(spark, f"{warehouse}/dialmart")
 
     @classmethod
@@ -67,9 +89,10 @@ class Store:
     @contextmanager
     def release(self) -> Iterator["Release"]:
         """Collect new tables, and publish them together if the block ends without an error."""
-        release = Release(self)
+        release = Release(self, self._newest_number())
         yield release
-        self._publish(release)
+        if release.versions:
+            self._publish(release)
 
     def save(self, name: str, table: DataFrame) -> DataFrame:
         """Replace one table and return it as stored."""
@@ -83,23 +106,31 @@ class Store:
         """The current tables as of one moment, even while another job is publishing."""
         return {name: self.read(name, version) for name, version in self.versions(names).items()}
 
+    def holds(self, name: str) -> bool:
+        return any(name in manifest for _, manifest in self._manifests())
+
+    def version(self, name: str) -> Version:
+        return self.versions([name])[name]
+
     def versions(self, names: Sequence[str]) -> dict[str, Version]:
         """The current version of each named table."""
-        found: dict[str, Version] = {}
-        for manifest in self._manifests():
-            found = manifest | found
+        found, newest = {}, 0
+        for number, manifest in self._manifests():
+            found, newest = manifest | found, max(newest, number)
             if all(name in found for name in names):
+                self._read_at |= dict.fromkeys(names, newest)
                 return {name: found[name] for name in names}
         missing = ", ".join(name for name in names if name not in found)
         raise MissingTableError(f"{self.root.path} holds no table {missing}")
 
     def superseded(self) -> list[str]:
-        """The folders of published versions that a later release has replaced."""
-        current, folders = set(), []
-        for manifest in self._manifests():
-            folders += [self.path(name, manifest[name]) for name in manifest if name in current]
-            current.update(manifest)
-        return folders
+        """The folders of published tables and partitions that a later release has replaced."""
+        current, published = {}, set()
+        for _, manifest in self._manifests():
+            for name, version in manifest.items():
+                published.update(self._folders(name, version))
+                current.setdefault(name, self._folders(name, version))
+        return sorted(published.difference(*current.values()))
 
     def create_namespaces(self, namespaces: Sequence[str]) -> None:
         if self.in_catalog:
@@ -107,35 +138,81 @@ class Store:
                 folder = self.root / "namespaces" / namespace
                 catalog.create_namespace(self.spark, namespace, folder.path)
 
-    def path(self, name: str, version: Version) -> str:
-        return (self.root / "tables" / name / version.run_id).path
+    def run_folder(self, name: str, run_id: str) -> Location:
+        return self.root / "tables" / name / f"{_RUN}={run_id}"
 
     def read(self, name: str, version: Version) -> DataFrame:
-        return self.spark.read.schema(version.schema).parquet(self.path(name, version))
-
-    def _manifests(self) -> Iterator[dict[str, Version]]:
-        """The tables of each release, newest release first."""
-        for name in self._releases.numbered_names():
-            tables = json.loads((self._releases / name).read_text())
-            yield {table: Version(**version) for table, version in tables.items()}
+        reader = self.spark.read.schema(version.schema)
+        if not version.partitions:
+            return reader.parquet(*self._folders(name, version))
+        reader = reader.schema(f"{version.schema}, {_RUN} string")
+        base = (self.root / "tables" / name).path
+        return reader.option("basePath", base).parquet(*self._folders(name, version)).drop(_RUN)
+
+    def require_no_conflict(self, release: "Release") -> int:
+        """Raise if a table of the release was replaced after it was read or the release began.
+
+        Returns the number of the newest release that was checked.
+        """
+        began, newest = release.follows, release.follows
+        since = {name: min(self._read_at.get(name, began), began) for name in release.versions}
+        for number, manifest in self._manifests(after=min(since.values(), default=began)):
+            newest = max(newest, number)
+            if lost := [name for name in manifest if since.get(name, number) < number]:
+                self._forget_reads(release)
+                raise ConflictError(f"another job has replaced {', '.join(lost)}; run again")
+        return newest
+
+    def _folders(self, name: str, version: Version) -> list[str]:
+        partitions = self._partition_folders(name, version)
+        return list(partitions.values()) or [self.run_folder(name, version.run_id).path]
+
+    def _partition_folders(self, name: str, version: Version) -> dict[str, str]:
+        return {
+            value: (self.run_folder(name, run_id) / f"{version.partition_by}={value}").path
+            for value, run_id in version.partitions.items()
+        }
+
+    def _newest_number(self) -> int:
+        return int(next(self._releases.numbered_names(), "0").removesuffix(".json"))
+
+    def _manifests(self, after: int = 0) -> Iterator[tuple[int, dict[str, Version]]]:
+        """The number and the tables of each release, newest release first."""
+        for number in range(self._newest_number(), after, -1):
+            tables = json.loads(self._manifest(number).read_text())
+            yield number, {table: Version(**version) for table, version in tables.items()}
+
+    def _manifest(self, number: int) -> Location:
+        return self._releases / f"{number:08d}.json"
+
+    def _forget_reads(self, release: "Release") -> None:
+        for name in release.versions:
+            self._read_at.pop(name, None)
 
     def _publish(self, release: "Release") -> None:
-        number = 1 + int(next(self._releases.numbered_names(), "0").split("-")[0])
+        """Two jobs that pass the check together want the same manifest, and only one gets it."""
         tables = {name: asdict(version) for name, version in release.versions.items()}
-        manifest = self._releases / f"{number:08d}-{release.run_id}.json"
-        manifest.create(json.dumps(tables, indent=2))
+        self._manifest(self.require_no_conflict(release) + 1).create(json.dumps(tables, indent=2))
+        self._forget_reads(release)
         if self.in_catalog:
             self.create_namespaces(sorted({name.split(".")[0] for name in tables if "." in name}))
             for name, version in release.versions.items():
-                path = self.path(name, version)
-                catalog.point_table_at(self.spark, name, path, version.schema, version.partition_by)
+                catalog.point_table_at(
+                    self.spark,
+                    name,
+                    self.run_folder(name, version.run_id).path,
+                    version.schema,
+                    version.partition_by,
+                    self._partition_folders(name, version),
+                )
 
 
 class Release:
     """The tables that one run has written and nobody else sees yet."""
 
-    def __init__(self, store: Store) -> None:
+    def __init__(self, store: Store, follows: int) -> None:
         self.store = store
+        self.follows = follows
         self.run_id = uuid4().hex
         self.versions: dict[str, Version] = {}
 
@@ -143,15 +220,38 @@ class Release:
         self,
         name: str,
         table: DataFrame,
-        partition_by: Sequence[str] = (),
+        partition_by: str | None = None,
         options: Mapping[str, str] | None = None,
+        notes: Mapping[str, object] | None = None,
     ) -> DataFrame:
-        """Write a new version of a table and return it, read back from its files."""
+        """Write a new version of a table and return it, read back from its files.
+
+        The column ``partition_by`` must come last, and hold only whole numbers or plain words.
+        """
         catalog.require_plain_name(name)
         if self.store.in_catalog:
             catalog.require_replaceable(self.store.spark, name)
-        version = Version(self.run_id, table.schema.toNullable().toDDL(), partition_by)
-        writer = table.write.partitionBy(*partition_by).options(**(options or {}))
-        writer.parquet(self.store.path(name, version))
-        self.versions[name] = version
-        return self.store.read(name, version)
+        folder = self.store.run_folder(name, self.run_id)
+        table.write.options(**(options or {})).parquet(folder.path, partitionBy=partition_by)
+
+        entries = folder.names() if partition_by else []
+        partitions = {entry.partition("=")[2]: self.run_id for entry in entries if "=" in entry}
+        schema = table.schema.toNullable().toDDL()
+        self.versions[name] = Version(self.run_id, schema, partition_by, partitions, notes or {})
+        return self.store.read(name, self.versions[name])
+
+    def keep_partitions(self, name: str, earlier: Version, but: Collection[object]) -> DataFrame:
+        """Add the notes and partitions of an earlier version to a table just written.
+
+        ``but`` are the partitions that the written rows replace. Returns the whole table.
+        """
+        written, replaced = self.versions[name], set(map(str, but))
+        kept = {value: run for value, run in earlier.partitions.items() if value not in replaced}
+        if (written.schema, written.partition_by) != (earlier.schema, earlier.partition_by):
+            raise ValueError(f"the new partitions of {name} aren't laid out like the others")
+        if doubled := kept.keys() & written.partitions.keys():
+            raise ValueError(f"the partitions {sorted(doubled)} of {name} are both new and kept")
+        self.versions[name] = replace(
+            written, partitions=kept | written.partitions, notes=earlier.notes | written.notes
+        )
+        return self.store.read(name, self.versions[name])

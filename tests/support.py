@@ -157,6 +157,19 @@ def column_of(table: DataFrame, column: str) -> list:
     return [value for value, in rows_of(table, column)]
 
 
+def untouched_periods(before: DataFrame, after: DataFrame) -> set[int]:
+    """The periods in which two versions of a table read the very same files."""
+    files = set(before.inputFiles()) & set(after.inputFiles())
+    return {int(file.split("/")[-2].partition("=")[2]) for file in files}
+
+
+def rows_scanned(table: DataFrame) -> int:
+    """How many rows the one scan of a query reads."""
+    execution = table._jdf.queryExecution()
+    execution.toRdd().count()
+    return execution.executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
     for name in TABLE_SCHEMAS:

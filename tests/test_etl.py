@@ -3,20 +3,21 @@
 import csv
 import logging
 from dataclasses import replace
+from pathlib import Path
 
 import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 
 from dialmart.operators import cleaning
-from dialmart.plans import etl, refresh, stages
+from dialmart.plans import etl, refresh, replay, stages
 from dialmart.plans.etl import STAGING_TABLE, InputFormat, Ledger, run_etl
 from dialmart.plans.refresh import run_refresh
 from dialmart.rules import DEFAULT_RULES, STRICT_RULES
 from dialmart.schema import RAW_SCHEMA, MissingColumnsError
 from dialmart.sources import csv_writer
 from dialmart.sources.database import Database
-from dialmart.sources.store import MissingTableError
+from dialmart.sources.store import MissingTableError, Store
 from dialmart.sources.tables import raw_records
 from dialmart.statements import statement
 from tests.support import (
@@ -133,7 +134,7 @@ def test_real_files_give_the_same_table_as_their_landed_lines(spark, sample_dir,
     run = run_etl(spark, str(tmp_path / "landed" / "*.csv"), None, store=store)
     assert_matches_sql(run.records, statement("cdr_etl"), sample_dir)
     for file in run.records.inputFiles():
-        assert pd.read_parquet(file).customer_id.is_monotonic_increasing
+        assert pd.read_parquet(file, partitioning=None).customer_id.is_monotonic_increasing
 
 
 @pytest.mark.parametrize("input_format", list(InputFormat))
@@ -148,6 +149,18 @@ def test_an_empty_landing_folder_does_not_empty_the_staging_table(spark, store,
         run_etl(spark, str(tmp_path), None, store=store)
 
 
+def test_a_folder_of_refused_files_leaves_the_old_table_and_export(
+    spark, landed, output, store, tmp_path
+):
+    (tmp_path / "landed" / "c.csv").write_text(f"{CSV_HEADER.upper()}\n{LINES[0]}")
+    run = run_etl(spark, landed, output, store=store)
+    assert run.intake == etl.Intake(files_read=2, files_refused=1, lines_rejected=2)
+
+    with pytest.raises(MissingColumnsError, match="files_refused=1"):
+        run_etl(spark, f"{landed}/c.csv", output, store=store)
+    refresh.verify_output(run, store, STAGING_TABLE, output)
+
+
 def test_a_failed_export_fails_the_run_and_publishes_no_table(
     spark, landed, output, store, monkeypatch
 ):
@@ -212,6 +225,15 @@ class TestRefresh:
             with pytest.raises(etl.ReconciliationError, match="not from run"):
                 refresh.verify_output(run, store, STAGING_TABLE, output)
 
+    @pytest.mark.parametrize("lines_left", [0, -1])
+    def test_an_emptied_or_short_export_fails(self, spark, landed, output, store, lines_left):
+        run = run_etl(spark, landed, output, store=store)
+        for part in Path(output).glob("part-*"):
+            part.write_text("".join(part.read_text().splitlines(keepends=True)[:lines_left]))
+            part.with_name(f".{part.name}.crc").unlink()
+        with pytest.raises(etl.ReconciliationError, match="the output has"):
+            refresh.verify_output(run, store, STAGING_TABLE, output)
+
     def test_a_missing_column_fails_before_any_write(self, spark, output, store, tmp_path):
         schema = RAW_SCHEMA.removesuffix(", roaming string")
         raw = write_parquet(tmp_path / "in" / "raw.parquet", [raw_row()], schema)
@@ -233,6 +255,20 @@ def test_every_raw_row_is_either_kept_or_dropped(spark, awkward_dir, formats):
     assert dropped.drop("reason").exceptAll(cleaning.nan_to_null(raw)).isEmpty()
 
 
+def test_a_replay_ends_as_a_cleaning_that_knew_the_formats(spark, awkward_dir, store):
+    def stored(store: Store) -> list:
+        tables = store.load_all([stages.CLEANED_TABLE, stages.DROPPED_TABLE]).values()
+        return [rows_of(table.drop(stages.INTAKE)) for table in tables]
+
+    raw, lenient = raw_records(spark, awkward_dir), Store.fresh(spark)
+    rules = replace(DEFAULT_RULES, extra_timestamp_formats=replay.FURTHER_FORMATS)
+    stages.clean_and_quarantine(raw, lenient, rules)
+    stages.clean_and_quarantine(raw, store)
+    for formats in ({None, *replay.FURTHER_FORMATS}, {None}):
+        assert set(column_of(replay.replay_timestamps(store), "matched_format")) == formats
+        assert stored(store) == stored(lenient)
+
+
 def test_the_stages_report_their_counts(spark, tmp_path, awkward_dir, caplog):
     data_dir = write_tables(tmp_path, cdr_raw=[raw_row()] * 3)
     with caplog.at_level(logging.INFO, "dialmart"):

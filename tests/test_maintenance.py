@@ -7,8 +7,8 @@ import pytest
 from dialmart.operators import dimensions
 from dialmart.operators.constraints import KeyViolationError
 from dialmart.plans import maintenance
-from dialmart.plans.etl import STAGING_TABLE
-from dialmart.rules import DEFAULT_CALENDAR, FIXED_RUN_TIME
+from dialmart.plans.etl import STAGING_TABLE, run_etl
+from dialmart.rules import DEFAULT_CALENDAR, DEFAULT_RULES, FIXED_RUN_TIME, STRICT_RULES
 from dialmart.schema import FEED_SCHEMA, RECORD_COLUMNS
 from dialmart.sources.store import MissingTableError
 from tests.support import (
@@ -20,8 +20,10 @@ from tests.support import (
     delivery,
     frame,
     rows_of,
+    untouched_periods,
     version,
 )
+from tests.worked_example import write_export
 
 APRIL_1, APRIL_2, APRIL_3 = (datetime(2024, 4, day, 9) for day in (1, 2, 3))
 
@@ -47,7 +49,8 @@ def feed(spark):
 
 
 def test_the_latest_delivery_replaces_all_rows_of_its_call(staged, feed, store):
-    merged = maintenance.merge_feed(staged, feed, store)
+    maintenance.stage_records(staged, store)
+    merged = maintenance.merge_feed(feed, store)
     assert rows_of(merged, "call_id", "revenue_naira", "merge_action") == [
         (None, 100, "kept"),
         ("moved", None, "updated"),
@@ -57,10 +60,30 @@ def test_the_latest_delivery_replaces_all_rows_of_its_call(staged, feed, store):
     ]
     assert column_of(store.load(maintenance.UNMATCHED_TABLE), "delivery_id") == [4]
 
-    again = maintenance.merge_feed(store.load(STAGING_TABLE), feed, store)
+    again = maintenance.merge_feed(feed, store)
     assert rows_of(again, *RECORD_COLUMNS) == rows_of(merged, *RECORD_COLUMNS)
 
 
+@pytest.mark.parametrize(
+    ("rules", "month", "band"), [(DEFAULT_RULES, "April", "Good"), (STRICT_RULES, 4, "Fair")]
+)
+def test_a_merge_keeps_the_derived_columns_and_the_other_months_files(
+    spark, store, tmp_path, rules, month, band
+):
+    landed = write_export(tmp_path / "landed")
+    run_etl(spark, landed, None, store=store, rules=rules, quarantine_timestamps=True)
+    before = store.load(STAGING_TABLE)
+    correction = delivery(1, call_id="c04", revenue_naira=5000, call_duration_seconds=90)
+    maintenance.merge_feed(frame(spark, [correction], FEED_SCHEMA), store)
+
+    after = store.load(STAGING_TABLE)
+    assert after.dtypes == before.dtypes
+    assert untouched_periods(before, after) == {202402, 202501}
+    assert rows_of(after.where("call_id != 'c04'")) == rows_of(before.where("call_id != 'c04'"))
+    [corrected] = rows_of(after.where("call_id = 'c04'"))
+    assert corrected[13:21] == (True, True, 1.5, month, 9, "Monday", True, band)
+
+
 def test_only_touched_days_are_restated(spark, staged, feed, store):
     stored = [(APRIL_1.date(), 2, 105), (APRIL_3.date(), 77, 77)]
     schema = "call_date date, calls bigint, revenue decimal(18,2)"
@@ -71,7 +94,8 @@ def test_only_touched_days_are_restated(spark, staged, feed, store):
     assert rows_of(restated) == [(APRIL_1.date(), 2, 0, 105, 0), (APRIL_2.date(), 0, 2, 0, 100)]
     assert rows_of(store.load(maintenance.DAILY_TOTALS_TABLE)) == expected
 
-    for before_or_after_the_merge in (staged, maintenance.merge_feed(staged, feed, store)):
+    stored = maintenance.stage_records(staged, store)
+    for before_or_after_the_merge in (stored, maintenance.merge_feed(feed, store)):
         maintenance.restate_daily_totals(before_or_after_the_merge, feed, store)
         assert rows_of(store.load(maintenance.DAILY_TOTALS_TABLE)) == expected
 

@@ -1,12 +1,14 @@
 """What the physical plans must look like, since small tables can't show what they would cost."""
 
 import re
+from datetime import datetime
 
 import pytest
 
-from dialmart.operators import cleaning, dimensions, merges
-from dialmart.operators.fact import call_facts
-from dialmart.plans import audits, profiles, stages, warehouse
+from dialmart.operators import cleaning, dimensions
+from dialmart.operators.fact import call_facts, keyed_calls
+from dialmart.operators.lookup import not_matching
+from dialmart.plans import audits, maintenance, profiles, stages, warehouse
 from dialmart.reports import customers, estimates, network, revenue
 from dialmart.sources.tables import feed_deliveries, raw_records, staged_records
 
@@ -75,7 +77,7 @@ def test_customer_figures_need_no_distinct_aggregate(spark, awkward_dir, plan):
 
 
 def test_the_fact_is_keyed_and_numbered_in_one_shuffle(spark, awkward_dir, plan):
-    tables = warehouse.build_in_fresh_store(spark, awkward_dir)
+    tables = warehouse.build_in_fresh_store(spark, awkward_dir).tables
     text = plan(call_facts(staged_records(spark, awkward_dir), tables))
     assert len(re.findall(r"\) Exchange\nInput .*call_id", text)) == 1
     assert "SinglePartition" not in text
@@ -84,5 +86,19 @@ def test_the_fact_is_keyed_and_numbered_in_one_shuffle(spark, awkward_dir, plan)
 
 def test_a_small_feed_is_merged_without_shuffling_the_staged_rows(spark, awkward_dir, plan):
     staged, feed = staged_records(spark, awkward_dir), feed_deliveries(spark, awkward_dir)
-    text = plan(merges.upsert_calls(staged, feed).where("merge_action = 'kept'"))
-    assert operators(text, "Exchange") == 0
+    text = plan(not_matching(staged, feed, "call_id"))
+    assert operators(text, r"Exchange\nInput .*customer") == 0
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_large_dimensions_are_joined_without_sorting_the_fact(spark, awkward_dir, plan):
+    tables = warehouse.build_in_fresh_store(spark, awkward_dir).tables
+    text = plan(keyed_calls(staged_records(spark, awkward_dir), tables))
+    assert (operators(text, "ShuffledHashJoin"), operators(text, "Sort")) == (5, 0)
+    assert operators(text, r"Exchange\nInput .*call_id") == 5
+
+
+def test_a_customer_lookup_in_the_staging_table_skips_other_months(spark, awkward_dir, store, plan):
+    staged = maintenance.stage_records(staged_records(spark, awkward_dir), store)
+    calls = customers.calls_of_customer(staged, "CU1", datetime(2024, 4, 1), datetime(2024, 5, 2))
+    assert re.search(r"PartitionFilters: .*period_sk#\d+ >= 202404.*<= 202405", plan(calls))

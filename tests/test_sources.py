@@ -3,7 +3,7 @@
 import csv
 import gzip
 import io
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -15,8 +15,8 @@ from pyspark.sql import DataFrameWriter
 from dialmart import scratch
 from dialmart.schema import RECORD_COLUMNS, with_double_measures
 from dialmart.sources import csv_reader, csv_writer
-from dialmart.sources.database import Database, LoadError
-from dialmart.sources.store import MissingTableError, Store
+from dialmart.sources.database import Database, LoadError, even_spans
+from dialmart.sources.store import ConflictError, MissingTableError, Store
 from tests.support import CSV_HEADER, LINES_SCHEMA, call, column_of, frame, rows_of, settings
 
 # Made-up text, chosen to be hard to write and read back.
@@ -94,7 +94,8 @@ class TestCsvExport:
     ):
         folder = tmp_path / "new" / "export"
         for run_id in ("first", "second"):
-            csv_writer.write_export(hard_records, str(folder), run_id)
+            csv_writer.write_export(hard_records, str(folder))
+            csv_writer.stamp_export(spark, str(folder), run_id)
 
         assert csv_writer.export_run_id(spark, str(folder)) == "second"
         read_back = csv_writer.read_export(spark, str(folder), hard_records.schema)
@@ -122,17 +123,16 @@ class TestDatabase:
     def database(self, spark):
         return Database.in_process(spark)
 
-    @pytest.fixture(params=["UTC", "America/New_York"])
+    @pytest.fixture(params=["UTC", "Africa/Lagos", "America/New_York"])
     def jvm_zone(self, spark, request):
         zones = spark._jvm.java.util.TimeZone
         usual = zones.getDefault()
         zones.setDefault(zones.getTimeZone(request.param))
-        yield
+        yield request.param
         zones.setDefault(usual)
 
-    @pytest.mark.usefixtures("jvm_zone")
     def test_every_value_survives_and_any_older_table_is_replaced(
-        self, spark, database, hard_records
+        self, spark, database, hard_records, jvm_zone
     ):
         records = hard_records.union(with_double_measures(frame(spark, [call(phone_number="")])))
         database.replace_table(spark.range(3), "round_trip")
@@ -140,6 +140,18 @@ class TestDatabase:
         read_back = database.read_records(spark, "round_trip")
         assert read_back.dtypes == records.dtypes
         assert rows_of(read_back) == rows_of(records)
+        stored_as = dict(spark.read.jdbc(database.url, "round_trip").dtypes)["call_timestamp"]
+        assert stored_as == ("string" if jvm_zone == "America/New_York" else "timestamp")
+
+    def test_outlying_dates_do_not_unbalance_the_read(self):
+        april = {date(2024, 4, day): 100 for day in range(1, 31)}
+        spans = even_spans({date(1900, 1, 1): 1, **april, date(9999, 12, 31): 1}, 3)
+        assert [s.replace('"call_timestamp"', "t").replace(" 00:00:00", "") for s in spans] == [
+            "t IS NULL OR t < '2024-04-11'",
+            "t >= '2024-04-11' AND t < '2024-04-22'",
+            "t >= '2024-04-22'",
+        ]
+        assert even_spans({}, 3) == ["1 = 1"]
 
     @pytest.mark.parametrize("doubled_loads", [1, 2])
     def test_rows_doubled_by_a_retried_task_are_noticed(
@@ -201,6 +213,21 @@ class TestStore:
         [old_folder] = reopened.superseded()
         assert column_of(spark.read.parquet(old_folder), "id") == [0, 1]
 
+    def test_overlapping_jobs_do_not_lose_a_result_in_silence(self, spark, store):
+        other_job = Store(spark, store.root.path, in_catalog=False)
+        store.save("a", spark.range(1))
+        outdated = store.load("a")
+        other_job.save("a", spark.range(2))
+        with pytest.raises(ConflictError, match="replaced a"):
+            store.save("a", outdated.union(outdated))
+        with pytest.raises(ConflictError), store.release() as release:
+            other_job.save("a", spark.range(3))
+            release.write("a", spark.range(9))
+        with store.release() as release:
+            other_job.save("b", spark.range(1))
+            release.write("a", store.load("a").where("id > 0"))
+        assert column_of(other_job.load("a"), "id") == [1, 2]
+
     def test_the_catalog_follows_and_managed_tables_are_safe(self, spark, tmp_path):
         store = Store(spark, str(tmp_path))
         store.create_namespaces(["trial"])
@@ -237,5 +264,8 @@ class TestScratch:
         cluster = SimpleNamespace(sparkContext=context, conf={})
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             scratch.shared_folder(cluster)
+        cluster.conf["spark.sql.warehouse.dir"] = "file:/home/ann/spark-warehouse"
+        with pytest.raises(RuntimeError, match="spark.sql.warehouse.dir"):
+            Store.default(cluster)
         with pytest.raises(RuntimeError, match="in-process"):
             Database.in_process(cluster)

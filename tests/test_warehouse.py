@@ -3,20 +3,20 @@
 import re
 from datetime import date, datetime
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from dialmart.operators import dimensions
 from dialmart.operators.constraints import KeyViolationError
-from dialmart.operators.fact import DIMENSIONS, FACT_TABLE, call_facts
+from dialmart.operators.fact import CALL_LIST_TABLE, DIMENSIONS, FACT_TABLE, call_facts
 from dialmart.plans import star_queries, warehouse
 from dialmart.plans.etl import run_etl
 from dialmart.reports.customers import calls_of_customer
 from dialmart.rules import DEFAULT_CALENDAR, FIXED_RUN_TIME, Calendar
 from dialmart.sources import layout
 from dialmart.sources.store import Store
-from tests.support import call, column_of, frame, rows_of
+from dialmart.sources.tables import staged_records
+from tests.support import call, column_of, frame, rows_of, rows_scanned
 from tests.worked_example import write_export
 
 
@@ -33,7 +33,7 @@ def staged(spark, example_store, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def built(staged, example_store):
-    return warehouse.run_build(staged, example_store, run_time=FIXED_RUN_TIME)
+    return warehouse.run_build(staged, example_store, run_time=FIXED_RUN_TIME).tables
 
 
 def test_the_dimensions_of_the_worked_example(built):
@@ -153,55 +153,39 @@ def test_a_failed_build_changes_nothing_and_a_rebuild_repeats_the_keys(
     assert content(warehouse.open_warehouse(example_store)) == first_build
 
 
-@pytest.mark.parametrize(
-    ("daily_calls", "folder", "by_call_type"),
-    [
-        (1, "month_sk=202404", ["c06", "c04", "c02", "c03", "c01"]),
-        (10**7, "month_sk=202404/date_sk=20240430", ["c02", "c03"]),
-    ],
-)
-def test_a_day_is_read_from_one_folder_in_either_layout(
-    built, store, daily_calls, folder, by_call_type, capsys
-):
-    facts = built[FACT_TABLE].drop(layout.MONTH_KEY).coalesce(1)
-    with store.release() as release:
-        stored = layout.write_fact(release, FACT_TABLE, facts, daily_calls)
-    assert rows_of(stored, *facts.columns) == rows_of(facts)
-
-    day = stored.where(layout.has_key("date_sk", [20240430]))
-    [path] = set(column_of(day, "_metadata.file_path"))
-    assert path.rpartition("/")[0].endswith(folder)
-    day.explain("formatted")
-    assert re.search(r"PartitionFilters: .*month_sk#\d+ = 202404", capsys.readouterr().out)
-    assert pq.read_table(path.removeprefix("file:"))["call_id"].to_pylist() == by_call_type
-
-
-def test_a_read_by_any_key_skips_part_of_a_busy_fact(spark, store):
-    def drawn(name: str, choices: int) -> str:
-        return f"pmod(xxhash64(id, '{name}'), {choices}) AS {name}"
-
-    calls = 1_200_000
-    facts = spark.range(calls, numPartitions=12).selectExpr(
-        f"if(id < {calls // 2}, 20240430, 20240501) AS date_sk",
-        f"int(id div {calls // 48} % 24) AS time_sk",
-        drawn("call_type_sk", 3),
-        drawn("network_type_sk", 2),
-        drawn("tower_sk", 800),
-        drawn("customer_sk", 10**7),
-        drawn("phone_sk", 10**7),
-    )
-    with store.release() as release:
-        stored = layout.write_fact(release, FACT_TABLE, facts, calls / 2)
+@pytest.mark.parametrize(("period", "folder"), [("month", 202404), ("day", 20240430)])
+def test_a_day_is_read_from_one_folder_in_either_layout(built, staged, store, period, folder):
+    tables = warehouse.run_build(staged, store, period=layout.Period(period)).tables
+    facts = tables[FACT_TABLE]
+    assert facts.dtypes == built[FACT_TABLE].dtypes
+    assert rows_of(star_queries.top_customers(tables)) == rows_of(star_queries.top_customers(built))
+
+    day = layout.calls_with(facts, tables[CALL_LIST_TABLE], "date_sk", [20240430])
+    assert rows_of(day) == [(6, 800), (7, 800)]
+    assert rows_scanned(day) <= facts.where(F.col(layout.PERIOD_KEY) == folder).count()
 
-    for key, value in facts.first().asDict().items():
-        execution = stored.where(layout.has_key(key, [value]))._jdf.queryExecution()
-        assert execution.toRdd().count() == facts.where(F.col(key) == value).count()
-        scan = execution.executedPlan().collectLeaves().head()
-        assert scan.metrics().apply("numOutputRows").value() < 0.65 * calls, key
+
+def test_a_read_by_any_key_skips_most_of_a_fact_of_a_million_calls(
+    spark, sample_dir, built, example_store, store
+):
+    calls = staged_records(spark, sample_dir.replace("sf0.01", "sf0.1"))
+    tenfold = calls.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(10))))
+    records = store.save("records", tenfold.withColumn("call_id", F.concat("call_id", "copy")))
+    tables = warehouse.run_build(records, store).tables
+    facts, size = tables[FACT_TABLE], tables[FACT_TABLE].count()
+    assert size > 900_000
+    assert facts.dtypes == built[FACT_TABLE].dtypes
+    assert store.version(FACT_TABLE).partition_by == example_store.version(FACT_TABLE).partition_by
+
+    for name, keys in star_queries.surrogate_keys(tables, star_queries.EXAMPLE_MEMBERS).items():
+        found = layout.calls_with(facts, tables[CALL_LIST_TABLE], f"{name}_sk", keys)
+        assert 0 < found.count() == facts.where(F.col(f"{name}_sk").isin(keys)).count()
+        most = 0.1 if f"{name}_sk" in layout.LISTED_KEYS else 0.5
+        assert rows_scanned(found) < most * size, name
 
 
 def test_the_star_join_prunes_the_fact_by_month(built, capsys):
     star_queries.top_customers(built).explain("formatted")
     plan = capsys.readouterr().out
-    assert re.search(r"PartitionFilters: .*dynamicpruningexpression\(month_sk", plan)
+    assert re.search(r"PartitionFilters: .*dynamicpruningexpression\(period_sk", plan)
     assert "TakeOrderedAndProject" in plan
