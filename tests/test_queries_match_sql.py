@@ -7,15 +7,18 @@ import pytest
 
 from dialmart.plans import (
     audits,
+    drift,
     etl,
+    fact_updates,
     maintenance,
     profiles,
     refresh,
+    replay,
     stages,
     star_queries,
     warehouse,
 )
-from dialmart.reports import customers, feed, network, phones, revenue
+from dialmart.reports import customers, feed, network, outages, phones, revenue
 from dialmart.statements import statement
 from dialmart.streaming import ingest, segments, sessions, towers
 from tests.support import AS_IF_LARGE, assert_matches_sql, settings
@@ -66,6 +69,12 @@ QUERIES = [
     maintenance.tower_dimension_merge,
     maintenance.late_day_restatement,
     maintenance.holiday_update,
+    fact_updates.fact_upsert,
+    fact_updates.calendar_backfill,
+    replay.quarantine_replay,
+    drift.fact_drift_audit,
+    outages.tower_outages,
+    outages.outage_customer_impact,
     customers.customer_calls_in_range,
     customers.customer_service_dashboard,
     customers.segment_migration,

@@ -5,7 +5,7 @@ from threading import Event, Thread
 
 import pytest
 
-from dialmart.plans import maintenance, refresh, warehouse
+from dialmart.plans import fact_updates, maintenance, refresh, warehouse
 from dialmart.reports import phones
 from dialmart.statements import statement
 from tests.support import assert_matches_sql
@@ -37,6 +37,7 @@ def losing_shuffle_output(spark) -> Iterator[None]:
         refresh.daily_refresh,
         warehouse.fact_call_details,
         maintenance.staging_upsert,
+        fact_updates.calendar_backfill,
         phones.overlapping_calls,
     ],
     ids=lambda query: query.__name__,
