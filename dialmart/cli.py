@@ -9,25 +9,52 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from dialmart.operators import profiling
-from dialmart.plans import audits, etl, maintenance, stages, star_queries, warehouse
+from dialmart.plans import (
+    audits,
+    drift,
+    etl,
+    fact_updates,
+    maintenance,
+    replay,
+    stages,
+    star_queries,
+    warehouse,
+)
 from dialmart.plans.etl import InputFormat
 from dialmart.plans.publishing import REPORTS, Scope, publish_report
 from dialmart.plans.refresh import run_refresh
 from dialmart.reports.customers import calls_of_customer
 from dialmart.reports.feed import daily_lateness
 from dialmart.reports.revenue import APRIL
-from dialmart.rules import DEFAULT_RULES, DEFAULT_YEAR, STRICT_RULES, TRAINING_CUTOFF, Calendar
+from dialmart.rules import (
+    DEFAULT_RULES,
+    DEFAULT_YEAR,
+    STRICT_RULES,
+    TRAINING_CUTOFF,
+    Calendar,
+    Rules,
+)
 from dialmart.schema import FEED_SCHEMA, RAW_SCHEMA, STAGED_SCHEMA
 from dialmart.scratch import Materialize, scratch_tables
 from dialmart.session import build_session
-from dialmart.sources import csv_reader
+from dialmart.sources import csv_reader, csv_writer
 from dialmart.sources.database import Database
+from dialmart.sources.layout import Period
 from dialmart.sources.store import Store
 from dialmart.sources.tables import select_record
 from dialmart.streaming import ingest, segments, sessions, towers
 from dialmart.streaming.runner import arriving_files, run_chain
 
-ROWS_SHOWN = 50
+# Results are stored whole. The screen gets a preview of this many rows.
+PREVIEW_ROWS = 50
+
+# The raw records behind each finding of a profile.
+INSPECTIONS: dict[str, Callable[[DataFrame, Namespace], DataFrame]] = {
+    "duplicate_rows": lambda raw, args: profiling.duplicated(raw),
+    "negative_durations": lambda raw, args: profiling.with_negative_duration(raw),
+    "phones_by_length": lambda raw, args: profiling.phones_of_length(raw, args.length),
+    "preview_records": lambda raw, args: profiling.preview(raw, args.order_by, args.rows),
+}
 
 # The schema that each stream reads, and the job that it runs.
 STREAMS = {
@@ -52,6 +79,16 @@ _OPTIONS = {
     "--month": {"type": int, "choices": range(1, 13), "default": APRIL},
     "--cutoff": {"type": date.fromisoformat, "help": "end of training; default: 1 October"},
     "--every": {"help": "keep running at an interval such as '5 minutes'"},
+    "--run-time": {"type": datetime.fromisoformat, "help": "when new versions start; default: now"},
+    "--history": {"help": "customer versions in Parquet; default: dim.customer"},
+    "--folders": {"type": Period, "choices": list(Period), "default": Period.MONTH},
+    "--csv": {"help": "also export the result to this folder"},
+    "--length": {"type": int, "default": 14, "help": "length of the phone numbers to list"},
+    "--order-by": {"nargs": "+", "default": ["call_timestamp"], "help": "order of the preview"},
+    "--rows": {"type": int, "default": 5, "help": "records to preview"},
+    "finding": {"choices": list(INSPECTIONS)},
+    "first_day": {"type": date.fromisoformat},
+    "last_day": {"type": date.fromisoformat},
     "customer": {},
     "start": {"type": datetime.fromisoformat},
     "end": {"type": datetime.fromisoformat},
@@ -64,44 +101,61 @@ def _profile(args: Namespace, store: Store) -> None:
     """Assess a raw export without loading it."""
     with scratch_tables(store.spark) as park:
         raw = _raw_records(args, store.spark, park)
-        _show(profiling.quality_report(raw))
-        _show(profiling.column_profile(raw))
-        _show(profiling.value_counts(raw))
-        _show(profiling.phone_lengths(raw).orderBy("stage", "phone_length"))
+        _deliver(store, "raw_quality_report", profiling.quality_report(raw))
+        _deliver(store, "profile_columns", profiling.column_profile(raw))
+        _deliver(store, "category_value_counts", profiling.value_counts(raw))
+        lengths = profiling.phone_lengths(raw)
+        _deliver(store, "phone_length_histogram", lengths, "stage", "phone_length")
+
+
+def _inspect(args: Namespace, store: Store) -> None:
+    """List the raw records behind one finding of the profile, or preview the first few."""
+    with scratch_tables(store.spark) as park:
+        found = INSPECTIONS[args.finding](_raw_records(args, store.spark, park), args)
+        _deliver(store, args.finding, found, csv=args.csv)
 
 
 def _audit_files(args: Namespace, store: Store) -> None:
     """Check the header and lines of each landed CSV file, and look for files sent twice."""
     lines = csv_reader.read_lines(store.spark, args.input)
-    _show(store.save("reports.input_file_audit", audits.audit_files(lines)))
-    _show(store.save("reports.resent_files", audits.find_resent_files(lines)))
+    _deliver(store, "input_file_audit", audits.audit_files(lines))
+    _deliver(store, "resent_files", audits.find_resent_files(lines))
 
 
 def _etl(args: Namespace, store: Store) -> None:
     """Clean, validate and enrich raw exports into the staging table and a processed CSV."""
-    etl.run_etl(store.spark, args.input, args.output, store=store, **_load_options(args))
+    run = etl.run_etl(store.spark, args.input, args.output, store=store, **_load_options(args))
+    print(run.intake, run.ledger, sep="\n")
 
 
 def _refresh(args: Namespace, store: Store) -> None:
     """Run the load between checks of its input and output, with one retry. Schedule this daily."""
-    run_refresh(store.spark, args.input, args.output, store=store, **_load_options(args))
+    print(run_refresh(store.spark, args.input, args.output, store=store, **_load_options(args)))
 
 
 def _conform(args: Namespace, store: Store) -> None:
     """Load raw exports into the declared staging schema, with its limits and primary key."""
     with scratch_tables(store.spark) as park:
-        stages.load_declared_staging(_raw_records(args, store.spark, park), store, args.table)
+        raw = _raw_records(args, store.spark, park)
+        stages.load_declared_staging(raw, store, args.table, _rules(args, STRICT_RULES))
 
 
 def _trace_drops(args: Namespace, store: Store) -> None:
-    """Quarantine every raw record that cleaning drops, with the reason."""
+    """Store the cleaned records, and quarantine every one that cleaning drops, with the reason."""
     with scratch_tables(store.spark) as park:
-        dropped = stages.quarantine_dropped(_raw_records(args, store.spark, park), store)
-    _show(dropped.groupBy("reason").count())
+        raw = _raw_records(args, store.spark, park)
+        dropped = stages.clean_and_quarantine(raw, store, _rules(args))
+    _deliver(store, "drops_by_reason", dropped.groupBy("reason").count())
+
+
+def _replay_quarantine(args: Namespace, store: Store) -> None:
+    """Retry the records that trace-drops quarantined for their timestamp, in further formats."""
+    tried = replay.replay_timestamps(store, args.timestamp_format or replay.FURTHER_FORMATS)
+    _deliver(store, "retries_by_format", tried.groupBy("matched_format").count())
 
 
 def _warehouse(args: Namespace, store: Store) -> None:
-    """Rebuild the star schema from the staging table."""
+    """Rebuild the star schema from the staging table, with new keys."""
     database = _database(args)
     records = database.read_records(store.spark, args.table) if database else store.load(args.table)
     with scratch_tables(store.spark) as park:
@@ -110,49 +164,74 @@ def _warehouse(args: Namespace, store: Store) -> None:
             park(records) if database else records,
             store,
             Calendar.of_year(args.year),
+            args.run_time,
             fold_invalid_towers=args.fold_invalid_towers,
+            period=args.folders,
         )
-    _show(warehouse.key_spans(built))
+    _deliver(store, "warehouse_sizes", built.sizes)
+
+
+def _upsert_fact(args: Namespace, store: Store) -> None:
+    """Apply a feed's new and corrected calls to the stored fact, keeping all existing keys."""
+    fact_updates.upsert_fact(store.spark.read.parquet(args.input), store, args.run_time)
+    _preview(store, fact_updates.MERGED_FACTS_TABLE)
+
+
+def _extend_calendar(args: Namespace, store: Store) -> None:
+    """Widen the warehouse's calendar, and add the staged calls that it had shut out."""
+    calendar = Calendar(args.first_day, args.last_day)
+    added = fact_updates.extend_calendar(store.load(args.table), store, calendar, args.run_time)
+    print(f"added {added.count()} calls")
+
+
+def _audit_drift(args: Namespace, store: Store) -> None:
+    """List the calls on which the stored fact and the staging table differ."""
+    _deliver(store, "fact_drift_audit", drift.audit_drift(store, args.table), csv=args.csv)
 
 
 def _top_customers(args: Namespace, store: Store) -> None:
     """Show a month's ten best customers from the stored warehouse."""
-    _show(star_queries.top_customers(warehouse.open_warehouse(store), args.month))
+    best = star_queries.top_customers(warehouse.open_warehouse(store), args.month)
+    _deliver(store, "top_customers", best)
 
 
 def _end_to_end(args: Namespace, store: Store) -> None:
     """Load raw exports, rebuild the warehouse and show a month's ten best customers."""
     calendar = Calendar.of_year(args.year)
-    _show(star_queries.run_end_to_end(store, args.input, args.format, calendar, args.month))
+    best = star_queries.run_end_to_end(
+        store, args.input, args.format, calendar, args.month, args.run_time, _rules(args)
+    )
+    _deliver(store, "top_customers", best)
 
 
 def _customer_calls(args: Namespace, store: Store) -> None:
-    """Show one customer's staged records between two times, both included."""
+    """Find one customer's staged records between two times, both included."""
     calls = calls_of_customer(store.load(args.table), args.customer, args.start, args.end)
-    _show(calls.orderBy("call_timestamp"))
+    _deliver(store, "customer_calls", calls, "call_timestamp", csv=args.csv)
 
 
 def _audit_feed(args: Namespace, store: Store) -> None:
     """Measure how late a feed is, and which of its values the warehouse doesn't know."""
     feed, staged = store.spark.read.parquet(args.input), store.load(args.table)
     orphans = audits.audit_incoming(feed, staged, Calendar.of_year(args.year))
-    _show(store.save("reports.feed_lateness", daily_lateness(feed)))
-    _show(store.save("reports.check_foreign_keys", orphans))
+    _deliver(store, "feed_lateness", daily_lateness(feed))
+    _deliver(store, "check_foreign_keys", orphans)
 
 
 def _merge_feed(args: Namespace, store: Store) -> None:
     """Restate the daily totals that a feed touches, and merge it into the staging table."""
-    feed, staged = store.spark.read.parquet(args.input), store.load(args.table)
-    _show(maintenance.restate_daily_totals(staged, feed, store).orderBy("call_date"))
-    maintenance.merge_feed(staged, feed, store, args.table)
+    feed = store.spark.read.parquet(args.input)
+    restated = maintenance.restate_daily_totals(store.load(args.table), feed, store)
+    _deliver(store, "late_day_restatement", restated, "call_date")
+    maintenance.merge_feed(feed, store, args.table)
 
 
 def _update_dimensions(args: Namespace, store: Store) -> None:
     """Add new towers and customer versions from the staging table, keeping all existing keys."""
     staged = store.load(args.table)
     known_towers = maintenance.update_towers(store.load("dim.tower"), staged, store)
-    history = maintenance.update_customers(store.load("dim.customer"), staged, store)
-    _show(audits.audit_dimension_keys(history, known_towers))
+    history = maintenance.update_customers(store.load("dim.customer"), staged, store, args.run_time)
+    _deliver(store, "check_dimension_keys", audits.audit_dimension_keys(history, known_towers))
 
 
 def _holidays(args: Namespace, store: Store) -> None:
@@ -164,47 +243,53 @@ def _report(args: Namespace, store: Store) -> None:
     """Publish reports and model scores as reports.NAME."""
     cutoff = args.cutoff or TRAINING_CUTOFF.replace(year=args.year)
     for name in args.reports:
-        _show(publish_report(name, Scope(store, args.table, args.year, cutoff)))
+        publish_report(name, Scope(store, args.table, args.year, cutoff, args.history))
+        _preview(store, f"reports.{name}")
 
 
 def _stream(args: Namespace, store: Store) -> None:
     """Keep a table current from arriving Parquet files. Stops when caught up, unless --every."""
     schema, make_job = STREAMS[args.stream]
     needed = ["dim.customer", "dim.tower"] if make_job is ingest.fact_append else []
+    options = {"rules": _rules(args)} if make_job is ingest.clean_ingest else {}
     arriving = arriving_files(store.spark, args.input, schema)
-    run_chain([make_job(arriving, *map(store.load, needed), args.output)], args.every)
+    run_chain([make_job(arriving, *map(store.load, needed), args.output, **options)], args.every)
 
 
 def _stream_csv(args: Namespace, store: Store) -> None:
     """Clean and validate CSV exports as they arrive. Stops when caught up, unless --every."""
     text = arriving_files(store.spark, args.input, ingest.TEXT_SCHEMA, "text")
-    run_chain(ingest.csv_ingest(text, args.output), args.every)
+    run_chain(ingest.csv_ingest(text, args.output, _rules(args)), args.every)
 
 
-_LOAD_OPTIONS = (
-    "--input --format --output --table --database "
-    "--strict --quarantine-timestamps --timestamp-format"
-)
+_RAW_OPTIONS = "--input --format --timestamp-format"
+_LOAD_OPTIONS = f"{_RAW_OPTIONS} --output --table --database --strict --quarantine-timestamps"
+_BUILD_OPTIONS = "--table --database --year --run-time --folders --fold-invalid-towers"
 
 # Each command's handler and the options that it takes.
 _COMMANDS: dict[str, tuple[Callable[[Namespace, Store], None], str]] = {
     "profile": (_profile, "--input --format"),
+    "inspect": (_inspect, "finding --input --format --length --order-by --rows --csv"),
     "audit-files": (_audit_files, "--input"),
     "etl": (_etl, _LOAD_OPTIONS),
     "refresh": (_refresh, _LOAD_OPTIONS),
-    "conform": (_conform, "--input --format --table"),
-    "trace-drops": (_trace_drops, "--input --format"),
-    "warehouse": (_warehouse, "--table --database --year --fold-invalid-towers"),
+    "conform": (_conform, f"{_RAW_OPTIONS} --table"),
+    "trace-drops": (_trace_drops, _RAW_OPTIONS),
+    "replay-quarantine": (_replay_quarantine, "--timestamp-format"),
+    "warehouse": (_warehouse, _BUILD_OPTIONS),
+    "upsert-fact": (_upsert_fact, "--input --run-time"),
+    "extend-calendar": (_extend_calendar, "first_day last_day --table --run-time"),
+    "audit-drift": (_audit_drift, "--table --csv"),
     "top-customers": (_top_customers, "--month"),
-    "end-to-end": (_end_to_end, "--input --format --year --month"),
-    "customer-calls": (_customer_calls, "customer start end --table"),
+    "end-to-end": (_end_to_end, f"{_RAW_OPTIONS} --year --month --run-time"),
+    "customer-calls": (_customer_calls, "customer start end --table --csv"),
     "audit-feed": (_audit_feed, "--input --table --year"),
     "merge-feed": (_merge_feed, "--input --table"),
-    "update-dimensions": (_update_dimensions, "--table"),
+    "update-dimensions": (_update_dimensions, "--table --run-time"),
     "holidays": (_holidays, "--input"),
-    "report": (_report, "reports --table --year --cutoff"),
-    "stream": (_stream, "stream --input --output --every"),
-    "stream-csv": (_stream_csv, "--input --output --every"),
+    "report": (_report, "reports --table --year --cutoff --history"),
+    "stream": (_stream, "stream --input --output --every --timestamp-format"),
+    "stream-csv": (_stream_csv, "--input --output --every --timestamp-format"),
 }
 
 
@@ -228,12 +313,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.handler(args, Store(spark, args.store) if args.store else Store.default(spark))
 
 
+def _rules(args: Namespace, rules: Rules = DEFAULT_RULES) -> Rules:
+    return replace(rules, extra_timestamp_formats=tuple(args.timestamp_format))
+
+
 def _load_options(args: Namespace) -> dict:
-    rules = STRICT_RULES if args.strict else DEFAULT_RULES
     return {
         "table": args.table,
         "input_format": args.format,
-        "rules": replace(rules, extra_timestamp_formats=tuple(args.timestamp_format)),
+        "rules": _rules(args, STRICT_RULES if args.strict else DEFAULT_RULES),
         "quarantine_timestamps": args.quarantine_timestamps,
         "database": _database(args),
     }
@@ -254,5 +342,17 @@ def _database(args: Namespace) -> Database | None:
     raise SystemExit("--database needs DB_HOST and DB_NAME in the environment")
 
 
-def _show(table: DataFrame) -> None:
-    table.show(ROWS_SHOWN, truncate=False)
+def _deliver(store: Store, name: str, rows: DataFrame, *order: str, csv: str | None = None) -> None:
+    """Store a whole result as ``reports.<name>``, export it if asked to, and preview it."""
+    stored = store.save(f"reports.{name}", rows)
+    if csv:
+        csv_writer.write_export(stored, csv)
+    _preview(store, f"reports.{name}", *order)
+
+
+def _preview(store: Store, table: str, *order: str) -> None:
+    version = store.version(table)
+    stored, folder = store.read(table, version), store.run_folder(table, version.run_id)
+    rows = stored.count()
+    print(f"{table}: showing {min(rows, PREVIEW_ROWS)} of {rows} rows; all are in {folder.path}")
+    (stored.orderBy(*order) if order else stored).show(PREVIEW_ROWS, truncate=False)

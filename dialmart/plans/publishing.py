@@ -11,7 +11,7 @@ from dialmart.operators.constraints import key_violations
 from dialmart.operators.validation import summarize_flags, validate
 from dialmart.plans import audits, profiles
 from dialmart.plans.etl import STAGING_TABLE
-from dialmart.reports import customers, estimates, network, phones, revenue
+from dialmart.reports import customers, estimates, network, outages, phones, revenue
 from dialmart.rules import DEFAULT_YEAR, TRAINING_CUTOFF, Calendar
 from dialmart.sources.store import Store
 from dialmart.sources.tables import select_record
@@ -19,17 +19,27 @@ from dialmart.sources.tables import select_record
 
 @dataclass(frozen=True)
 class Scope:
-    """What reports cover: a staging table, a year, and the day that ends the models' history."""
+    """What reports cover: a staging table, a year, and the day that ends the models' history.
+
+    ``history_path`` names customer versions in Parquet, to use in place of the store's own.
+    """
 
     store: Store
     table: str = STAGING_TABLE
     year: int = DEFAULT_YEAR
     cutoff: date = TRAINING_CUTOFF
+    history_path: str | None = None
 
     @property
     def records(self) -> DataFrame:
         return select_record(self.store.load(self.table))
 
+    @property
+    def customer_versions(self) -> DataFrame:
+        if self.history_path:
+            return self.store.spark.read.parquet(self.history_path)
+        return self.store.load("dim.customer")
+
     @property
     def calendar(self) -> Calendar:
         return Calendar.of_year(self.year)
@@ -53,7 +63,7 @@ REPORTS: dict[str, Callable[[Scope], DataFrame]] = {
     "daily_revenue_trend": lambda on: revenue.daily_trend(on.records, on.calendar),
     "repeated_charges": lambda on: revenue.overstated_revenue(on.records, on.calendar),
     "revenue_by_segment_at_call_time": lambda on: revenue.revenue_by_held_segment(
-        on.records, on.store.load("dim.customer"), on.year
+        on.records, on.customer_versions, on.year
     ),
     # Customers and phones
     "customer_service_dashboard": lambda on: customers.service_summary(on.records, on.calendar),
@@ -70,6 +80,8 @@ REPORTS: dict[str, Callable[[Scope], DataFrame]] = {
     "tower_busy_hour": lambda on: network.busy_hours(on.records, on.year),
     "tower_peak_concurrency": lambda on: network.peak_concurrency(on.records),
     "tower_movement_rank": lambda on: network.movement_rank(on.records),
+    "tower_outages": lambda on: outages.outages(on.records),
+    "outage_customer_impact": lambda on: outages.customers_hit(on.records),
     # Estimates
     "approx_quantiles": lambda on: estimates.monthly_quantiles(on.records, on.calendar),
     "approx_active_customers": lambda on: estimates.active_customers(on.records, on.year),

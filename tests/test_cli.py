@@ -10,7 +10,15 @@ from dialmart.schema import FEED_SCHEMA
 from dialmart.sources.store import Store
 from dialmart.streaming.ingest import FACT_SCHEMA
 from dialmart.streaming.table import StreamTable
-from tests.support import HOLIDAYS_SCHEMA, column_of, delivery, rows_of, write_parquet
+from tests.support import (
+    HISTORY_SCHEMA,
+    HOLIDAYS_SCHEMA,
+    column_of,
+    delivery,
+    rows_of,
+    version,
+    write_parquet,
+)
 from tests.worked_example import LINES, write_export
 
 
@@ -45,6 +53,10 @@ def store(spark, home, run):
         ("trace-drops --input ~/landed", "|duplicate|2|"),
         ("report finance_dashboard", "|ALL|ALL|7|4|4500.0|2600.0|1125.0|"),
         ("end-to-end --input ~/landed", "|CU000544|April|3|2400.0|"),
+        ("inspect duplicate_rows --input ~/landed", "|c01|CU000544|+2345501234567|TW1|voice|"),
+        ("inspect negative_durations --input ~/landed", "|INVALID_7|video-call|-30.0|"),
+        ("inspect phones_by_length --length 6 --input ~/landed", "|055012|"),
+        ("inspect preview_records --rows 1 --order-by customer_id --input ~/landed", "|c04|"),
     ],
 )
 def test_a_command_shows_its_answer(run, capsys, command, shown):
@@ -64,6 +76,46 @@ def test_the_load_takes_other_rules_and_tables(run, store, home):
     assert set(column_of(refused, "rule")) == {"call_id_not_uuid"}
 
 
+def test_results_longer_than_the_preview_are_delivered_whole(run, store, home, capsys):
+    write_export(home / "many", [LINES[0].replace("voice", f"kind {n}") for n in range(70)])
+    run("profile --input ~/many")
+    run("etl --input ~/many --output ~/many_out --table many")
+    run("customer-calls CU000544 2024-04-01 2024-04-30 --table many --csv ~/calls")
+
+    assert "reports.customer_calls: showing 50 of 70 rows" in capsys.readouterr().out
+    assert store.load("reports.customer_calls").count() == 70
+    assert store.spark.read.csv(str(home / "calls"), header=True).count() == 70
+    spellings = column_of(store.load("reports.category_value_counts"), "column_name")
+    assert spellings == ["call_success", *["call_type"] * 70, "network_type", "roaming"]
+
+
+def test_every_entry_point_takes_other_timestamp_formats(spark, tmp_path, capsys):
+    line = LINES[0].replace("c01", "aaaaaaaa-0000-4000-8000-000000000000")
+    landed = write_export(tmp_path / "in", [line.replace("2024-04-01 00:00:00", "01.04.2024")])
+    options = f"--input {landed} --store {tmp_path}/store --timestamp-format dd.MM.yyyy"
+    for command in ("end-to-end", "conform", "trace-drops", f"stream-csv --output {tmp_path}/out"):
+        main(f"{command} {options}".split())
+
+    store = Store(spark, f"{tmp_path}/store")
+    assert "|CU000544|April|1|800.0|" in capsys.readouterr().out.replace(" ", "")
+    assert column_of(store.load("call_detail_records"), "call_month") == [4]
+    assert store.load("quarantine.dropped_records").isEmpty()
+    assert StreamTable(spark, f"{tmp_path}/out", "call_id string").read().count() == 1
+
+
+def test_revenue_is_booked_to_the_segments_of_a_history_or_a_backdated_build(run, store, home):
+    def segments(options: str = "") -> set[str]:
+        run(f"report revenue_by_segment_at_call_time {options}")
+        report = store.load("reports.revenue_by_segment_at_call_time")
+        return set(column_of(report, "customer_type"))
+
+    versions = [version(1, customer_id="CU000544", customer_type="Premium")]
+    write_parquet(home / "history.parquet", versions, HISTORY_SCHEMA)
+    assert segments("--history ~/history.parquet") == {"Premium", "Unknown"}
+    run("warehouse --run-time 2024-01-01")
+    assert segments() == {"Basic", "Standard", "Premium"}
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_every_report_runs_on_the_table_that_the_load_writes(store, name):
     report = REPORTS[name](Scope(store))
@@ -81,6 +133,13 @@ def test_a_feed_reaches_staging_the_dimensions_and_the_streamed_fact(spark, run,
     assert column_of(orphans, "constraint_name") == ["fk_customer", "fk_phone", "fk_tower"]
 
     run("merge-feed --input ~/feed")
+    run("audit-drift")
+    assert rows_of(store.load("reports.fact_drift_audit")) == [("c99", "missing", 0, 1, None, 100)]
+    run("upsert-fact --input ~/feed")
+    run("extend-calendar 2024-01-01 2025-01-31")
+    added = spark.table("fact.call_details").where("call_sk > 7")
+    assert rows_of(added, "call_sk", "call_id", "customer_sk") == [(8, "c99", 6), (9, "c07", 4)]
+
     run("update-dimensions")
     run("holidays --input ~/holidays.parquet")
     run("stream fact-append --input ~/feed --output ~/live")
