@@ -108,7 +108,7 @@ def test_the_worked_example(spark, landed, output, store, tmp_path):
         ("c06", False, True, 0.17, "April", 18, "Monday", False, "Excellent"),
         ("c07", True, False, 0.17, "January", 8, "Wednesday", True, "Excellent"),
     ]
-    assert rows_of(store.load("example")) == rows_of(run.records)
+    assert rows_of(store.load("example").drop("period_sk")) == rows_of(run.records)
     assert rows_of(database.read_records(spark, "example")) == rows_of(run.records)
     assert exported_ids(tmp_path) == column_of(run.records, "call_id")
 
