@@ -1,6 +1,7 @@
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from threading import Event, Thread
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,6 +11,9 @@ from dialmart.sources.store import Store
 from tests.awkward import awkward_tables
 from tests.support import AS_IF_LARGE, settings, write_tables
 
+LOSSES = 12
+SECONDS_BETWEEN_LOSSES = 0.5
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -43,6 +47,22 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    environment, finished = spark._jsc.sc().env(), Event()
+
+    def lose_output() -> None:
+        for _ in range(LOSSES):
+            if not finished.wait(SECONDS_BETWEEN_LOSSES):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = Thread(target=lose_output)
+    saboteur.start()
+    yield
+    finished.set()
+    saboteur.join()
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "store"), in_catalog=False)

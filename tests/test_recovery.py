@@ -1,8 +1,5 @@
 """Jobs must give the same answer when shuffle output is lost under them, as with an executor."""
 
-from collections.abc import Iterator
-from threading import Event, Thread
-
 import pytest
 
 from dialmart.plans import fact_updates, maintenance, refresh, warehouse
@@ -10,25 +7,6 @@ from dialmart.reports import phones
 from dialmart.statements import statement
 from tests.support import assert_matches_sql
 
-LOSSES = 12
-SECONDS_BETWEEN_LOSSES = 0.5
-
-
-@pytest.fixture
-def losing_shuffle_output(spark) -> Iterator[None]:
-    environment, finished = spark._jsc.sc().env(), Event()
-
-    def lose_output() -> None:
-        for _ in range(LOSSES):
-            if not finished.wait(SECONDS_BETWEEN_LOSSES):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    saboteur = Thread(target=lose_output)
-    saboteur.start()
-    yield
-    finished.set()
-    saboteur.join()
-
 
 @pytest.mark.usefixtures("as_if_large", "losing_shuffle_output")
 @pytest.mark.parametrize(
