@@ -1,14 +1,17 @@
 """What the main-text model sees of each leaf block: its ancestors, its text and its place."""
 
+import sys
 from collections import Counter
 from itertools import accumulate
 
-from dialmart.llm.dom import ARTICLE, CONTENT, FURNITURE, MAIN, Block
+from dialmart.llm.dom import ARTICLE, CONTENT, FURNITURE, MAIN, Block, Element
 
 LANDMARK, OUTSIDE, UNMARKED = "landmark", "outside", "unmarked"
 
-# Furniture that holds a headline and this share of the text is really a wrapper round the page.
-_WRAPPER_SHARE = 0.9
+# Furniture that holds the last headline and this share of the text is really a wrapper.
+_WRAPPER_SHARE = 0.5
+# A landmark without a headline, and with less than this share of the prose, is only a teaser.
+_TEASER_SHARE = 0.3
 _SENTENCE_ENDS = tuple(".!?…。\"”»")
 
 
@@ -19,8 +22,8 @@ def zones(blocks: list[Block]) -> list[str]:
     ``OUTSIDE`` the landmark; or, if the page has none, in named ``CONTENT`` or ``UNMARKED``.
     """
     furniture = _in_furniture(blocks)
-    roles = {block.element.roles for block, out in zip(blocks, furniture, strict=True) if not out}
-    landmark = next((role for role in (ARTICLE, MAIN) if any(role in own for own in roles)), None)
+    others = [block for block, out in zip(blocks, furniture, strict=True) if not out]
+    landmark = next((role for role in (ARTICLE, MAIN) if _marks_main_text(role, others)), None)
 
     def zone(block: Block) -> str:
         if landmark:
@@ -37,6 +40,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     """
     places = zones(blocks)
     densest = _densest_container(blocks, places)
+    headed = _headline_container(blocks[: densest.stop])
     features, after_headline = [], False
     for number, (block, zone) in enumerate(zip(blocks, places, strict=True)):
         text, element = block.text, block.element
@@ -45,7 +49,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
         features.append(
             [
                 f"zone {zone}",
-                f"zone {zone}, densest {number in densest}",
+                f"zone {zone}, densest {number in densest}, headed {number in headed}",
                 f"zone {zone}, after headline {after_headline}",
                 f"{marked} tag {element.tag}",
                 f"{marked} length {min(len(text).bit_length(), 9)}",
@@ -68,7 +72,8 @@ def _in_furniture(blocks: list[Block]) -> list[bool]:
         first, end = around.first, around.end or len(blocks)
         holds_page = characters[end] - characters[first] >= _WRAPPER_SHARE * characters[-1]
         may_wrap = around.tag in ("div", "form", "section", "article")
-        return not (may_wrap and holds_page and headlines[end] > headlines[first])
+        holds_last_headline = headlines[-1] == headlines[end] > headlines[first]
+        return not (may_wrap and holds_page and holds_last_headline)
 
     return list(map(in_furniture, blocks))
 
@@ -78,8 +83,26 @@ def _densest_container(blocks: list[Block], places: list[str]) -> range:
     prose = Counter()
     for block, zone in zip(blocks, places, strict=True):
         if zone != FURNITURE:
-            prose[block.element.parent or block.element] += len(block.text) - block.link_characters
-    if not prose:
-        return range(0)
-    densest = max(prose, key=prose.get)
-    return range(densest.first, densest.end or len(blocks))
+            prose[block.element.parent or block.element] += _prose(block)
+    return _span(max(prose, key=prose.get, default=None))
+
+
+def _headline_container(blocks: list[Block]) -> range:
+    """The blocks under the parent of the last headline, unless that is the page itself."""
+    parent = next((b.element.parent for b in reversed(blocks) if b.element.tag == "h1"), None)
+    return _span(parent if parent and parent.tag not in ("html", "body") else None)
+
+
+def _marks_main_text(role: str, blocks: list[Block]) -> bool:
+    marked = [block for block in blocks if role in block.element.roles]
+    if any(block.element.tag == "h1" for block in marked):
+        return True
+    return bool(marked) and sum(map(_prose, marked)) >= _TEASER_SHARE * sum(map(_prose, blocks))
+
+
+def _prose(block: Block) -> int:
+    return max(len(block.text) - block.link_characters, 0)
+
+
+def _span(element: Element | None) -> range:
+    return range(element.first, element.end or sys.maxsize) if element else range(0)

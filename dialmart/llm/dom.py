@@ -86,7 +86,7 @@ def leaf_blocks(html: str) -> list[Block]:
         if text:
             page.add_text(unescape(_HUGE_REFERENCE.sub("�", text)) if "&" in text else text)
         if tag == "br":
-            page.add_text(" ")
+            page.break_line()
         elif is_end:
             page.close(tag)
         elif tag:
@@ -120,12 +120,21 @@ class _Page:
         self._counts: Counter[str] = Counter()
         self._hiding = self._link_characters = 0
         self._pieces: list[str] = []
+        self._after_break = False
 
     def add_text(self, text: str) -> None:
         if not self._hiding:
             self._pieces.append(text)
+            self._after_break &= text.isspace()
             self._link_characters += len(text) if self._counts["a"] else 0
 
+    def break_line(self) -> None:
+        """One line break is a space. Two in a row part paragraphs, as on older pages."""
+        if self._after_break:
+            self.end_block()
+        self.add_text(" ")
+        self._after_break = True
+
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCK_TAGS:
             self.end_block()

@@ -10,6 +10,7 @@ from random import Random
 _FILLER = "lorem ipsum dolor sit amet elit sed do tempor ut labore et magna aliqua enim ad".split()
 # How a page names its parts: by tag, by class, or not at all.
 _STYLES = ("tags", "classes", "plain")
+_PARAGRAPHS = (*["<p>{}</p>"] * 5, "<div>{}</div>", "<div><p>{}</p></div>", "{}<br><br>")
 _FRAMES = (
     "{}{}{}",
     "<div>{}<div>{}</div>{}</div>",
@@ -18,7 +19,7 @@ _FRAMES = (
 )
 
 
-def practice_pages(count: int = 450, seed: int = 0) -> Iterator[tuple[str, str]]:
+def practice_pages(count: int = 900, seed: int = 0) -> Iterator[tuple[str, str]]:
     """Pairs of a page and its main text."""
     random = Random(seed)
     for number in range(count):
@@ -29,6 +30,7 @@ def practice_pages(count: int = 450, seed: int = 0) -> Iterator[tuple[str, str]]
 class _Layout:
     def __init__(self, random: Random, style: str) -> None:
         self.random, self.style, self.main_text = random, style, []
+        self.paragraph_markup = random.choice(_PARAGRAPHS)
 
     def page(self) -> str:
         above = self._some(self._notice, self._masthead, self._menu, self._advert, self._blurb)
@@ -38,18 +40,21 @@ class _Layout:
         return f"<html><body>{self.random.choice(_FRAMES).format(above, middle, below)}</body>"
 
     def _article(self) -> str:
-        parts = [self._kept("h1", self._words(2, 12))] if self.random.random() < 0.9 else []
+        rank = self.random.choice([*["h1"] * 8, "h2", ""])
+        headline = rank and self._kept(rank, self._words(2, 12))
         kinds = [self._paragraph] * 8 + [self._subheading, self._list, self._table, self._quote]
         kinds += [self._advert, self._form, self._menu] * (self.style != "plain")
         kinds += [self._credit] * (self.style == "tags")
-        parts += [self._paragraph()]
+        parts = [self._paragraph()]
         parts += [self.random.choice(kinds)() for _ in range(self.random.randint(0, 10))]
-        return self._part("article", self._maybe("post"), "".join(parts))
+        body = self.random.choice(("{}", "{}", "<div>{}</div>")).format("".join(parts))
+        return self._part("article", self._maybe("post"), headline + body)
 
     def _paragraph(self) -> str:
         text = self._words(1, self.random.choice((6, 40, 90))) + self.random.choice("....?:a")
         start, _, rest = text.partition(" ")
-        return self._kept("p", text, self._maybe(f"<a>{start}</a> {rest}"))
+        self.main_text.append(text)
+        return self.paragraph_markup.format(self._maybe(f"<a>{start}</a> {rest}") or text)
 
     def _subheading(self) -> str:
         return self._kept(self.random.choice(("h2", "h3", "h4")), self._words(1, 7))
@@ -72,7 +77,8 @@ class _Layout:
         return self._kept("p", text, self._maybe(f"<a>{text}</a>"))
 
     def _masthead(self) -> str:
-        return self._part("header", "masthead", self._text(1, 4) + self._maybe(self._menu()))
+        name = self._text(1, 4) if self.random.random() < 0.7 else f"<h1>{self._words(1, 3)}</h1>"
+        return self._part("header", "masthead", name + self._maybe(self._menu()))
 
     def _menu(self) -> str:
         links = [f"<a>{self._words(1, 5)}</a>" for _ in range(self.random.randint(2, 6))]

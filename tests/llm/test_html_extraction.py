@@ -42,6 +42,12 @@ LAYOUTS = {
     "no hints": f"<div>{LINKS}</div><div>{STORY}</div><div>{LINKS}<p>&copy; Gazette</p></div>",
     "a table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><a href=/>Contact</a> &copy; Us</table>",
     "a form round all": f"<form><nav>{LINKS}</nav><article>{STORY}</article></form>",
+    "a wrapper named like furniture": f"<div class=sidebar-layout><article>{STORY}</article></div>"
+    f"<footer>{OTHER}</footer>",
+    "articles that are only teasers": f"<div>{STORY}</div><div><article><h3><a href=/>Drought</a>"
+    "</h3></article></div>",
+    "line breaks for paragraphs": f"{LINKS}<div><h1>Flood</h1>{FIRST}<br> <br><b>Warnings</b><br>"
+    f"<br>{SECOND}</div>",
     "prose outside the article": f"<div><p>{OTHER * 5}</p></div><article>{STORY}</article>",
 }
 
