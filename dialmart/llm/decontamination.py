@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialmart.llm.ragged import Ragged, spans
-from dialmart.llm.runtime import batch_udf, columns_of, whole_rows, with_whole_row
+from dialmart.llm.runtime import columns_of, of_text, whole_rows, with_whole_row
 from dialmart.llm.words import (
     letter_alphabet,
     odd_multipliers,
@@ -128,7 +128,7 @@ def _search_column(spark: SparkSession, index: _Index, search: Search) -> Column
             leaks[row] += _verified(texts[row].as_py(), shared.value.benchmark.take(items), search)
         return pa.array(leaks, _LEAKS)
 
-    return batch_udf(spark, leaks_in, "array<struct<item_id: long, containment: double>>")("text")
+    return of_text(spark, leaks_in, "array<struct<item_id: long, containment: double>>")
 
 
 def _index(benchmark: pa.Table, search: Search) -> _Index:

@@ -21,7 +21,7 @@ from dialmart.llm.crf import ChainModel, fit_chain
 from dialmart.llm.dom import leaf_blocks
 from dialmart.llm.ordinal import SparseRows
 from dialmart.llm.page_layouts import practice_pages
-from dialmart.llm.runtime import batch_udf, columns_of, uniform
+from dialmart.llm.runtime import batch_udf, columns_of, of_text, uniform
 from dialmart.scratch import checkpoint
 
 # Bounds on the training sample. They have no bearing on which pages are extracted.
@@ -37,7 +37,7 @@ def label_by_markup(pages: DataFrame, most_pages: int = TRAINING_PAGES) -> DataF
     This stands in for hand labels: the text is what lies in an ``article`` or ``main`` element,
     and in no element that calls itself furniture.
     """
-    marked = batch_udf(pages.sparkSession, _marked_texts, "string")("html")
+    marked = of_text(pages.sparkSession, _marked_texts, "string", "html")
     labelled = _sample(columns_of(pages, "html"), most_pages).withColumn("main_text", marked)
     return checkpoint(labelled).where(F.col("main_text") != "")
 
@@ -51,7 +51,8 @@ def fit_extractor(
     over ``TRAINING_PAGE_BLOCKS`` blocks.
     """
     returns = "features array<array<string>>, labels array<boolean>"
-    example = batch_udf(labelled.sparkSession, _examples, returns)("html", "main_text")
+    texts = map(F.make_valid_utf8, ("html", "main_text"))
+    example = batch_udf(labelled.sparkSession, _examples, returns)(*texts)
     sample = _sample(columns_of(labelled, "html", "main_text"), most_pages).dropna()
     sampled = sample.select(example).toArrow().column(0).cast(_EXAMPLE).chunks
     practice = _examples(*map(pa.array, zip(*practice_pages(), strict=True)))
@@ -77,7 +78,7 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
         texts = [main_text(html or "", shared.value) for html in htmls.to_pylist()]
         return pa.array(texts, pa.string())
 
-    text = batch_udf(pages.sparkSession, main_texts, "string")("html").alias("text")
+    text = of_text(pages.sparkSession, main_texts, "string", "html").alias("text")
     return columns_of(pages, "page_id", "url", "html").select("page_id", "url", text)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialmart.llm.ragged import Ragged
-from dialmart.llm.runtime import batch_udf, columns_of, struct_array, uniform
+from dialmart.llm.runtime import columns_of, of_text, struct_array, uniform
 from dialmart.llm.words import GAP, code_point_blocks, letter_alphabet
 from dialmart.schema import require_columns
 from dialmart.shipping import ship_library
@@ -65,7 +65,7 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 20_000) -> Langu
         share = F.get(F.lit((rows_per_language / rows).tolist()), number)
         totals = (
             known.where(uniform("text") < share)
-            .select("text", number.alias("language"))
+            .select(F.make_valid_utf8("text").alias("text"), number.alias("language"))
             .mapInArrow(_count_ngrams, "language int, bucket int, count long")
             .groupBy("language", "bucket")
             .sum("count")
@@ -107,7 +107,7 @@ def _guess(spark: SparkSession, model: LanguageModel) -> Column:
     def guess_language(texts: pa.Array) -> pa.Array:
         return _classify(texts, shared.value)
 
-    return batch_udf(spark, guess_language, "lang_pred string, score double")("text")
+    return of_text(spark, guess_language, "lang_pred string, score double")
 
 
 def _classify(texts: pa.Array, model: LanguageModel) -> pa.StructArray:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from dialmart.llm.ordinal import SparseRows, fit_ordinal
 from dialmart.llm.ragged import Ragged
-from dialmart.llm.runtime import batch_udf, labelled_sample
+from dialmart.llm.runtime import labelled_sample, of_text
 from dialmart.llm.text_statistics import STATISTICS, text_statistics
 from dialmart.operators.copies import SALT
 from dialmart.operators.lookup import lookup
@@ -56,7 +56,7 @@ def fit_quality(
         lengths = np.full(len(texts), len(STATISTICS))
         return Ragged.of_lengths(text_statistics(texts).ravel(), lengths).to_arrow()
 
-    measured = batch_udf(docs.sparkSession, statistics_of, "array<double>")("text")
+    measured = of_text(docs.sparkSession, statistics_of, "array<double>")
     sample = labelled_sample(docs, labels, label, most_rows)
     rows = sample.select("doc_id", "label", measured.alias("values")).toArrow().sort_by("doc_id")
     good = rows["label"].to_numpy() > 0
@@ -98,7 +98,7 @@ def rate_quality(docs: DataFrame, model: QualityModel, host: Column, path: Colum
             "doc_id",
             F.to_json(F.array(host.cast("string"))).alias("host"),
             F.to_json(F.array(host.cast("string"), path.cast("string"))).alias("path"),
-            batch_udf(docs.sparkSession, log_odds_of, "double")("text").alias("log_odds"),
+            of_text(docs.sparkSession, log_odds_of, "double").alias("log_odds"),
         )
     ).withColumn("rating", _probability(F.col("log_odds")))
 

@@ -38,6 +38,13 @@ def batch_udf(
     return F.arrow_udf(in_slices, returns)
 
 
+def of_text(
+    spark: SparkSession, function: Callable, returns: str, column: str = "text", **options: int
+) -> Column:
+    """A ``batch_udf`` of one text column. Bytes that aren't UTF-8 reach it as U+FFFD."""
+    return batch_udf(spark, function, returns, **options)(F.make_valid_utf8(column))
+
+
 def struct_array(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from dialmart.llm.key_formats import decode_base64, is_signed_token, private_key_kind
-from dialmart.llm.runtime import batch_udf, columns_of
+from dialmart.llm.runtime import columns_of, of_text
 
 PLAIN_KINDS = ("assign", "access", "hex")
 SHORTEST_VALUE = 8
@@ -55,8 +55,8 @@ class Secret(NamedTuple):
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
     """For each row: ``doc_id``, and ``secrets``, a list of ``kind``, ``start`` and ``end``."""
-    scan = batch_udf(docs.sparkSession, _scan, "array<struct<kind string, start long, end long>>")
-    return columns_of(docs, "doc_id", "text").select("doc_id", scan("text").alias("secrets"))
+    found = of_text(docs.sparkSession, _scan, "array<struct<kind string, start long, end long>>")
+    return columns_of(docs, "doc_id", "text").select("doc_id", found.alias("secrets"))
 
 
 def find_secrets(text: str) -> list[Secret]:

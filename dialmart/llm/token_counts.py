@@ -26,7 +26,7 @@ from tokenizers.normalizers import Normalizer
 from tokenizers.pre_tokenizers import PreTokenizer
 
 from dialmart.llm.ragged import Ragged, find
-from dialmart.llm.runtime import batch_udf, columns_of
+from dialmart.llm.runtime import columns_of, of_text
 
 # Larger slices repeat fewer words.
 _SLICE_BYTES = 16 * 2**20
@@ -89,11 +89,10 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def tokens_in(texts: pa.Array) -> pa.Array:
         return pa.array(count_in_texts(texts, shared.value))
 
-    text = F.coalesce("text", F.lit(""))
     return columns_of(docs, "doc_id", "text").select(
         "doc_id",
-        F.octet_length(text).cast("long").alias("n_bytes"),
-        batch_udf(docs.sparkSession, tokens_in, "long", _SLICE_BYTES)(text).alias("n_tokens"),
+        F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"),
+        of_text(docs.sparkSession, tokens_in, "long", slice_bytes=_SLICE_BYTES).alias("n_tokens"),
     )
 
 

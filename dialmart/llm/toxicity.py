@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from dialmart.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from dialmart.llm.ragged import Ragged, find
-from dialmart.llm.runtime import batch_udf, columns_of, labelled_sample, struct_array
+from dialmart.llm.runtime import columns_of, labelled_sample, of_text, struct_array
 from dialmart.llm.words import letter_alphabet, shingle_hashes, word_hashes
 from dialmart.scratch import scratch_tables
 
@@ -62,7 +62,7 @@ def fit_toxicity(
         def columns_in(texts: pa.Array) -> pa.Array:
             return _columns(texts, features).to_arrow()
 
-        columns = batch_udf(spark, columns_in, "array<long>")("text").alias("columns")
+        columns = of_text(spark, columns_in, "array<long>").alias("columns")
         rows = sample.select("doc_id", "label", columns).toArrow().sort_by("doc_id")
     matrix = _matrix(Ragged.of_arrow(rows["columns"]), len(features))
     grades = rows["label"].to_numpy()
@@ -86,9 +86,9 @@ def grade_toxicity(docs: DataFrame, model: ToxicityModel, least_chance: float =
             grade=regression.median_grade(exceeding),
         )
 
-    graded = batch_udf(docs.sparkSession, grade, "toxic boolean, severity double, grade long")
+    graded = of_text(docs.sparkSession, grade, "toxic boolean, severity double, grade long")
     texts = columns_of(docs, "doc_id", "text")
-    return texts.select("doc_id", graded("text").alias("graded")).select("doc_id", "graded.*")
+    return texts.select("doc_id", graded.alias("graded")).select("doc_id", "graded.*")
 
 
 def _thinned(sample: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def _thinned(sample: DataFrame) -> DataFrame:
         shingles = shingle_hashes(word_hashes(texts, letter_alphabet()), _SHINGLE_WORDS)
         return pa.array([row.view(np.int64).min(initial=2**63 - 1) for row in shingles.rows()])
 
-    sketched = sample.withColumn("sketch", batch_udf(sample.sparkSession, min_hash, "long")("text"))
+    sketched = sample.withColumn("sketch", of_text(sample.sparkSession, min_hash, "long"))
     first = [F.min("doc_id").alias("doc_id"), F.min_by("text", "doc_id").alias("text")]
     return sketched.groupBy("label", "sketch").agg(*first)
 
@@ -112,7 +112,7 @@ def _telling_features(sample: DataFrame, most_features: int) -> np.ndarray:
     def features_in(texts: pa.Array) -> pa.Array:
         return _features(texts).as_sets().to_arrow()
 
-    feature = F.explode(batch_udf(sample.sparkSession, features_in, "array<long>")("text"))
+    feature = F.explode(of_text(sample.sparkSession, features_in, "array<long>"))
     rate = F.avg((F.col("label") > lowest.label).cast("int"))
     shares = ((rate, base_rate), (1 - rate, 1 - base_rate))
     divergence = sum(F.zeroifnull(seen * F.log(seen / expected)) for seen, expected in shares)
