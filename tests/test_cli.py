@@ -2,23 +2,29 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from dialmart.cli import main
 from dialmart.plans.publishing import REPORTS, Scope
-from dialmart.schema import FEED_SCHEMA
+from dialmart.schema import FEED_SCHEMA, MEASURES
 from dialmart.sources.store import Store
+from dialmart.statements import statement
 from dialmart.streaming.ingest import FACT_SCHEMA
 from dialmart.streaming.table import StreamTable
 from tests.support import (
     HISTORY_SCHEMA,
     HOLIDAYS_SCHEMA,
+    assert_matches_sql,
     column_of,
     delivery,
     rows_of,
     version,
     write_parquet,
+    write_tables,
 )
+from tests.test_queries_match_sql import QUERIES
 from tests.worked_example import LINES, write_export
 
 
@@ -116,11 +122,24 @@ def test_revenue_is_booked_to_the_segments_of_a_history_or_a_backdated_build(run
     assert segments() == {"Basic", "Standard", "Premium"}
 
 
+@pytest.fixture(scope="module")
+def as_tables(store, home):
+    """The staged example and its customers as input tables, for the reports' SQL."""
+    folder, scope = write_tables(home / "tables"), Scope(store)
+    exact = {name: F.col(name).cast("decimal(12,2)") for name in MEASURES}
+    pq.write_table(scope.records.withColumns(exact).toArrow(), f"{folder}/call_records.parquet")
+    pq.write_table(scope.customer_versions.toArrow(), f"{folder}/customer_history.parquet")
+    return folder
+
+
 @pytest.mark.parametrize("name", REPORTS)
-def test_every_report_runs_on_the_table_that_the_load_writes(store, name):
+def test_every_report_is_right_on_the_table_that_the_load_writes(store, as_tables, name):
     report = REPORTS[name](Scope(store))
     assert len(set(report.columns)) == len(report.columns)
-    report.collect()
+    if name in (query.__name__ for query in QUERIES):
+        assert_matches_sql(report, statement(name), as_tables)
+    else:
+        report.collect()
 
 
 def test_a_feed_reaches_staging_the_dimensions_and_the_streamed_fact(spark, run, store, home):
