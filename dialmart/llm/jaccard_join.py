@@ -7,8 +7,9 @@ by steps that lose no link:
 1. Every set gets ``signatures``. One with too many that nobody shares has no partner, which
    settles most of a corpus in a single aggregation.
 2. Equal sets among the rest become one.
-3. Two similar sets share one of their rarest signatures. Each set joins the cluster of the first
-   set that holds one of these, and clusters that share one are neighbours.
+3. Two similar sets share one of their rarest signatures. Following these a few times, always to
+   the smallest set number, gathers near copies in a cluster. Clusters that still share one are
+   neighbours.
 4. Clusters are dealt into ``tiles``, and every meeting of neighbouring tiles builds a tree. It
    reports one edge and one count for each member, never its pairs.
 5. The edges are merged into connected components.
@@ -47,6 +48,8 @@ from dialmart.operators.lookup import broadcast_if_small, lookup
 from dialmart.scratch import Materialize, checkpoint, scratch_tables
 
 SEATS_PER_TILE = 512
+# Clusters only decide where sets meet, never whether, so they needn't be merged to the end.
+MERGING_PASSES = 2
 
 _SIGNED = "array<struct<level: long, slack: long, signatures: array<long>>>"
 
@@ -89,10 +92,10 @@ def similar_documents(
     with prompt_shuffle_cleanup(spark), scratch_tables(spark) as park:
         rows = park(_shingled(texts, park(_may_have_partners(texts, similarity)), similarity))
         sets = park(_distinct_sets(rows))
-        rarest = park(_rarest_shared_signatures(sets, threshold, park))
-        members = park(sets.join(rarest.select("set_id", "cluster").distinct(), "set_id"))
+        clusters, neighbours = _clusters(park(_rarest_shared(sets, threshold, park)), park)
+        members = park(sets.join(clusters, "set_id"))
 
-        tiling, neighbours = Tiling.of(members, seats_per_tile, park), _neighbours(rarest)
+        tiling = Tiling.of(members, seats_per_tile, park)
         edges = rows.select("doc_id", F.col("doc_id").alias("root")).limit(0)
         if not count_links and not tiling.clusters.where("tiles > 1").isEmpty():
             cores = park(_cores(tiling, threshold))
@@ -173,8 +176,8 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     )
 
 
-def _rarest_shared_signatures(sets: DataFrame, threshold: Fraction, park: Materialize) -> DataFrame:
-    """Of each set's ``slack + 1`` rarest signatures the shared ones, with the set's ``cluster``."""
+def _rarest_shared(sets: DataFrame, threshold: Fraction, park: Materialize) -> DataFrame:
+    """Of each set's ``slack + 1`` rarest signatures the shared ones, with a first ``cluster``."""
 
     def sign_sets(packed: pa.Array) -> pa.Array:
         return _sign(_unpacked(packed), threshold)
@@ -197,11 +200,28 @@ def _rarest_shared_signatures(sets: DataFrame, threshold: Fraction, park: Materi
     )
 
 
-def _neighbours(rarest: DataFrame) -> DataFrame:
-    """Each pair of clusters that may hold a link, once. A cluster is its own neighbour."""
-    cells = rarest.select("signature", "cluster").distinct()
-    pairs = cells.join(cells.toDF("signature", "other_cluster"), "signature")
-    return pairs.where("cluster <= other_cluster").select("cluster", "other_cluster").distinct()
+def _clusters(rarest: DataFrame, park: Materialize) -> tuple[DataFrame, DataFrame]:
+    """Each set's ``cluster``, and once each pair of clusters, or one twice, that may hold a link.
+
+    A large group of near copies starts as many clusters. Left apart, each would meet all others,
+    so every cluster joins the smallest one that it shares a signature with.
+    """
+    members = rarest.select("set_id", "cluster").distinct()
+    cells = park(rarest.select("signature", "cluster").distinct())
+    for _ in range(MERGING_PASSES):
+        least = cells.groupBy("signature").agg(F.min("cluster").alias("least"))
+        reached = cells.join(least, "signature").where("least < cluster")
+        moves = park(reached.groupBy("cluster").agg(F.min("least").alias("least")))
+        if moves.isEmpty():
+            break
+        members, cells = _moved(members, moves), park(_moved(cells, moves).distinct())
+    pairs = cells.join(cells.toDF("signature", "other_cluster"), "signature").drop("signature")
+    return members, pairs.where("cluster <= other_cluster").distinct()
+
+
+def _moved(rows: DataFrame, moves: DataFrame) -> DataFrame:
+    cluster = F.coalesce("least", "cluster")
+    return lookup(rows, moves, "cluster").withColumn("cluster", cluster).select(*rows.columns)
 
 
 def _cores(tiling: Tiling, threshold: Fraction) -> DataFrame:
