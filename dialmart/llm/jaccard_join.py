@@ -34,6 +34,7 @@ from dialmart.llm.runtime import (
     ROW,
     batch_udf,
     columns_of,
+    of_text,
     prompt_shuffle_cleanup,
     struct_array,
     whole_rows,
@@ -128,7 +129,7 @@ def _may_have_partners(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return _sign(_shingle_sets(batch, similarity.shingle_words), similarity.exact_threshold)
 
     named = texts.dropna(subset="doc_id")
-    signed = batch_udf(texts.sparkSession, sign_texts, _SIGNED)("text")
+    signed = of_text(texts.sparkSession, sign_texts, _SIGNED)
     # The bare level, which is no signature, opens a document's account with its slack.
     signature = F.explode(F.array_append("signatures", F.col("level"))).alias("signature")
     opens = F.col("signature") == F.col("level")
@@ -161,7 +162,7 @@ def _shingled(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> Da
     shingled = batch_udf(texts.sparkSession, shingle, "n_shingles long, shingles binary")
     return (
         texts.join(broadcast_if_small(wanted.withColumn("wanted", F.lit(True))), "doc_id", "left")
-        .select("doc_id", shingled("text", "wanted").alias("set"))
+        .select("doc_id", shingled(F.make_valid_utf8("text"), "wanted").alias("set"))
         .select("doc_id", "set.*", F.unhex(F.sha2("set.shingles", 256)).alias("fingerprint"))
     )
 
