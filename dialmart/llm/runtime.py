@@ -14,8 +14,9 @@ from dialmart.schema import require_columns
 from dialmart.shipping import ship_library
 
 ROW = "row"
-SLICE_BYTES = 2**20
+SLICE_BYTES, BATCH_BYTES = 2**20, 16 * 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -25,9 +26,12 @@ def batch_udf(
     """``function`` of Arrow arrays as a column function.
 
     It is called on slices whose first argument, text or binary, holds about ``slice_bytes``, so
-    its memory doesn't depend on the session's batch size.
+    its memory doesn't depend on the session's batch size. Unless the session has chosen that size,
+    it is set to ``BATCH_BYTES``, as the JVM and Python each hold whole batches outside the heap.
     """
     ship_library(spark)
+    if not spark.conf.get(_BATCH_SETTING, None):
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         cuts = _cuts(columns[0], slice_bytes)
