@@ -1,9 +1,10 @@
 """Counting byte-pair tokens by merging many pre-tokens at once.
 
 A batch of texts is cut into words, and only its distinct words are looked at. The tokenizer file's
-own normalizer and pre-tokenizer make pre-tokens of them, which are held in one ragged array. In
-each pass every pre-token merges its own lowest-ranked pair, until none can, and the symbols left
-are its tokens. Nothing is shuffled, and the file needs to be readable only where the job starts.
+own normalizer and pre-tokenizer say how they are spelled as pre-tokens, which are held in one
+ragged array. In each pass every pre-token merges its own lowest-ranked pair, until none can, and
+the symbols left are its tokens. Nothing is shuffled, and the file needs to be readable only where
+the job starts.
 
 Counts equal those of the ``tokenizers`` library without added special tokens, truncation or
 padding. A special token's string inside a text is one token. A null or empty text has no bytes and
@@ -14,11 +15,13 @@ no rows.
 import json
 import os
 import re
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -31,6 +34,9 @@ from dialmart.llm.runtime import columns_of, of_text
 # Larger slices repeat fewer words.
 _SLICE_BYTES = 16 * 2**20
 _WORDS_AT_ONCE = 50_000
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+# The most symbols that one of them is spelled with.
+_SPELLING = 3
 _NO_MERGE = np.iinfo(np.int32).max
 _UNSUPPORTED = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
 _UNSUPPORTED_IN_SPECIALS = ("single_word", "lstrip", "rstrip")
@@ -48,20 +54,36 @@ class Merges(NamedTuple):
         return np.where(places >= 0, self.ranks[places], _NO_MERGE)
 
 
-class Vocabulary(NamedTuple):
+class Speller(NamedTuple):
+    """Turns text into pre-tokens, each a list of the symbols that it has before any merge."""
+
     symbols: dict[str, int]
     word_end: str
-    merges: Merges
-    special_strings: re.Pattern
     normalizer: Normalizer | None
     pre_tokenizer: PreTokenizer
 
+    def spell(self, text: str) -> list[list[int]]:
+        normal = self.normalizer.normalize_str(text) if self.normalizer else text
+        pieces = (piece for piece, _ in self.pre_tokenizer.pre_tokenize_str(normal))
+        ended = ([*piece[:-1], piece[-1] + self.word_end] for piece in pieces)
+        return [[self.symbols[sign] for sign in signs if sign in self.symbols] for signs in ended]
+
+
+class Vocabulary(NamedTuple):
+    """``plain_letters`` spells plain words by table; see ``_letter_table``."""
+
+    speller: Speller
+    plain_letters: np.ndarray
+    merges: Merges
+    special_strings: re.Pattern
+
 
 def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
     """Read a byte-pair ``tokenizers`` file from ``folder``, by default ``$TOKENIZER_DIR``.
 
-    Its pre-tokens must not run on from a visible character into a space. Options that would
-    change the counts, and that aren't followed here, are refused.
+    Its pre-tokens must not run on from a visible character into a space, from a letter into a stop,
+    or from a line break into a letter. Options that would change the counts, and that aren't
+    followed here, are refused.
     """
     source = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
     settings, tokenizer = json.loads(source), Tokenizer.from_str(source)
@@ -72,13 +94,13 @@ def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
         raise ValueError(f"{name} is not a plain byte-pair tokenizer")
 
     strings = sorted((special["content"] for special in specials), key=len, reverse=True)
+    word_end = model.get("end_of_word_suffix") or ""
+    speller = Speller(model["vocab"], word_end, tokenizer.normalizer, tokenizer.pre_tokenizer)
     return Vocabulary(
-        model["vocab"],
-        model.get("end_of_word_suffix") or "",
+        speller,
+        _letter_table(speller),
         _merges(model["vocab"], model["merges"]),
         re.compile("|".join(map(re.escape, strings)) or "(?!)"),
-        tokenizer.normalizer,
-        tokenizer.pre_tokenizer,
     )
 
 
@@ -100,9 +122,10 @@ def count_in_texts(texts: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
     words, offsets = _cut_into_words(texts)
     distinct = words.dictionary
     counts = np.zeros(len(distinct), np.int64)
-    for start in range(0, len(distinct), _WORDS_AT_ONCE):
-        some = slice(start, start + _WORDS_AT_ONCE)
-        counts[some] = _count_in_words(distinct[some].to_pylist(), vocabulary)
+    is_plain = np.array(pc.match_substring_regex(distinct, f"^ ?[{_PLAIN_LETTERS}]+$"), bool)
+    for chosen, count in ((is_plain, _count_in_plain_words), (~is_plain, _count_in_words)):
+        for some in np.array_split(np.flatnonzero(chosen), chosen.sum() // _WORDS_AT_ONCE + 1):
+            counts[some] = count(distinct.take(some).to_pylist(), vocabulary)
     running = np.concatenate([[0], counts[words.indices.to_numpy()].cumsum()])
     return np.diff(running[offsets])
 
@@ -138,40 +161,72 @@ def _without_overlaps(places: np.ndarray) -> np.ndarray:
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut before each space that follows visible ASCII. Also gives each text's first word."""
+    """The words of all texts, cut without copying them, and the place of each text's first."""
     whole = pa.concat_arrays([texts.cast(pa.large_string()).fill_null("")])
     _, offsets, content = whole.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(whole) + 1)
     data = np.frombuffer(content, np.uint8, bounds[-1])
 
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
+    is_cut[1:-1] = _ends_pre_token(data)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
     return words.dictionary_encode(), np.searchsorted(cuts, bounds)
 
 
+def _ends_pre_token(data: np.ndarray) -> np.ndarray:
+    """For each byte but the last: whether a space, stop or line break surely cuts after it."""
+    is_visible = (data >= ord("!")) & (data <= ord("~"))
+    # A character of two bytes is no white space, unless it starts with 0xC2.
+    is_visible[1:] |= (data[:-1] > 0xC2) & (data[:-1] < 0xE0)
+    is_letter = (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))
+    is_stop = (data == ord(".")) | (data == ord(","))
+    ends = is_visible[:-1] & (data[1:] == ord(" ")) | is_letter[:-1] & is_stop[1:]
+    ends[1:] |= is_visible[:-2] & (data[1:-1] == ord("\n")) & is_letter[2:]
+    return ends
+
+
 def _count_in_words(words: list[str], vocabulary: Vocabulary) -> np.ndarray:
-    known, normalizer = vocabulary.symbols, vocabulary.normalizer
-    specials, owners, lengths, symbols = [], [], [], []
+    counts, owners, spelled = np.zeros(len(words), np.int64), [], []
     for number, word in enumerate(words):
         parts = vocabulary.special_strings.split(word)
-        specials.append(len(parts) - 1)
-        for part in map(normalizer.normalize_str, parts) if normalizer else parts:
-            for text, _ in vocabulary.pre_tokenizer.pre_tokenize_str(part):
-                characters = [*text[:-1], text[-1] + vocabulary.word_end]
-                spelled = [known[character] for character in characters if character in known]
-                owners.append(number)
-                lengths.append(len(spelled))
-                symbols += spelled
-
-    counts = np.array(specials, np.int64)
-    pre_tokens = Ragged.of_lengths(np.array(symbols, np.int32), lengths)
+        counts[number] = len(parts) - 1
+        for part in parts:
+            spelled += vocabulary.speller.spell(part)
+        owners += [number] * (len(spelled) - len(owners))
+
+    pre_tokens = Ragged.of_lengths(np.fromiter(chain(*spelled), np.int32), list(map(len, spelled)))
     np.add.at(counts, np.array(owners, np.intp), surviving_symbols(pre_tokens, vocabulary.merges))
     return counts
 
 
+def _count_in_plain_words(words: list[str], vocabulary: Vocabulary) -> np.ndarray:
+    codes = np.frombuffer("".join(words).encode("latin-1"), np.uint8)
+    letters = Ragged.of_lengths(codes, list(map(len, words)))
+    is_last = np.zeros(len(codes), np.intp)
+    is_last[letters.offsets[1:] - 1] = 1
+    padded = Ragged(vocabulary.plain_letters[is_last, codes].ravel(), _SPELLING * letters.offsets)
+    return surviving_symbols(padded.where(padded.values >= 0), vocabulary.merges)
+
+
+def _letter_table(speller: Speller) -> np.ndarray:
+    """The symbols of each plain letter inside a word and at its end, and of a space before it.
+
+    Most words are a run of such letters, and so one pre-token that needs no call of the speller.
+    """
+    if len(speller.spell(f" {_PLAIN_LETTERS}")) != 1 or [*map(len, speller.spell("a."))] != [1, 1]:
+        raise ValueError("the tokenizer doesn't make one pre-token of a run of letters")
+    spellings = {(0, " "): speller.spell(" a")[0][:-1]}
+    for letter in _PLAIN_LETTERS:
+        spellings[0, letter] = speller.spell(f"a{letter}a")[0][1:-1]
+        spellings[1, letter] = speller.spell(f"a{letter}")[0][1:]
+    table = np.full((2, 256, _SPELLING), -1, np.int32)
+    for (is_last, letter), symbols in spellings.items():
+        table[is_last, ord(letter), : len(symbols)] = symbols
+    return table
+
+
 def _merges(symbols: dict[str, int], rules: list) -> Merges:
     pairs = [rule.split(" ") if isinstance(rule, str) else rule for rule in rules]
     triples = [(symbols[left], symbols[right], symbols[left + right]) for left, right in pairs]

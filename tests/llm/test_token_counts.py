@@ -16,7 +16,7 @@ from tests.support import frame, rows_of
 WORD_FILE = "word_bpe_49k.json"
 TRICKY = [
     *"<|endoftext|> <|startoftext|> <|ENDOFTEXT|>".split(),
-    *"'s 'LL aaaaaaa !!!!! ΟΔΟΣ İ ß 1234 😀 日本語 the".split(),
+    *"'s 'LL aaaaaaa !!!!! ΟΔΟΣ İ ß É ÿ µ × . ,; 1234 😀 日本語 the".split(),
     *(" ", "  ", "\n", " ", " ", "\x1c", "\x85", "é", " ́", "\0"),
 ]
 
