@@ -25,6 +25,7 @@ from dialmart.llm.runtime import (
     SLICE_BYTES,
     columns_of,
     prompt_shuffle_cleanup,
+    release_memory,
     whole_rows,
     with_whole_row,
 )
@@ -116,6 +117,7 @@ def _combine(trie_bytes: int, batches: Batches) -> Batches:
         if trie.size > trie_bytes:
             yield from _batches(trie.spill(down_to=trie_bytes // 2))
     yield from _batches(trie.spill())
+    release_memory()
 
 
 def _settle(trie_bytes: int, batches: Batches) -> Batches:
@@ -127,6 +129,7 @@ def _settle(trie_bytes: int, batches: Batches) -> Batches:
         trie.insert(text, claim)
         last_text = text
     yield from _batches(_verdicts(trie))
+    release_memory()
 
 
 def _verdicts(trie: RadixTrie) -> Entries:

@@ -35,8 +35,10 @@ def batch_udf(
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         cuts = _cuts(columns[0], slice_bytes)
-        parts = [function(*(column[start:end] for column in columns)) for start, end in cuts]
-        return pa.concat_arrays(parts)
+        parts = (function(*(column[start:end] for column in columns)) for start, end in cuts)
+        result = pa.concat_arrays(list(parts))
+        release_memory()
+        return result
 
     in_slices.__name__ = function.__name__
     return F.arrow_udf(in_slices, returns)
@@ -49,6 +51,12 @@ def of_text(
     return batch_udf(spark, function, returns, **options)(F.make_valid_utf8(column))
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def struct_array(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
