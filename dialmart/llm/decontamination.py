@@ -11,20 +11,24 @@ functions as keep the chance of a miss under ``miss_chance``, wherever the share
 Candidates are verified on their words, so nothing is ever reported falsely.
 
 The benchmark is measured and broadcast in blocks of bounded size, and the corpus is read once for
-each block and never shuffled. An item with fewer words than a shingle must occur whole. Null and
-wordless texts match nothing. Repeated items are reported once. Each row of the corpus is searched
-whole and alone, whatever its id and other columns. With no items nothing leaks.
+each block. All passes but the last store only their hits, which the last one looks up by text.
+
+An item with fewer words than a shingle must occur whole. Null and wordless texts match nothing.
+Repeated items are reported once. Each row of the corpus is searched whole and alone, whatever its
+id and other columns. With no items nothing leaks.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from functools import reduce
 from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +41,9 @@ from dialmart.llm.words import (
     split_words,
     word_hashes,
 )
-from dialmart.scratch import checkpoint
+from dialmart.operators.copies import SALT
+from dialmart.operators.lookup import lookup
+from dialmart.scratch import checkpoint, scratch_tables
 
 BLOCK_BYTES = 128 * 2**20
 # An item is a candidate if this many of its minima turn up in a document's windows.
@@ -109,19 +115,39 @@ def _with_leaks(rows: DataFrame, benchmark: DataFrame, search: Search, limit: in
     items = named.withColumn("item_id", F.col("item_id").cast("long")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + _SKETCH_BYTES)).first()[0]
     blocks = math.ceil((size or 1) / limit)
-    for block in range(blocks):
-        some = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block)
-        found = _search_column(rows.sparkSession, _index(some.toArrow(), search), search)
-        if block:
-            # The cut keeps the blocks in separate passes, so that a task holds only one.
-            rows, found = checkpoint(rows), F.concat("leaks", found)
-        rows = rows.withColumn("leaks", found)
-    return rows
+    spark, own_block = rows.sparkSession, F.pmod(F.xxhash64("item_id", "text"), blocks)
+
+    def index_of(block: int) -> Broadcast:
+        some = items.where(own_block == block).toArrow()
+        return spark.sparkContext.broadcast(_index(some, search))
+
+    found = _search_column(spark, index_of(0), search)
+    if blocks == 1:
+        return rows.withColumn("leaks", found)
+    hits = _hits(rows, map(index_of, range(1, blocks)), search)
+    salt = F.xxhash64(F.struct(*rows.columns).cast("string"))
+    matched = lookup(rows.withColumns({"digest": _digest(), SALT: salt}), hits, "digest")
+    leaks = F.concat(found, F.coalesce("leaks", F.array()))
+    return matched.select(*rows.columns, leaks.alias("leaks"))
+
+
+def _hits(rows: DataFrame, indexes: Iterable[Broadcast], search: Search) -> DataFrame:
+    """The ``digest`` and ``leaks`` of each text that has any. A task holds one index at a time."""
+    with scratch_tables(rows.sparkSession) as park:
+        passes = []
+        for index in indexes:
+            leak = F.explode(_search_column(rows.sparkSession, index, search))
+            passes.append(park(rows.select(_digest().alias("digest"), leak.alias("leak"))))
+            index.destroy()
+        hits = reduce(DataFrame.union, passes).distinct()
+        return checkpoint(hits.groupBy("digest").agg(F.collect_list("leak").alias("leaks")))
+
 
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256))
 
-def _search_column(spark: SparkSession, index: _Index, search: Search) -> Column:
-    shared = spark.sparkContext.broadcast(index)
 
+def _search_column(spark: SparkSession, shared: Broadcast, search: Search) -> Column:
     def leaks_in(texts: pa.Array) -> pa.Array:
         leaks = [[] for _ in range(len(texts))]
         for row, items in _candidates(texts, shared.value).items():

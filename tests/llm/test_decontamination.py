@@ -1,10 +1,12 @@
 import re
+from pathlib import Path
 from random import Random
 
 import pytest
 
 from dialmart.llm import queries
 from dialmart.llm.decontamination import Search, drop_contaminated, find_leaks
+from dialmart.scratch import shared_folder
 from tests.llm.corpus import (
     BENCHMARK_SCHEMA,
     TEXTS_SCHEMA,
@@ -15,7 +17,7 @@ from tests.llm.corpus import (
     sql_rows,
     with_clashing_columns,
 )
-from tests.support import frame, rows_of
+from tests.support import AS_IF_LARGE, frame, rows_of, settings
 
 
 def shingles(text: str) -> set[tuple]:
@@ -70,6 +72,27 @@ def test_odd_rows(spark):
     assert find_leaks(docs.limit(0), benchmark).isEmpty()
 
 
+@pytest.mark.parametrize("session", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_a_benchmark_of_several_blocks_stores_only_its_hits(spark, session):
+    def stored_bytes() -> int:
+        folder = Path(shared_folder(spark).path.removeprefix("file:"))
+        return sum(file.stat().st_size for file in folder.rglob("part-*"))
+
+    random = Random(3)
+    items = [prose(random, 20) for _ in range(8)]
+    clean = [(n, prose(random, 2000)) for n in range(100)] + [(None, None), (100, "")]
+    leaking = [(None, " ".join(items)), *[(0, items[0])] * 2, *enumerate(items, 200)]
+    docs = with_clashing_columns(frame(spark, clean + leaking, TEXTS_SCHEMA))
+    benchmark = frame(spark, enumerate(items), BENCHMARK_SCHEMA)
+    shared_folder(spark)
+    before = stored_bytes()
+    with settings(spark, session):
+        kept = drop_contaminated(docs, benchmark, block_bytes=6000)
+        assert kept.columns == docs.columns
+        assert rows_of(kept, "doc_id", "text") == rows_of(frame(spark, clean, TEXTS_SCHEMA))
+    assert stored_bytes() - before < len(clean[0][1])
+
+
 def test_the_query_matches_brute_force(spark, sample_dir):
     docs = sql_rows("SELECT doc_id, text FROM documents", sample_dir)
     leaks = brute_force(docs, sql_rows("FROM benchmark", sample_dir), 0.8)
