@@ -2,9 +2,16 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return those documents' own columns.
+
+Hand this file to spark-submit, with ``--input`` and ``--store``, to run it as a job.
 """
 
+import logging
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dialmart.llm.decontamination import drop_contaminated
 from dialmart.llm.exact_dedup import drop_copies
@@ -12,8 +19,11 @@ from dialmart.llm.jaccard_join import drop_near_copies
 from dialmart.llm.language_id import fit_languages, keep_languages
 from dialmart.llm.mixing import mix_sources
 from dialmart.llm.runtime import prompt_shuffle_cleanup
-from dialmart.scratch import new_folder
-from dialmart.sources.tables import read_table
+from dialmart.session import build_session
+from dialmart.sources.store import Store
+from dialmart.sources.tables import read_table, table_path
+
+log = logging.getLogger(__name__)
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,14 +66,60 @@ STAGES = [
     ("source_mixing", source_mixing),
 ]
 
+# The stage at which each input table comes in.
+_INPUT_TABLES = {"language_id": "documents", "decontamination": "benchmark"}
+
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take ``documents`` through all stages, each stored in the shared folder and read back."""
-    folder = new_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    return bring_up_to_date(Store.fresh(spark), sf_dir)
+
+
+def bring_up_to_date(store: Store, data_dir: str) -> DataFrame:
+    """Run the stages whose tables in ``store`` are missing or stale, and return the mix.
+
+    A stage's table is published only once it is whole, with a note of what it was made from. So a
+    job that was stopped goes on at the stage it was in, and a new benchmark costs no second
+    deduplication. A change to the stages' own code is not noticed, and needs a new store.
+    """
+    spark, made_from = store.spark, {}
+    docs = read_table(spark, data_dir, "documents")
     with prompt_shuffle_cleanup(spark):
         for name, stage in STAGES:
-            path = (folder / name).path
-            stage(spark, docs, sf_dir).write.parquet(path)
-            docs = spark.read.parquet(path)
+            if table := _INPUT_TABLES.get(name):
+                made_from[table] = _files_stamp(spark, table_path(data_dir, table))
+            if store.holds(name) and store.version(name).notes == made_from:
+                log.info("%s is up to date", name)
+            else:
+                log.info("running %s", name)
+                with store.release() as release:
+                    release.write(name, stage(spark, docs, data_dir), notes=made_from)
+            version = store.version(name)
+            docs, made_from = store.read(name, version), {name: version.run_id}
     return docs
+
+
+def _files_stamp(spark: SparkSession, path: str) -> int:
+    """A hash of the names, sizes and times of a table's files, which aren't opened for it."""
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Bring a store up to date, and print how many rows each stage left and where they are."""
+    parser = ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("--input", required=True, help="holds the documents and benchmark tables")
+    parser.add_argument("--store", required=True, help="gets the table of each stage")
+    args = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+
+    store = Store(build_session(), args.store, in_catalog=False)
+    bring_up_to_date(store, args.input)
+    for name, version in store.versions([name for name, _ in STAGES]).items():
+        folder = store.run_folder(name, version.run_id)
+        print(f"{name}: {store.read(name, version).count()} rows in {folder.path}")
+
+
+if __name__ == "__main__":
+    main()

@@ -58,6 +58,46 @@ def test_the_run_mixes_only_clean_documents(spark, planted):
     assert len(drawn) > CLEAN / 2 and drawn <= {None, *range(CLEAN)}
 
 
+def test_a_second_run_repeats_only_the_stages_that_are_unfinished_or_stale(
+    store, tmp_path, monkeypatch, capsys
+):
+    names, begun, failing = [name for name, _ in corpus_pipeline.STAGES], [], {"near_dedup"}
+
+    def dropping_one(number: int, name: str):
+        def stage(spark, docs, sf_dir):
+            begun.append(name)
+            sound = f"assert_true({name not in failing} OR doc_id < 8) IS NULL"
+            return docs.where(f"{sound} AND doc_id != {number}")
+
+        return name, stage
+
+    def stages_run() -> list[str]:
+        begun.clear()
+        corpus_pipeline.main(["--input", str(tmp_path), "--store", store.root.path])
+        return begun
+
+    def write_documents(count: int) -> None:
+        rows = [(n, None, None, None, None) for n in range(count)]
+        write_parquet(tmp_path / "documents.parquet", rows, DOCUMENTS_SCHEMA)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping_one(*s) for s in enumerate(names)])
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: store.spark)
+    write_documents(10)
+    write_parquet(tmp_path / "benchmark.parquet", [], BENCHMARK_SCHEMA)
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        stages_run()
+    failing.clear()
+    assert stages_run() == names[2:]
+    assert "near_dedup: 7 rows in" in capsys.readouterr().out
+    assert stages_run() == []
+
+    write_parquet(tmp_path / "benchmark.parquet", [(1, "a new item")], BENCHMARK_SCHEMA)
+    assert stages_run() == names[3:]
+    write_documents(7)
+    assert stages_run() == names
+    assert rows_of(store.load("source_mixing"), "doc_id") == [(5,), (6,)]
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     write_parquet(tmp_path / "documents.parquet", [], DOCUMENTS_SCHEMA)
     write_parquet(tmp_path / "benchmark.parquet", [], BENCHMARK_SCHEMA)
