@@ -45,7 +45,7 @@ def clean(
     rows = filled.select(*(F.when(has_keys(), F.col(name)).alias(name) for name in raw.columns))
     if rules.strict_timestamps:
         complaint = F.raise_error(F.concat(F.lit("unreadable call_timestamp: "), "call_timestamp"))
-        time = F.when(has_unreadable_time(rules), complaint).otherwise(call_time(rules))
+        time = F.coalesce(call_time(rules), F.when(F.isnotnull("call_timestamp"), complaint))
         rows = _without_copies(rows.withColumn("call_timestamp", time), tally)
     else:
         rows = drop_undated(_without_copies(rows, tally), rules)
