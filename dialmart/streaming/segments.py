@@ -1,17 +1,13 @@
 """Customer totals and segments from a feed in which corrections replace what they correct."""
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from dialmart.functions.clock import epoch_seconds
+from dialmart.functions.clock import epoch_day
 from dialmart.functions.money import AMOUNT, REVENUE, exact, segment
+from dialmart.operators.merges import DELIVERY_ORDER
 from dialmart.schema import FEED_SCHEMA
 from dialmart.scratch import Materialize, new_folder
-from dialmart.shipping import ship_library
 from dialmart.sources.tables import table_path
 from dialmart.streaming.runner import StreamJob, arriving_files
 from dialmart.streaming.table import DELETED, StreamTable, shards_of
@@ -22,29 +18,37 @@ CUSTOMERS_SCHEMA = (
     "customer_type string"
 )
 
-# A delivery's place in the order of deliveries, and as JSON what it books to whom.
-_DELIVERY_SCHEMA = "received bigint, delivery_id bigint, booking string"
-_BOOKING_SCHEMA = f"customer_id string, {REVENUE} {AMOUNT}"
+# What each call books to whom, and the day on which the delivery that says so was received.
+CALLS_SCHEMA = f"call_id string, customer_id string, {REVENUE} {AMOUNT}, received_day int"
 
 
 def customer_segments(feed: DataFrame, path: str) -> StreamJob:
     """Keep each customer's totals and segment in the table at ``path``.
 
-    A correction must be taken back from the customer it was booked to, which a streaming
-    aggregation can't do. So Spark's keyed state holds the delivery that counts for each call, and
-    passes on only the differences. A batch reads just the shards of the customers that they touch.
+    Spark's keyed state holds the delivery that counts for each call. A correction must also be
+    taken back from the customer it was booked to, which a streaming aggregation doesn't tell. So
+    the bookings are kept in a table inside the customers', in the shard of the day that they were
+    received. A batch reads just the days on which its calls were ever received, and the shards of
+    the customers that it touches.
     """
-    shard = F.pmod(F.xxhash64("customer_id"), CUSTOMER_SHARDS)
-    customers = StreamTable(feed.sparkSession, path, CUSTOMERS_SCHEMA, ["customer_id"], shard)
-
-    def to_changes(replacements: DataFrame, batch: int, park: Materialize) -> DataFrame:
-        changes = park(_summed(_bookings(replacements)))
+    spark, shard = feed.sparkSession, F.pmod(F.xxhash64("customer_id"), CUSTOMER_SHARDS)
+    customers = StreamTable(spark, path, CUSTOMERS_SCHEMA, ["customer_id"], shard)
+    calls = StreamTable(spark, f"{path}/calls", CALLS_SCHEMA, ["call_id"], F.col("received_day"))
+
+    def to_changes(delivered: DataFrame, batch: int, park: Materialize) -> DataFrame:
+        new = park(delivered)
+        days = shards_of(new, F.explode("received_days"))
+        old = calls.found_by(batch, days, lambda rows: rows.join(new, "call_id", "semi"))
+        # A stop may have come between this commit and that of the customers.
+        if not calls.has_batch(batch):
+            calls.commit(batch, new)
+        changes = park(_summed(_bookings(new, 1).unionByName(_bookings(old, -1))))
         stored = customers.found_by(
             batch, shards_of(changes, shard), lambda rows: rows.join(changes, "customer_id", "semi")
         )
         return _with_segment(_summed(changes.unionByName(stored.drop("customer_type"))))
 
-    return StreamJob(_replacements(feed), customers, to_changes)
+    return StreamJob(_counted_calls(feed), customers, to_changes)
 
 
 def reported_figures(customers: DataFrame) -> DataFrame:
@@ -53,58 +57,33 @@ def reported_figures(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id", "total_calls", revenue, "customer_type")
 
 
-def _replacements(feed: DataFrame) -> DataFrame:
-    """For each call that a batch changes, its ``new`` booking and the ``old`` one, if any."""
-    ship_library(feed.sparkSession)
+def _counted_calls(feed: DataFrame) -> DataFrame:
+    """Each call as its latest delivery has it, with the ``received_days`` of all its deliveries.
+
+    Deliveries are combined before the shuffle, so that a call resent without end fills no task.
+    """
+    day = F.zeroifnull(epoch_day("received_at"))
     return (
         feed.dropna(subset="call_id")
-        .select(
-            (epoch_seconds(F.col("received_at")) * 10**6).cast("bigint").alias("received"),
-            "delivery_id",
-            F.to_json(F.struct("customer_id", exact().alias(REVENUE))).alias("booking"),
-            "call_id",
-        )
-        .fillna(-(2**63), ["received", "delivery_id"])
-        .mapInPandas(_latest_in_each, f"{_DELIVERY_SCHEMA}, call_id string")
         .groupBy("call_id")
-        .applyInPandasWithState(
-            _replace,
-            outputStructType="new string, old string",
-            stateStructType=_DELIVERY_SCHEMA,
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
+        .agg(
+            F.max(F.struct(*DELIVERY_ORDER, "customer_id", REVENUE)).alias("latest"),
+            F.collect_set(day).alias("received_days"),
         )
+        .select("call_id", "latest.*", "received_days")
+        .withColumns({REVENUE: exact(), "received_day": day})
+        .drop(*DELIVERY_ORDER)
     )
 
 
-def _latest_in_each(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Thin the deliveries before the shuffle, so that a call resent without end fills no task."""
-    for chunk in chunks:
-        yield chunk.sort_values(["received", "delivery_id"]).drop_duplicates("call_id", keep="last")
-
-
-def _replace(_: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    latest = max(tuple(row[:3]) for chunk in chunks for row in chunk.to_numpy().tolist())
-    counted = state.getOption
-    if counted is None or latest > tuple(counted):
-        state.update(latest)
-        yield pd.DataFrame([[latest[-1], counted and counted[-1]]], columns=["new", "old"])
-
-
-def _bookings(replacements: DataFrame) -> DataFrame:
-    """What each replacement adds to one customer and takes from another, or from the same."""
-    sign, revenue = F.col("sign"), F.col("call")[REVENUE]
-    signed = F.stack(F.lit(2), "new", F.lit(1), "old", F.lit(-1)).alias("booking", "sign")
-    return (
-        replacements.select(signed)
-        .withColumn("call", F.from_json("booking", _BOOKING_SCHEMA))
-        .select(
-            "call.customer_id",
-            sign.alias("total_calls"),
-            F.when(revenue.isNotNull(), sign).otherwise(0).alias("rated_calls"),
-            F.when(sign > 0, revenue).otherwise(-revenue).alias("total_revenue"),
-        )
-        .where(F.col("customer_id").isNotNull())
+def _bookings(calls: DataFrame, sign: int) -> DataFrame:
+    """What each call adds to its customer or, with a ``sign`` of -1, takes back."""
+    revenue = F.col(REVENUE)
+    return calls.where(F.col("customer_id").isNotNull()).select(
+        "customer_id",
+        F.lit(sign).alias("total_calls"),
+        F.when(revenue.isNotNull(), sign).otherwise(0).alias("rated_calls"),
+        (revenue if sign > 0 else -revenue).alias("total_revenue"),
     )
 
 

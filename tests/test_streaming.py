@@ -150,6 +150,53 @@ def test_a_correction_moves_a_call_and_an_outdated_one_does_not(deliver):
     ) == moved[1:]
 
 
+def test_the_delivery_that_counts_is_chosen_without_python_workers(spark, awkward_dir, tmp_path):
+    feed = arriving_files(spark, f"{awkward_dir}/call_feed.parquet", FEED_SCHEMA)
+    stream = segments.customer_segments(feed, str(tmp_path)).stream
+    plan = stream._jdf.queryExecution().analyzed().toString()
+    assert [word for word in ("Pandas", "Arrow", "Python") if word in plan] == []
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_a_stop_at_the_customers_commit_takes_a_correction_back_once(deliver, monkeypatch, stored):
+    commit = StreamTable.commit
+
+    def stop_at_the_customers(table, batch, changes):
+        if stored or table.schema != segments.CUSTOMERS_SCHEMA:
+            commit(table, batch, changes)
+        if table.schema == segments.CUSTOMERS_SCHEMA:
+            raise OSError("stopped at the customers")
+
+    deliver(
+        segments.customer_segments,
+        delivery(1, received_at=None, revenue_naira=900),
+        delivery(2, call_id="c2", received_at=at(0)),
+    )
+    with monkeypatch.context() as patch:
+        patch.setattr(StreamTable, "commit", stop_at_the_customers)
+        with pytest.raises(StreamingQueryException, match="stopped at the customers"):
+            deliver(segments.customer_segments, delivery(3, customer_id="CU2", received_at=at(0)))
+    moved_again = delivery(4, customer_id="CU3", revenue_naira=400, received_at=at(9000))
+    figures = segments.reported_figures(deliver(segments.customer_segments, moved_again))
+    assert rows_of(figures) == [("CU1", 1, 100, "Basic"), ("CU3", 1, 400, "Standard")]
+
+
+def test_a_correction_reads_only_the_days_on_which_its_call_was_received(deliver, monkeypatch):
+    found_by, looked_at = StreamTable.found_by, []
+
+    def noted(table, batch, shards=None, narrow=None):
+        if "call_id" in table.keys:
+            looked_at.extend(column_of(found_by(table, batch, shards), "call_id"))
+        return found_by(table, batch, shards, narrow)
+
+    one_a_day = [delivery(day, call_id=f"c{day}", received_at=at(1440 * day)) for day in range(20)]
+    deliver(segments.customer_segments, *one_a_day)
+    monkeypatch.setattr(StreamTable, "found_by", noted)
+    table = deliver(segments.customer_segments, delivery(99, call_id="c7", customer_id="CU2"))
+    assert rows_of(table, "customer_id", "total_calls") == [("CU1", 19), ("CU2", 1)]
+    assert looked_at == ["c7"]
+
+
 @pytest.mark.parametrize("name", [name for name in STREAMS if name != "stream_tower_hourly"])
 def test_a_small_batch_reads_a_small_part_of_a_long_history(
     spark, awkward_dir, tmp_path, monkeypatch, name
